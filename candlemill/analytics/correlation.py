@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_series
 from candlemill.analytics.watchlists import watchlist_members
 from candlemill.operators.dense import day_numbers, to_matrix
+from candlemill.operators.fan_out import FanOut
 from candlemill.operators.graphs import component_roots
-from candlemill.operators.ranking import GROUP_SIZE, oversized_groups
-from candlemill.operators.rows import fan_out_join
+from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.settings import MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
@@ -73,7 +73,8 @@ def _listed_pairs(bars: DataFrame, watchlists: DataFrame, min_days: int) -> Data
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner_block"),
     )
     return (
-        fan_out_join(materialize(seats), series, "ticker")
+        FanOut(materialize(seats), "ticker")
+        .join(series)
         .withColumn("tile", F.sort_array(F.array("block", "partner_block")))
         .groupBy("watchlist_id", "tile")
         .applyInArrow(_correlate_tile, _PAIR_SCHEMA)

@@ -7,9 +7,10 @@ from candlemill.analytics.returns import close_months_ago, month_closes
 from candlemill.functions.arithmetic import ratio, ratio_order, whole_quotient
 from candlemill.functions.periods import DAYS_PER_YEAR
 from candlemill.functions.windows import by_ticker, so_far
-from candlemill.models.performance import indexed_performance, rank_by_growth
+from candlemill.models.performance import by_growth, indexed_performance
 from candlemill.models.staging import latest_date
-from candlemill.operators.ranking import GROUP_SIZE, POSITION, RANK, with_position, with_rank
+from candlemill.operators.groups import GROUP_SIZE
+from candlemill.operators.ranking import POSITION, RANK, with_position, with_rank
 from candlemill.sources.scratch import materialize
 
 # 2^8 - 1 cut points place a value to within 0.4 percentiles.
@@ -69,7 +70,7 @@ def leading_runs(bars: DataFrame, one_in: int = 10) -> DataFrame:
         .where(F.col("anchor_close") > 0)
     )
     return (
-        rank_by_growth(kept, ["date"])
+        with_rank(kept, ["date"], by_growth())
         .where((F.col(RANK) - 1) * one_in < F.col(GROUP_SIZE))
         # Within a run, a bar's number among all bars and among the leading ones rise in step.
         .withColumn("run", F.col("bar_number") - F.row_number().over(by_ticker()))

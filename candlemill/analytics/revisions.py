@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import so_far
-from candlemill.models.performance import indexed_performance, rank_by_growth
-from candlemill.operators.ranking import GROUP_SIZE, POSITION, RANK
+from candlemill.models.performance import by_growth, indexed_performance
+from candlemill.operators.groups import GROUP_SIZE
+from candlemill.operators.ranking import POSITION, RANK, with_rank
 from candlemill.operators.rows import last_per_key
 from candlemill.operators.series import SeriesScanner
 from candlemill.schemas import BAR_KEY, VALUE_COLUMNS
@@ -101,6 +102,6 @@ def past_leaderboards(deliveries: DataFrame) -> DataFrame:
         .where((known_on >= F.col("fetch_day")) & (until.isNull() | (known_on < until)))
         .select("known_on", "ticker", "date", "close", "anchor_close")
     )
-    return rank_by_growth(listed, ["known_on"]).select(
+    return with_rank(listed, ["known_on"], by_growth()).select(
         *listed.columns, indexed_performance(), F.col(RANK).alias("performance_rank")
     )

@@ -19,8 +19,8 @@ from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_seri
 from candlemill.analytics.watchlists import watchlist_members
 from candlemill.functions.periods import in_year_up_to
 from candlemill.operators.dense import ArrowRows, day_numbers, sum_over_rows, to_matrix
-from candlemill.operators.ranking import oversized_groups
-from candlemill.operators.rows import fan_out_join
+from candlemill.operators.fan_out import FanOut
+from candlemill.operators.groups import oversized_groups
 from candlemill.settings import PORTFOLIO_TICKERS
 from candlemill.sources.scratch import materialize
 
@@ -127,7 +127,8 @@ def equal_risk_weights(
     members = materialize(watchlist_members(watchlists).join(series, "ticker", "left_semi"))
     long_lists = oversized_groups(members, ["watchlist_id"], PORTFOLIO_TICKERS.of(bars.sparkSession))
     weights = (
-        fan_out_join(members.join(long_lists, "watchlist_id", "left_anti"), series, "ticker")
+        FanOut(members.join(long_lists, "watchlist_id", "left_anti"), "ticker")
+        .join(series)
         .groupBy("watchlist_id")
         .applyInArrow(lambda table: _weigh_in_task(table, min_days), _WEIGHT_SCHEMA)
     )

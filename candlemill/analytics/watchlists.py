@@ -7,7 +7,7 @@ from candlemill.functions.arithmetic import from_ticks, ratio, ticks
 from candlemill.functions.text import canonical_ticker
 from candlemill.functions.windows import by_ticker, so_far, trailing_mean_ticks
 from candlemill.operators.dense import pack_series
-from candlemill.operators.rows import fan_out_join
+from candlemill.operators.fan_out import FanOut
 
 
 def watchlist_members(watchlists: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def portfolio_indexes(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
     since_start = so_far(Window.partitionBy("watchlist_id").orderBy("date"))
     return (
-        fan_out_join(watchlist_members(watchlists), pack_series(growths, "growth"), "ticker")
+        FanOut(watchlist_members(watchlists), "ticker")
+        .join(pack_series(growths, "growth"))
         .select("watchlist_id", F.inline(F.arrays_zip("date", "growth")))
         .groupBy("watchlist_id", "date")
         .agg(F.count("*").alias("member_count"), F.avg("growth").alias("daily_growth"))

@@ -16,6 +16,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def trailing(window: WindowSpec, length: int) -> WindowSpec:
     """The frame of the current row and up to ``length - 1`` before it."""
     return window.rowsBetween(1 - length, Window.currentRow)

@@ -21,7 +21,8 @@ from candlemill.learning.backtest import (
     trailing_mean,
     with_feature_vector,
 )
-from candlemill.operators.ranking import GROUP_SIZE, RANK, with_rank
+from candlemill.operators.groups import GROUP_SIZE
+from candlemill.operators.ranking import RANK, with_rank
 from candlemill.sources.scratch import materialize
 
 _FEATURES = ("standing", "move", "trend_7", "trend_30", "volatility_30", "win_rate_90")

@@ -1,13 +1,11 @@
 """Performance since each ticker's first close, on a base of 100, and rankings by it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import percent, ratio_order
 from candlemill.models.staging import latest_date
-from candlemill.operators.ranking import RANK, with_rank
+from candlemill.operators.ranking import RANK, Order, with_rank
 from candlemill.schemas import PRICE
 
 ANCHOR_SCHEMA = f"ticker string, anchor_date date, anchor_close {PRICE}"
@@ -28,9 +26,9 @@ def indexed_performance(close: str = "close") -> Column:
     return percent(F.col(close), F.col("anchor_close"), places=4).alias("indexed_performance")
 
 
-def rank_by_growth(rows: DataFrame, keys: Sequence[str], close: str = "close") -> DataFrame:
-    """Add `RANK` by the unrounded ``close / anchor_close``: undefined first, then highest."""
-    return with_rank(rows, keys, [ratio_order(-F.col(close), F.col("anchor_close"))])
+def by_growth(close: str = "close") -> Order:
+    """The order of the unrounded ``close / anchor_close``: undefined first, then highest."""
+    return [ratio_order(-F.col(close), F.col("anchor_close"))]
 
 
 def performance_against(closes: DataFrame, ticker_anchors: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def performance_against(closes: DataFrame, ticker_anchors: DataFrame) -> DataFra
         ticker_anchors.select("ticker", "anchor_close"), "ticker"
     )
     close, anchor = F.col("close"), F.col("anchor_close")
-    return rank_by_growth(anchored, ["date"]).select(
+    return with_rank(anchored, ["date"], by_growth(), sized_like=closes).select(
         "date",
         "ticker",
         "close",

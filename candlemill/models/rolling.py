@@ -5,9 +5,10 @@ still gives one definite result.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import from_ticks, percent_change, ticks
@@ -18,7 +19,6 @@ from candlemill.functions.windows import (
     trailing_mean_ticks,
     trailing_sum,
 )
-from candlemill.operators.ranking import GROUP_SIZE, POSITION
 from candlemill.operators.series import SeriesScanner
 from candlemill.schemas import PRICE
 
@@ -155,14 +155,19 @@ class Volatility(DailyReturns):
         )
 
 
-def last_rows(closes: DataFrame, *marts: RollingMart) -> DataFrame:
-    """Each ticker's last row, with the measures of the given marts."""
+def with_measures(rows: DataFrame, window: WindowSpec, marts: Iterable[RollingMart]) -> DataFrame:
+    """Add the measures of several marts, which then share one shuffle and one sort."""
+    for mart in marts:
+        rows = mart.add_measures(rows, window)
+    return rows
 
-    def add_all(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        for mart in marts:
-            rows = mart.add_measures(rows, window)
-        return rows
 
-    reach = max(mart.reach for mart in marts)
-    measured = SeriesScanner(closes, ["ticker"]).scan(closes, ROW_ORDER, add_all, reach)
-    return measured.where(F.col(POSITION) == F.col(GROUP_SIZE))
+def last_rows(closes: DataFrame, *marts: RollingMart) -> DataFrame:
+    """Each ticker's last row with the measures of the marts, from only the rows that they reach."""
+    newest_first = Window.partitionBy("ticker").orderBy(*map(F.desc, ROW_ORDER))
+    recency = F.col("recency")
+    tails = closes.withColumn("recency", F.row_number().over(newest_first)).where(
+        recency <= 1 + max(mart.reach for mart in marts)
+    )
+    oldest_first = Window.partitionBy("ticker").orderBy(recency.desc())
+    return with_measures(tails, oldest_first, marts).where(recency == 1).drop("recency")

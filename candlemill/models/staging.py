@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.periods import in_years_before
 from candlemill.functions.text import canonical_ticker
-from candlemill.operators.ranking import oversized_groups
+from candlemill.operators.groups import oversized_groups
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, PRICE, VALUE_COLUMNS
 from candlemill.settings import SERIES_ROWS
 

@@ -11,49 +11,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.windows import so_far
+from candlemill.functions.windows import earlier, so_far
+from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.settings import RANKING_ROWS
 from candlemill.sources.scratch import materialize
 
 RANK = "_rank"
 POSITION = "_position"
-GROUP_SIZE = "_group_size"
 
+Order = Sequence[Column | str]
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys and `GROUP_SIZE` of the groups with more than ``limit`` rows."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
-    return sizes.where(F.col(GROUP_SIZE) > limit)
 
-
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Order, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Add `RANK` and `GROUP_SIZE`. Ties share a rank and leave a gap after them.
 
     The order is ascending, nulls first. Keys must not be null; none means one overall ranking.
+    ``sized_like`` is a table with the same groups that is cheaper to count than the rows.
     """
-    if _groups_fit_one_task(rows, keys):
+    if _groups_fit_one_task(rows if sized_like is None else sized_like, keys):
         return number_in_window(rows, keys, order, RANK, F.rank())
-    sliced, keys = _slice(rows, keys, order)
-    slices = _slice_summaries(sliced, keys)
-    # A slice may open with a tie that began in an earlier slice, and then takes over its rank.
-    tie_starts = slices.groupBy(*keys, F.col("_last_order").alias("_first_order")).agg(
-        F.min("_last_rank").alias("_opening_rank")
-    )
-    offsets = slices.join(tie_starts, [*keys, "_first_order"], "left").select(
-        *keys, "_slice", "_rows_before", "_opening_rank", GROUP_SIZE
-    )
-    local_rank = F.rank().over(Window.partitionBy(*keys, "_slice").orderBy("_order"))
-    rank = F.coalesce(
-        F.when(F.col(RANK) == 1, F.col("_opening_rank")), F.col("_rows_before") + F.col(RANK)
-    )
-    return (
-        sliced.withColumn(RANK, local_rank)
-        .join(offsets, [*keys, "_slice"])
-        .select(*rows.columns, rank.alias(RANK), GROUP_SIZE)
-    )
+    return _rank_in_slices(rows, keys, order)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `POSITION`, counting from 1, and `GROUP_SIZE`. Arguments are those of `with_rank`."""
     if _groups_fit_one_task(rows, keys):
         return number_in_window(rows, keys, order, POSITION, F.row_number())
@@ -67,7 +49,7 @@ def median_by_position(value: Column) -> Column:
 
 
 def number_in_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, number: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, number: Column
 ) -> DataFrame:
     """Add a ranking function and `GROUP_SIZE`, for groups known to fit one task."""
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -77,9 +59,7 @@ def number_in_window(
     )
 
 
-def position_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def position_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `POSITION` and `GROUP_SIZE`, for groups known to be too large for one task."""
     sliced, keys = _slice(rows, keys, order)
     offsets = _slice_summaries(sliced, keys).select(
@@ -91,13 +71,36 @@ def position_in_slices(
     )
 
 
+def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    sliced, keys = _slice(rows, keys, order)
+    # A slice may open with a tie that began in an earlier slice, and then takes over its rank.
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    previous_end = F.col("_previous_end")
+    tie_begun_here = F.when(~F.col("_last_order").eqNullSafe(previous_end), F.col("_last_rank"))
+    opening_rank = F.when(
+        F.col("_first_order") == previous_end, F.max(tie_begun_here).over(earlier(in_order))
+    )
+    offsets = (
+        _slice_summaries(sliced, keys)
+        .withColumn("_previous_end", F.lag("_last_order").over(in_order))
+        .select(*keys, "_slice", "_rows_before", opening_rank.alias("_opening_rank"), GROUP_SIZE)
+    )
+    local_rank = F.rank().over(Window.partitionBy(*keys, "_slice").orderBy("_order"))
+    rank = F.coalesce(
+        F.when(F.col(RANK) == 1, F.col("_opening_rank")), F.col("_rows_before") + F.col(RANK)
+    )
+    return (
+        sliced.withColumn(RANK, local_rank)
+        .join(offsets, [*keys, "_slice"])
+        .select(*rows.columns, rank.alias(RANK), GROUP_SIZE)
+    )
+
+
 def _groups_fit_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(keys) and oversized_groups(rows, keys, RANKING_ROWS.of(rows.sparkSession)).isEmpty()
 
 
-def _slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> tuple[DataFrame, list[str]]:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
     """Sort the rows across tasks, and store them so that every reader sees the same slices."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     keyed = rows.withColumn("_order", F.struct(*(p.alias(f"_{i}") for i, p in enumerate(parts))))

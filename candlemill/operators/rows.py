@@ -5,10 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.ranking import GROUP_SIZE, oversized_groups
-from candlemill.settings import JOIN_FAN_OUT
-from candlemill.sources.scratch import materialize
-
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -37,24 +33,3 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.withColumn("_once", F.array(values)).select(*rows.columns, F.inline_outer("_once"))
-
-
-def fan_out_join(subscribers: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Inner join for keys with very many subscribers, such as a ticker on most watchlists.
-
-    Adaptive execution misses this skew, because it lies in the join's output and not in its
-    input. Subscribers of a popular key are salted into lanes, and its rows copied to each lane.
-    """
-    limit = JOIN_FAN_OUT.of(subscribers.sparkSession)
-    popular = oversized_groups(subscribers, [key], limit)
-    if popular.isEmpty():
-        return subscribers.join(rows, key)
-    popular = materialize(popular.select(key, F.ceil(F.col(GROUP_SIZE) / limit).alias("_lanes")))
-    lanes = F.coalesce("_lanes", F.lit(1))
-    salted = subscribers.join(popular, key, "left").select(
-        *subscribers.columns, F.pmod(F.xxhash64(*subscribers.columns), lanes).alias("_lane")
-    )
-    copied = rows.join(popular, key, "left").select(
-        *rows.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
-    )
-    return salted.join(copied, [key, "_lane"]).drop("_lane")

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import whole_quotient
-from candlemill.operators.ranking import (
-    POSITION,
-    number_in_window,
-    oversized_groups,
-    position_in_slices,
-)
+from candlemill.operators.groups import oversized_groups
+from candlemill.operators.ranking import POSITION, number_in_window, position_in_slices
 from candlemill.settings import SERIES_ROWS
 from candlemill.sources.scratch import materialize
 

@@ -1,10 +1,9 @@
 """The model run, and the test run that follows it."""
 
+import functools
 import logging
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +13,14 @@ from candlemill.models.performance import performance_mart
 from candlemill.models.rolling import MovingAverages, Volatility
 from candlemill.models.staging import publish_staging, stage
 from candlemill.quality.constraints import evaluate_tests
+from candlemill.session import side_by_side
 from candlemill.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
-MARTS = {
+Model = Callable[[DataFrame], DataFrame]
+
+MARTS: dict[str, Model] = {
     "moving_averages": MovingAverages().build,
     "volatility": Volatility().build,
     "performance": performance_mart,
@@ -32,30 +34,26 @@ def build(prices: DataFrame, target: str) -> dict[str, DataFrame]:
     side by side. If the fact table fails, no mart is tried; a failed mart does not stop the
     others. Either ends in a `ModelBuildError`.
     """
-    models = {"staging": publish_staging(prices)}
-    try:
-        fact = models["fact"] = replace_table(fact_table(models["staging"]), f"{target}/fact")
-    except Exception as error:
-        raise ModelBuildError(f"failed: fact; skipped: {', '.join(MARTS)}") from error
-
-    def build_mart(name: str) -> DataFrame:
-        return replace_table(MARTS[name](fact), f"{target}/{name}")
-
-    with ThreadPoolExecutor(len(MARTS)) as pool:
-        builds = {
-            name: pool.submit(inheritable_thread_target(fact.sparkSession)(build_mart), name)
-            for name in MARTS
-        }
-    failed = [name for name, outcome in builds.items() if outcome.exception()]
-    if failed:
-        raise ModelBuildError(f"failed: {', '.join(failed)}") from builds[failed[0]].exception()
-    return models | {name: outcome.result() for name, outcome in builds.items()}
+
+    def write(name: str, model: Model, source: DataFrame) -> DataFrame:
+        try:
+            return replace_table(model(source), f"{target}/{name}")
+        except Exception as error:
+            log.error("model %s failed; models that depend on it are skipped", name)
+            raise ModelBuildError(f"model {name} failed") from error
+
+    staging = publish_staging(prices)
+    fact = write("fact", fact_table, staging)
+    steps = (functools.partial(write, name, mart, fact) for name, mart in MARTS.items())
+    marts = side_by_side(prices.sparkSession, *steps)
+    return {"staging": staging, "fact": fact, **dict(zip(MARTS, marts, strict=True))}
 
 
 def built_models(prices: DataFrame, target: str) -> dict[str, DataFrame]:
     """The models as an earlier `build` left them."""
     read = prices.sparkSession.read.parquet
-    return {"staging": stage(prices)} | {name: read(f"{target}/{name}") for name in ("fact", *MARTS)}
+    tables = {name: read(f"{target}/{name}") for name in ("fact", *MARTS)}
+    return {"staging": stage(prices), **tables}
 
 
 def store_test_report(

@@ -4,9 +4,10 @@ An update commits the marts first and the inputs that it compares against last.
 between, the next attempt finds the same changes again, and writing them twice does no harm.
 """
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import by_ticker, so_far
@@ -16,11 +17,12 @@ from candlemill.models.performance import (
     anchors,
     performance_against,
 )
-from candlemill.models.rolling import MovingAverages, RollingMart, Volatility
+from candlemill.models.rolling import MovingAverages, RollingMart, Volatility, with_measures
 from candlemill.schemas import BAR_KEY, PRICE
+from candlemill.session import side_by_side
 from candlemill.sources.deliveries import latest_deliveries
-from candlemill.sources.partitioned import PartitionedTable, bucket_of_ticker
-from candlemill.sources.scratch import materialize
+from candlemill.sources.partitioned import KeyedTable, bar_table
+from candlemill.sources.scratch import Materialize, materialize
 
 CLOSES_SCHEMA = f"date date, ticker string, close {PRICE}"
 
@@ -28,26 +30,38 @@ CLOSES_SCHEMA = f"date date, ticker string, close {PRICE}"
 _RECENT_QUARTERS = 3
 
 
-def history_around(table: PartitionedTable, changes: DataFrame, reach: int) -> DataFrame:
+def history_around(
+    table: KeyedTable,
+    changes: DataFrame,
+    reach: int,
+    precedence: Sequence[str] = (),
+    keep: Materialize = materialize,
+) -> DataFrame:
     """The changes, merged into enough stored rows of their tickers to recompute what they affect.
 
     Most tickers change only in their newest days and need only recent partitions. Older ones are
     consulted for the tickers with fewer than ``reach`` recent rows before their first change.
-    ``is_affected`` marks each change and the ``reach`` rows after it.
+
+    A change replaces the stored row of its date, unless that is greater in ``precedence``.
+    ``is_affected`` marks each change that took effect and the ``reach`` rows after it.
     """
+
+    def stored(partitions: Sequence[str], tickers: DataFrame) -> DataFrame:
+        rows = table.read(partitions).join(tickers, "ticker", "left_semi")
+        return rows.select(*changes.columns, F.lit(False).alias("is_change"))
+
+    in_order = Window.partitionBy("ticker").orderBy("date", *precedence, "is_change")
     partitions = table.partitions()
-    first_changes = changes.groupBy("ticker").agg(F.min("date").alias("first_change"))
-    recent = table.read(partitions[-_RECENT_QUARTERS:]).join(first_changes, "ticker")
-    warmed_up = recent.where(F.col("date") < F.col("first_change")).groupBy("ticker").count()
-    deep = first_changes.join(warmed_up.where(F.col("count") >= reach), "ticker", "left_anti")
-    older = table.read(partitions[:-_RECENT_QUARTERS]).join(deep, "ticker", "left_semi")
-
-    stored = recent.select(changes.columns).union(older.select(changes.columns))
-    both = stored.withColumn("is_change", F.lit(False)).union(changes.select("*", F.lit(True)))
-    next_date = F.lead("date").over(by_ticker().orderBy("date", "is_change"))
+    rows = stored(partitions[-_RECENT_QUARTERS:], changes).union(changes.select("*", F.lit(True)))
+    if older := partitions[:-_RECENT_QUARTERS]:
+        # The row before a change may be the one that it replaces, hence one more than the reach.
+        is_cold = F.col("is_change") & (F.row_number().over(in_order) <= reach + 1)
+        cold = rows.withColumn("is_cold", is_cold).where("is_cold").select("ticker").distinct()
+        rows = rows.union(stored(older, keep(cold)))
+
     last_change = F.max(F.when(F.col("is_change"), F.col("row"))).over(so_far(by_ticker()))
     return (
-        both.withColumn("is_replaced", next_date.eqNullSafe(F.col("date")))
+        rows.withColumn("is_replaced", F.lead("date").over(in_order).eqNullSafe(F.col("date")))
         .where(~F.col("is_replaced"))
         .withColumn("row", F.row_number().over(by_ticker()))
         .select(*changes.columns, (F.col("row") - last_change <= reach).alias("is_affected"))
@@ -66,8 +80,8 @@ def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _changed_closes(closes: PartitionedTable, deliveries: DataFrame) -> DataFrame:
-    stored = closes.read(closes.partitions_of(deliveries.where(F.col("date").isNotNull())))
+def _changed_closes(closes: KeyedTable, deliveries: DataFrame) -> DataFrame:
+    stored = closes.read(closes.partitions_of(deliveries))
     winners = latest_deliveries(deliveries, "close").select(stored.columns)
     return materialize(differences(winners, stored).drop("change_type"))
 
@@ -78,10 +92,11 @@ class RollingMarts:
     def __init__(
         self, spark: SparkSession, root: str, marts: Mapping[str, RollingMart] | None = None
     ):
+        self._spark = spark
         self._marts = marts or {"moving_averages": MovingAverages(), "volatility": Volatility()}
-        self.closes = PartitionedTable(spark, f"{root}/closes", CLOSES_SCHEMA, BAR_KEY)
+        self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA)
         self.tables = {
-            name: PartitionedTable(spark, f"{root}/{name}", mart.schema, BAR_KEY)
+            name: bar_table(spark, f"{root}/{name}", mart.schema)
             for name, mart in self._marts.items()
         }
 
@@ -89,20 +104,30 @@ class RollingMarts:
         """Store the bars' closes and every mart in full."""
         self.closes.replace(bars)
         closes = self.closes.read()
-        for name, mart in self._marts.items():
+
+        def write(name: str) -> None:
+            mart = self._marts[name]
             self.tables[name].replace(mart.finish(mart.add_measures(closes, by_ticker())))
 
+        side_by_side(self._spark, *(functools.partial(write, name) for name in self._marts))
+
     def update(self, deliveries: DataFrame) -> dict[str, DataFrame]:
         """Apply the latest delivery of each bar, and return the `differences` of each mart."""
         changes = _changed_closes(self.closes, deliveries)
         reach = max(mart.reach for mart in self._marts.values())
-        history = materialize(history_around(self.closes, changes, reach))
-        partitions = self.closes.partitions_of(history.where("is_affected"))
-        updates = {}
-        for name, mart in self._marts.items():
-            fresh = mart.finish(mart.add_measures(history, by_ticker()).where("is_affected"))
-            updates[name] = materialize(differences(fresh, self.tables[name].read(partitions)))
-            self.tables[name].upsert(updates[name])
+        history = history_around(self.closes, changes, reach)
+        measured = with_measures(history, by_ticker(), self._marts.values())
+        affected = materialize(measured.where("is_affected"))
+        partitions = self.closes.partitions_of(affected)
+
+        def merge(name: str) -> DataFrame:
+            table, fresh = self.tables[name], self._marts[name].finish(affected)
+            before = table.read(partitions)
+            table.upsert(fresh)
+            return differences(fresh, before)
+
+        merges = (functools.partial(merge, name) for name in self._marts)
+        updates = dict(zip(self._marts, side_by_side(self._spark, *merges), strict=True))
         self.closes.upsert(changes)
         return updates
 
@@ -111,11 +136,10 @@ class PerformanceMart:
     """Stored closes, one per ticker and date, with their anchors and the performance mart."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.closes = PartitionedTable(spark, f"{root}/closes", CLOSES_SCHEMA, BAR_KEY)
-        self.table = PartitionedTable(spark, f"{root}/performance", PERFORMANCE_SCHEMA, BAR_KEY)
-        self.anchors = PartitionedTable(
-            spark, f"{root}/anchors", ANCHOR_SCHEMA, ["ticker"], bucket_of_ticker
-        )
+        self._spark = spark
+        self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA)
+        self.table = bar_table(spark, f"{root}/performance", PERFORMANCE_SCHEMA)
+        self.anchors = KeyedTable(spark, f"{root}/anchors", ANCHOR_SCHEMA, ["ticker"])
 
     def rebuild(self, bars: DataFrame) -> None:
         """Store the bars' closes, their anchors and the mart in full."""
@@ -152,7 +176,8 @@ class PerformanceMart:
         fresh = performance_against(closes, new_anchors)
         updates = materialize(differences(fresh, self.table.read(partitions)))
 
-        self.table.upsert(updates)
-        self.anchors.upsert(moved)
+        side_by_side(
+            self._spark, lambda: self.table.upsert(updates), lambda: self.anchors.upsert(moved)
+        )
         self.closes.upsert(changes)
         return updates

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.errors import EmptyInputError
 from candlemill.plans.warehouse import Warehouse
 from candlemill.schemas import BAR_COLUMNS
+from candlemill.session import side_by_side
 from candlemill.sources.exports import write_dashboard, write_ticker_files
 from candlemill.sources.scratch import cached
 from candlemill.sources.tables import replace_table
@@ -54,20 +55,36 @@ def ingest(
     """
     wanted = None if tickers is None else ticker_table(warehouse.spark, tickers)
     requested = requested_frames(frames, wanted)
-    # The cache keeps the rows partitioned by ticker, so neither export shuffles them again.
+    report_path = warehouse.report("ingest")
     with cached(frame_rows(requested, years)) as rows:
-        report = replace_table(ingest_report(requested, rows, wanted), warehouse.report("ingest"))
-        total = report.where("is_total").first()
-        skipped = report.where(~F.col("is_total") & (F.col("kept_rows") == 0)).count()
-        if skipped:
-            log.warning("skipped %d tickers without bars; see %s", skipped, warehouse.report("ingest"))
-        if not total.kept_rows:
+        report = replace_table(ingest_report(requested, rows, wanted), report_path)
+        bars = rows.where("is_bar")
+        result = IngestResult(bars.select(*BAR_COLUMNS), report, **_totals(report))
+        if result.skipped_tickers:
+            log.warning("skipped %d tickers; see %s", result.skipped_tickers, report_path)
+        if not result.tickers:
             raise EmptyInputError("no ticker was ingested")
+        side_by_side(
+            warehouse.spark,
+            lambda: write_ticker_files(bars, warehouse.landing),
+            lambda: write_dashboard(bars, warehouse.dashboard),
+        )
+    log.info(
+        "ingested %d tickers: %d rows from %s to %s",
+        result.tickers,
+        result.rows,
+        result.first_date,
+        result.last_date,
+    )
+    return result
 
-        bars = rows.where("is_bar")
-        written = write_ticker_files(bars, warehouse.landing)
-        write_dashboard(bars, warehouse.dashboard)
 
-    span = (total.kept_rows, total.first_date, total.last_date)
-    log.info("ingested %d tickers: %d rows from %s to %s", written, *span)
-    return IngestResult(bars.select(*BAR_COLUMNS), report, written, skipped, *span)
+def _totals(report: DataFrame) -> dict:
+    totals = report.where(~F.col("is_total")).agg(
+        F.count_if(F.col("kept_rows") > 0).alias("tickers"),
+        F.count_if(F.col("kept_rows") == 0).alias("skipped_tickers"),
+        F.sum("kept_rows").alias("rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    return totals.first().asDict()

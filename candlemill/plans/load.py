@@ -13,6 +13,7 @@ from candlemill.errors import LoadStoppedError, UnreadableDateError
 from candlemill.plans.warehouse import Warehouse
 from candlemill.quality.landing_audit import file_outcomes
 from candlemill.schemas import BAR_COLUMNS
+from candlemill.session import side_by_side
 from candlemill.sources.csv_bars import parse_lines, rejected_lines
 from candlemill.sources.landing import LINE_COLUMNS, folder_lines
 from candlemill.sources.scratch import materialize
@@ -61,7 +62,7 @@ def load(
 
     A load is one commit, unless ``runs_per_commit`` cuts a backlog into several, oldest runs
     first. No file is ever split across commits. ``should_stop`` is asked after each of them.
-    After a stop or a crash, just load again: what is already committed is not rewritten.
+    After a stop or a crash, just load again: what was committed stays, and is not doubled.
     """
     lines = folder_lines(warehouse.spark, landing, run_time or utc_now())
     parsed = materialize(lines_to_load(lines))
@@ -74,8 +75,13 @@ def load(
         table.upsert_lines(instalment)
         if should_stop():
             raise LoadStoppedError(f"stopped at version {table.version().number} of {table.path}")
-    warehouse.quarantine.upsert(rejected_lines(parsed))
-    return _report(parsed, warehouse.report("load"))
+    result, *_ = side_by_side(
+        warehouse.spark,
+        lambda: _report(parsed, warehouse.report("load")),
+        lambda: warehouse.quarantine.upsert(rejected_lines(parsed)),
+        table.compact,
+    )
+    return result
 
 
 def _require_readable_dates(parsed: DataFrame) -> None:

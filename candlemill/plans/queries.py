@@ -1,4 +1,4 @@
-"""Trial runs of the batch jobs: each works in a fresh warehouse and leaves the data folder alone."""
+"""Trial runs of the batch jobs, each in a fresh warehouse. The data folder is only read."""
 
 import contextlib
 
@@ -10,6 +10,7 @@ from candlemill.plans import build, incremental, refresh, summaries
 from candlemill.plans.ingest import ingest
 from candlemill.plans.load import load
 from candlemill.plans.warehouse import Warehouse
+from candlemill.session import side_by_side
 from candlemill.sources.landing import restore_folder
 from candlemill.sources.scratch import scratch_path
 
@@ -17,8 +18,12 @@ _RETRY_AT_ONCE = refresh.Retries(delay_seconds=0)
 
 
 def _ready_to_load(data: DataFolder) -> Warehouse:
-    warehouse = Warehouse.temporary(data.spark, data.prices)
-    restore_folder(data.table("landing_files"), warehouse.landing)
+    warehouse = Warehouse.temporary(data.spark)
+    side_by_side(
+        data.spark,
+        lambda: warehouse.price_table.import_prices(data.prices),
+        lambda: restore_folder(data.table("landing_files"), warehouse.landing),
+    )
     return warehouse
 
 

@@ -1,16 +1,22 @@
 """Short accounts of what a run has left in the warehouse."""
 
 import functools
+import itertools
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.models.rolling import MovingAverages, Volatility, last_rows
-from candlemill.operators.rows import last_per_key
+from candlemill.models.rolling import ROW_ORDER, MovingAverages, Volatility, last_rows
 from candlemill.sources.prices import PriceTable
 from candlemill.sources.scratch import materialize
 
+_HEADLINES = {
+    "moving_averages": ("sma_30d",),
+    "volatility": ("annualised_volatility_pct",),
+    "performance": ("indexed_performance", "rank_on_date"),
+}
+
 
 def _close_sum() -> Column:
     return F.sum(F.col("close").cast("decimal(28,4)")).alias("close_sum")
@@ -39,10 +45,10 @@ def load_totals(table: PriceTable) -> DataFrame:
         .groupBy("ticker")
         .agg(
             F.count("*").alias("row_count"),
-            F.count("file_name").alias("loaded_rows"),
+            F.count("origin").alias("loaded_rows"),
             F.max("date").alias("last_date"),
             _close_sum(),
-            F.max("batch_ts").alias("last_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
         )
     )
 
@@ -62,27 +68,32 @@ def stored_extent(prices: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 def latest_measures(models: Mapping[str, DataFrame]) -> DataFrame:
-    """For each ticker of the built models, the headline value of each mart at its last row."""
-    last_row = ["ticker", "date", "close"]
-    performance = models["performance"].select(*last_row, "indexed_performance", "rank_on_date")
-    latest = materialize(last_per_key(performance, ["ticker"], last_row[1:], bar_count=F.count("*")))
-
-    def at_last_row(mart: str, measure: str) -> DataFrame:
-        rows = models[mart].join(latest, last_row, "left_semi")
-        return rows.groupBy("ticker").agg(F.max(measure).alias(measure), F.count("*").alias(mart))
-
-    measures = ["ticker", "sma_30d", "annualised_volatility_pct"]
-    stored = materialize(
-        at_last_row("moving_averages", "sma_30d").join(
-            at_last_row("volatility", "annualised_volatility_pct"), "ticker", "left"
-        )
+    """For each ticker of the built models, the headline values of each mart at its last row."""
+    columns = [*ROW_ORDER, *itertools.chain(*_HEADLINES.values())]
+    stacked = functools.reduce(
+        functools.partial(DataFrame.unionByName, allowMissingColumns=True),
+        (models[mart].select("ticker", *ROW_ORDER, *names) for mart, names in _HEADLINES.items()),
+    )
+    newest_first = Window.partitionBy("ticker").orderBy(*map(F.desc, ROW_ORDER))
+    latest = materialize(
+        stacked.withColumn("recency", F.rank().over(newest_first))
+        .where(F.col("recency") == 1)
+        .groupBy("ticker")
+        .agg(*(F.max(name).alias(name) for name in columns), F.count("sma_30d").alias("copies"))
     )
-    # Where two spellings end on the same date and close, the marts do not say which row is the
-    # last. Those few tickers are measured again.
-    is_tied = F.col("moving_averages") > 1
-    tied = models["fact"].select(last_row).join(stored.where(is_tied), "ticker", "left_semi")
-    remeasured = last_rows(materialize(tied), MovingAverages(), Volatility())
-    values = stored.where(~is_tied).select(measures).union(remeasured.select(measures))
-    return latest.join(values, "ticker").select(
-        "ticker", "bar_count", "date", "close", *measures[1:], "indexed_performance", "rank_on_date"
+    counts = models["fact"].groupBy("ticker").agg(F.count("*").alias("bar_count"))
+    return counts.join(_settle_ties(latest, models["fact"]), "ticker").select(
+        "ticker", "bar_count", *columns
     )
+
+
+def _settle_ties(latest: DataFrame, fact: DataFrame) -> DataFrame:
+    """Measure again the tickers that end on equal rows, as no mart says which of them is last."""
+    is_tied = F.col("copies") > 1
+    if latest.where(is_tied).isEmpty():
+        return latest
+    rolling = [*_HEADLINES["moving_averages"], *_HEADLINES["volatility"]]
+    tied = materialize(latest.where(is_tied).drop(*rolling))
+    measured = last_rows(fact.join(tied, "ticker", "left_semi"), MovingAverages(), Volatility())
+    settled = tied.join(measured.select("ticker", *rolling), "ticker")
+    return latest.where(~is_tied).unionByName(settled)

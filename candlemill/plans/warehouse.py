@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.sources.partitioned import PartitionedTable
+from candlemill.sources.partitioned import KeyedTable
 from candlemill.sources.prices import PriceTable
 from candlemill.sources.scratch import scratch_path
 
@@ -51,14 +51,14 @@ class Warehouse:
         return PriceTable(self.spark, f"{self.root}/prices")
 
     @property
-    def quarantine(self) -> PartitionedTable:
+    def quarantine(self) -> KeyedTable:
         """The rejected lines of all loads, by the day of their run."""
-        return PartitionedTable(
+        return KeyedTable(
             self.spark,
             f"{self.root}/quarantine",
             _QUARANTINE_SCHEMA,
             key=("batch_ts", "file_id", "line_no"),
-            partition=lambda: F.col("batch_ts").cast("date"),
+            partition=F.col("batch_ts").cast("date"),
         )
 
     def report(self, job: str) -> str:

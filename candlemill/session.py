@@ -1,27 +1,69 @@
-"""The Spark session for the command line. The library itself works with any session."""
+"""Starting a Spark session and running work in it. The library itself accepts any session."""
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+T = TypeVar("T")
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Bars compress so well that a megabyte of them is seconds of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording a call site for every column makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let later batches and streams reuse the code generated for earlier ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
-def build_session(app_name: str = "candlemill", local_cores: int | None = None) -> SparkSession:
+def build_session(
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session.
 
     Without ``local_cores``, master and shuffle width are whatever ``spark-submit`` was given.
-    Streaming state lives in RocksDB, on disk, since it grows with the number of tickers.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    )
+    builder = SparkSession.builder.appName("candlemill").config(map=_SETTINGS)
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
         )
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or its shuffle width if that is more."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_width)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the user has not made."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    All steps run to their end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]

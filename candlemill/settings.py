@@ -38,3 +38,9 @@ MATRIX_TICKERS = Limit("spark.candlemill.maxMatrixTickers", 1_000)
 
 # Members of one watchlist whose weights one task solves for, from a year of returns each.
 PORTFOLIO_TICKERS = Limit("spark.candlemill.maxPortfolioTickers", 50_000)
+
+# Bytes of a landing file that one task reads in one piece.
+WHOLE_FILE_BYTES = Limit("spark.candlemill.maxWholeFileBytes", 4 * 2**20)
+
+# Writes that a partition of a stored table collects before they are merged into one.
+PARTITION_WRITES = Limit("spark.candlemill.maxPartitionWrites", 8)

@@ -1,9 +1,11 @@
 """Plain files on any file system that the cluster can reach."""
 
+import bisect
 import json
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -35,13 +37,31 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of this name."""
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def last_number(self) -> int:
+        """How far the files ``1.json``, ``2.json``, ... go, found without listing them all."""
+        bound = 1
+        while self.has(f"{bound}.json"):
+            bound *= 2
+        return bisect.bisect(range(1, bound), False, key=lambda n: not self.has(f"{n}.json"))
+
     def create_for_session(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self.qualified())
-        self._fs.mkdirs(self._path)
+        self._create_new()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def create_for_block(self) -> Iterator[None]:
+        """Make the folder, which must be new, and remove it again when the block ends."""
+        self._create_new()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._new_path(self._path, name))
@@ -62,6 +82,11 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _create_new(self) -> None:
+        if self._fs.exists(self._path):
+            raise FileExistsError(self.qualified())
+        self._fs.mkdirs(self._path)
+
 
 def _open_folder(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, rest = qualified.partition(":")

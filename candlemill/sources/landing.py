@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from candlemill.errors import EmptyInputError
 from candlemill.functions.windows import so_far
 from candlemill.operators.rows import with_columns_once
+from candlemill.session import task_count
+from candlemill.settings import WHOLE_FILE_BYTES
 from candlemill.sources.csv_bars import field_places
 from candlemill.sources.files import Folder, write_text_files
 
 FILE_COLUMNS = ("file_id", "batch_ts", "file_name")
 LINE_COLUMNS = (*FILE_COLUMNS, "places", "line_no", "is_header", "line_text")
 
-_BYTE_ORDER_MARK = "\ufeff"
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_BYTE_ORDER_MARK = "﻿"
 _LINES_PER_CHUNK = 2_000
 # Files below a folder such as batch_ts=2025-06-27T02.30.00 belong to the run of that time.
-_RUN_FOLDER = r".*/batch_ts=([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9.]+)/.*"
+_RUN_FOLDER = r"^.*/batch_ts=([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9.]+)/.*"
 
 
 def is_csv_file() -> Column:
@@ -43,44 +46,44 @@ def archive_headers(files: DataFrame) -> DataFrame:
 
 def archive_lines(files: DataFrame) -> DataFrame:
     """The lines of archived files. Chunks of a large file are spread over many tasks."""
-    whole = archive_headers(files).select(
-        *FILE_COLUMNS,
-        "header_no",
-        field_places(F.col("header")).alias("places"),
-        F.split("content", "\n").alias("lines"),
+
+    def chunk_after(skipped: Column) -> Column:
+        lines = F.slice("lines", skipped + 1, _LINES_PER_CHUNK)
+        return F.struct(skipped.alias("lines_before"), lines.alias("lines"))
+
+    offsets = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_LINES_PER_CHUNK))
+    chunks = _as_one_chunk(files).select(
+        *FILE_COLUMNS, "header_no", "places", F.inline(F.transform(offsets, chunk_after))
     )
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_CHUNK))
-    pieces = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))
-    chunks = whole.select(
-        *FILE_COLUMNS, "header_no", "places", F.posexplode(pieces).alias("chunk_no", "chunk")
-    ).repartition("file_id", "chunk_no")
-    lines = chunks.select("*", F.posexplode("chunk").alias("offset", "value"))
-    line_no = F.col("chunk_no").cast("bigint") * _LINES_PER_CHUNK + F.col("offset") + 1
-    return _non_empty(lines.withColumn("line_no", line_no))
+    return _chunk_lines(chunks.repartition("file_id", "lines_before"))
 
 
 def folder_lines(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
-    """The lines of all files below a folder; a large file is read by many tasks.
+    """The lines of all files below a folder.
 
-    Files outside a run's own subfolder get ``run_time`` as their ``batch_ts``. Like every Spark
-    reader, this one skips names that start with ``.`` or ``_``.
+    Ordinary files are read whole and need no shuffle; a large one is read by many tasks. Files
+    outside a run's own subfolder get ``run_time`` as their ``batch_ts``. Like every Spark reader,
+    this one skips names that start with ``.`` or ``_``.
     """
-    reader = spark.read.options(lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     if not Folder(spark, folder).exists():
         raise EmptyInputError(f"the landing folder {folder} does not exist")
-    text = reader.text(folder)
-    if text.isEmpty() and not text.inputFiles():
+    files = spark.read.load(folder, "binaryFile", **_CSV_FILES)
+    if files.isEmpty() and not files.inputFiles():
         raise EmptyInputError(f"no CSV file in {folder}")
 
-    split = ["file_path", "file_block_start"]
-    rows = text.select(
-        *(f"_metadata.{name}" for name in split),
-        F.monotonically_increasing_id().alias("row"),
-        "value",
-    ).repartition(*split)
-    line_no = F.row_number().over(Window.partitionBy(*split).orderBy("row")) + F.col("lines_before")
-    splits = _describe_splits(rows).withColumns(_file_identity(F.col("file_path"), run_time))
-    return _non_empty(rows.join(splits, split).withColumn("line_no", line_no))
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
+    identity = _file_identity(F.col("file_path"), run_time)
+    ordinary = (
+        files.where(~is_large)
+        .select("_metadata.file_path", F.col("content").cast("string"))
+        # Left alone, Spark starts a task for every few dozen files, however small they are.
+        .coalesce(task_count(spark))
+    )
+    lines = _chunk_lines(_as_one_chunk(ordinary.withColumns(identity)))
+    if files.where(is_large).isEmpty():
+        return lines
+    large = spark.read.text(folder, lineSep="\n", **_CSV_FILES).where(is_large)
+    return lines.union(_lines_across_splits(large, identity))
 
 
 def restore_folder(files: DataFrame, folder: str) -> int:
@@ -95,23 +98,32 @@ def restore_folder(files: DataFrame, folder: str) -> int:
     return write_text_files(named.select(path.alias("path"), "content"), folder)
 
 
-def _line_text() -> Column:
-    value = F.col("value")
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+def _as_one_chunk(files: DataFrame) -> DataFrame:
+    return archive_headers(files).select(
+        *FILE_COLUMNS,
+        "header_no",
+        field_places(F.col("header")).alias("places"),
+        F.lit(0).alias("lines_before"),
+        F.split("content", "\n").alias("lines"),
+    )
 
 
-def _has_text() -> Column:
-    return ~F.col("value").isin("", "\r")
+def _chunk_lines(chunks: DataFrame) -> DataFrame:
+    lines = chunks.select("*", F.posexplode("lines").alias("offset", "value"))
+    line_no = F.col("lines_before").cast("bigint") + F.col("offset") + 1
+    return _non_empty(lines.withColumn("line_no", line_no))
 
 
-def _non_empty(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where(_has_text() & (F.col("line_no") >= F.col("header_no")))
-        .withColumns(
-            {"is_header": F.col("line_no") == F.col("header_no"), "line_text": _line_text()}
-        )
-        .select(*LINE_COLUMNS)
-    )
+def _lines_across_splits(text: DataFrame, identity: dict[str, Column]) -> DataFrame:
+    split = ["file_path", "file_block_start"]
+    rows = text.select(
+        *(f"_metadata.{name}" for name in split),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    ).repartition(*split)
+    place_in_split = F.row_number().over(Window.partitionBy(*split).orderBy("row"))
+    described = rows.join(_describe_splits(rows).withColumns(identity), split)
+    return _non_empty(described.withColumn("line_no", F.col("lines_before") + place_in_split))
 
 
 def _describe_splits(rows: DataFrame) -> DataFrame:
@@ -134,6 +146,25 @@ def _describe_splits(rows: DataFrame) -> DataFrame:
     )
 
 
+def _line_text() -> Column:
+    value = F.col("value")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+
+
+def _has_text() -> Column:
+    return ~F.col("value").isin("", "\r")
+
+
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return (
+        lines.where(_has_text() & (F.col("line_no") >= F.col("header_no")))
+        .withColumns(
+            {"is_header": F.col("line_no") == F.col("header_no"), "line_text": _line_text()}
+        )
+        .select(*LINE_COLUMNS)
+    )
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 

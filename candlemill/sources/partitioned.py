@@ -1,40 +1,37 @@
 """Parquet tables that are changed a few partitions at a time, all or nothing.
 
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses data if the job dies
-halfway. So a change writes the partitions it touches to a new folder, and then publishes one
-small JSON file that says which folders make up the table. Until then readers see the old state.
-Each table takes one writer at a time.
+halfway. So every write goes to a new folder, and then publishes one small JSON file that says
+which folders make up the table. Until then readers see the old state. Each table takes one
+writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.errors import ConcurrentWriteError
+from candlemill.schemas import BAR_KEY
+from candlemill.settings import PARTITION_WRITES
 from candlemill.sources.files import Folder
-from candlemill.sources.scratch import cached
+from candlemill.sources.tables import empty_table
 
 _PARTITION = "part"
-TICKER_BUCKETS = 16
+_WRITTEN_IN = "_written_in"
 
 
 def quarter_of_date() -> Column:
-    """Partition by the quarter of a bar: a daily load then rewrites only the newest ones."""
+    """The partition of a bar. Daily work then stays within the newest ones."""
     return F.trunc("date", "quarter")
 
 
-def bucket_of_ticker() -> Column:
-    """Partition a table without dates by a hash of its ticker."""
-    return F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS))
-
-
 @dataclass(frozen=True)
 class Version:
-    """One published state: each partition's folders, and the stream batch that made it, if any."""
+    """One published state: each partition's folders, and the last stream batch that it holds."""
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -42,27 +39,21 @@ class Version:
 
 
 class PartitionedTable:
-    """A table with a fixed schema, whose key decides the partition of a row."""
+    """A table with a fixed schema. ``partition`` is a calendar period, or None for no split."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition: Callable[[], Column] = quarter_of_date,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self.key = list(key)
-        self._partition = partition().cast("string")
+        self._stored_schema = StructType.fromDDL(f"{schema}, {_WRITTEN_IN} int")
+        self._is_split = partition is not None
+        self._partition = partition.cast("string") if self._is_split else F.lit("all")
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version(self) -> Version:
         """The current state; number 0 if the table does not exist yet."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**self._versions.read_json(published[-1])) if published else Version()
+        number = self._versions.last_number()
+        return Version(**self._versions.read_json(f"{number}.json")) if number else Version()
 
     def exists(self) -> bool:
         """Whether any state has been published."""
@@ -74,34 +65,37 @@ class PartitionedTable:
             self._publish(Version(1))
 
     def partitions(self) -> list[str]:
-        """The partitions that hold rows, in sorted order."""
+        """The partitions that hold rows, oldest first."""
         return sorted(self.version().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows fall into; the calendar or bucket count bounds them."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        """The partitions that these rows fall into. The calendar bounds their number."""
+        return sorted(row[0] for row in rows.select(self._partition).dropna().distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later commits do not change it."""
-        return self._read(self.version(), partitions)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Put the rows in place of the given partitions, or of the whole table."""
+        folders = self.version().folders
+        wanted = [folders.get(part, []) for part in (folders if partitions is None else partitions)]
+        rows = self._scan([names[0] for names in wanted if len(names) == 1])
+        if layered := [name for names in wanted if len(names) > 1 for name in names]:
+            rows = rows.union(self._reconcile(self._scan(layered)))
+        return rows.drop(_WRITTEN_IN)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put the rows in place of the whole table."""
         base = self.version()
-        self._commit(base, rows, base.folders if partitions is None else partitions)
+        self._commit(base, rows, replaced=base.folders)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new, without rewriting anything."""
-        self._commit(self.version(), rows, ())
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add the rows, at a cost that does not depend on what is stored already."""
+        self._commit(self.version(), rows, batch_id=batch_id)
+        self.compact(PARTITION_WRITES.of(self.spark))
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Put the rows in place of the stored ones with the same keys, and add the others."""
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite in one piece each partition that is spread over more than so many writes."""
         base = self.version()
-        with cached(self._conform(rows)) as incoming:
-            touched = self.partitions_of(incoming)
-            if touched:
-                kept = self._read(base, touched).join(incoming, self.key, "left_anti")
-                self._commit(base, kept.unionByName(incoming), touched, batch_id)
+        if scattered := [part for part, names in base.folders.items() if len(names) > max_writes]:
+            self._commit(base, self.read(scattered), scattered, base.batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders outside the current state, for a retention job to expire between writes."""
@@ -110,19 +104,15 @@ class PartitionedTable:
         written = (name for write in writes for name in self._written(f"data/{write}").values())
         return [f"{self.path}/{name}" for name in written if name not in live]
 
-    def _read(self, version: Version, partitions: Iterable[str] | None) -> DataFrame:
-        wanted = version.folders if partitions is None else partitions
-        paths = [f"{self.path}/{name}" for part in wanted for name in version.folders.get(part, [])]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
+    def _reconcile(self, rows: DataFrame) -> DataFrame:
+        """The rows that count among those of several writes."""
+        return rows
 
-    def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(1).select(nulls).limit(0)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        # The union also moves the rows of a stream batch into this table's session; the session
-        # of a stateful stream has adaptive execution switched off.
-        return self._empty().union(rows.to(self.schema))
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._stored_schema)
+        paths = (f"{self.path}/{name}" for name in folders)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _written(self, write: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
@@ -130,25 +120,67 @@ class PartitionedTable:
         return {n.removeprefix(prefix): f"{write}/{n}" for n in names if n.startswith(prefix)}
 
     def _commit(
-        self, base: Version, rows: DataFrame, replaced: Iterable[str], batch_id: int | None = None
+        self,
+        base: Version,
+        rows: DataFrame,
+        replaced: Iterable[str] = (),
+        batch_id: int | None = None,
     ) -> None:
-        write = f"data/{uuid.uuid4().hex}"
-        (
-            self._conform(rows)
-            .withColumn(_PARTITION, self._partition)
-            # Unlike a repartition, this spreads a large partition over many tasks.
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *self.key)
-            .write.partitionBy(_PARTITION)
-            .parquet(f"{self.path}/{write}")
+        number, write = base.number + 1, f"data/{uuid.uuid4().hex}"
+        rows = rows.to(self.schema).withColumns(
+            {_WRITTEN_IN: F.lit(number), _PARTITION: self._partition}
         )
+        if self._is_split:
+            # Unlike a repartition, this spreads a large partition over many tasks.
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+
         folders = {part: base.folders[part] for part in sorted(base.folders.keys() - replaced)}
         for part, name in self._written(write).items():
             folders[part] = [*folders.get(part, []), name]
-        self._publish(Version(base.number + 1, folders, batch_id))
+        self._publish(Version(number, folders, batch_id))
 
     def _publish(self, version: Version) -> None:
         try:
-            self._versions.create_json(f"{version.number:010d}.json", asdict(version))
+            self._versions.create_json(f"{version.number}.json", asdict(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error
+
+
+class KeyedTable(PartitionedTable):
+    """A table in which a later write of a key overrides the earlier ones.
+
+    An upsert stores only the incoming rows, so a few corrections do not rewrite years of history.
+    Readers leave out the overridden rows until `compact` drops them for good, which happens by
+    itself every few writes. The key must decide the partition.
+
+    With a ``precedence``, the row that is greatest in it wins, whenever it was written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+        precedence: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, partition)
+        self.key = list(key)
+        written_in = F.col(_WRITTEN_IN)
+        self._standing = written_in if precedence is None else F.struct(precedence, written_in)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Put the rows in place of all stored ones with the same keys, and add the others."""
+        self.append(rows, batch_id)
+
+    def _reconcile(self, rows: DataFrame) -> DataFrame:
+        # A key has its rows once per write, and `PARTITION_WRITES` bounds the writes.
+        best = F.max(self._standing).over(Window.partitionBy(*self.key))
+        return rows.withColumn("_counts", self._standing == best).where("_counts").drop("_counts")
+
+
+def bar_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """A table with one row per ticker and date, partitioned by quarter."""
+    return KeyedTable(spark, path, schema, BAR_KEY, quarter_of_date())

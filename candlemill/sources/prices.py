@@ -1,64 +1,40 @@
 """The stored price table: one row per date and exact ticker text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, VALUE_COLUMNS
-from candlemill.sources.csv_bars import LOAD_ORDER, is_accepted, winning_lines
-from candlemill.sources.partitioned import PartitionedTable
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
+from candlemill.sources.csv_bars import LOAD_ORDER, winning_lines
+from candlemill.sources.partitioned import KeyedTable, quarter_of_date
 
-_SCHEMA = f"{BAR_SCHEMA}, batch_ts timestamp_ntz, file_name string, line_no bigint, file_id bigint"
+_ORIGIN = "struct<batch_ts: timestamp_ntz, file_name: string, line_no: bigint, file_id: bigint>"
+_SCHEMA = f"{BAR_SCHEMA}, ingested_at timestamp_ntz, origin {_ORIGIN}, imported_id bigint"
 
 
-class PriceTable(PartitionedTable):
-    """Bars together with the file and line that each came from.
+class PriceTable(KeyedTable):
+    """Bars together with their ``origin``: the run, file and line that each came from.
 
-    That origin decides every conflict, so files can be loaded in any order, in any number of
+    The origin decides every conflict, so files can be loaded in any order, in any number of
     commits and any number of times, with the same outcome.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, BAR_KEY)
+        super().__init__(spark, path, _SCHEMA, BAR_KEY, quarter_of_date(), F.col("origin"))
 
     def prices(self) -> DataFrame:
         """The bars, each with the time of the run that last wrote it."""
-        return self.prices_with_id().drop("id")
+        return self.read().select(*BAR_COLUMNS, "ingested_at")
 
     def prices_with_id(self) -> DataFrame:
         """`prices` with an ``id`` that sorts rows in the order in which they were loaded."""
-        return self.read().select(
-            _precedence().alias("id"), *BAR_COLUMNS, F.col("batch_ts").alias("ingested_at")
-        )
+        load_order = F.struct("origin", "imported_id")
+        return self.read().select(load_order.alias("id"), *BAR_COLUMNS, "ingested_at")
 
     def import_prices(self, prices: DataFrame) -> None:
-        """Start from a copy of a ``raw_prices`` table. Any loaded line overrides its rows."""
-        origin = {
-            "batch_ts": F.col("ingested_at"),
-            "file_name": F.lit(None).cast("string"),
-            "line_no": F.col("id"),
-            "file_id": F.lit(None).cast("bigint"),
-        }
-        self.replace(prices.withColumns(origin))
+        """Start from a copy of ``raw_prices``. Having no origin, its rows yield to any line."""
+        self.replace(prices.withColumnRenamed("id", "imported_id"))
 
     def upsert_lines(self, parsed: DataFrame) -> None:
-        """Apply accepted lines in one commit, rewriting only partitions in which a row changes."""
-        state = [_precedence().alias("precedence"), F.struct(*VALUE_COLUMNS).alias("bar")]
-        partitions = self.partitions_of(parsed.where(is_accepted()))
-        old = self.read(partitions).select("*", *state).alias("old")
-        new = winning_lines(parsed).select("*", *state).alias("new")
-
-        def same(*names: str) -> Column:
-            return F.struct(*(f"old.{n}" for n in names)) == F.struct(*(f"new.{n}" for n in names))
-
-        # A file that was repaired in place overrides its own earlier lines, wherever they stood.
-        outranked = (F.col("old.precedence") > F.col("new.precedence")) & ~same(
-            "batch_ts", "file_name", "file_id"
-        )
-        keys_match = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in BAR_KEY]
-        stays = outranked | same("precedence", "bar")
-        self.upsert(new.join(old, [*keys_match, stays], "left_anti"))
-
-
-def _precedence() -> Column:
-    loaded_at = F.when(F.col("file_name").isNotNull(), F.col("batch_ts"))
-    return F.struct(loaded_at.alias("batch_ts"), *LOAD_ORDER[1:])
+        """Apply the accepted lines in one commit."""
+        origin = {"origin": F.struct(*LOAD_ORDER), "ingested_at": F.col("batch_ts")}
+        self.upsert(winning_lines(parsed).withColumns(origin))

@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from candlemill.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 @functools.cache
 def _session_folder(spark: SparkSession, shared: str) -> str:
@@ -35,15 +37,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, and read them from there.
 
     This cuts the lineage, and tells the planner their true size before it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A `materialize` for jobs that never end: its tables last only as long as the block."""
+    path = scratch_path(spark, "block")
+    with Folder(spark, path).create_for_block():
+        yield lambda rows: _stored_at(rows, f"{path}/{uuid.uuid4().hex}")
 
 
 @contextmanager

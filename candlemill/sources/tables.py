@@ -1,6 +1,8 @@
 """Plain Parquet tables: the inputs in a data folder, and results that are rebuilt in full."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.schemas import INPUT_SCHEMAS
 
@@ -19,3 +21,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of its earlier build, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to have no rows."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(nulls).limit(0)

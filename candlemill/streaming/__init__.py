@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving files and deliveries.
 
 A correction may come any time after its bar, so no job has a watermark and nothing is dropped as
-late. Arrival order, batch boundaries and restarts do not change any result. State that is small
-per ticker lives in Spark's state store. State per bar or per delivery lives in tables partitioned
-by time, of which a batch opens only the partitions that it touches.
+late. Arrival order, batch boundaries and restarts do not change any result. Running extremes of a
+ticker or a bar live in Spark's state store, on disk. What has to be remembered of every single
+delivery lives in tables partitioned by time, of which a batch opens only the parts it touches.
 """

@@ -7,59 +7,44 @@ from pyspark.sql import functions as F
 
 from candlemill.analytics.watchlists import watchlist_members
 from candlemill.models.fact import intraday_return_pct
-from candlemill.operators.rows import fan_out_join
+from candlemill.operators.fan_out import FanOut
 from candlemill.schemas import BAR_KEY, PRICE
 from candlemill.sources.deliveries import DELIVERY_ORDER, valid_deliveries
-from candlemill.sources.partitioned import PartitionedTable
+from candlemill.sources.partitioned import KeyedTable, bar_table, quarter_of_date
+from candlemill.sources.scratch import materialize, short_lived_tables
 from candlemill.streaming.job import StreamJob
 
-_CLOSE_RANGE = f"ticker string, date date, min_close {PRICE}, max_close {PRICE}"
-_DELIVERED_CLOSE = f"struct<fetched_at: timestamp_ntz, delivery_id: bigint, close: {PRICE}>"
-
 
 class CorrectionAlerts(StreamJob):
     """Flags bars whose delivered closes differ by more than a share of the lowest one.
 
-    Per bar it keeps only least and greatest values, which a repeated row or batch cannot change.
+    Per bar the state holds only least and greatest values, which a repeated row cannot change.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, tolerance: Decimal = Decimal("0.01")):
         super().__init__(spark, root)
         self.tolerance = tolerance
-        extremes = f"{_CLOSE_RANGE}, first {_DELIVERED_CLOSE}, latest {_DELIVERED_CLOSE}"
-        alerts = f"{_CLOSE_RANGE}, first_close {PRICE}, latest_close {PRICE}"
-        self.extremes = PartitionedTable(spark, f"{root}/extremes", extremes, BAR_KEY)
-        self.alerts = PartitionedTable(spark, f"{root}/alerts", alerts, BAR_KEY)
+        closes = ", ".join(f"{kind}_close {PRICE}" for kind in ("min", "max", "first", "latest"))
+        self.alerts = bar_table(spark, f"{root}/alerts", f"ticker string, date date, {closes}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        close, delivered = F.col("close"), F.struct(*DELIVERY_ORDER, "close")
-        return valid_deliveries(stream).select(
-            *BAR_KEY,
-            close.alias("min_close"),
-            close.alias("max_close"),
-            delivered.alias("first"),
-            delivered.alias("latest"),
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        partitions = self.extremes.partitions_of(batch)
-        merged = (
-            self.extremes.read(partitions)
-            .unionByName(batch)
+        delivered = F.struct(*DELIVERY_ORDER, "close")
+        return (
+            valid_deliveries(stream)
             .groupBy(*BAR_KEY)
             .agg(
-                *(F.min(name).alias(name) for name in ("min_close", "first")),
-                *(F.max(name).alias(name) for name in ("max_close", "latest")),
+                F.min("close").alias("min_close"),
+                F.max("close").alias("max_close"),
+                F.min(delivered)["close"].alias("first_close"),
+                F.max(delivered)["close"].alias("latest_close"),
             )
-        )
-        self.extremes.replace(merged, partitions)
-        alerts = (
-            self.extremes.read(partitions)
             .where(F.col("max_close") - F.col("min_close") > F.abs("min_close") * self.tolerance)
-            .withColumn("first_close", F.col("first.close"))
-            .withColumn("latest_close", F.col("latest.close"))
         )
-        self.alerts.replace(alerts, partitions)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.alerts.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -76,14 +61,15 @@ class WatchlistAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, watchlists: DataFrame, move_pct: int = 5):
         super().__init__(spark, root)
-        self.members = watchlist_members(watchlists)
+        self.watchers = FanOut(materialize(watchlist_members(watchlists)), "ticker")
         self.move_pct = move_pct
-        self.alerts = PartitionedTable(
+        self.alerts = KeyedTable(
             spark,
             f"{root}/alerts",
             "watchlist_id bigint, ticker string, date date, delivery_id bigint, "
             "fetched_at timestamp_ntz, intraday_return_pct decimal(24,4)",
-            ("watchlist_id", *BAR_KEY),
+            key=("watchlist_id", *BAR_KEY),
+            partition=quarter_of_date(),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -97,7 +83,9 @@ class WatchlistAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.upsert(fan_out_join(self.members, batch, "ticker"))
+        # The state advances only if the batch is read to its end, which a join need not do.
+        with short_lived_tables(self.spark) as keep:
+            self.alerts.upsert(self.watchers.join(keep(batch)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import canonical_ticker
 from candlemill.schemas import INPUT_SCHEMAS
+from candlemill.session import side_by_side
 from candlemill.sources.deliveries import fetch_day, fetch_week
 from candlemill.sources.partitioned import PartitionedTable
+from candlemill.sources.scratch import cached
 from candlemill.streaming.job import StreamJob
 
 
@@ -25,10 +27,10 @@ class DeliveryArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema, key = INPUT_SCHEMAS["bar_deliveries"], ["delivery_id"]
-        self.archive = PartitionedTable(spark, f"{root}/archive", schema, key, fetch_day)
+        schema = INPUT_SCHEMAS["bar_deliveries"]
+        self.archive = PartitionedTable(spark, f"{root}/archive", schema, fetch_day())
         self.quarantine = PartitionedTable(
-            spark, f"{root}/quarantine", f"{schema}, reason string", key, fetch_week
+            spark, f"{root}/quarantine", f"{schema}, reason string", fetch_week()
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -39,8 +41,12 @@ class DeliveryArchive(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted = F.col("reason").isNull()
-        self.archive.append(unseen(batch.where(accepted), self.archive))
-        self.quarantine.append(unseen(batch.where(~accepted), self.quarantine))
+        with cached(batch):
+            side_by_side(
+                self.spark,
+                lambda: self.archive.append(unseen(batch.where(accepted), self.archive)),
+                lambda: self.quarantine.append(unseen(batch.where(~accepted), self.quarantine)),
+            )
 
     def result(self) -> DataFrame:
         both = self.archive.read().unionByName(self.quarantine.read(), allowMissingColumns=True)

@@ -8,6 +8,8 @@ from candlemill.schemas import INPUT_SCHEMAS
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import read_table, table_path
 
+_FILES_PER_BATCH = 4
+
 
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -29,6 +31,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         folder = scratch_path(spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        file_rows = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return follow(spark, folder, table, math.ceil(files / batches))

@@ -5,7 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.sources.scratch import cached
+from candlemill.session import default_settings
+from candlemill.sources.tables import empty_table
+
+# State grows with the market, so it must not sit on the heap as Spark's default store has it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -37,18 +46,20 @@ class StreamJob(ABC):
         """Start or resume: a batch ``every`` interval, or only until the stream has run dry."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.write_batch(batch, batch_id)
+            # The union moves the batch into the job's session; that of a stateful stream has
+            # adaptive execution switched off.
+            self.write_batch(empty_table(self.spark, batch.schema).union(batch), batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(write)
-            .start()
-        )
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.root}/checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(write)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the `result`."""

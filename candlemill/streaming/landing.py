@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.plans.load import lines_to_load
 from candlemill.plans.warehouse import Warehouse
+from candlemill.session import side_by_side
 from candlemill.sources.csv_bars import rejected_lines
 from candlemill.sources.landing import archive_lines
+from candlemill.sources.scratch import cached
 from candlemill.streaming.job import StreamJob
 
 
@@ -23,8 +25,12 @@ class LandingUpsert(StreamJob):
         return lines_to_load(archive_lines(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.price_table.upsert_lines(batch)
-        self.warehouse.quarantine.upsert(rejected_lines(batch))
+        with cached(batch):
+            side_by_side(
+                self.spark,
+                lambda: self.warehouse.price_table.upsert_lines(batch),
+                lambda: self.warehouse.quarantine.upsert(rejected_lines(batch)),
+            )
 
     def result(self) -> DataFrame:
         return self.warehouse.price_table.prices()

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import by_ticker
-from candlemill.models.performance import ANCHOR_SCHEMA, indexed_performance, rank_by_growth
+from candlemill.models.performance import ANCHOR_SCHEMA, by_growth, indexed_performance
 from candlemill.models.rolling import MovingAverages
-from candlemill.operators.ranking import RANK
+from candlemill.operators.ranking import RANK, with_rank
 from candlemill.operators.rows import last_per_key
 from candlemill.plans.incremental import history_around
 from candlemill.schemas import BAR_KEY, PRICE
 from candlemill.sources.deliveries import DELIVERY_ORDER, outermost_bars, valid_deliveries
-from candlemill.sources.partitioned import PartitionedTable, bucket_of_ticker
-from candlemill.sources.scratch import cached
+from candlemill.sources.partitioned import KeyedTable, bar_table
+from candlemill.sources.scratch import short_lived_tables
 from candlemill.streaming.job import StreamJob
 
 
@@ -30,9 +30,7 @@ class LiveLeaderboard(StreamJob):
             f"{ANCHOR_SCHEMA}, last_date date, last_close {PRICE}, "
             "indexed_performance decimal(24,4)"
         )
-        self.standings = PartitionedTable(
-            spark, f"{root}/standings", schema, ["ticker"], bucket_of_ticker
-        )
+        self.standings = KeyedTable(spark, f"{root}/standings", schema, ["ticker"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -54,7 +52,7 @@ class LiveLeaderboard(StreamJob):
 
     def result(self) -> DataFrame:
         standings = self.standings.read()
-        ranked = rank_by_growth(standings, [], "last_close")
+        ranked = with_rank(standings, [], by_growth("last_close"))
         return ranked.select(*standings.columns, F.col(RANK).alias("performance_rank"))
 
 
@@ -68,22 +66,15 @@ class LiveMovingAverages(StreamJob):
         super().__init__(spark, root)
         self.mart = mart
         schema = f"{mart.schema}, fetched_at timestamp_ntz, delivery_id bigint"
-        self.table = PartitionedTable(spark, f"{root}/moving_averages", schema, BAR_KEY)
+        self.table = bar_table(spark, f"{root}/moving_averages", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_deliveries(stream).select(*BAR_KEY, *DELIVERY_ORDER, "close")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = F.struct(*DELIVERY_ORDER)
-        stored = self.table.read(self.table.partitions_of(batch))
-        newer = (
-            last_per_key(batch, BAR_KEY, DELIVERY_ORDER)
-            .join(stored.select(*BAR_KEY, delivery.alias("stored")), list(BAR_KEY), "left")
-            .where(F.col("stored").isNull() | (delivery > F.col("stored")))
-            .drop("stored")
-        )
-        with cached(newer) as changes:
-            history = history_around(self.table, changes, self.mart.reach)
+        with short_lived_tables(self.spark) as keep:
+            latest = keep(last_per_key(batch, BAR_KEY, DELIVERY_ORDER))
+            history = history_around(self.table, latest, self.mart.reach, DELIVERY_ORDER, keep)
             self.table.upsert(self.mart.add_measures(history, by_ticker()).where("is_affected"))
 
     def result(self) -> DataFrame:

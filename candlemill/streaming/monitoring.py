@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.periods import hour_start
 from candlemill.functions.text import canonical_ticker
-from candlemill.functions.windows import so_far
+from candlemill.functions.windows import earlier, so_far
 from candlemill.sources.deliveries import fetch_week, is_valid, valid_deliveries
-from candlemill.sources.partitioned import PartitionedTable, bucket_of_ticker
+from candlemill.sources.partitioned import KeyedTable, PartitionedTable
 from candlemill.sources.scratch import cached
 from candlemill.streaming.archive import unseen
 from candlemill.streaming.job import StreamJob
@@ -29,21 +29,13 @@ class FeedQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.seen = PartitionedTable(
-            spark,
-            f"{root}/seen",
-            f"{_SEEN_SCHEMA}, ticker string, date date, lacks_volume boolean",
-            ["delivery_id"],
-            fetch_week,
-        )
-        self.hours = PartitionedTable(
-            spark,
-            f"{root}/hours",
+        seen = f"{_SEEN_SCHEMA}, ticker string, date date, lacks_volume boolean"
+        hours = (
             "hour_start timestamp_ntz, deliveries bigint, invalid_rows bigint, "
-            "null_volumes bigint, ticker_count bigint, newest_date date",
-            ["hour_start"],
-            lambda: F.year("hour_start"),
+            "null_volumes bigint, ticker_count bigint, newest_date date"
         )
+        self.seen = PartitionedTable(spark, f"{root}/seen", seen, fetch_week())
+        self.hours = KeyedTable(spark, f"{root}/hours", hours, ["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -55,11 +47,15 @@ class FeedQuality(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.append(unseen(batch, self.seen))
+        with cached(batch):
+            self.seen.append(unseen(batch, self.seen))
+            self.hours.upsert(self._recount(batch))
+
+    def _recount(self, batch: DataFrame) -> DataFrame:
         hour = hour_start(F.col("fetched_at")).alias("hour_start")
-        # One row per clock hour.
+        # One row per clock hour, however many deliveries there are.
         touched = F.broadcast(batch.select(hour).distinct())
-        self.hours.upsert(
+        return (
             self.seen.read(self.seen.partitions_of(batch))
             .select("*", hour)
             .join(touched, "hour_start", "left_semi")
@@ -80,7 +76,7 @@ class FeedQuality(StreamJob):
 def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join a ticker's spans of time wherever they overlap or lie no more than ``gap`` apart."""
     in_time = Window.partitionBy("ticker").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("session_end").over(earlier(in_time))
     return (
         spans.withColumn("opens", F.col("session_start") > reached + F.lit(gap))
         .withColumn("session", F.count_if("opens").over(so_far(in_time)))
@@ -104,17 +100,12 @@ class FeedSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, root)
         self.gap = gap
-        self.seen = PartitionedTable(
-            spark, f"{root}/seen", _SEEN_SCHEMA, ["delivery_id"], fetch_week
-        )
-        self.sessions = PartitionedTable(
-            spark,
-            f"{root}/sessions",
+        sessions = (
             "ticker string, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "deliveries bigint, newest_date date",
-            ["ticker"],
-            bucket_of_ticker,
+            "deliveries bigint, newest_date date"
         )
+        self.seen = PartitionedTable(spark, f"{root}/seen", _SEEN_SCHEMA, fetch_week())
+        self.sessions = KeyedTable(spark, f"{root}/sessions", sessions, ["ticker"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_deliveries(stream).select("delivery_id", "fetched_at", "ticker", "date")
