@@ -55,14 +55,17 @@ def close_series(bars: DataFrame, as_of: Column, ranges: Ranges = CLOSE_RANGES)
     )
 
 
-def rebased_series(bars: DataFrame, as_of: Column, ranges: Ranges = PERFORMANCE_RANGES) -> DataFrame:
+def rebased_series(
+    bars: DataFrame, as_of: Column, ranges: Ranges = PERFORMANCE_RANGES
+) -> DataFrame:
     """Per range, every close on a base of 100 at its ticker's first bar inside that range."""
     since_start = so_far(Window.partitionBy("ticker", "range_name").orderBy("date"))
+    anchor = {f"anchor_{name}": F.first(name).over(since_start) for name in ("date", "close")}
     return (
         _per_range(bars, ranges, as_of)
         .where(_in_range(F.col("date")))
-        .withColumns({f"anchor_{c}": F.first(c).over(since_start) for c in ("date", "close")})
-        .select("range_name", "ticker", "date", "anchor_date", "anchor_close", indexed_performance())
+        .withColumns(anchor)
+        .select("range_name", "ticker", "date", *anchor, indexed_performance())
     )
 
 
@@ -71,10 +74,9 @@ def volume_shares(bars: DataFrame) -> DataFrame:
     volumes = bars.select("ticker", "date", F.zeroifnull("volume").alias("volume"))
     totals = volumes.groupBy("date").agg(_exact_sum("volume").alias("total_volume"))
     total = F.col("total_volume").cast("double")
+    share = F.when(total > 0, F.col("volume") / total).alias("volume_share")
     # The totals have one row per date.
-    return volumes.join(F.broadcast(totals), "date").select(
-        *volumes.columns, "total_volume", F.when(total > 0, F.col("volume") / total).alias("volume_share")
-    )
+    return volumes.join(F.broadcast(totals), "date").select(*volumes.columns, "total_volume", share)
 
 
 def period_bars(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:

@@ -17,7 +17,8 @@ def adjusted_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """
     events = (
         actions.where(F.col("kind").isin("split", "dividend") & (F.col("amount") > 0))
-        .select("action_id", canonical_ticker("ticker").alias("ticker"), "ex_date", "kind", "amount")
+        .withColumn("ticker", canonical_ticker("ticker"))
+        .select("action_id", "ticker", "ex_date", "kind", "amount")
         .distinct()
     )
     closes = bars.select("ticker", "date", "close")

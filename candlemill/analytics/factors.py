@@ -1,4 +1,9 @@
-"""The strongest common factor in the returns of all tickers."""
+"""The strongest common factor in the returns of all tickers.
+
+The matrix ``X`` of standardised returns has a row per ticker and stays on the executors. Its
+right singular vector has only an entry per date, so that one is found first, as the leading
+eigenvector of ``X'X``. Each loading is then a row's product with it.
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -9,21 +14,19 @@ from pyspark.sql import functions as F
 
 from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_series
 from candlemill.operators.dense import in_chunks, sum_over_rows, to_matrix
-from candlemill.settings import MATRIX_TICKERS
+from candlemill.settings import MATRIX_DAYS, MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
-_RESIDUAL_TOLERANCE = 1e-10
+Multiply = Callable[[np.ndarray], np.ndarray]
 
+_BLOCK_WIDTH = 8
+_RESIDUAL_TOLERANCE = 1e-10
 
-def leading_eigenvector(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, block_width: int
-) -> tuple[float, np.ndarray]:
-    """The top eigenpair of a symmetric matrix that is only known by its products with others.
 
-    Block Lanczos iteration: a wide block makes up for few products, each a pass over the data.
-    """
+def leading_eigenvector(multiply: Multiply, size: int) -> tuple[float, np.ndarray]:
+    """The top eigenpair of a symmetric matrix known only by its products, by block Lanczos."""
     basis, images = np.empty((size, 0)), np.empty((size, 0))
-    block = np.random.default_rng(0).standard_normal((size, min(block_width, size)))
+    block = np.random.default_rng(0).standard_normal((size, min(_BLOCK_WIDTH, size)))
     while True:
         block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
         basis, block = np.hstack([basis, block]), multiply(block)
@@ -35,36 +38,41 @@ def leading_eigenvector(
             return float(value), vector
 
 
-def market_factor(bars: DataFrame, min_returns: int = 60, block_width: int = 256) -> DataFrame:
-    """Each ticker's loading on the leading singular vector of the standardised returns.
+def _standardised(chunk: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+    mean, deviation = (np.asarray(chunk[name])[:, None] for name in ("mean", "deviation"))
+    return np.nan_to_num((to_matrix(chunk, "log_return", days) - mean) / deviation, copy=False)
+
+
+def _gram_product(series: DataFrame, days: np.ndarray) -> Multiply:
+    """Multiplication by ``X'X``: summed up in one pass if it is small, else a pass per product."""
+
+    def summed(block: np.ndarray | None = None) -> np.ndarray:
+        def term(chunk: pa.RecordBatch) -> np.ndarray:
+            rows = _standardised(chunk, days)
+            return (rows.T @ (rows if block is None else rows @ block)).ravel()
+
+        return sum_over_rows(series, term).reshape(days.size, -1)
 
-    The matrix has a row per ticker and stays on the executors. Its right singular vector has only
-    an entry per date, so that one is found first, and each loading is a row's product with it.
-    """
+    return summed().dot if days.size <= MATRIX_DAYS.of(series.sparkSession) else summed
+
+
+def market_factor(bars: DataFrame, min_returns: int = 60) -> DataFrame:
+    """Each ticker's loading on the factor, and the share of all variance that it explains."""
     series = return_series(log_returns(bars), min_returns)
     series = materialize(series.where(F.col("deviation") >= MIN_DEVIATION))
     dates = series.select(F.explode("date").alias("date")).select(F.unix_date("date")).distinct()
     days = np.sort([day for (day,) in dates.collect()])
     if not days.size:
-        return series.select("ticker", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
-
-    def standardised(chunk: pa.RecordBatch) -> np.ndarray:
-        mean, deviation = (np.asarray(chunk[name])[:, None] for name in ("mean", "deviation"))
-        return np.nan_to_num((to_matrix(chunk, "log_return", days) - mean) / deviation, copy=False)
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        def term(chunk: pa.RecordBatch) -> np.ndarray:
-            rows = standardised(chunk)
-            return (rows.T @ (rows @ block)).ravel()
-
-        return sum_over_rows(series, term).reshape(block.shape)
+        return series.select("ticker").withColumns(
+            {"loading": F.lit(0.0), "explained_share": F.lit(0.0)}
+        )
 
-    variance, factor = leading_eigenvector(multiply, days.size, block_width)
+    variance, factor = leading_eigenvector(_gram_product(series, days), days.size)
     chunk_rows = MATRIX_TICKERS.of(bars.sparkSession)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, chunk_rows):
-            loading = pa.array(standardised(chunk) @ factor / np.sqrt(variance))
+            loading = pa.array(_standardised(chunk, days) @ factor / np.sqrt(variance))
             yield chunk.select(["ticker", "squares"]).append_column("loading", loading)
 
     # The squares of n standardised returns add up to n - 1.

@@ -16,7 +16,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 def daily_breadth(bars: DataFrame, length: int = 30) -> DataFrame:
     """Per date, how many tickers rose, fell, and stand above their full moving average."""
     window, price = by_ticker(), F.col("ticks")
-    average = F.when(F.row_number().over(window) >= length, trailing_mean_ticks(price, window, length))
+    is_full = F.row_number().over(window) >= length
+    average = F.when(is_full, trailing_mean_ticks(price, window, length))
     days = (
         bars.withColumn("ticks", ticks(F.col("close")))
         .withColumns({"previous": F.lag(price).over(window), "average": average})

@@ -58,7 +58,7 @@ class _Cells:
 
 
 def _train_cells(series: DataFrame, cells: _Cells, min_size: int) -> _Cells:
-    """A few passes of spherical k-means; cells too small to supply a ticker's peers are given up."""
+    """A few passes of spherical k-means. Cells too small to supply peers are given up."""
     for passes_left in reversed(range(_TRAINING_PASSES)):
         totals = sum_over_rows(series, cells.totals).reshape(len(cells.centres), -1)
         sizes = totals[:, -1]
@@ -69,7 +69,9 @@ def _train_cells(series: DataFrame, cells: _Cells, min_size: int) -> _Cells:
     return cells
 
 
-def _best_matches(visitors: ArrowRows, members: ArrowRows, days: np.ndarray, count: int) -> pa.Table:
+def _best_matches(
+    visitors: ArrowRows, members: ArrowRows, days: np.ndarray, count: int
+) -> pa.Table:
     """Each visitor's ``count`` most similar members, and one more in case it meets itself."""
     similarity = _unit_vectors(visitors, days) @ _unit_vectors(members, days).T
     kept = min(count + 1, members.num_rows)
@@ -166,7 +168,9 @@ def similar_tickers(
     series = return_series(returns, min_returns).where(F.col("deviation") >= MIN_DEVIATION)
     series = materialize(series.drop("deviation"))
     tickers, first_day, last_day = series.agg(
-        F.count("*"), F.unix_date(F.min(F.array_min("date"))), F.unix_date(F.max(F.array_max("date")))
+        F.count("*"),
+        F.unix_date(F.min(F.array_min("date"))),
+        F.unix_date(F.max(F.array_max("date"))),
     ).first()
     if not tickers:
         matches = bars.sparkSession.createDataFrame([], _MATCH_SCHEMA)

@@ -97,6 +97,12 @@ def rolling_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.market_betas(DataFolder(spark, data_dir).bars)
 
 
+def top_performers_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers of the latest date, ranked by their return over the last twelve months."""
+    data = DataFolder(spark, data_dir)
+    return rankings.recent_leaders(data.bars, data.as_of)
+
+
 def compound_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers ranked by compound yearly growth over the last five years."""
     data = DataFolder(spark, data_dir)

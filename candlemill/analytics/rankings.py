@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.analytics.returns import close_months_ago, month_closes
-from candlemill.functions.arithmetic import ratio, ratio_order, whole_quotient
+from candlemill.functions.arithmetic import percent_change, ratio, ratio_order, whole_quotient
 from candlemill.functions.periods import DAYS_PER_YEAR
 from candlemill.functions.windows import by_ticker, so_far
 from candlemill.models.performance import by_growth, indexed_performance
@@ -22,6 +22,27 @@ def _with_anchor(bars: DataFrame) -> DataFrame:
     return bars.select("ticker", "date", "close", anchor.alias("anchor_close"))
 
 
+def recent_leaders(bars: DataFrame, as_of: Column, months: int = 12) -> DataFrame:
+    """The tickers with a bar on ``as_of``, ranked by their return over the last ``months``.
+
+    It is measured from a ticker's first close in that time, which must be positive.
+    """
+    close, anchor = F.col("close"), F.col("anchor_close")
+    returns = materialize(
+        bars.where(F.col("date") > F.add_months(as_of, -months))
+        .groupBy("ticker")
+        .agg(
+            F.min("date").alias("anchor_date"),
+            F.min_by("close", "date").alias("anchor_close"),
+            F.max(F.when(F.col("date") == as_of, close)).alias("close"),
+        )
+        .where(close.isNotNull() & (anchor > 0))
+        .withColumn("return_pct", percent_change(close, anchor, places=4))
+    )
+    ranked = with_rank(returns, [], by_growth())
+    return ranked.select(*returns.columns, F.col(RANK).alias("performance_rank"))
+
+
 def growth_ranking(bars: DataFrame, as_of: Column, years: int = 5) -> DataFrame:
     """Tickers ranked by compound yearly growth over the last ``years``, given a year of closes."""
     days = F.datediff("last_date", "first_date")
@@ -37,7 +58,7 @@ def growth_ranking(bars: DataFrame, as_of: Column, years: int = 5) -> DataFrame:
         .where(days >= DAYS_PER_YEAR)
         .withColumn("annual_growth_pct", (F.pow("growth_factor", DAYS_PER_YEAR / days) - 1) * 100)
     )
-    ranked = with_rank(growth, [], [-F.round("annual_growth_pct", 6)])
+    ranked = with_rank(materialize(growth), [], [-F.round("annual_growth_pct", 6)])
     return ranked.select(*growth.columns, F.col(RANK).alias("growth_rank"))
 
 
@@ -102,7 +123,8 @@ def performance_percentiles(bars: DataFrame) -> DataFrame:
     quantiles = [step / steps for step in range(1, steps)]
     cuts = indexed.groupBy("date").agg(F.percentile_approx(value, quantiles, 1_000).alias("cuts"))
     # The cuts have one row per date. The loop unrolls a binary search for the cuts up to a value.
-    placed = indexed.join(F.broadcast(cuts), "date").withColumns({"value": value, "passed": F.lit(0)})
+    placed = indexed.join(F.broadcast(cuts), "date")
+    placed = placed.withColumns({"value": value, "passed": F.lit(0)})
     for bit in reversed(range(_CUT_BITS)):
         further = F.col("passed") + 2**bit
         is_passed = F.element_at("cuts", further) <= F.col("value")

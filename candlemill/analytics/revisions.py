@@ -8,7 +8,7 @@ from candlemill.models.performance import by_growth, indexed_performance
 from candlemill.operators.groups import GROUP_SIZE
 from candlemill.operators.ranking import POSITION, RANK, with_rank
 from candlemill.operators.rows import last_per_key
-from candlemill.operators.series import SeriesScanner
+from candlemill.operators.series import Scanner, over_series
 from candlemill.schemas import BAR_KEY, VALUE_COLUMNS
 from candlemill.sources.deliveries import (
     DELIVERY_ORDER,
@@ -19,14 +19,14 @@ from candlemill.sources.deliveries import (
 from candlemill.sources.scratch import materialize
 
 
-def _distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    return valid_deliveries(deliveries).select(*BAR_KEY, *DELIVERY_ORDER, *VALUE_COLUMNS).distinct()
+def _delivered_bars(deliveries: DataFrame) -> DataFrame:
+    return valid_deliveries(deliveries).select(*BAR_KEY, *DELIVERY_ORDER, *VALUE_COLUMNS)
 
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """Each bar as its latest delivery has it, nulls included, and how often it was delivered."""
     latest = last_per_key(
-        _distinct_deliveries(deliveries), BAR_KEY, DELIVERY_ORDER, deliveries=F.count("*")
+        _delivered_bars(deliveries).distinct(), BAR_KEY, DELIVERY_ORDER, deliveries=F.count("*")
     )
     return latest.withColumn("adjusted_close", F.coalesce("adjusted_close", "close")).select(
         "date", "ticker", *VALUE_COLUMNS, "fetched_at", "deliveries"
@@ -36,7 +36,7 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
 def bar_versions(deliveries: DataFrame) -> DataFrame:
     """Every run of equal deliveries of a bar, with the span of time in which it was current.
 
-    A bar that is polled all day can have any number of deliveries; `SeriesScanner` splits those.
+    A bar that is polled all day can have any number of deliveries; `over_series` splits those.
     """
 
     def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -56,10 +56,12 @@ def bar_versions(deliveries: DataFrame) -> DataFrame:
             }
         )
 
-    scanner = SeriesScanner(valid_deliveries(deliveries), BAR_KEY)
-    marked = scanner.scan(_distinct_deliveries(deliveries), DELIVERY_ORDER, mark_starts, before=1)
-    starts = marked.where("starts_version").drop(POSITION, GROUP_SIZE)
-    return scanner.scan(starts, DELIVERY_ORDER, close_spans, after=1).select(
+    def versions(rows: DataFrame, scanner: Scanner) -> DataFrame:
+        marked = scanner.scan(rows.distinct(), DELIVERY_ORDER, mark_starts, before=1)
+        starts = marked.where("starts_version").drop(POSITION, GROUP_SIZE)
+        return scanner.scan(starts, DELIVERY_ORDER, close_spans, after=1)
+
+    return over_series(_delivered_bars(deliveries), BAR_KEY, versions).select(
         *BAR_KEY,
         F.col(POSITION).alias("version_no"),
         *VALUE_COLUMNS,

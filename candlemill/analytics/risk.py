@@ -1,6 +1,10 @@
 """How much tickers swing, how far they fall, and how much of that is the market's doing."""
 
-from pyspark.sql import DataFrame, Window
+import itertools
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.analytics.returns import MIN_DEVIATION, log_returns
@@ -9,24 +13,25 @@ from candlemill.functions.periods import TRADING_DAYS_PER_YEAR, annualised
 from candlemill.functions.windows import by_ticker, so_far, trailing
 from candlemill.models.rolling import RETURN_PLACES, with_daily_return
 from candlemill.operators.ranking import RANK, with_rank
+from candlemill.sources.scratch import materialize
 
 
 def volatility_ranking(bars: DataFrame, length: int = 30) -> DataFrame:
     """Tickers ranked by the annualised volatility of their last ``length`` bars, unknown last."""
-    volatility = F.col("annualised_volatility_pct")
+    deviation = annualised(F.stddev_samp("daily_return_pct"))
     latest = (
-        with_daily_return(bars.withColumn("later", F.lead("date", length).over(by_ticker())), by_ticker())
+        bars.withColumn("later", F.lead("date", length).over(by_ticker()))
+        .transform(with_daily_return, by_ticker())
         .where(F.col("later").isNull() & F.col("previous_close").isNotNull())
         .groupBy("ticker")
         .agg(
             F.max("date").alias("date"),
             F.count("daily_return_pct").alias("return_count"),
-            F.stddev_samp("daily_return_pct").alias("deviation"),
+            F.round(deviation, RETURN_PLACES).alias("annualised_volatility_pct"),
         )
-        .withColumn("annualised_volatility_pct", F.round(annualised(F.col("deviation")), RETURN_PLACES))
-        .drop("deviation")
     )
-    ranked = with_rank(latest, [], [volatility.isNull(), -volatility])
+    volatility = F.col("annualised_volatility_pct")
+    ranked = with_rank(materialize(latest), [], [volatility.isNull(), -volatility])
     return ranked.select(*latest.columns, F.col(RANK).alias("volatility_rank"))
 
 
@@ -88,27 +93,48 @@ def deepest_drawdowns(bars: DataFrame) -> DataFrame:
 
 def market_betas(bars: DataFrame, length: int = 90) -> DataFrame:
     """Beta and correlation of a ticker's last ``length`` returns to the mean of all tickers'."""
-    returns = log_returns(bars).select("ticker", "date", "log_return")
-    market = returns.groupBy("date").agg(F.avg("log_return").alias("market_return"))
-    frame = trailing(by_ticker(), length)
-    moments = {
-        "row": F.row_number().over(by_ticker()),
-        "covariance": F.covar_samp("log_return", "market_return").over(frame),
-        "own": F.stddev_samp("log_return").over(frame),
-        "market": F.stddev_samp("market_return").over(frame),
-    }
-    own_deviation, market_deviation = (
-        F.when(F.col(name) >= MIN_DEVIATION, F.col(name)) for name in ("own", "market")
-    )
+    returns = log_returns(bars).select("ticker", "date", F.col("log_return").alias("own"))
+    market = returns.groupBy("date").agg(F.avg("own").alias("market"))
     # The market has one row per date, and broadcasting it keeps the returns grouped by ticker.
+    paired = returns.join(F.broadcast(market), "date")
+    own_variance, market_variance = (
+        F.when(F.col(name) >= MIN_DEVIATION**2, F.col(name))
+        for name in ("own_own", "market_market")
+    )
+    return _trailing_covariances(paired, ("own", "market"), length).select(
+        "ticker",
+        "date",
+        (F.col("own_market") / market_variance).alias("beta"),
+        (F.col("own_market") / F.sqrt(own_variance * market_variance)).alias("correlation"),
+    )
+
+
+def _trailing_covariances(rows: DataFrame, names: Sequence[str], length: int) -> DataFrame:
+    """From a ticker's ``length``th row on, the sample covariance ``A_B`` of each two columns.
+
+    Spark goes through a sliding frame afresh for every row, and running sums of squares lose
+    digits. So the frame is cut into equal blocks, ten of nine for 90 rows: its covariance is the
+    mean of the blocks' covariances plus the covariance of their means.
+    """
+    size = max(n for n in range(1, math.isqrt(length) + 1) if length % n == 0)
+    block = trailing(by_ticker(), size)
+    block_ends = Window.partitionBy("ticker", "phase").orderBy("date")
+    blocks = trailing(block_ends, length // size)
+    pairs = list(itertools.combinations_with_replacement(names, 2))
+
+    def combined(a: str, b: str) -> Column:
+        within, between = F.avg(f"{a}_{b}"), F.covar_pop(f"mean_{a}", f"mean_{b}")
+        return (within.over(blocks) + between.over(blocks)) * length / (length - 1)
+
     return (
-        returns.join(F.broadcast(market), "date")
-        .withColumns(moments)
-        .where(F.col("row") >= length)
-        .select(
+        rows.select(
             "ticker",
             "date",
-            (F.col("covariance") / market_deviation / market_deviation).alias("beta"),
-            (F.col("covariance") / market_deviation / own_deviation).alias("correlation"),
+            F.row_number().over(by_ticker()).alias("row"),
+            *(F.avg(name).over(block).alias(f"mean_{name}") for name in names),
+            *(F.covar_pop(a, b).over(block).alias(f"{a}_{b}") for a, b in pairs),
         )
+        .withColumn("phase", F.col("row") % size)
+        .withColumns({f"{a}_{b}": combined(a, b) for a, b in pairs})
+        .where(F.col("row") >= length)
     )

@@ -115,7 +115,11 @@ def _weigh_across_tasks(members: DataFrame, min_days: int) -> DataFrame | None:
 
 
 def equal_risk_weights(
-    bars: DataFrame, watchlists: DataFrame, as_of: Column, min_returns: int = 200, min_days: int = 60
+    bars: DataFrame,
+    watchlists: DataFrame,
+    as_of: Column,
+    min_returns: int = 200,
+    min_days: int = 60,
 ) -> DataFrame:
     """Weights for each list's members that have ``min_returns`` in the year up to ``as_of``.
 
@@ -125,7 +129,8 @@ def equal_risk_weights(
     returns = log_returns(bars).where(in_year_up_to(F.col("date"), as_of))
     series = materialize(return_series(returns, min_returns).drop("mean", "deviation"))
     members = materialize(watchlist_members(watchlists).join(series, "ticker", "left_semi"))
-    long_lists = oversized_groups(members, ["watchlist_id"], PORTFOLIO_TICKERS.of(bars.sparkSession))
+    limit = PORTFOLIO_TICKERS.of(bars.sparkSession)
+    long_lists = oversized_groups(members, ["watchlist_id"], limit)
     weights = (
         FanOut(members.join(long_lists, "watchlist_id", "left_anti"), "ticker")
         .join(series)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import TICKS_PER_UNIT, from_ticks, ratio, ticks
 from candlemill.functions.periods import DAYS_PER_YEAR
-from candlemill.functions.windows import by_ticker, so_far, trailing_mean_ticks, trailing_sum
+from candlemill.functions.windows import (
+    by_ticker,
+    earlier,
+    so_far,
+    trailing_mean_ticks,
+    trailing_sum,
+)
 from candlemill.operators.ranking import median_by_position, with_position
 from candlemill.sources.scratch import materialize
 
@@ -14,19 +20,19 @@ def _with_crossover(bars: DataFrame, short: int, long: int) -> DataFrame:
     window = by_ticker()
     is_warm = F.row_number().over(window) >= long
     side = F.when(is_warm, F.nullifzero(F.signum(F.col("short") - F.col("long"))))
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    crosses = F.col("side") != F.last("side", ignorenulls=True).over(earlier)
+    crosses = F.col("side") != F.last("side", ignorenulls=True).over(earlier(window))
+    direction = F.when(F.col("side") > 0, "bullish").otherwise("bearish")
     means = {"short": short, "long": long}
     return (
         bars.withColumn("ticks", ticks(F.col("close")))
         .withColumns({k: trailing_mean_ticks(F.col("ticks"), window, n) for k, n in means.items()})
         .withColumn("side", side)
-        .withColumn("signal", F.when(crosses, F.when(F.col("side") > 0, "bullish").otherwise("bearish")))
+        .withColumn("signal", F.when(crosses, direction))
     )
 
 
 def crossovers(bars: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
-    """Bars at which the short average changes sides with the full long one; touching is not enough."""
+    """Bars at which the short average crosses the full long one; touching is not enough."""
     return (
         _with_crossover(bars, short, long)
         .where(F.col("signal").isNotNull())
@@ -109,7 +115,7 @@ def breakouts(bars: DataFrame, days: int = DAYS_PER_YEAR) -> DataFrame:
         .where(F.col("block") > 0)
     )
     block = Window.partitionBy("ticker", "block")
-    own_part = block.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    own_part = earlier(block.orderBy("offset"))
     previous_part = so_far(block.orderBy(F.desc("offset"), "is_own"))
 
     def greatest_before(value: Column) -> Column:
@@ -153,7 +159,8 @@ def reversals(bars: DataFrame, move_pct: int = 10) -> DataFrame:
     def advance(current: Column, bar: Column) -> Column:
         trend, candidate, points = current["trend"], current["candidate"], current["points"]
         progress = trend * (bar["ticks"] - candidate["ticks"])
-        point = F.struct(trend.alias("trend"), candidate.alias("at"), bar["date"].alias("confirmed"))
+        confirmed = bar["date"].alias("confirmed")
+        point = F.struct(trend.alias("trend"), candidate.alias("at"), confirmed)
         return (
             F.when(progress > 0, state(trend, bar, points))
             .when(

@@ -18,7 +18,8 @@ def watchlist_members(watchlists: DataFrame) -> DataFrame:
 
 def average_overlay(bars: DataFrame, watchlists: DataFrame, length: int = 30) -> DataFrame:
     """Close and moving average of every watched ticker, once however many lists hold it."""
-    watched = watchlist_members(watchlists).groupBy("ticker").agg(F.count("*").alias("watchlist_count"))
+    members = watchlist_members(watchlists)
+    watched = members.groupBy("ticker").agg(F.count("*").alias("watchlist_count"))
     average = trailing_mean_ticks(F.col("ticks"), by_ticker(), length)
     return (
         bars.join(watched, "ticker")

@@ -42,7 +42,8 @@ def clipped(value: Column, limit: float = _MAX_MOVE) -> Column:
 def trailing_mean(name: str, length: int) -> Column:
     """The mean of a column's non-null values in the ticker's last ``length`` rows."""
     total = trailing_sum(F.zeroifnull(name), by_ticker(), length)
-    return F.try_divide(total, trailing_sum(F.col(name).isNotNull().cast("int"), by_ticker(), length))
+    count = trailing_sum(F.col(name).isNotNull().cast("int"), by_ticker(), length)
+    return F.try_divide(total, count)
 
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:

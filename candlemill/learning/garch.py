@@ -72,15 +72,17 @@ def fit_garch(returns_pct: np.ndarray) -> tuple[float, ...]:
 
     omega, alpha, beta = _coefficients(best)
     next_volatility = np.sqrt(scale * _variances(squares, best)[-1])
-    return omega * scale, alpha, beta, likelihood - len(squares) * np.log(scale) / 2, next_volatility
+    likelihood -= len(squares) * np.log(scale) / 2
+    return omega * scale, alpha, beta, likelihood, next_volatility
 
 
 def garch_fits(bars: DataFrame, min_returns: int = 250) -> DataFrame:
-    """One fitted model per ticker that has ``min_returns`` and ever moved, on returns in percent."""
+    """One model per ticker that has ``min_returns`` and ever moved, on returns in percent."""
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _FIT_COLUMNS))
     def fit_each(histories: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fit_garch(100 * returns) for returns in histories], columns=_FIT_COLUMNS)
+        fits = [fit_garch(100 * returns) for returns in histories]
+        return pd.DataFrame(fits, columns=_FIT_COLUMNS)
 
     return (
         return_series(log_returns(bars), min_returns)

@@ -94,7 +94,8 @@ def risk_profiles(
     if not total:
         return profiles.withColumn("cluster_id", F.lit(1))
     start = _volatility_bands(points, total, min(clusters, distinct))
-    assigned = points.withColumn("cluster", _nearest(_settled_centres(points, start, tolerance * total)))
+    centres = _settled_centres(points, start, tolerance * total)
+    assigned = points.withColumn("cluster", _nearest(centres))
     means = assigned.groupBy("cluster").agg(F.avg("annual_volatility").alias("mean")).collect()
     calmest_first = [row.cluster for row in sorted(means, key=lambda row: (row.mean, row.cluster))]
     cluster_id = F.array_position(F.lit(calmest_first), F.col("cluster")).cast("int")

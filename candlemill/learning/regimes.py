@@ -112,7 +112,11 @@ def regime_features(bars: DataFrame) -> DataFrame:
 
 def fit_regimes(features: DataFrame) -> RegimeModel:
     """Expectation-maximisation, with one Spark job per pass."""
-    model = RegimeModel(np.array([[-0.1, 0.0], [0.4, 0.5]]), np.full(2, 0.2), np.full(2, _MAX_SWITCH))
+    model = RegimeModel(
+        means=np.array([[-0.1, 0.0], [0.4, 0.5]]),
+        variances=np.full(2, 0.2),
+        switch=np.full(2, _MAX_SWITCH),
+    )
     for _ in range(0 if features.isEmpty() else _MAX_PASSES):
         previous, model = model, model.refitted(sum_over_rows(features, model.statistics))
         if np.abs(model.means - previous.means).max() < _TOLERANCE:

@@ -17,8 +17,8 @@ PERFORMANCE_SCHEMA = (
 
 def anchors(fact: DataFrame) -> DataFrame:
     """Each ticker's first date and its close there, the lowest if there are several."""
-    first = F.min(F.struct(F.col("date").alias("anchor_date"), F.col("close").alias("anchor_close")))
-    return fact.groupBy("ticker").agg(first.alias("first")).select("ticker", "first.*")
+    anchor = F.struct(F.col("date").alias("anchor_date"), F.col("close").alias("anchor_close"))
+    return fact.groupBy("ticker").agg(F.min(anchor).alias("first")).select("ticker", "first.*")
 
 
 def indexed_performance(close: str = "close") -> Column:

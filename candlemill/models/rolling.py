@@ -19,7 +19,7 @@ from candlemill.functions.windows import (
     trailing_mean_ticks,
     trailing_sum,
 )
-from candlemill.operators.series import SeriesScanner
+from candlemill.operators.series import Scanner, over_series
 from candlemill.schemas import PRICE
 
 ROW_ORDER = ("date", "close")
@@ -67,9 +67,11 @@ class RollingMart(ABC):
 
     def build(self, fact: DataFrame) -> DataFrame:
         """The whole mart, in one shuffle and one sort."""
-        closes = fact.select("ticker", "date", "close")
-        scanner = SeriesScanner(closes, ["ticker"])
-        return self.finish(scanner.scan(closes, ROW_ORDER, self.add_measures, self.reach))
+
+        def measure(closes: DataFrame, scanner: Scanner) -> DataFrame:
+            return self.finish(scanner.scan(closes, ROW_ORDER, self.add_measures, self.reach))
+
+        return over_series(fact.select("ticker", "date", "close"), ["ticker"], measure)
 
 
 @dataclass(frozen=True)

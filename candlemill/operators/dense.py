@@ -4,6 +4,7 @@ Spark packs each ticker's series into arrays on one row; the calendar bounds the
 then work on a limited number of such rows at a time.
 """
 
+import math
 import operator
 from collections.abc import Callable, Iterator
 
@@ -17,6 +18,8 @@ from candlemill.settings import MATRIX_TICKERS
 
 ArrowRows = pa.Table | pa.RecordBatch
 
+_TREE_WIDTH = 10
+
 
 def pack_series(rows: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     """One row per ticker, with ``date`` and the columns as parallel arrays in date order."""
@@ -33,9 +36,9 @@ def day_numbers(packed: ArrowRows) -> np.ndarray:
     return np.asarray(pc.list_flatten(packed["date"]).cast(pa.int32()))
 
 
-def to_matrix(packed: ArrowRows, column: str, days: np.ndarray, fill: float = np.nan) -> np.ndarray:
-    """Packed series as a matrix with a column for each of the sorted ``days``."""
-    matrix = np.full((packed.num_rows, len(days)), fill)
+def to_matrix(packed: ArrowRows, column: str, days: np.ndarray) -> np.ndarray:
+    """Packed series as a matrix with a column for each of the sorted ``days``; NaN marks gaps."""
+    matrix = np.full((packed.num_rows, len(days)), np.nan)
     owners = np.repeat(np.arange(packed.num_rows), pc.list_value_length(packed[column]))
     matrix[owners, np.searchsorted(days, day_numbers(packed))] = pc.list_flatten(packed[column])
     return matrix
@@ -60,12 +63,14 @@ def sum_over_rows(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray])
         total = sum(term(chunk) for chunk in in_chunks(batches, chunk_rows))
         yield pa.record_batch({"total": [np.asarray(total, dtype=np.float64).tobytes()]})
 
-    totals = rows.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(add_chunks, "total binary")
-    return totals.rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(operator.add, depth=3)
+    tasks = spark.sparkContext.defaultParallelism
+    totals = rows.coalesce(tasks).mapInArrow(add_chunks, "total binary").rdd
+    levels = max(1, math.ceil(math.log(tasks, _TREE_WIDTH)))
+    return totals.map(lambda row: np.frombuffer(row.total)).treeReduce(operator.add, levels)
 
 
 def decayed_sums(values: np.ndarray, decay: float) -> np.ndarray:
-    """``result[t] = values[t] + decay * result[t - 1]`` along the last axis, for a decay in [0, 1).
+    """``result[t] = values[t] + decay * result[t - 1]`` along the last axis; decay is in [0, 1).
 
     Each pass doubles the span that is summed, so a series takes a dozen array operations.
     """

@@ -24,7 +24,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its root on to the least node that the root itself points to."""
     onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    new_root = F.coalesce("least", "root").alias("root")
+    return edges.join(onward, "root", "left").select("node", new_root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Window functions with a limited reach over ordered series of any length."""
+"""Window functions with a limited reach over ordered series of any length.
+
+Ordinary series take one shuffle and a plain window. One that is too long for a task is numbered
+across tasks and cut into blocks; each block gets copies of the rows that its windows reach.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,18 +19,12 @@ from candlemill.sources.scratch import materialize
 AddColumns = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-class SeriesScanner:
-    """Runs windows over the series of a table, after finding those too long for one task.
-
-    Ordinary series take one shuffle and a plain window. A long one is numbered across tasks and
-    cut into blocks; each block gets copies of the neighbouring rows that its windows reach.
-    """
+@dataclass(frozen=True)
+class Scanner:
+    """Runs windows over whole series or, given ``block_rows``, over blocks of them."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._block_rows = SERIES_ROWS.of(rows.sparkSession)
-        long_series = oversized_groups(rows, keys, self._block_rows).select(*keys)
-        self._long_series = None if long_series.isEmpty() else materialize(long_series)
+    keys: Sequence[str]
+    block_rows: int | None = None
 
     def scan(
         self,
@@ -35,41 +34,37 @@ class SeriesScanner:
         before: int = 0,
         after: int = 0,
     ) -> DataFrame:
-        """Apply ``add_columns(rows, window)`` to the measured rows, or to some of them.
+        """Apply ``add_columns(rows, window)``.
 
         The function must keep all rows and columns, and look no further than ``before`` rows
         back and ``after`` rows ahead. It also sees each row's `POSITION` and `GROUP_SIZE` in
         the whole series.
         """
-        if self._long_series is None:
-            return self._scan_whole(rows, order, add_columns)
-        short = rows.join(self._long_series, self._keys, "left_anti")
-        long = rows.join(self._long_series, self._keys, "left_semi")
-        return self._scan_whole(short, order, add_columns).unionByName(
-            self._scan_blocks(long, order, add_columns, before, after)
-        )
+        if self.block_rows is None:
+            numbered = number_in_window(rows, self.keys, order, POSITION, F.row_number())
+            return add_columns(numbered, Window.partitionBy(*self.keys).orderBy(*order))
 
-    def _scan_whole(
-        self, rows: DataFrame, order: Sequence[str], add_columns: AddColumns
-    ) -> DataFrame:
-        numbered = number_in_window(rows, self._keys, order, POSITION, F.row_number())
-        return add_columns(numbered, Window.partitionBy(*self._keys).orderBy(*order))
-
-    def _scan_blocks(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        add_columns: AddColumns,
-        before: int,
-        after: int,
-    ) -> DataFrame:
         # A stored identity lets even exact copies of a row go to different tasks.
         identified = materialize(rows.withColumn("_identity", F.monotonically_increasing_id()))
-        numbered = position_in_slices(identified, self._keys, order).drop("_identity")
+        numbered = position_in_slices(identified, self.keys, order).drop("_identity")
         first, own, last = (
-            whole_quotient(F.col(POSITION) + shift, self._block_rows)
+            whole_quotient(F.col(POSITION) + shift, self.block_rows)
             for shift in (-after, 0, before)
         )
         padded = numbered.withColumn("_block", F.explode(F.sequence(first, last)))
-        window = Window.partitionBy(*self._keys, "_block").orderBy(POSITION)
+        window = Window.partitionBy(*self.keys, "_block").orderBy(POSITION)
         return add_columns(padded, window).where(F.col("_block") == own).drop("_block")
+
+
+def over_series(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scanner], DataFrame]
+) -> DataFrame:
+    """Run ``compute`` on the ordinary series and on the long ones, each with a fitting scanner."""
+    limit = SERIES_ROWS.of(rows.sparkSession)
+    long_keys = oversized_groups(rows, keys, limit).select(*keys)
+    if long_keys.isEmpty():
+        return compute(rows.repartition(*keys), Scanner(keys))
+    long_keys = materialize(long_keys)
+    ordinary = rows.join(long_keys, list(keys), "left_anti").repartition(*keys)
+    long = rows.join(long_keys, list(keys), "left_semi")
+    return compute(ordinary, Scanner(keys)).unionByName(compute(long, Scanner(keys, limit)))

@@ -10,6 +10,7 @@ from candlemill.plans import build, incremental, refresh, summaries
 from candlemill.plans.ingest import ingest
 from candlemill.plans.load import load
 from candlemill.plans.warehouse import Warehouse
+from candlemill.quality.constraints import null_extents
 from candlemill.session import side_by_side
 from candlemill.sources.landing import restore_folder
 from candlemill.sources.scratch import scratch_path
@@ -67,6 +68,13 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.store_test_report(data.prices, models, accepted, warehouse.report("test"))
 
 
+def null_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models; returns the tickers and dates behind each failed not-null test."""
+    prices = DataFolder(spark, data_dir).prices
+    models = build.build(prices, Warehouse.temporary(spark).models)
+    return null_extents({"raw": prices, **models})
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run over the stored prices; returns each ticker's latest mart values."""
     data = DataFolder(spark, data_dir)

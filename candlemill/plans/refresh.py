@@ -107,12 +107,12 @@ def refresh(
     run = RunLog(warehouse, run_id)
     run_time = run.run_time()
     prices = warehouse.price_table.prices
-    known = ticker_table(warehouse.spark, accepted)
+    known, report = ticker_table(warehouse.spark, accepted), warehouse.report("test")
     steps = {
         "ingest": lambda: ingest(frames, warehouse, tickers, years),
         "load": lambda: load(warehouse.landing, warehouse, run_time),
         "build": lambda: build(prices(), warehouse.models),
-        "test": lambda: check_warehouse(prices(), warehouse.models, known, warehouse.report("test")),
+        "test": lambda: check_warehouse(prices(), warehouse.models, known, report),
     }
     for name, step in steps.items():
         if run.is_finished(name):
@@ -139,4 +139,6 @@ def backfill(
     retries: Retries = Retries(),
 ) -> RunOutcome:
     """The first run: the full history of the tracked tickers, and of no others."""
-    return refresh(frames, warehouse, tracked, run_id, tickers=tracked, years=years, retries=retries)
+    return refresh(
+        frames, warehouse, tracked, run_id, tickers=tracked, years=years, retries=retries
+    )

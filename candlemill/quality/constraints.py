@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import canonical_ticker
 from candlemill.schemas import BAR_KEY
+from candlemill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,9 @@ def evaluate_tests(
     return functools.reduce(DataFrame.union, reports).withColumn("passed", F.col("failures") == 0)
 
 
-def _evaluate_model(name: str, rows: DataFrame, accepted: DataFrame, tests: ModelTests) -> DataFrame:
+def _evaluate_model(
+    name: str, rows: DataFrame, accepted: DataFrame, tests: ModelTests
+) -> DataFrame:
     def result(test_name: str, column_name: str, failures: Column) -> Column:
         return F.struct(
             F.lit(name).alias("model"),
@@ -65,6 +68,41 @@ def _evaluate_model(name: str, rows: DataFrame, accepted: DataFrame, tests: Mode
     return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def null_extents(
+    models: Mapping[str, DataFrame], tests: Mapping[str, ModelTests] = STANDARD_TESTS
+) -> DataFrame:
+    """Where the not-null tests fail: per model, column and ticker, the rows and their dates."""
+
+    def failures(name: str) -> DataFrame:
+        nulls = F.array(*(F.when(F.col(c).isNull(), c) for c in tests[name].not_null))
+        return models[name].select(
+            F.lit(name).alias("model"), F.explode(nulls).alias("column_name"), "ticker", "date"
+        )
+
+    return (
+        functools.reduce(DataFrame.union, map(failures, tests))
+        .where(F.col("column_name").isNotNull())
+        .groupBy("model", "column_name", "ticker")
+        .agg(
+            F.count("*").alias("null_rows"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+
+
+def doubtful_keys(prices: DataFrame) -> DataFrame:
+    """The rows that lack a date or ticker, or share both with another row in any spelling.
+
+    Every other row passes both `key_violations` and `colliding_spellings`.
+    """
+    key = F.struct("date", canonical_ticker("ticker").alias("ticker"))
+    counts = prices.groupBy("date", canonical_ticker("ticker").alias("ticker")).count()
+    is_doubtful = F.col("date").isNull() | F.col("ticker").isNull() | (F.col("count") > 1)
+    doubtful = materialize(counts.where(is_doubtful).select(key.alias("doubtful")))
+    return prices.join(doubtful, key == F.col("doubtful"), "left_semi")
+
+
 def key_violations(rows: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     """The values of a would-be primary key that hold a null or occur more than once."""
     has_null = functools.reduce(lambda a, b: a | b, (F.col(name).isNull() for name in key))
@@ -105,7 +143,8 @@ def unknown_tickers(prices: DataFrame, accepted: DataFrame) -> DataFrame:
     def seen_in(model: str, ticker: Column) -> Column:
         return F.struct(F.lit(model).alias("model"), ticker.alias("ticker"))
 
-    models = F.array(seen_in("raw", F.col("ticker")), seen_in("staging", canonical_ticker("ticker")))
+    stored = F.col("ticker")
+    models = F.array(seen_in("raw", stored), seen_in("staging", canonical_ticker(stored)))
     repaired = accepted.select(F.col("ticker").alias("repaired")).distinct()
     return (
         prices.groupBy("ticker", F.col("close").isNotNull().alias("is_staged"))

@@ -78,7 +78,8 @@ def file_outcomes(parsed: DataFrame) -> DataFrame:
 
 def archive_outcomes(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """`file_outcomes` for every archived file, with how many of its rows outlast later files."""
-    survivors = winning_lines(parsed).groupBy("file_id").agg(F.count("*").alias("surviving_rows"))
+    winners = winning_lines(parsed, values=())
+    survivors = winners.groupBy("file_id").agg(F.count("*").alias("surviving_rows"))
     unread_status = F.when(is_csv_file(), "skipped").otherwise("ignored")
     counts = ("data_lines", "accepted_rows", "rejected_rows", "surviving_rows")
     return (

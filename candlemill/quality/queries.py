@@ -47,11 +47,11 @@ def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dates and tickers that the fact table repeats. Also warns if the price table's key is broken."""
-    prices = DataFolder(spark, data_dir).prices
-    if broken := constraints.key_violations(prices).count():
+    """Dates and tickers that the fact table repeats. Warns if the price table's key is broken."""
+    suspects = constraints.doubtful_keys(DataFolder(spark, data_dir).prices)
+    if broken := constraints.key_violations(suspects).count():
         log.warning("%d keys of the price table are null or repeated", broken)
-    return constraints.colliding_spellings(prices)
+    return constraints.colliding_spellings(suspects)
 
 
 def unaccepted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def landing_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines read, rejected, accepted, and still standing after later files."""
     files = read_table(spark, data_dir, "landing_files")
-    return landing_audit.archive_outcomes(files, parse_lines(archive_lines(files)))
+    return landing_audit.archive_outcomes(files, parse_lines(archive_lines(files), ["close"]))
 
 
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from candlemill.sources.deliveries import latest_deliveries
 
 def disagreements(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Bars that only one side has, or whose close or volume differs from the latest delivery."""
-    stored = bars.select(*BAR_KEY, "close", "volume").toDF(*BAR_KEY, "stored_close", "stored_volume")
+    stored = bars.withColumnsRenamed({"close": "stored_close", "volume": "stored_volume"})
     delivered = latest_deliveries(deliveries, "close", "volume").withColumnsRenamed(
         {"close": "delivered_close", "volume": "delivered_volume"}
     )

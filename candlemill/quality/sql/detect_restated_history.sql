@@ -5,6 +5,7 @@ WITH bars AS (${daily_bars}), scales AS (
     WHERE age <= 365 AND b.close > 0 AND d.close > 0
     GROUP BY ticker
 )
-SELECT *, (SELECT count(*) FROM bars WHERE ticker = scales.ticker AND date < seam_date) AS stale_bars
+SELECT *,
+       (SELECT count(*) FROM bars WHERE ticker = scales.ticker AND date < seam_date) AS stale_bars
 FROM scales
 WHERE common_days >= 5 AND (factor < 0.995 OR factor > 1.005)

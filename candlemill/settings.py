@@ -36,6 +36,9 @@ JOIN_FAN_OUT = Limit("spark.candlemill.maxJoinFanOut", 500)
 # Tickers whose return series one task holds as a dense matrix.
 MATRIX_TICKERS = Limit("spark.candlemill.maxMatrixTickers", 1_000)
 
+# Days up to which a matrix of days by days is held in memory: 32 MB.
+MATRIX_DAYS = Limit("spark.candlemill.maxMatrixDays", 2_000)
+
 # Members of one watchlist whose weights one task solves for, from a year of returns each.
 PORTFOLIO_TICKERS = Limit("spark.candlemill.maxPortfolioTickers", 50_000)
 

@@ -5,6 +5,8 @@ values of files whose headers differ. Here a header is resolved once into the *p
 columns, and every line picks its fields by them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from candlemill.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
     MAX_TICKER_LENGTH,
-    PRICE_COLUMNS,
     VALUE_COLUMNS,
 )
 
@@ -55,25 +56,25 @@ def missing_columns(places: Column) -> Column:
     return F.concat_ws(",", *(F.when(places[name].isNull(), name) for name in EXPECTED_COLUMNS))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Add the typed bar columns to landing lines, and the ``reason`` if a line is rejected.
 
     ``NAME_text`` is a field as written, null if it is absent or empty. ``NAME_numeral`` is what
-    `numeral` makes of it. Header lines pass through with null in all of these.
+    `numeral` makes of it. Header lines pass through with null in all of these. Of the ``values``,
+    only the close is needed to tell whether a line is accepted.
     """
     fields = F.when(~F.col("is_header"), split_csv(F.col("line_text")))
     rows = with_columns_once(lines, {"fields": fields})
-    rows = with_columns_once(rows, {f"{name}_text": _field(name) for name in BAR_COLUMNS})
+    rows = with_columns_once(rows, {f"{name}_text": _field(name) for name in (*BAR_KEY, *values)})
     rows = with_columns_once(
-        rows, {f"{name}_numeral": numeral(F.col(f"{name}_text")) for name in VALUE_COLUMNS}
+        rows, {f"{name}_numeral": numeral(F.col(f"{name}_text")) for name in values}
     )
     rows = with_columns_once(
         rows,
         {
             "date": leading_date(F.col("date_text"), allow_padding=True),
             "ticker": F.col("ticker_text"),
-            **{name: price_from_numeral(F.col(f"{name}_numeral")) for name in PRICE_COLUMNS},
-            "volume": volume_from_numeral(F.col("volume_numeral")),
+            **{name: _number(name) for name in values},
         },
     )
     return rows.withColumn("reason", _rejection_reason()).drop("fields")
@@ -91,9 +92,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def winning_lines(parsed: DataFrame) -> DataFrame:
+def winning_lines(parsed: DataFrame, values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """For each date and exact ticker, the accepted line that comes last in `LOAD_ORDER`."""
-    accepted = parsed.where(is_accepted()).select(*BAR_COLUMNS, *LOAD_ORDER)
+    accepted = parsed.where(is_accepted()).select(*BAR_KEY, *values, *LOAD_ORDER)
     return last_per_key(accepted, BAR_KEY, LOAD_ORDER)
 
 
@@ -101,6 +102,11 @@ def _field(name: str) -> Column:
     return F.nullif(unquote_csv(F.try_element_at("fields", F.col("places")[name])), F.lit(""))
 
 
+def _number(name: str) -> Column:
+    convert = volume_from_numeral if name == "volume" else price_from_numeral
+    return convert(F.col(f"{name}_numeral"))
+
+
 def _rejection_reason() -> Column:
     return (
         F.when(F.col("is_header"), None)

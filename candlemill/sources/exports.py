@@ -4,6 +4,9 @@ Both gather a ticker's rows into one value. These rows came from a single frame,
 one input row, which bounds their size.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +57,19 @@ def write_dashboard(bars: DataFrame, path: str) -> None:
     """Replace the export: one JSON line per ticker with parallel dates, closes and volumes."""
     # As a double, a close prints as 10.5 rather than 10.5000, and its 14 digits all survive.
     close = F.col("close").cast("double").alias("close")
-    series = _in_date_order(bars, close, F.zeroifnull("volume").alias("volume")).select(
-        "ticker", F.col("rows.date").cast("array<string>").alias("dates"), "rows.close", "rows.volume"
-    )
-    series.write.mode("overwrite").json(path)
+    series = _in_date_order(bars, close, F.zeroifnull("volume").alias("volume"))
+    dates = F.col("rows.date").cast("array<string>").alias("dates")
+    series.select("ticker", dates, "rows.close", "rows.volume").write.mode("overwrite").json(path)
 
 
 def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """The export with its declared types, so that a ticker like ``00731`` stays text."""
     return spark.read.schema(DASHBOARD_SCHEMA).json(path, mode="FAILFAST")
+
+
+def dashboard_document(export: DataFrame, tickers: Sequence[str]) -> str:
+    """The export of a few named tickers as the one JSON object that a web page loads."""
+    chosen = export.where(F.col("ticker").isin([ticker.upper() for ticker in tickers]))
+    series = F.struct("dates", F.col("close").cast("array<double>").alias("close"), "volume")
+    document = {ticker: row.asDict() for ticker, row in chosen.select("ticker", series).collect()}
+    return json.dumps(document, separators=(",", ":"))

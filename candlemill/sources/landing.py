@@ -21,7 +21,7 @@ FILE_COLUMNS = ("file_id", "batch_ts", "file_name")
 LINE_COLUMNS = (*FILE_COLUMNS, "places", "line_no", "is_header", "line_text")
 
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_CHUNK = 2_000
 # Files below a folder such as batch_ts=2025-06-27T02.30.00 belong to the run of that time.
 _RUN_FOLDER = r"^.*/batch_ts=([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9.]+)/.*"
@@ -34,9 +34,10 @@ def is_csv_file() -> Column:
 
 def archive_headers(files: DataFrame) -> DataFrame:
     """The archive's CSV files that have a non-empty line, with the first such as ``header``."""
-    lead_in = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+"
+    lead_in = r"\A(?:\r?\n)*+"
+    unmarked = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     return with_columns_once(
-        files.where(is_csv_file()),
+        files.where(is_csv_file()).withColumn("content", unmarked),
         {
             "header": F.regexp_extract("content", rf"{lead_in}([^\n]*?)(?:\r?\n|\r?\z)", 1),
             "header_no": F.regexp_count(F.regexp_extract("content", lead_in, 0), F.lit("\n")) + 1,

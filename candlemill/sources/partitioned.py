@@ -18,7 +18,7 @@ from candlemill.errors import ConcurrentWriteError
 from candlemill.schemas import BAR_KEY
 from candlemill.settings import PARTITION_WRITES
 from candlemill.sources.files import Folder
-from candlemill.sources.tables import empty_table
+from candlemill.sources.tables import empty_table, parquet_writer
 
 _PARTITION = "part"
 _WRITTEN_IN = "_written_in"
@@ -133,7 +133,7 @@ class PartitionedTable:
         if self._is_split:
             # Unlike a repartition, this spreads a large partition over many tasks.
             rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        parquet_writer(rows).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 
         folders = {part: base.folders[part] for part in sorted(base.folders.keys() - replaced)}
         for part, name in self._written(write).items():

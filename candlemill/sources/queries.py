@@ -12,8 +12,8 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor.requested_frames(read_table(spark, data_dir, "vendor_frames"))
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_bars.parse_lines(landing.archive_lines(read_table(spark, data_dir, "landing_files")))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.archive_lines(read_table(spark, data_dir, "landing_files"))
 
 
 def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +31,11 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of all landing files as typed bars, each with its file and line."""
-    accepted = _parsed_lines(spark, data_dir).where(csv_bars.is_accepted())
+    accepted = csv_bars.parse_lines(_lines(spark, data_dir)).where(csv_bars.is_accepted())
     return accepted.select("file_id", "line_no", *BAR_COLUMNS)
 
 
 def quarantine_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the lines that a load rejects, with the reasons."""
-    rejected = csv_bars.rejected_lines(_parsed_lines(spark, data_dir))
+    rejected = csv_bars.rejected_lines(csv_bars.parse_lines(_lines(spark, data_dir), ["close"]))
     return replace_table(rejected, scratch_path(spark, "quarantine")).drop("batch_ts")

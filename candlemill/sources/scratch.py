@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import CandlemillError
 from candlemill.sources.files import Folder
+from candlemill.sources.tables import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,8 @@ WITH split AS (
     FROM split
 ), cut AS (
     SELECT *, [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
-               FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+               FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
+              AS fields
     FROM numbered
     WHERE line_text <> ''
 )

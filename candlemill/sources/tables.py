@@ -1,8 +1,8 @@
 """Plain Parquet tables: the inputs in a data folder, and results that are rebuilt in full."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StructType
 
 from candlemill.schemas import INPUT_SCHEMAS
 
@@ -17,9 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries of prices and ratios, which hardly ever repeat."""
+    fractions = (field.name for field in rows.schema if isinstance(field.dataType, FractionalType))
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in fractions})
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of its earlier build, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_SCHEMAS
 from candlemill.sources.scratch import scratch_path
-from candlemill.sources.tables import read_table, table_path
+from candlemill.sources.tables import parquet_writer, read_table, table_path
 
 _FILES_PER_BATCH = 4
 
@@ -32,6 +32,6 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     if files < max(batches, 2):
         folder = scratch_path(spark, table)
         file_rows = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+        parquet_writer(rows).option("maxRecordsPerFile", file_rows).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return follow(spark, folder, table, math.ceil(files / batches))

@@ -24,6 +24,7 @@ class StreamJob(ABC):
     the same state whether an earlier attempt wrote none, some or all of it.
     """
 
+    input_table = "bar_deliveries"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):

@@ -17,6 +17,8 @@ class LandingUpsert(StreamJob):
     Each stored bar remembers its file, so a file that arrives late does not override a newer one.
     """
 
+    input_table = "landing_files"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.warehouse = Warehouse(spark, root)
