@@ -2,14 +2,23 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.cross_checks import has_statement as has_sql, statement
-from candlemill.schemas import INPUT_SCHEMAS
+from candlemill.cross_checks import statement
+from candlemill.schemas import INPUT_SCHEMAS, PRICE_COLUMNS
+
+FIRST_DAY = date(2024, 1, 1)
+STORED_AT = datetime(2024, 12, 31, 2)
 
 # Deviations are rounded to six places from doubles, so two engines may differ in the last one.
 _ROUNDED_DEVIATIONS = ("volatility_30d_pct", "annualised_volatility_pct")
@@ -20,6 +29,78 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def day(number: int) -> date:
+    """The date so many days after `FIRST_DAY`, which is a Monday."""
+    return FIRST_DAY + timedelta(days=number)
+
+
+def price(value: object) -> Decimal | None:
+    """A number as a price with four places."""
+    return None if value is None else Decimal(str(value)).quantize(Decimal("0.0001"))
+
+
+def bar(ticker: str | None, when: date | int | None, close: object, **others: object) -> dict:
+    """A bar on a date or `day` number. Columns that are not given are null."""
+    values = {"close": close, **others}
+    prices = {name: price(values.get(name)) for name in PRICE_COLUMNS}
+    return {"ticker": ticker, "date": day(when) if isinstance(when, int) else when} | values | prices
+
+
+def series(ticker: str, closes: Iterable[object], start: int = 0) -> list[dict]:
+    """A ticker's bars on consecutive days."""
+    return [bar(ticker, number, close, volume=100) for number, close in enumerate(closes, start)]
+
+
+def stored(bars: Iterable[dict]) -> list[dict]:
+    """Bars as rows of ``raw_prices``, inserted in this order."""
+    return [{"id": number, "ingested_at": STORED_AT} | row for number, row in enumerate(bars)]
+
+
+def frame(
+    frame_id: int, ticker: str, fetched_at: datetime, times: Sequence, cells: Mapping[str, list]
+) -> dict:
+    """A successful reply as a row of ``vendor_frames``."""
+    return {
+        "frame_id": frame_id,
+        "ticker": ticker,
+        "fetched_at": fetched_at,
+        "bar_times": [time and str(time) for time in times],
+        "series": [{"metric": metric, "cells": values} for metric, values in cells.items()],
+    }
+
+
+def landed(file_id: int, batch_ts: datetime, file_name: str, content: str) -> dict:
+    """A row of ``landing_files``."""
+    return {"file_id": file_id, "batch_ts": batch_ts, "file_name": file_name, "content": content}
+
+
+def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
+    """Rows with the schema of an input table."""
+    columns = INPUT_SCHEMAS[name].replace("timestamp_ntz", "timestamp").replace(":", "")
+    columns = columns.replace("array<string>", "string[]").replace("array<double>", "double[]")
+    columns = columns.replace("array<struct<", "struct(").replace(">>", ")[]")
+    connection = duckdb.connect().execute(f"CREATE TABLE shape ({columns})")
+    return pa.Table.from_pylist(rows, pa.table(connection.table("shape")).schema)
+
+
+def input_table(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
+    """Rows as one of the input tables."""
+    return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
+
+
+def write_folder(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
+    """Write a data folder; tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in INPUT_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def column(rows: DataFrame, name: str, *order: str) -> list:
+    """The values of a column, in the order of the others named, or else in their own."""
+    return [row[name] for row in rows.orderBy(*(order or [name])).collect()]
+
+
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
     """Execute SQL in DuckDB, with the folder's tables as views."""
     connection = duckdb.connect()
@@ -28,6 +109,20 @@ def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+def local_bars(folder: str) -> pd.DataFrame:
+    """A folder's bars by ticker and date, without Spark, with ``ticks`` and ``log_return``."""
+    bars = run_sql(f"FROM ({statement('daily_bars')}) ORDER BY ticker, date", folder).df()
+    positive = bars.ticks.where(bars.ticks > 0)
+    growth = positive / positive.groupby(bars.ticker).shift()
+    return bars.assign(date=bars.date.dt.date, growth=growth, log_return=np.log(growth))
+
+
+def local_watchlists(folder: str) -> dict[int, list[str]]:
+    """The members of a folder's watchlists, without Spark."""
+    members = run_sql(statement("watchlist_members"), folder).df()
+    return members.groupby("watchlist_id").ticker.agg(sorted).to_dict()
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable, columns: Sequence[str] = ()) -> None:
     """Compare rows in any order: floats to nine digits, everything else exactly."""
 
@@ -45,13 +140,13 @@ def assert_same_rows(actual: Iterable, expected: Iterable, columns: Sequence[str
     for got, wanted in zip(actual, expected):
         pairs = enumerate(zip(got, wanted, strict=True))
         assert all(same(left, right, index) for index, (left, right) in pairs), (got, wanted)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> int:
     """Compare a result with the statement of that name, and count its rows."""
     expected = run_sql(statement(name), folder)
-    assert result.columns == [column[0] for column in expected.description]
+    assert result.columns == [description[0] for description in expected.description]
     rows = result.collect()
     assert_same_rows(rows, expected.fetchall(), result.columns)
     return len(rows)
