@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.analytics.returns import close_months_ago, month_closes
 from candlemill.functions.arithmetic import percent_change, ratio, ratio_order, whole_quotient
-from candlemill.functions.periods import DAYS_PER_YEAR
+from candlemill.functions.periods import DAYS_PER_YEAR, HISTORY_YEARS
 from candlemill.functions.windows import by_ticker, so_far
 from candlemill.models.performance import by_growth, indexed_performance
 from candlemill.models.staging import latest_date
@@ -43,7 +43,7 @@ def recent_leaders(bars: DataFrame, as_of: Column, months: int = 12) -> DataFram
     return ranked.select(*returns.columns, F.col(RANK).alias("performance_rank"))
 
 
-def growth_ranking(bars: DataFrame, as_of: Column, years: int = 5) -> DataFrame:
+def growth_ranking(bars: DataFrame, as_of: Column, years: int = HISTORY_YEARS) -> DataFrame:
     """Tickers ranked by compound yearly growth over the last ``years``, given a year of closes."""
     days = F.datediff("last_date", "first_date")
     growth = (

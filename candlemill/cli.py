@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.catalog import QUERIES
 from candlemill.errors import CandlemillError, DataTestError
+from candlemill.functions.periods import HISTORY_YEARS
 from candlemill.plans import build, refresh
 from candlemill.plans.ingest import Tickers, ingest, ticker_table
 from candlemill.plans.load import load, utc_now
@@ -15,10 +16,8 @@ from candlemill.plans.warehouse import Warehouse
 from candlemill.session import build_session
 from candlemill.sources.exports import dashboard_document, read_dashboard
 from candlemill.sources.tables import read_table
-from candlemill.sources.vendor import HISTORY_YEARS
 from candlemill.streaming.alerts import CorrectionAlerts, WatchlistAlerts
 from candlemill.streaming.archive import DeliveryArchive
-from candlemill.streaming.feeds import follow
 from candlemill.streaming.landing import LandingUpsert
 from candlemill.streaming.marts import LiveLeaderboard, LiveMovingAverages
 from candlemill.streaming.monitoring import FeedQuality, FeedSessions
@@ -53,7 +52,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on an unreadable date"},
     "--source": {"help": "Parquet table of prices (default: the warehouse's)"},
     "--run-id": {"help": "give the same id again to resume a run (default: %(default)s)"},
-    "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--inbox": {"required": True, "help": "folder in which CSV files or deliveries arrive"},
     "--root": {"required": True, "help": "folder of this job's tables and checkpoint"},
     "--watchlists": {"help": "Parquet table of watchlists, for watchlist-alerts"},
     "--every": {"help": "interval such as '5 minutes' (default: stop once caught up)"},
@@ -117,7 +116,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job = kind(spark, args.root, spark.read.parquet(args.watchlists))
     else:
         raise CandlemillError(f"{args.job} needs --watchlists")
-    job.start(follow(spark, args.inbox, job.input_table), args.every).awaitTermination()
+    job.start(job.follow(args.inbox), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:

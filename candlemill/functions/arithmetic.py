@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.schemas import PRICE
 
 TICKS_PER_UNIT = 10_000
+MAX_TICKS = 10**14 - 1
 
 
 def ticks(price: Column) -> Column:

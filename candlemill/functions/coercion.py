@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from candlemill.functions.arithmetic import MAX_TICKS, TICKS_PER_UNIT, from_ticks
 from candlemill.schemas import PRICE
 
 _DAY = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -53,7 +54,8 @@ def volume_from_numeral(number: Column) -> Column:
 
 def price_from_double(value: Column) -> Column:
     """A float as a price, rounded half to even."""
-    return F.bround(value, 4).try_cast(PRICE)
+    count = F.rint(value * TICKS_PER_UNIT)
+    return F.when(F.abs(count) <= MAX_TICKS, from_ticks(count.cast("bigint")))
 
 
 def volume_from_double(value: Column) -> Column:

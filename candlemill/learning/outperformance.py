@@ -86,9 +86,9 @@ def _area_under_roc(predictions: DataFrame, score: Column) -> float:
 
 def backtest(bars: DataFrame, cutoff: Column, folder: str) -> Backtest:
     """Train up to the cutoff, and set the predictions after it against betting on the losers."""
-    features = materialize(outperformance_features(bars))
-    train(features, cutoff, f"{folder}/model")
-    held_out = features.where((F.col("date") > cutoff) & F.col("outperformed").isNotNull())
+    features = materialize(outperformance_features(bars).withColumn("cutoff", cutoff))
+    train(features, F.col("cutoff"), f"{folder}/model")
+    held_out = features.where((F.col("date") > F.col("cutoff")) & F.col("outperformed").isNotNull())
     predictions = predict(held_out, f"{folder}/model")
     areas = bars.sparkSession.range(1).select(
         F.lit(_area_under_roc(predictions, F.col("probability"))).alias("model"),

@@ -16,7 +16,8 @@ _AXES = {"x": "annual_return", "y": "annual_volatility"}
 
 
 def _distances(centres: Sequence[Point]) -> Column:
-    return F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in centres))
+    xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
+    return F.zip_with(xs, ys, lambda x, y: F.hypot(F.col("x") - x, F.col("y") - y))
 
 
 def _nearest(centres: Sequence[Point]) -> Column:

@@ -90,9 +90,9 @@ def predict(features: DataFrame, model_path: str) -> DataFrame:
 
 def backtest(bars: DataFrame, cutoff: Column, folder: str) -> Backtest:
     """Train up to the cutoff, and set the forecasts after it against trailing volatility."""
-    features = materialize(volatility_features(bars))
-    train(features, cutoff, f"{folder}/model")
-    held_out = features.where((F.col("date") > cutoff) & F.col("known_on").isNotNull())
+    features = materialize(volatility_features(bars).withColumn("cutoff", cutoff))
+    train(features, F.col("cutoff"), f"{folder}/model")
+    held_out = features.where((F.col("date") > F.col("cutoff")) & F.col("known_on").isNotNull())
     predictions = predict(held_out, f"{folder}/model").select(
         "ticker", "date", "trailing_pct", "actual_pct", "predicted_pct"
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import in_years_before
+from candlemill.functions.periods import HISTORY_YEARS, in_years_before
 from candlemill.functions.text import canonical_ticker
-from candlemill.operators.groups import oversized_groups
+from candlemill.operators.groups import whole_groups
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, PRICE, VALUE_COLUMNS
 from candlemill.settings import SERIES_ROWS
 
@@ -44,8 +44,9 @@ def daily_bars(prices: DataFrame) -> DataFrame:
     and those analyses. Otherwise the rows are first reduced per ticker and date.
     """
     rows = prices.where(F.col("close").isNotNull()).withColumn("ticker", canonical_ticker("ticker"))
-    if oversized_groups(rows, ["ticker"], SERIES_ROWS.of(prices.sparkSession)).isEmpty():
-        rows = rows.repartition("ticker")
+    limit = SERIES_ROWS.of(prices.sparkSession)
+    if (by_ticker := whole_groups(rows, ["ticker"], limit)) is not None:
+        rows = by_ticker
     return rows.groupBy(*BAR_KEY).agg(*(F.max_by(name, "id").alias(name) for name in VALUE_COLUMNS))
 
 
@@ -55,7 +56,7 @@ def latest_date(prices: DataFrame) -> Column:
 
 
 def history_window(
-    prices: DataFrame, tickers: DataFrame, as_of: Column, years: int = 5
+    prices: DataFrame, tickers: DataFrame, as_of: Column, years: int = HISTORY_YEARS
 ) -> DataFrame:
     """The stored rows of the given tickers in the ``years`` before ``as_of``, that day excluded."""
     return (

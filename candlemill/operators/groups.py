@@ -1,17 +1,37 @@
-"""Group sizes, by which the operators decide whether one task may take a whole group."""
+"""Group sizes, by which the operators decide whether one task may take a whole group.
+
+Counting reads only the keys, and every task shuffles one count per key.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.session import task_count
+
 GROUP_SIZE = "_group_size"
 
+# Fewer rows than this are not worth a task of their own.
+_MIN_TASK_ROWS = 20_000
+
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys and `GROUP_SIZE` of the groups with more than ``limit`` rows.
+    """The keys and `GROUP_SIZE` of the groups with more than ``limit`` rows."""
+    return _sizes(rows, keys).where(F.col(GROUP_SIZE) > limit)
+
 
-    Only the keys are read, and every task shuffles one count per key.
+def whole_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The rows partitioned by their keys, or None if a group has more than ``limit`` of them.
+
+    The number of tasks follows the rows. Adaptive execution goes by their bytes, which compress
+    so well that it would leave most cores without window work.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
-    return sizes.where(F.col(GROUP_SIZE) > limit)
+    total, largest = _sizes(rows, keys).agg(F.sum(GROUP_SIZE), F.max(GROUP_SIZE)).fillna(0).first()
+    if largest > limit:
+        return None
+    return rows.repartition(min(task_count(rows.sparkSession), 1 + total // _MIN_TASK_ROWS), *keys)
+
+
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))

@@ -1,11 +1,17 @@
 """Small relational helpers."""
 
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, matched by column name, with null for what a table lacks."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import whole_quotient
-from candlemill.operators.groups import oversized_groups
+from candlemill.operators.groups import oversized_groups, whole_groups
 from candlemill.operators.ranking import POSITION, number_in_window, position_in_slices
 from candlemill.settings import SERIES_ROWS
 from candlemill.sources.scratch import materialize
@@ -61,10 +61,9 @@ def over_series(
 ) -> DataFrame:
     """Run ``compute`` on the ordinary series and on the long ones, each with a fitting scanner."""
     limit = SERIES_ROWS.of(rows.sparkSession)
-    long_keys = oversized_groups(rows, keys, limit).select(*keys)
-    if long_keys.isEmpty():
-        return compute(rows.repartition(*keys), Scanner(keys))
-    long_keys = materialize(long_keys)
+    if (ordinary := whole_groups(rows, keys, limit)) is not None:
+        return compute(ordinary, Scanner(keys))
+    long_keys = materialize(oversized_groups(rows, keys, limit).select(*keys))
     ordinary = rows.join(long_keys, list(keys), "left_anti").repartition(*keys)
     long = rows.join(long_keys, list(keys), "left_semi")
     return compute(ordinary, Scanner(keys)).unionByName(compute(long, Scanner(keys, limit)))

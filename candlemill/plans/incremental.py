@@ -19,7 +19,7 @@ from candlemill.models.performance import (
 )
 from candlemill.models.rolling import MovingAverages, RollingMart, Volatility, with_measures
 from candlemill.schemas import BAR_KEY, PRICE
-from candlemill.session import side_by_side
+from candlemill.session import side_by_side, task_count
 from candlemill.sources.deliveries import latest_deliveries
 from candlemill.sources.partitioned import KeyedTable, bar_table
 from candlemill.sources.scratch import Materialize, materialize
@@ -61,7 +61,8 @@ def history_around(
 
     last_change = F.max(F.when(F.col("is_change"), F.col("row"))).over(so_far(by_ticker()))
     return (
-        rows.withColumn("is_replaced", F.lead("date").over(in_order).eqNullSafe(F.col("date")))
+        rows.repartition(task_count(table.spark), "ticker")
+        .withColumn("is_replaced", F.lead("date").over(in_order).eqNullSafe(F.col("date")))
         .where(~F.col("is_replaced"))
         .withColumn("row", F.row_number().over(by_ticker()))
         .select(*changes.columns, (F.col("row") - last_change <= reach).alias("is_affected"))
@@ -103,7 +104,7 @@ class RollingMarts:
     def rebuild(self, bars: DataFrame) -> None:
         """Store the bars' closes and every mart in full."""
         self.closes.replace(bars)
-        closes = self.closes.read()
+        closes = self.closes.read().repartition(task_count(self._spark), "ticker")
 
         def write(name: str) -> None:
             mart = self._marts[name]

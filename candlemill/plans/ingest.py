@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import EmptyInputError
+from candlemill.functions.periods import HISTORY_YEARS
 from candlemill.plans.warehouse import Warehouse
-from candlemill.schemas import BAR_COLUMNS
 from candlemill.session import side_by_side
 from candlemill.sources.exports import write_dashboard, write_ticker_files
-from candlemill.sources.scratch import cached
+from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import replace_table
-from candlemill.sources.vendor import HISTORY_YEARS, frame_rows, ingest_report, requested_frames
+from candlemill.sources.vendor import downloaded_bars, ingest_report, latest_downloads
 
 log = logging.getLogger(__name__)
 
@@ -54,21 +54,20 @@ def ingest(
     no kept rows. If that is true of every ticker, the job fails before it writes any file.
     """
     wanted = None if tickers is None else ticker_table(warehouse.spark, tickers)
-    requested = requested_frames(frames, wanted)
+    downloads = materialize(latest_downloads(frames, wanted, years))
     report_path = warehouse.report("ingest")
-    with cached(frame_rows(requested, years)) as rows:
-        report = replace_table(ingest_report(requested, rows, wanted), report_path)
-        bars = rows.where("is_bar")
-        result = IngestResult(bars.select(*BAR_COLUMNS), report, **_totals(report))
-        if result.skipped_tickers:
-            log.warning("skipped %d tickers; see %s", result.skipped_tickers, report_path)
-        if not result.tickers:
-            raise EmptyInputError("no ticker was ingested")
-        side_by_side(
-            warehouse.spark,
-            lambda: write_ticker_files(bars, warehouse.landing),
-            lambda: write_dashboard(bars, warehouse.dashboard),
-        )
+    report = replace_table(ingest_report(downloads, wanted), report_path)
+    result = IngestResult(downloaded_bars(downloads).drop("position"), report, **_totals(report))
+    if result.skipped_tickers:
+        log.warning("skipped %d tickers without bars; see %s", result.skipped_tickers, report_path)
+    if not result.tickers:
+        raise EmptyInputError("no ticker was ingested")
+
+    side_by_side(
+        warehouse.spark,
+        lambda: write_ticker_files(downloads, warehouse.landing),
+        lambda: write_dashboard(downloads, warehouse.dashboard),
+    )
     log.info(
         "ingested %d tickers: %d rows from %s to %s",
         result.tickers,

@@ -1,6 +1,5 @@
 """Short accounts of what a run has left in the warehouse."""
 
-import functools
 import itertools
 from collections.abc import Mapping
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.models.rolling import ROW_ORDER, MovingAverages, Volatility, last_rows
+from candlemill.operators.rows import stacked
 from candlemill.sources.prices import PriceTable
 from candlemill.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def _close_sum() -> Column:
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model: rows, tickers, date range and the sum of closes, as a control total."""
-    summaries = (
+    return stacked(
         rows.agg(
             F.lit(name).alias("model"),
             F.count("*").alias("row_count"),
@@ -35,7 +35,6 @@ def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in models.items()
     )
-    return functools.reduce(DataFrame.union, summaries)
 
 
 def load_totals(table: PriceTable) -> DataFrame:
@@ -70,14 +69,17 @@ def stored_extent(prices: DataFrame, tracked: DataFrame) -> DataFrame:
 def latest_measures(models: Mapping[str, DataFrame]) -> DataFrame:
     """For each ticker of the built models, the headline values of each mart at its last row."""
     columns = [*ROW_ORDER, *itertools.chain(*_HEADLINES.values())]
-    stacked = functools.reduce(
-        functools.partial(DataFrame.unionByName, allowMissingColumns=True),
-        (models[mart].select("ticker", *ROW_ORDER, *names) for mart, names in _HEADLINES.items()),
+    rows = stacked(
+        models[mart].select(F.lit(mart).alias("mart"), "ticker", *ROW_ORDER, *names)
+        for mart, names in _HEADLINES.items()
     )
-    newest_first = Window.partitionBy("ticker").orderBy(*map(F.desc, ROW_ORDER))
+    newest_first = Window.partitionBy("ticker", "mart").orderBy(*map(F.desc, ROW_ORDER))
+    # Two rows are enough to show a tie, and each task cuts down to them before the shuffle.
     latest = materialize(
-        stacked.withColumn("recency", F.rank().over(newest_first))
-        .where(F.col("recency") == 1)
+        rows.withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= 2)
+        .withColumn("is_last", F.rank().over(newest_first) == 1)
+        .where("is_last")
         .groupBy("ticker")
         .agg(*(F.max(name).alias(name) for name in columns), F.count("sma_30d").alias("copies"))
     )

@@ -1,6 +1,7 @@
 """Data tests: columns that must be filled, values that must be known, keys that must be unique."""
 
 import functools
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import canonical_ticker
+from candlemill.operators.rows import stacked
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
@@ -41,31 +43,35 @@ def evaluate_tests(
 
     Each model is scanned once, however many tests it has.
     """
-    reports = (_evaluate_model(name, models[name], accepted, tests[name]) for name in tests)
-    return functools.reduce(DataFrame.union, reports).withColumn("passed", F.col("failures") == 0)
 
-
-def _evaluate_model(
-    name: str, rows: DataFrame, accepted: DataFrame, tests: ModelTests
-) -> DataFrame:
-    def result(test_name: str, column_name: str, failures: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("model"),
-            F.lit(test_name).alias("test_name"),
-            F.lit(column_name).alias("column_name"),
-            failures.alias("failures"),
+    def flags(model: str) -> DataFrame:
+        tested_ticker = F.col("ticker") if tests[model].accepted_tickers else F.lit(None)
+        nulls = (F.isnull(name).alias(f"null_{name}") for name in tests[model].not_null)
+        return models[model].select(
+            F.lit(model).alias("model"), tested_ticker.cast("string").alias("ticker"), *nulls
         )
 
-    null_counts = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in tests.not_null]
-    results = [result("not_null", c, F.zeroifnull(F.sum(f"null_{c}"))) for c in tests.not_null]
-    if tests.accepted_tickers:
-        known = accepted.select("ticker", F.lit(True).alias("is_accepted")).distinct()
-        counts = rows.groupBy("ticker").agg(*null_counts).join(known, "ticker", "left")
-        unknown = F.col("ticker").isNotNull() & F.col("is_accepted").isNull()
-        results.append(result("accepted_values", "ticker", F.count_if(unknown)))
-    else:
-        counts = rows.agg(*null_counts)
-    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    def result(model: str, test_name: str, column_name: str, failures: Column) -> Column:
+        total = F.zeroifnull(F.sum(F.when(F.col("model") == model, failures)))
+        return F.struct(F.lit(model), F.lit(test_name), F.lit(column_name), total)
+
+    is_unknown = (F.col("ticker").isNotNull() & F.col("is_accepted").isNull()).cast("int")
+    results = []
+    for model, own in tests.items():
+        results += [result(model, "not_null", c, F.col(f"null_{c}")) for c in own.not_null]
+        if own.accepted_tickers:
+            results.append(result(model, "accepted_values", "ticker", is_unknown))
+
+    rows = stacked(map(flags, tests))
+    known = accepted.select("ticker", F.lit(True).alias("is_accepted")).distinct()
+    return (
+        rows.groupBy("model", "ticker")
+        .agg(*(F.count_if(name).alias(name) for name in rows.columns if name.startswith("null_")))
+        .join(known, "ticker", "left")
+        .agg(F.array(*results).alias("results"))
+        .select(F.inline("results").alias("model", "test_name", "column_name", "failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
 def null_extents(
@@ -80,7 +86,7 @@ def null_extents(
         )
 
     return (
-        functools.reduce(DataFrame.union, map(failures, tests))
+        stacked(map(failures, tests))
         .where(F.col("column_name").isNotNull())
         .groupBy("model", "column_name", "ticker")
         .agg(
@@ -105,7 +111,7 @@ def doubtful_keys(prices: DataFrame) -> DataFrame:
 
 def key_violations(rows: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     """The values of a would-be primary key that hold a null or occur more than once."""
-    has_null = functools.reduce(lambda a, b: a | b, (F.col(name).isNull() for name in key))
+    has_null = functools.reduce(operator.or_, map(F.isnull, key))
     counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
     return counts.where(has_null | (F.col("row_count") > 1))
 

@@ -17,7 +17,7 @@ from candlemill.sources.csv_bars import parse_lines
 from candlemill.sources.landing import archive_lines
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import read_table, replace_table
-from candlemill.sources.vendor import requested_frames, vendor_bars
+from candlemill.sources.vendor import downloaded_bars, latest_downloads
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def reconcile_store_with_deliveries(spark: SparkSession, data_dir: str) -> DataF
 def detect_restated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers whose latest one-year download no longer fits their stored history."""
     data = DataFolder(spark, data_dir)
-    downloaded = vendor_bars(requested_frames(data.table("vendor_frames")), years=1)
+    downloaded = downloaded_bars(latest_downloads(data.table("vendor_frames"), years=1))
     return reconciliation.restated_histories(data.bars, downloaded)
 
 

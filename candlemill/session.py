@@ -42,7 +42,8 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or its shuffle width if that is more."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_width = int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_width)
 
 

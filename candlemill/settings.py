@@ -28,7 +28,7 @@ class Limit:
 SERIES_ROWS = Limit("spark.candlemill.maxSeriesRows", 20_000)
 
 # Rows of one ranked group, such as all tickers of a date.
-RANKING_ROWS = Limit("spark.candlemill.maxRankingRows", 500_000)
+RANKING_ROWS = Limit("spark.candlemill.maxRankingRows", 50_000)
 
 # Rows with one key that are joined in one task, such as the watchlists holding a ticker.
 JOIN_FAN_OUT = Limit("spark.candlemill.maxJoinFanOut", 500)

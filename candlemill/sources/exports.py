@@ -1,7 +1,6 @@
 """What the ingest hands on: a CSV file per ticker, and the JSON behind the dashboard.
 
-Both gather a ticker's rows into one value. These rows came from a single frame, that is, from
-one input row, which bounds their size.
+Both are made from `latest_downloads`, one row at a time, without a shuffle.
 """
 
 import json
@@ -32,34 +31,31 @@ def ticker_file_name(ticker: Column) -> Column:
     return F.concat(stem, F.lit(".csv"))
 
 
-def _in_date_order(bars: DataFrame, *values: Column) -> DataFrame:
-    rows = F.sort_array(F.collect_list(F.struct("date", "position", *values)))
-    return bars.groupBy("ticker").agg(rows.alias("rows"))
+def write_ticker_files(downloads: DataFrame, folder: str) -> int:
+    """Write each ticker's bars in place of its earlier file, and count the files."""
 
+    def line(bar: Column) -> Column:
+        values = (F.coalesce(bar[name].cast("string"), F.lit("")) for name in VALUE_COLUMNS)
+        return F.concat_ws(",", bar["date"].cast("string"), quote_csv(F.col("ticker")), *values)
 
-def write_ticker_files(bars: DataFrame, folder: str) -> int:
-    """Write each ticker's bars, by date, in place of its earlier file; count the files."""
-    line = F.concat_ws(
-        ",",
-        F.col("date").cast("string"),
-        quote_csv(F.col("ticker")),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in VALUE_COLUMNS),
-    )
     header = F.lit(",".join(BAR_COLUMNS))
-    files = _in_date_order(bars, line.alias("line")).select(
+    files = downloads.where(F.size("bars") > 0).select(
         ticker_file_name(F.col("ticker")).alias("path"),
-        F.concat_ws("\n", header, F.col("rows.line"), F.lit("")).alias("content"),
+        F.concat_ws("\n", header, F.transform("bars", line), F.lit("")).alias("content"),
     )
     return write_text_files(files, folder)
 
 
-def write_dashboard(bars: DataFrame, path: str) -> None:
+def write_dashboard(downloads: DataFrame, path: str) -> None:
     """Replace the export: one JSON line per ticker with parallel dates, closes and volumes."""
-    # As a double, a close prints as 10.5 rather than 10.5000, and its 14 digits all survive.
-    close = F.col("close").cast("double").alias("close")
-    series = _in_date_order(bars, close, F.zeroifnull("volume").alias("volume"))
-    dates = F.col("rows.date").cast("array<string>").alias("dates")
-    series.select("ticker", dates, "rows.close", "rows.volume").write.mode("overwrite").json(path)
+    series = downloads.where(F.size("bars") > 0).select(
+        "ticker",
+        F.col("bars.date").cast("array<string>").alias("dates"),
+        # As a double, a close prints as 10.5 rather than 10.5000, and its 14 digits all survive.
+        F.col("bars.close").cast("array<double>").alias("close"),
+        F.transform("bars.volume", F.zeroifnull).alias("volume"),
+    )
+    series.write.mode("overwrite").json(path)
 
 
 def read_dashboard(spark: SparkSession, path: str) -> DataFrame:

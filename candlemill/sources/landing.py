@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.errors import EmptyInputError
+from candlemill.functions.periods import in_utc
 from candlemill.functions.windows import so_far
 from candlemill.operators.rows import with_columns_once
 from candlemill.session import task_count
@@ -21,6 +22,7 @@ FILE_COLUMNS = ("file_id", "batch_ts", "file_name")
 LINE_COLUMNS = (*FILE_COLUMNS, "places", "line_no", "is_header", "line_text")
 
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_CHUNK = 2_000
 # Files below a folder such as batch_ts=2025-06-27T02.30.00 belong to the run of that time.
@@ -56,7 +58,8 @@ def archive_lines(files: DataFrame) -> DataFrame:
     chunks = _as_one_chunk(files).select(
         *FILE_COLUMNS, "header_no", "places", F.inline(F.transform(offsets, chunk_after))
     )
-    return _chunk_lines(chunks.repartition("file_id", "lines_before"))
+    tasks = task_count(files.sparkSession)
+    return _chunk_lines(chunks.repartition(tasks, "file_id", "lines_before"))
 
 
 def folder_lines(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
@@ -73,7 +76,7 @@ def folder_lines(spark: SparkSession, folder: str, run_time: datetime) -> DataFr
         raise EmptyInputError(f"no CSV file in {folder}")
 
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
-    identity = _file_identity(F.col("file_path"), run_time)
+    identity = _file_identity(F.lit(run_time.isoformat()).cast("timestamp_ntz"))
     ordinary = (
         files.where(~is_large)
         .select("_metadata.file_path", F.col("content").cast("string"))
@@ -87,6 +90,20 @@ def folder_lines(spark: SparkSession, folder: str, run_time: datetime) -> DataFr
     return lines.union(_lines_across_splits(large, identity))
 
 
+def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the files that appear below a folder, as rows of an archive.
+
+    Each path is picked up once, so a later run needs new names or its own subfolder. Outside such
+    a subfolder, a file's ``batch_ts`` is the time at which it was written.
+    """
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_CSV_FILES)
+    return (
+        files.select("_metadata.file_path", "modificationTime", F.col("content").cast("string"))
+        .withColumns(_file_identity(in_utc(F.col("modificationTime"))))
+        .select(*FILE_COLUMNS, "content")
+    )
+
+
 def restore_folder(files: DataFrame, folder: str) -> int:
     """Unpack an archive into a landing folder, a subfolder per run, to repair or reload it."""
     run = F.concat(F.lit("batch_ts="), F.translate(F.col("batch_ts").cast("string"), " :", "T."))
@@ -170,11 +187,12 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _file_identity(uri: Column, run_time: datetime) -> dict[str, Column]:
+def _file_identity(run_time: Column) -> dict[str, Column]:
+    uri = F.col("file_path")
     own_run = F.regexp_replace(uri, _RUN_FOLDER, "$1 $2:$3:$4").try_cast("timestamp_ntz")
     name_on_disk = _percent_decoded(F.substring_index(uri, "/", -1))
     return {
         "file_id": F.xxhash64(uri),
-        "batch_ts": F.coalesce(own_run, F.lit(run_time.isoformat()).cast("timestamp_ntz")),
+        "batch_ts": F.coalesce(own_run, run_time),
         "file_name": _percent_decoded(name_on_disk),
     }

@@ -8,8 +8,8 @@ from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import read_table, replace_table
 
 
-def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vendor.requested_frames(read_table(spark, data_dir, "vendor_frames"))
+def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor.latest_downloads(read_table(spark, data_dir, "vendor_frames"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +19,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's JSON export, written and read back."""
     path = scratch_path(spark, "dashboard")
-    exports.write_dashboard(vendor.vendor_bars(_frames(spark, data_dir)), path)
+    exports.write_dashboard(_downloads(spark, data_dir), path)
     return exports.read_dashboard(spark, path)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an ingest would keep and drop, per ticker and in total."""
-    frames = _frames(spark, data_dir)
-    return vendor.ingest_report(frames, vendor.frame_rows(frames))
+    return vendor.ingest_report(_downloads(spark, data_dir))
 
 
 def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

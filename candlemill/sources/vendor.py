@@ -1,103 +1,79 @@
 """Bars from the vendor's replies.
 
 A reply, or *frame*, is a small table stored by columns: one array of times, and one named array
-of cells per metric. Names vary in case and spelling, and any metric may be missing.
+of cells per metric. Names vary in case and spelling, and any metric may be missing. A frame is
+cleaned on its own row, so its bars are never scattered and gathered again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.coercion import leading_date, price_from_double, volume_from_double
-from candlemill.functions.periods import in_years_before
+from candlemill.functions.periods import HISTORY_YEARS, in_years_before
 from candlemill.functions.text import first_place, snake_case
 from candlemill.operators.rows import with_columns_once
 from candlemill.schemas import ADJUSTED_CLOSE_NAMES, BAR_COLUMNS, PRICE_COLUMNS, VALUE_COLUMNS
 
-HISTORY_YEARS = 5
-
 # A row needs at least one of these to be a bar.
 _TRADED_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def requested_frames(frames: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-    """The frames of the given tickers, or all, with upper-case tickers and ``is_usable``.
-
-    A frame is usable if the request succeeded and it has times, all of them readable.
-    """
-    times = F.col("bar_times")
-    readable = F.forall(times, lambda time: leading_date(time).isNotNull())
-    usable = F.col("failure").isNull() & times.isNotNull() & (F.size(times) > 0) & readable
-    frames = frames.withColumns({"ticker": F.upper("ticker"), "is_usable": usable})
-    return frames if tickers is None else frames.join(tickers, "ticker", "left_semi")
-
-
-def _cells(*names: str) -> Column:
-    """The cells of the series with the first of these names that the frame has."""
-    cells = F.try_element_at("series", first_place(F.col("metrics"), names))["cells"]
-    return F.coalesce(cells, F.array())
-
-
-def frame_rows(requested: DataFrame, years: int = HISTORY_YEARS) -> DataFrame:
-    """The typed rows of each ticker's latest usable frame, within ``years`` of its fetch day.
+def latest_downloads(
+    frames: DataFrame, tickers: DataFrame | None = None, years: int = HISTORY_YEARS
+) -> DataFrame:
+    """One row per upper-cased ticker, or per given one, with the ``bars`` of its latest frame.
 
-    The fetch day itself is left out, since its bar may be unfinished. ``position`` is the row's
-    place in the frame, and ``is_bar`` is false where it has no traded value at all.
+    Frames that failed, or have no times or unreadable ones, are passed over. The bars are typed,
+    in date order, and within ``years`` of the fetch day. That day itself is left out, since its
+    bar may be unfinished. ``frames``, ``unusable_frames`` and ``dropped_rows`` are counts.
     """
-    # Spark applies this top-1 in every task before the shuffle, so repeated requests stay cheap.
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("fetched_at"), F.desc("frame_id"))
+    frames = frames.withColumn("ticker", F.upper("ticker"))
+    if tickers is not None:
+        frames = frames.join(tickers, "ticker", "left_semi")
+    recency = F.when(F.col("is_usable"), F.struct("fetched_at", "frame_id"))
     latest = (
-        requested.where("is_usable")
-        .withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") == 1)
-        .withColumn("metrics", F.transform("series.metric", snake_case))
-    )
-    names = {name: (name,) for name in VALUE_COLUMNS} | {"adjusted_close": ADJUSTED_CLOSE_NAMES}
-    columns = latest.withColumns({name: _cells(*spellings) for name, spellings in names.items()})
-    cells = columns.select(
-        "ticker",
-        F.col("fetched_at").cast("date").alias("fetch_day"),
-        F.posexplode(F.arrays_zip("bar_times", *VALUE_COLUMNS)).alias("position", "cell"),
+        frames.withColumn("is_usable", _is_usable())
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("frames"),
+            F.count_if(~F.col("is_usable")).alias("unusable_frames"),
+            F.max_by(F.struct("fetched_at", "bar_times", "series"), recency).alias("frame"),
+        )
+        .select("*", "frame.*", F.transform("frame.series.metric", snake_case).alias("metrics"))
     )
-    dated = with_columns_once(cells, {"date": leading_date(F.col("cell.bar_times"))})
-    typed = with_columns_once(
-        dated.where(in_years_before(F.col("date"), F.col("fetch_day"), years)),
-        {name: price_from_double(F.col(f"cell.{name}")) for name in PRICE_COLUMNS}
-        | {"volume": volume_from_double(F.col("cell.volume"))},
+    bars = F.filter("rows", lambda row: F.greatest(*(row[c].isNotNull() for c in _TRADED_COLUMNS)))
+    return (
+        with_columns_once(latest, {"rows": _typed_rows(years)})
+        .withColumn("bars", bars)
+        .withColumn("dropped_rows", F.size("rows") - F.size("bars"))
+        .select("ticker", "frames", "unusable_frames", "dropped_rows", "bars")
     )
-    is_bar = F.greatest(*(F.col(name).isNotNull() for name in _TRADED_COLUMNS))
-    return typed.select(*BAR_COLUMNS, "position", is_bar.alias("is_bar"))
 
 
-def vendor_bars(requested: DataFrame, years: int = HISTORY_YEARS) -> DataFrame:
-    """The `frame_rows` that are bars. A date that the vendor repeats stays repeated."""
-    return frame_rows(requested, years).where("is_bar").drop("is_bar")
+def downloaded_bars(downloads: DataFrame) -> DataFrame:
+    """A row for each bar, with its ``position`` in the frame. A repeated date stays repeated."""
+    return downloads.select("ticker", F.inline("bars")).select(*BAR_COLUMNS, "position")
 
 
-def ingest_report(
-    requested: DataFrame, rows: DataFrame, expected: DataFrame | None = None
-) -> DataFrame:
+def ingest_report(downloads: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Frames, failures, kept and dropped rows and date range, per ticker and in total.
 
     ``expected`` tickers get a row even if the vendor never answered for them.
     """
-    frame_counts = requested.groupBy("ticker").agg(
-        F.count("*").alias("frames"), F.count_if(~F.col("is_usable")).alias("unusable_frames")
-    )
+    tickers = downloads.withColumns(
+        {
+            "kept_rows": F.size("bars"),
+            "first_date": F.array_min("bars.date"),
+            "last_date": F.array_max("bars.date"),
+        }
+    ).drop("bars")
+    # A rollup of no rows has no total, so one row without a ticker is always added.
+    blanks = downloads.sparkSession.range(1).select(F.lit(None).cast("string").alias("ticker"))
     if expected is not None:
-        frame_counts = expected.distinct().join(frame_counts, "ticker", "left")
-    kept_date = F.when(F.col("is_bar"), F.col("date"))
-    row_counts = rows.groupBy("ticker").agg(
-        F.count_if("is_bar").alias("kept_rows"),
-        F.count_if(~F.col("is_bar")).alias("dropped_rows"),
-        F.min(kept_date).alias("first_date"),
-        F.max(kept_date).alias("last_date"),
-    )
-    # A rollup of no rows has no total, so one blank row stands in for them.
-    blank = requested.sparkSession.range(1).select()
+        blanks = blanks.union(expected)
     counts = ("frames", "unusable_frames", "kept_rows", "dropped_rows")
     return (
-        frame_counts.join(row_counts, "ticker", "left")
-        .unionByName(blank, allowMissingColumns=True)
+        tickers.unionByName(blanks, allowMissingColumns=True)
         .rollup("ticker")
         .agg(
             (F.grouping("ticker") == 1).alias("is_total"),
@@ -109,3 +85,31 @@ def ingest_report(
         .fillna({"ticker": "ALL"})
         .select("is_total", "ticker", *counts, "first_date", "last_date")
     )
+
+
+def _is_usable() -> Column:
+    times = F.col("bar_times")
+    readable = F.forall(times, lambda time: leading_date(time).isNotNull())
+    return F.col("failure").isNull() & times.isNotNull() & (F.size(times) > 0) & readable
+
+
+def _cells(name: str) -> Column:
+    """The cells of the frame's first series for a bar column; none if it has no such series."""
+    spellings = ADJUSTED_CLOSE_NAMES if name == "adjusted_close" else (name,)
+    cells = F.try_element_at("series", first_place(F.col("metrics"), spellings))["cells"]
+    return F.coalesce(cells, F.array()).alias(name)
+
+
+def _typed_rows(years: int) -> Column:
+    def typed(cells: Column, position: Column) -> Column:
+        return F.struct(
+            leading_date(cells["bar_times"]).alias("date"),
+            position.alias("position"),
+            *(price_from_double(cells[name]).alias(name) for name in PRICE_COLUMNS),
+            volume_from_double(cells["volume"]).alias("volume"),
+        )
+
+    fetch_day = F.col("fetched_at").cast("date")
+    rows = F.transform(F.arrays_zip("bar_times", *map(_cells, VALUE_COLUMNS)), typed)
+    recent = F.filter(rows, lambda row: in_years_before(row["date"], fetch_day, years))
+    return F.coalesce(F.sort_array(recent), F.array())

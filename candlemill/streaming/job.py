@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.session import default_settings
 from candlemill.sources.tables import empty_table
+from candlemill.streaming.feeds import follow
 
 # State grows with the market, so it must not sit on the heap as Spark's default store has it.
 _STATE_ON_DISK = {
@@ -31,6 +32,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
+    def follow(self, folder: str) -> DataFrame:
+        """The job's input as it arrives in a folder: Parquet files of its ``input_table``."""
+        return follow(self.spark, folder, self.input_table)
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""

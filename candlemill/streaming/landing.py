@@ -6,13 +6,13 @@ from candlemill.plans.load import lines_to_load
 from candlemill.plans.warehouse import Warehouse
 from candlemill.session import side_by_side
 from candlemill.sources.csv_bars import rejected_lines
-from candlemill.sources.landing import archive_lines
+from candlemill.sources.landing import archive_lines, arriving_files
 from candlemill.sources.scratch import cached
 from candlemill.streaming.job import StreamJob
 
 
 class LandingUpsert(StreamJob):
-    """Upserts a stream of ``landing_files`` rows into the warehouse at ``root``.
+    """Upserts a stream of landing files into the warehouse at ``root``.
 
     Each stored bar remembers its file, so a file that arrives late does not override a newer one.
     """
@@ -23,6 +23,10 @@ class LandingUpsert(StreamJob):
         super().__init__(spark, root)
         self.warehouse = Warehouse(spark, root)
 
+    def follow(self, folder: str) -> DataFrame:
+        """The CSV files themselves as they arrive in a landing folder."""
+        return arriving_files(self.spark, folder)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return lines_to_load(archive_lines(stream))
 

@@ -11,11 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.functions import arithmetic, coercion, text
+from candlemill.functions.arithmetic import MAX_TICKS
 from candlemill.schemas import PRICE
 from tests.support import price
 
-LARGEST_TICKS = 10**14 - 1
-
 
 def evaluate(spark, expression, inputs, kind="string"):
     rows = spark.createDataFrame([(value,) for value in inputs], f"value {kind}")
@@ -39,8 +38,8 @@ def price_pairs(spark):
     for places in (6, 8):
         ticks += [(part, 2 * 10**places) for part in (1, -1, 3)]
         ticks += [(10**5, 2 * 10 ** (places + 5) + off) for off in (-1, 1)]
-    ticks += [(LARGEST_TICKS - n, LARGEST_TICKS - n - 1) for n in range(5)]
-    ticks += [(LARGEST_TICKS, 1), (1, LARGEST_TICKS), (0, 7), (1, 3), (2, 6), (-1, -3), (1, -3)]
+    ticks += [(MAX_TICKS - n, MAX_TICKS - n - 1) for n in range(5)]
+    ticks += [(MAX_TICKS, 1), (1, MAX_TICKS), (0, 7), (1, 3), (2, 6), (-1, -3), (1, -3)]
     prices = [tuple(Decimal(count).scaleb(-4) for count in pair) for pair in ticks]
     return spark.createDataFrame(prices, f"a {PRICE}, b {PRICE}")
 

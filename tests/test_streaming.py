@@ -1,6 +1,7 @@
 """Arrival order, batch boundaries, crashes and restarts do not change what a stream stores."""
 
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -118,3 +119,16 @@ def test_alerts_without_any_watchlist(spark, odd, empty, tmp_path):
     query = job.start(replay(spark, odd, job.input_table, batches=3))
     query.awaitTermination()
     assert len(query.recentProgress) == 3 and job.result().isEmpty()
+
+
+def test_each_csv_file_is_picked_up_once_and_the_newer_one_wins(spark, tmp_path):
+    inbox = tmp_path / "landing"
+    inbox.mkdir()
+    job = LandingUpsert(spark, str(tmp_path / "warehouse"))
+    for name, hour in {"A_fix.csv": 9, "A (1).csv": 8}.items():
+        (inbox / name).write_text(f"date,ticker,close\n2024-01-01,A,{hour}\nmade-up junk\n")
+        written_at = datetime(2025, 4, 1, hour, tzinfo=UTC).timestamp()
+        os.utime(inbox / name, (written_at, written_at))
+        prices = job.catch_up(job.follow(str(inbox)))
+        assert prices.select("close", "ingested_at").collect() == [(9, datetime(2025, 4, 1, 9))]
+    assert column(job.warehouse.quarantine.read(), "file_name") == ["A (1).csv", "A_fix.csv"]
