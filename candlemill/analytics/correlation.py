@@ -1,4 +1,11 @@
-"""Correlations between the tickers that users compare, and the groups that they imply."""
+"""Correlations between the tickers that users compare, and the groups that they imply.
+
+Joining series to pairs would ship each series once per partner. Here a series travels once to its
+list, where matrix products correlate it with the other members. A long list is cut into blocks,
+and every two blocks make one task's *tile*.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +16,7 @@ from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_seri
 from candlemill.analytics.watchlists import watchlist_members
 from candlemill.operators.dense import day_numbers, to_matrix
 from candlemill.operators.fan_out import FanOut
-from candlemill.operators.graphs import component_roots
+from candlemill.operators.graphs import component_roots, local_roots
 from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.settings import MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
@@ -17,78 +24,32 @@ from candlemill.sources.scratch import materialize
 MIN_COMMON_DAYS = 60
 
 _PAIR_SCHEMA = "ticker_a string, ticker_b string, common_days bigint, correlation double"
-
-
-def _correlate(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Common days and Pearson's correlation of one series with each other; NaN marks gaps."""
-    traded = ~np.isnan(one)
-    one, others = one[traded], others[:, traded]
-    common = ~np.isnan(others)
-    days = common.sum(axis=1)
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        values = np.where(common, values, 0.0)
-        return (values - (values.sum(axis=1) / np.maximum(days, 1))[:, None]) * common
-
-    x, y = centred(one), centred(others)
-    xx, yy, xy = np.vecdot(x, x), np.vecdot(y, y), np.vecdot(x, y)
-    varies = np.minimum(xx, yy) >= MIN_DEVIATION**2 * np.maximum(days - 1, 1)
-    return days, xy / np.sqrt(np.where(varies, xx * yy, np.nan))
-
-
-def _correlate_tile(tile: pa.Table) -> pa.Table:
-    """The pairs within one block of a list's members, or across two of its blocks."""
-    tile = tile.sort_by("ticker")
-    matrix = to_matrix(tile, "log_return", np.unique(day_numbers(tile)))
-    block, partner_block = np.asarray(tile["block"]), np.asarray(tile["partner_block"])
-    is_pair = np.triu(partner_block[:, None] == block, k=1)
-    results = [_correlate(one, matrix[partners]) for one, partners in zip(matrix, is_pair)]
-    days, correlation = (np.concatenate(parts) for parts in zip(*results))
-    first, second = np.nonzero(is_pair)
-    return pa.table(
-        {
-            "ticker_a": tile["ticker"].take(first),
-            "ticker_b": tile["ticker"].take(second),
-            "common_days": days,
-            "correlation": pa.array(correlation, from_pandas=True),
-        }
-    )
-
-
-def _listed_pairs(bars: DataFrame, watchlists: DataFrame, min_days: int) -> DataFrame:
-    """One row per list and pair of its members with enough common days.
-
-    Joining series to pairs would ship each series once per partner. Here a series travels once to
-    its list. A long list is cut into blocks, and every two blocks make one task's tile.
-    """
-    series = materialize(return_series(log_returns(bars), min_days).drop("mean", "deviation"))
-    members = watchlist_members(watchlists).join(series, "ticker", "left_semi")
-    block_size = (MATRIX_TICKERS.of(bars.sparkSession) + 1) // 2
-    blocks = F.coalesce(F.ceil(F.col(GROUP_SIZE) / block_size), F.lit(1))
-    long_lists = oversized_groups(members, ["watchlist_id"], block_size)
-    seats = members.join(long_lists, "watchlist_id", "left").select(
-        "watchlist_id",
-        "ticker",
-        F.pmod(F.xxhash64("ticker"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner_block"),
-    )
-    return (
-        FanOut(materialize(seats), "ticker")
-        .join(series)
-        .withColumn("tile", F.sort_array(F.array("block", "partner_block")))
-        .groupBy("watchlist_id", "tile")
-        .applyInArrow(_correlate_tile, _PAIR_SCHEMA)
-        .where(F.col("common_days") >= min_days)
-    )
+# A variance this small beside the sum of squares that it was taken from has lost digits.
+_CANCELLATION = 1e-4
 
 
 def pair_correlations(
     bars: DataFrame, watchlists: DataFrame, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
     """The correlation of log returns for every two tickers that share a watchlist."""
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        first, second, days, correlation = _tile_pairs(tile, min_days)
+        return pa.table(
+            {
+                "ticker_a": tile["ticker"].take(first),
+                "ticker_b": tile["ticker"].take(second),
+                "common_days": days,
+                "correlation": pa.array(correlation, from_pandas=True),
+            }
+        )
+
     return (
-        _listed_pairs(bars, watchlists, min_days)
-        .groupBy("ticker_a", "ticker_b")
+        _map_tiles(bars, watchlists, min_days, pairs, _PAIR_SCHEMA)
+        .groupBy(
+            F.least("ticker_a", "ticker_b").alias("ticker_a"),
+            F.greatest("ticker_a", "ticker_b").alias("ticker_b"),
+        )
         .agg(
             F.count("*").alias("watchlist_count"),
             F.min("common_days").alias("common_days"),
@@ -103,17 +64,86 @@ def correlated_groups(
     min_correlation: float = 0.6,
     min_days: int = MIN_COMMON_DAYS,
 ) -> DataFrame:
-    """Watched tickers grouped by chains of strong correlation, each group named by its first."""
-    pairs = _listed_pairs(bars, watchlists, min_days)
-    links = pairs.where(F.col("correlation") >= min_correlation).select("ticker_a", "ticker_b")
-    roots = component_roots(links).toDF("ticker", "root")
+    """Watched tickers grouped by chains of strong correlation, each group named by its first.
+
+    A tile hands on one link per ticker rather than one per pair, however many move together.
+    """
+
+    def links(tile: pa.Table) -> pa.Table:
+        first, second, _, correlation = _tile_pairs(tile, min_days)
+        is_strong = correlation >= min_correlation
+        roots = local_roots(tile.num_rows, first[is_strong], second[is_strong])
+        return pa.table({"ticker": tile["ticker"], "root": tile["ticker"].take(roots)})
+
+    linked = _map_tiles(bars, watchlists, min_days, links, "ticker string, root string")
+    roots = component_roots(linked).toDF("ticker", "root")
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("others"))
     return (
         bars.select("ticker")
         .distinct()
-        .join(watchlist_members(watchlists), "ticker", "left_semi")
+        .join(watchlist_members(watchlists).select("ticker").distinct(), "ticker")
         .join(roots, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("root", "ticker"))
         .join(sizes, "group_ticker", "left")
         .select("ticker", "group_ticker", (F.zeroifnull("others") + 1).alias("group_size"))
     )
+
+
+def _map_tiles(
+    bars: DataFrame,
+    watchlists: DataFrame,
+    min_days: int,
+    compute: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    series = materialize(return_series(log_returns(bars), min_days).drop("deviation"))
+    members = watchlist_members(watchlists).join(series, "ticker", "left_semi")
+    block_size = (MATRIX_TICKERS.of(bars.sparkSession) + 1) // 2
+    blocks = F.coalesce(F.ceil(F.col(GROUP_SIZE) / block_size), F.lit(1))
+    long_lists = oversized_groups(members, ["watchlist_id"], block_size)
+    seats = members.join(long_lists, "watchlist_id", "left").select(
+        "watchlist_id",
+        "ticker",
+        F.pmod(F.xxhash64("ticker"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner_block"),
+    )
+    return (
+        FanOut(materialize(seats), "ticker")
+        .join(series)
+        .withColumn("tile", F.sort_array(F.array("block", "partner_block")))
+        .groupBy("watchlist_id", "tile")
+        .applyInArrow(compute, schema)
+    )
+
+
+def _tile_pairs(tile: pa.Table, min_days: int) -> tuple[np.ndarray, ...]:
+    """For the pairs with enough common days: both rows in the tile, those days, the correlation."""
+    returns = to_matrix(tile, "log_return", np.unique(day_numbers(tile)))
+    returns -= np.asarray(tile["mean"])[:, None]
+    block, partner_block = np.asarray(tile["block"]), np.asarray(tile["partner_block"])
+    left, right = np.flatnonzero(block <= partner_block), np.flatnonzero(block >= partner_block)
+    days, correlation = _correlate(returns[left], returns[right], min_days)
+    is_pair = days >= min_days
+    first, second = np.nonzero(np.triu(is_pair, k=1) if block[0] == partner_block[0] else is_pair)
+    return left[first], right[second], days[first, second], correlation[first, second]
+
+
+def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Common days and Pearson's correlation of each left row with each right; NaN marks gaps."""
+    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
+    x, y = np.nan_to_num(left), np.nan_to_num(right)
+    days = has_x @ has_y.T
+    count = np.maximum(days, 2)
+    sum_x, sum_y = x @ has_y.T, has_x @ y.T
+    squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
+    xx, yy = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+    xy = x @ y.T - sum_x * sum_y / count
+
+    is_doubtful = (xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y)
+    for i, j in np.argwhere(is_doubtful & (days >= min_days)):
+        common = (has_x[i] * has_y[j]) > 0
+        scatter = np.cov(x[i, common], y[j, common], ddof=0) * days[i, j]
+        xx[i, j], xy[i, j], _, yy[i, j] = scatter.flat
+
+    varies = np.minimum(xx, yy) >= MIN_DEVIATION**2 * (count - 1)
+    return days.astype(np.int64), xy / np.sqrt(np.where(varies, xx * yy, np.nan))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_series
-from candlemill.operators.dense import in_chunks, sum_over_rows, to_matrix
+from candlemill.operators.dense import day_axis, in_chunks, sum_over_rows, to_matrix
 from candlemill.settings import MATRIX_DAYS, MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
@@ -60,8 +60,7 @@ def market_factor(bars: DataFrame, min_returns: int = 60) -> DataFrame:
     """Each ticker's loading on the factor, and the share of all variance that it explains."""
     series = return_series(log_returns(bars), min_returns)
     series = materialize(series.where(F.col("deviation") >= MIN_DEVIATION))
-    dates = series.select(F.explode("date").alias("date")).select(F.unix_date("date")).distinct()
-    days = np.sort([day for (day,) in dates.collect()])
+    days = day_axis(series)
     if not days.size:
         return series.select("ticker").withColumns(
             {"loading": F.lit(0.0), "explained_share": F.lit(0.0)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_series
 from candlemill.functions.periods import in_year_up_to
-from candlemill.operators.dense import ArrowRows, in_chunks, sum_over_rows, to_matrix
+from candlemill.operators.dense import ArrowRows, day_axis, in_chunks, sum_over_rows, to_matrix
 from candlemill.settings import MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
@@ -157,6 +157,18 @@ def _search_cells(visitors: DataFrame, days: np.ndarray, count: int) -> DataFram
     )
 
 
+def _search(series: DataFrame, tickers: int, count: int, recall: float) -> DataFrame:
+    def drawn(size: int, seed: int) -> pa.Table:
+        return series.orderBy(F.xxhash64("ticker", F.lit(seed))).limit(size).toArrow()
+
+    days = day_axis(series)
+    wanted = tickers // MATRIX_TICKERS.of(series.sparkSession)
+    seeds = drawn(min(max(wanted, _MIN_CELLS), _MAX_CELLS), seed=1)
+    cells = _train_cells(series, _Cells(days, _unit_vectors(seeds, days)), 2 * (count + 1))
+    width = _search_width(series, drawn(_TRIAL_TICKERS, seed=2), cells, count, recall)
+    return _search_cells(_routed(series, cells, width), days, count)
+
+
 def similar_tickers(
     bars: DataFrame, as_of: Column, count: int = 5, min_returns: int = 120, recall: float = 0.93
 ) -> DataFrame:
@@ -167,22 +179,8 @@ def similar_tickers(
     returns = log_returns(bars).where(in_year_up_to(F.col("date"), as_of))
     series = return_series(returns, min_returns).where(F.col("deviation") >= MIN_DEVIATION)
     series = materialize(series.drop("deviation"))
-    tickers, first_day, last_day = series.agg(
-        F.count("*"),
-        F.unix_date(F.min(F.array_min("date"))),
-        F.unix_date(F.max(F.array_max("date"))),
-    ).first()
-    if not tickers:
-        matches = bars.sparkSession.createDataFrame([], _MATCH_SCHEMA)
+    if tickers := series.count():
+        matches = _search(series, tickers, count, recall)
     else:
-
-        def drawn(size: int, seed: int) -> pa.Table:
-            return series.orderBy(F.xxhash64("ticker", F.lit(seed))).limit(size).toArrow()
-
-        days = np.arange(first_day, last_day + 1)
-        wanted = tickers // MATRIX_TICKERS.of(bars.sparkSession)
-        seeds = drawn(min(max(wanted, _MIN_CELLS), _MAX_CELLS), seed=1)
-        cells = _train_cells(series, _Cells(days, _unit_vectors(seeds, days)), 2 * (count + 1))
-        width = _search_width(series, drawn(_TRIAL_TICKERS, seed=2), cells, count, recall)
-        matches = _search_cells(_routed(series, cells, width), days, count)
+        matches = bars.sparkSession.createDataFrame([], _MATCH_SCHEMA)
     return _top_matches(matches, count).select("ticker", "peer_rank", "peer", "similarity")

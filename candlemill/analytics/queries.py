@@ -28,7 +28,7 @@ def close_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's volume and its share of that day's total."""
-    return charts.volume_shares(DataFolder(spark, data_dir).bars)
+    return charts.volume_shares(DataFolder(spark, data_dir).single_bars)
 
 
 def rebased_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,6 @@ def log_returns(bars: DataFrame) -> DataFrame:
     return with_log_return(bars).where((F.col("close") > 0) & (F.col("previous_close") > 0))
 
 
-def log_range() -> Column:
-    """The logarithm of a bar's high over its low; null unless they are positive and in order."""
-    high, low = F.col("high"), F.col("low")
-    return F.when((low > 0) & (high >= low), F.log(ratio(high, low)))
-
-
 def return_series(returns: DataFrame, min_returns: int) -> DataFrame:
     """The packed returns of tickers that have enough, with their ``mean`` and ``deviation``."""
     packed = pack_series(

@@ -34,9 +34,14 @@ class DataFolder:
 
     @cached_property
     def bars(self) -> DataFrame:
-        """The prices reduced to one bar per ticker and date."""
+        """The prices reduced to one bar per ticker and date, ready for work per ticker."""
         return daily_bars(self.prices)
 
+    @cached_property
+    def single_bars(self) -> DataFrame:
+        """The same bars, for work that does not follow a ticker through time."""
+        return daily_bars(self.prices, as_series=False)
+
     @cached_property
     def as_of(self) -> Column:
         """The newest date with a close."""

@@ -58,9 +58,13 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def ratio_order(numerator: Column, denominator: Column) -> Column:
     """A sort key that orders ratios of prices exactly, undefined ratios first.
 
-    Telling all such ratios apart takes 42 digits, more than one decimal holds, so the key has
-    two parts: the ratio in whole ticks, and the fraction of a tick that is left.
+    Two such ratios can differ by as little as 1e-28. So the key holds three digits of a long
+    division in base 2^16, the largest that 64 bits allow, and then what is left as a double.
     """
-    scaled, divisor = ticks(numerator) * TICKS_PER_UNIT, F.nullifzero(ticks(denominator))
-    fraction = (scaled % divisor).cast("decimal(24,10)") / divisor.cast("decimal(14,0)")
-    return F.struct(whole_quotient(scaled, divisor).alias("ticks"), fraction.alias("fraction"))
+    rest, divisor = ticks(numerator), F.nullifzero(ticks(denominator))
+    digits = []
+    for place in range(3):
+        shifted = rest * 2**16
+        digits.append(whole_quotient(shifted, divisor).alias(f"digit_{place}"))
+        rest = shifted % divisor
+    return F.struct(*digits, (rest / divisor).alias("rest"))

@@ -10,7 +10,8 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.analytics.returns import log_range, with_log_return
+from candlemill.analytics.returns import with_log_return
+from candlemill.functions.bars import log_range
 from candlemill.functions.windows import by_ticker
 from candlemill.learning.backtest import clipped
 

@@ -11,7 +11,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.analytics.returns import log_range, log_returns
+from candlemill.analytics.returns import log_returns
+from candlemill.functions.bars import log_range
 from candlemill.functions.periods import annualised
 from candlemill.functions.windows import by_ticker, trailing
 from candlemill.learning.backtest import (

@@ -1,17 +1,13 @@
 """The fact table: staged bars with their intraday measures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import from_ticks, percent_change, rounded_quotient, ticks
+from candlemill.functions.arithmetic import from_ticks, rounded_quotient, ticks
+from candlemill.functions.bars import intraday_return_pct
 from candlemill.schemas import BAR_COLUMNS
 
 
-def intraday_return_pct() -> Column:
-    """The move from a bar's open to its close in percent; null unless the open is positive."""
-    return percent_change(F.col("close"), F.col("open"), places=4)
-
-
 def fact_table(staged: DataFrame) -> DataFrame:
     """Each staged row with its range, mid price and intraday return. No shuffle."""
     high, low = F.col("high"), F.col("low")

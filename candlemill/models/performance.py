@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import percent, ratio_order
-from candlemill.models.staging import latest_date
+from candlemill.models.staging import together_by_ticker
 from candlemill.operators.ranking import RANK, Order, with_rank
 from candlemill.schemas import PRICE
 
@@ -53,9 +53,9 @@ def performance_mart(fact: DataFrame) -> DataFrame:
     return performance_against(fact, anchors(fact))
 
 
-def latest_performance(fact: DataFrame) -> DataFrame:
-    """The newest date of the performance mart, without ranking all the others."""
-    return performance_against(fact.where(F.col("date") == latest_date(fact)), anchors(fact))
+def performance_on(fact: DataFrame, date: Column) -> DataFrame:
+    """One date of the performance mart, without ranking all the others."""
+    return performance_against(fact.where(F.col("date") == date), anchors(fact))
 
 
 def leaderboard(performance: DataFrame, as_of: Column) -> DataFrame:
@@ -77,5 +77,5 @@ def leaderboard(performance: DataFrame, as_of: Column) -> DataFrame:
 
 def closes_with_first(fact: DataFrame) -> DataFrame:
     """Every distinct close of a ticker and date beside the ticker's first date and close."""
-    closes = fact.select("ticker", "date", "close").distinct()
-    return closes.join(anchors(fact).toDF("ticker", "first_date", "first_close"), "ticker")
+    closes = together_by_ticker(fact.select("ticker", "date", "close")).distinct()
+    return closes.join(anchors(closes).toDF("ticker", "first_date", "first_close"), "ticker")

@@ -5,7 +5,6 @@ them to a place of your choice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.data_folder import DataFolder
 from candlemill.models import performance, rolling, staging
@@ -59,7 +58,7 @@ def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers of the latest date, by growth since their first close."""
     data = DataFolder(spark, data_dir)
-    return performance.leaderboard(performance.latest_performance(data.staged), data.as_of)
+    return performance.leaderboard(performance.performance_on(data.staged, data.as_of), data.as_of)
 
 
 def first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +69,5 @@ def first_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked tickers' stored rows of the five years before the latest stored date."""
     data = DataFolder(spark, data_dir)
-    last_stored = data.prices.agg(F.max("date")).scalar()
+    last_stored = staging.last_date(data.prices)
     return staging.history_window(data.prices, data.table("tracked_tickers"), last_stored)

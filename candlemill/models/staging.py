@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.bars import is_complete
 from candlemill.functions.periods import HISTORY_YEARS, in_years_before
 from candlemill.functions.text import canonical_ticker
 from candlemill.operators.groups import whole_groups
@@ -18,8 +19,7 @@ def stage(prices: DataFrame) -> DataFrame:
     Rows without a date, ticker or close are left out. Two spellings of a ticker can now share a
     date; both rows stay.
     """
-    complete = F.col("date").isNotNull() & F.col("ticker").isNotNull() & F.col("close").isNotNull()
-    return prices.where(complete).select(
+    return prices.where(is_complete()).select(
         F.col("date").cast("date"),
         canonical_ticker("ticker").alias("ticker"),
         *(F.col(name).cast(PRICE) for name in ("open", "high", "low", "close")),
@@ -36,23 +36,36 @@ def publish_staging(prices: DataFrame, view: str = STAGING_VIEW) -> DataFrame:
     return staged
 
 
-def daily_bars(prices: DataFrame) -> DataFrame:
+def together_by_ticker(rows: DataFrame) -> DataFrame:
+    """The rows partitioned by ticker, so that all later steps per ticker share that one shuffle.
+
+    If a ticker has too many rows for a task, they are left where they are.
+    """
+    together = whole_groups(rows, ["ticker"], SERIES_ROWS.of(rows.sparkSession))
+    return rows if together is None else together
+
+
+def daily_bars(prices: DataFrame, as_series: bool = True) -> DataFrame:
     """One bar per canonical ticker and date: of the rows with a close, the highest ``id``.
 
-    From here on the calendar bounds a ticker's rows, so analyses can give a ticker to one task.
-    Where the stored rows already keep that bound, one shuffle by ticker serves both this step
-    and those analyses. Otherwise the rows are first reduced per ticker and date.
+    From here on the calendar bounds a ticker's rows, however often they were repeated, so analyses
+    can give a ticker to one task. ``as_series`` prepares for that; work by date or by single bar
+    is cheaper without it.
     """
-    rows = prices.where(F.col("close").isNotNull()).withColumn("ticker", canonical_ticker("ticker"))
-    limit = SERIES_ROWS.of(prices.sparkSession)
-    if (by_ticker := whole_groups(rows, ["ticker"], limit)) is not None:
-        rows = by_ticker
+    rows = prices.withColumn("ticker", canonical_ticker("ticker")).where(is_complete())
+    if as_series:
+        rows = together_by_ticker(rows)
     return rows.groupBy(*BAR_KEY).agg(*(F.max_by(name, "id").alias(name) for name in VALUE_COLUMNS))
 
 
+def last_date(rows: DataFrame) -> Column:
+    """The greatest date as a constant, found once however often it is used."""
+    return F.lit(rows.agg(F.max("date").cast("string")).first()[0]).cast("date")
+
+
 def latest_date(prices: DataFrame) -> Column:
-    """The newest date with a close, as a scalar subquery. Reports never read the clock."""
-    return prices.where(F.col("close").isNotNull()).agg(F.max("date")).scalar()
+    """The newest date with a close. Reports end there and never read the clock."""
+    return last_date(prices.where(F.col("close").isNotNull()))
 
 
 def history_window(

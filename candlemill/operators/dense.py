@@ -31,6 +31,12 @@ def pack_series(rows: DataFrame, *columns: str, **aggregates: Column) -> DataFra
     )
 
 
+def day_axis(packed: DataFrame) -> np.ndarray:
+    """The sorted `day_numbers` that occur in any packed series. The calendar bounds them."""
+    days = packed.select(F.explode("date").alias("date")).select(F.unix_date("date")).distinct()
+    return np.sort([day for (day,) in days.collect()])
+
+
 def day_numbers(packed: ArrowRows) -> np.ndarray:
     """The dates of all packed rows, one after another, as days since 1970."""
     return np.asarray(pc.list_flatten(packed["date"]).cast(pa.int32()))

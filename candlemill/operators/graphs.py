@@ -1,5 +1,6 @@
 """Graph algorithms as repeated joins. Passes grow with the logarithm of the longest path."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return mentions.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
+def local_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The least node of each node's component, for links among ``range(size)`` inside one task."""
+    roots = np.arange(size)
+    while (roots[first] != roots[second]).any():
+        lesser, greater = np.sort([roots[first], roots[second]], axis=0)
+        np.minimum.at(roots, greater, lesser)
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def chain_ends(steps: DataFrame) -> DataFrame:
     """Follow ``step`` to ``next_step`` until that is null; the steps must not form a cycle.
 

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.session import task_count
+from candlemill.settings import TASK_ROWS
 
 GROUP_SIZE = "_group_size"
 
-# Fewer rows than this are not worth a task of their own.
-_MIN_TASK_ROWS = 20_000
-
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys and `GROUP_SIZE` of the groups with more than ``limit`` rows."""
@@ -30,7 +28,8 @@ def whole_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     total, largest = _sizes(rows, keys).agg(F.sum(GROUP_SIZE), F.max(GROUP_SIZE)).fillna(0).first()
     if largest > limit:
         return None
-    return rows.repartition(min(task_count(rows.sparkSession), 1 + total // _MIN_TASK_ROWS), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(min(task_count(spark), 1 + total // TASK_ROWS.of(spark)), *keys)
 
 
 def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.windows import earlier, so_far
 from candlemill.operators.groups import GROUP_SIZE, oversized_groups
+from candlemill.session import task_count
 from candlemill.settings import RANKING_ROWS
 from candlemill.sources.scratch import materialize
 
@@ -89,9 +90,11 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     rank = F.coalesce(
         F.when(F.col(RANK) == 1, F.col("_opening_rank")), F.col("_rows_before") + F.col(RANK)
     )
+    # Each slice gets a task of its own. Hashing would give some tasks several.
     return (
-        sliced.withColumn(RANK, local_rank)
-        .join(offsets, [*keys, "_slice"])
+        sliced.repartitionById(task_count(rows.sparkSession), "_slice")
+        .withColumn(RANK, local_rank)
+        .join(materialize(offsets), [*keys, "_slice"])
         .select(*rows.columns, rank.alias(RANK), GROUP_SIZE)
     )
 

@@ -13,9 +13,9 @@ from candlemill.errors import LoadStoppedError, UnreadableDateError
 from candlemill.plans.warehouse import Warehouse
 from candlemill.quality.landing_audit import file_outcomes
 from candlemill.schemas import BAR_COLUMNS
-from candlemill.session import side_by_side
+from candlemill.session import default_settings, side_by_side
 from candlemill.sources.csv_bars import parse_lines, rejected_lines
-from candlemill.sources.landing import LINE_COLUMNS, folder_lines
+from candlemill.sources.landing import LINE_COLUMNS, SMALL_FILE_SETTINGS, folder_lines
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import replace_table
 
@@ -65,7 +65,8 @@ def load(
     After a stop or a crash, just load again: what was committed stays, and is not doubled.
     """
     lines = folder_lines(warehouse.spark, landing, run_time or utc_now())
-    parsed = materialize(lines_to_load(lines))
+    with default_settings(warehouse.spark, SMALL_FILE_SETTINGS):
+        parsed = materialize(lines_to_load(lines))
     if strict:
         _require_readable_dates(parsed)
 

@@ -97,7 +97,7 @@ def incremental_rolling_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update both window marts with the deliveries; returns the changed moving averages."""
     data = DataFolder(spark, data_dir)
     marts = incremental.RollingMarts(spark, scratch_path(spark, "marts"))
-    marts.rebuild(data.bars)
+    marts.rebuild(data.single_bars)
     return marts.update(data.table("bar_deliveries"))["moving_averages"]
 
 
@@ -105,5 +105,5 @@ def incremental_performance_mart(spark: SparkSession, data_dir: str) -> DataFram
     """Update the performance mart with the deliveries; returns its changed rows."""
     data = DataFolder(spark, data_dir)
     mart = incremental.PerformanceMart(spark, scratch_path(spark, "marts"))
-    mart.rebuild(data.bars)
+    mart.rebuild(data.single_bars)
     return mart.update(data.table("bar_deliveries")).drop("cumulative_return_pct")

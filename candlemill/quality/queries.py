@@ -17,7 +17,7 @@ from candlemill.sources.csv_bars import parse_lines
 from candlemill.sources.landing import archive_lines
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import read_table, replace_table
-from candlemill.sources.vendor import downloaded_bars, latest_downloads
+from candlemill.sources.vendor import latest_downloads
 
 log = logging.getLogger(__name__)
 
@@ -98,14 +98,14 @@ def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_store_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars on which the price table and the download log disagree."""
     data = DataFolder(spark, data_dir)
-    return reconciliation.disagreements(data.bars, data.table("bar_deliveries"))
+    return reconciliation.disagreements(data.single_bars, data.table("bar_deliveries"))
 
 
 def detect_restated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers whose latest one-year download no longer fits their stored history."""
     data = DataFolder(spark, data_dir)
-    downloaded = downloaded_bars(latest_downloads(data.table("vendor_frames"), years=1))
-    return reconciliation.restated_histories(data.bars, downloaded)
+    downloads = latest_downloads(data.table("vendor_frames"), years=1)
+    return reconciliation.restated_histories(data.bars, downloads)
 
 
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:

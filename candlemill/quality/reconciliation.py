@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import ratio
-from candlemill.functions.windows import by_ticker, so_far
+from candlemill.operators.dense import pack_series
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.deliveries import latest_deliveries
+from candlemill.sources.vendor import downloaded_bars
 
 
 def disagreements(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -30,30 +31,35 @@ def disagreements(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def restated_histories(
-    bars: DataFrame, downloaded: DataFrame, tolerance: float = 0.005, min_days: int = 5
+    bars: DataFrame, downloads: DataFrame, tolerance: float = 0.005, min_days: int = 5
 ) -> DataFrame:
-    """Tickers whose fresh download is on another scale than their stored bars.
+    """Tickers whose `latest_downloads` are on another scale than their stored bars.
 
     Vendors rescale the past after a split or dividend. Upserting one rescaled year leaves a false
     jump at ``seam_date``, so the ``stale_bars`` before it need downloading again. The factor is a
     median, which single corrected closes do not move.
     """
     fresh = (
-        downloaded.where(F.col("close").isNotNull())
+        downloaded_bars(downloads)
+        .where(F.col("close").isNotNull())
         .groupBy(*BAR_KEY)
-        .agg(F.max_by("close", "position").alias("fresh_close"))
+        .agg(F.max_by("close", "position").alias("close"))
     )
-    close, fresh_close = F.col("close"), F.col("fresh_close")
+    # Both sides are partitioned by ticker already. Joining on the date too would shuffle them.
+    stored = pack_series(bars, "close").toDF("ticker", "stored_dates", "stored_closes")
+    place = F.nullifzero(F.array_position("stored_dates", F.col("date")))
+    close, stored_close = F.col("close"), F.element_at("stored_closes", F.col("place").cast("int"))
     return (
-        bars.join(fresh, list(BAR_KEY), "left")
-        .withColumn("scale", F.when((close > 0) & (fresh_close > 0), ratio(fresh_close, close)))
-        .withColumn("is_stale", F.count("scale").over(so_far(by_ticker())) == 0)
+        fresh.join(stored, "ticker")
+        .withColumn("place", place)
+        .where((close > 0) & (stored_close > 0))
+        .select(*BAR_KEY, "place", ratio(close, stored_close).alias("scale"))
         .groupBy("ticker")
         .agg(
-            F.count("scale").alias("common_days"),
+            F.count("*").alias("common_days"),
             F.median("scale").alias("factor"),
-            F.min(F.when(~F.col("is_stale"), F.col("date"))).alias("seam_date"),
-            F.count_if("is_stale").alias("stale_bars"),
+            F.min("date").alias("seam_date"),
+            (F.min("place") - 1).alias("stale_bars"),
         )
         .where(F.col("common_days") >= min_days)
         .where(~F.col("factor").between(1 - tolerance, 1 + tolerance))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.bars import is_complete
 from candlemill.functions.text import canonical_ticker
 from candlemill.operators.rows import last_per_key
 from candlemill.schemas import BAR_KEY
@@ -21,14 +22,9 @@ def fetch_week() -> Column:
     return F.trunc(fetch_day(), "week")
 
 
-def is_valid() -> Column:
-    """Whether a delivery has a date, a ticker and a close."""
-    return F.col("date").isNotNull() & F.col("ticker").isNotNull() & F.col("close").isNotNull()
-
-
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The valid deliveries under canonical tickers. Rows that were sent twice stay doubled."""
-    return deliveries.where(is_valid()).withColumn("ticker", canonical_ticker("ticker"))
+    """The complete deliveries under canonical tickers. Rows that were sent twice stay doubled."""
+    return deliveries.where(is_complete()).withColumn("ticker", canonical_ticker("ticker"))
 
 
 def latest_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from candlemill.errors import EmptyInputError
 from candlemill.functions.periods import in_utc
 from candlemill.functions.windows import so_far
+from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.operators.rows import with_columns_once
 from candlemill.session import task_count
 from candlemill.settings import WHOLE_FILE_BYTES
 from candlemill.sources.csv_bars import field_places
 from candlemill.sources.files import Folder, write_text_files
+from candlemill.sources.scratch import materialize
 
 FILE_COLUMNS = ("file_id", "batch_ts", "file_name")
 LINE_COLUMNS = (*FILE_COLUMNS, "places", "line_no", "is_header", "line_text")
 
+# Left alone, Spark starts a task for every few dozen files, however small they are.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
+
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -77,12 +82,7 @@ def folder_lines(spark: SparkSession, folder: str, run_time: datetime) -> DataFr
 
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
     identity = _file_identity(F.lit(run_time.isoformat()).cast("timestamp_ntz"))
-    ordinary = (
-        files.where(~is_large)
-        .select("_metadata.file_path", F.col("content").cast("string"))
-        # Left alone, Spark starts a task for every few dozen files, however small they are.
-        .coalesce(task_count(spark))
-    )
+    ordinary = files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string"))
     lines = _chunk_lines(_as_one_chunk(ordinary.withColumns(identity)))
     if files.where(is_large).isEmpty():
         return lines
@@ -105,15 +105,21 @@ def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_folder(files: DataFrame, folder: str) -> int:
-    """Unpack an archive into a landing folder, a subfolder per run, to repair or reload it."""
+    """Unpack an archive into a landing folder, a subfolder per run, to repair or reload it.
+
+    Files that share a name within a run each get a further subfolder.
+    """
     run = F.concat(F.lit("batch_ts="), F.translate(F.col("batch_ts").cast("string"), " :", "T."))
     # Percent-encoding keeps every name inside the folder and visible to Spark's readers.
     name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit(" "))
     name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
-    namesake = F.row_number().over(Window.partitionBy("batch_ts", "file_name").orderBy("file_id"))
-    path = F.concat_ws("/", run, F.when(namesake > 1, F.col("file_id").cast("string")), name)
-    named = files.where(F.col("file_name") != "")
-    return write_text_files(named.select(path.alias("path"), "content"), folder)
+    files, own_folder = files.where(F.col("file_name") != ""), F.lit(None)
+    namesakes = oversized_groups(files, ["batch_ts", "file_name"], 1)
+    if not namesakes.isEmpty():
+        files = files.join(materialize(namesakes), ["batch_ts", "file_name"], "left")
+        own_folder = F.when(F.col(GROUP_SIZE).isNotNull(), F.col("file_id"))
+    path = F.concat_ws("/", run, own_folder.cast("string"), name)
+    return write_text_files(files.select(path.alias("path"), "content"), folder)
 
 
 def _as_one_chunk(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.analytics.watchlists import watchlist_members
-from candlemill.models.fact import intraday_return_pct
+from candlemill.functions.bars import intraday_return_pct
 from candlemill.operators.fan_out import FanOut
 from candlemill.schemas import BAR_KEY, PRICE
 from candlemill.sources.deliveries import DELIVERY_ORDER, valid_deliveries

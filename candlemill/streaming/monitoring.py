@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.bars import is_complete
 from candlemill.functions.periods import hour_start
 from candlemill.functions.text import canonical_ticker
 from candlemill.functions.windows import earlier, so_far
-from candlemill.sources.deliveries import fetch_week, is_valid, valid_deliveries
+from candlemill.sources.deliveries import fetch_week, valid_deliveries
 from candlemill.sources.partitioned import KeyedTable, PartitionedTable
 from candlemill.sources.scratch import cached
 from candlemill.streaming.archive import unseen
@@ -41,9 +42,9 @@ class FeedQuality(StreamJob):
         return stream.select(
             "delivery_id",
             "fetched_at",
-            F.when(is_valid(), canonical_ticker("ticker")).alias("ticker"),
-            F.when(is_valid(), F.col("date")).alias("date"),
-            (is_valid() & F.col("volume").isNull()).alias("lacks_volume"),
+            F.when(is_complete(), canonical_ticker("ticker")).alias("ticker"),
+            F.when(is_complete(), F.col("date")).alias("date"),
+            (is_complete() & F.col("volume").isNull()).alias("lacks_volume"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

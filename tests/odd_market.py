@@ -57,6 +57,9 @@ def _raw_prices(histories: dict[str, list[dict]]) -> list[dict]:
             *(bar("TWICE", row["date"], 2 * row["close"]) for row in histories["ALDER"]),
             *(bar("FLAT", when, 5, high=5, low=5, volume=0) for when in OPEN_DAYS),
             *(bar("STEADY", when, 100 * 1.001**n) for n, when in enumerate(OPEN_DAYS)),
+            # A quote that is frozen on just the days on which another ticker exists.
+            *(bar("FROZEN", when, 1.2 ** min(n, 99)) for n, when in enumerate(OPEN_DAYS[:200])),
+            *(bar("BRIEF", row["date"], row["close"]) for row in histories["FIR"][110:190]),
             # Other spellings of a stored day, with another close, the same close and none.
             bar("alder", OPEN_DAYS[0], 1),
             bar(" BIRCH", OPEN_DAYS[40], 999),
@@ -185,7 +188,7 @@ def _watchlists() -> list[dict]:
         ["ALDER", " alder", "birch", "TWICE", "UNKNOWN", None],
         ["ALDER", "FLAT", "ZERO", "MINUS"],
         ["ALDER", "ONCE"],
-        ["HAZEL", "STEADY"],
+        ["HAZEL", "STEADY", "FROZEN", "BRIEF"],
         [None],
     ]
     return [{"watchlist_id": n, "ticker": t} for n, tickers in enumerate(lists) for t in tickers]

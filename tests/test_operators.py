@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill import settings
 from candlemill.operators.dense import decayed_sums, sum_over_rows
 from candlemill.operators.fan_out import FanOut
-from candlemill.operators.graphs import chain_ends, component_roots
+from candlemill.operators.graphs import chain_ends, component_roots, local_roots
 from candlemill.operators.groups import GROUP_SIZE
 from candlemill.operators.ranking import (
     POSITION,
@@ -120,6 +120,8 @@ def test_components_match_a_search(spark):
     expected = [(node, min(nodes)) for node, nodes in component.items() if node != min(nodes)]
     roots = component_roots(spark.createDataFrame(links, "a int, b int"))
     assert_same_rows(roots.collect(), expected)
+    in_one_task = enumerate(local_roots(201, *np.array(links).T))
+    assert_same_rows([(node, root) for node, root in in_one_task if node != root], expected)
 
 
 def test_chains_are_followed_to_their_end(spark):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from candlemill import settings
 from candlemill.catalog import QUERIES
 from candlemill.data_folder import DataFolder
 from candlemill.models.fact import fact_table
@@ -60,6 +61,13 @@ def test_an_analysis_of_each_series_takes_one_shuffle(spark, sample, plan_of, na
     assert count("Exchange", plan) == 1 and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("name", ["detect_restated_history", "reconcile_store_with_deliveries"])
+def test_a_comparison_shuffles_each_side_once(spark, sample, plan_of, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.TASK_ROWS, 1)
+    assert count("Exchange", plan_of(QUERIES[name](spark, sample))) == 2
+
+
 def test_ordinary_landing_files_are_parsed_without_a_shuffle_or_python(spark, tmp_path, plan_of):
     (tmp_path / "A.csv").write_text("date,ticker,close\n2024-01-01,A,1\n")
     plan = plan_of(lines_to_load(folder_lines(spark, str(tmp_path), utc_now())))
