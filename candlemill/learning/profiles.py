@@ -1,5 +1,6 @@
 """Tickers clustered by yearly return and volatility."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,13 @@ from candlemill.functions.periods import TRADING_DAYS_PER_YEAR, annualised
 from candlemill.operators.ranking import POSITION, with_position
 from candlemill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 Point = tuple[float, float]
 
 _AXES = {"x": "annual_return", "y": "annual_volatility"}
+# Only rounding errors among near-copies can keep the iteration going for this long.
+_MAX_PASSES = 200
 
 
 def _distances(centres: Sequence[Point]) -> Column:
@@ -50,7 +55,7 @@ def _volatility_bands(points: DataFrame, total: int, count: int) -> list[Point]:
 def _settled_centres(points: DataFrame, centres: list[Point], max_moves: float) -> list[Point]:
     """Lloyd's iteration, one aggregation per pass, until re-centring moves hardly any point."""
     complete = None
-    while True:
+    for _ in range(_MAX_PASSES):
         nearest = _nearest(centres)
         clusters = (
             points.groupBy(nearest.alias("cluster"))
@@ -68,6 +73,8 @@ def _settled_centres(points: DataFrame, centres: list[Point], max_moves: float)
         spare = max(cluster.farthest for cluster in clusters)[1:]
         means = {cluster.cluster: tuple(cluster.mean) for cluster in clusters}
         centres = [means.get(index, spare) for index in range(len(centres))]
+    log.warning("the risk clusters had not settled after %d passes", _MAX_PASSES)
+    return complete or centres
 
 
 def risk_profiles(

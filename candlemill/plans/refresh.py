@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.errors import DataTestError
 from candlemill.functions.periods import HISTORY_YEARS
-from candlemill.plans.build import build, built_models, check_warehouse
+from candlemill.plans.build import build, check_warehouse
 from candlemill.plans.ingest import Tickers, ingest, ticker_table
 from candlemill.plans.load import load, utc_now
 from candlemill.plans.warehouse import Warehouse

@@ -24,8 +24,8 @@ class Limit:
         return value
 
 
-# Rows of window work that one task gets as long as other cores would be idle.
-TASK_ROWS = Limit("spark.candlemill.maxTaskRows", 10_000)
+# Rows of window work that are worth a task of their own, as long as cores are idle.
+TASK_ROWS = Limit("spark.candlemill.rowsPerTask", 10_000)
 
 # Rows of one time series. Eighty years of trading days: only a runaway feed has more.
 SERIES_ROWS = Limit("spark.candlemill.maxSeriesRows", 20_000)

@@ -1,6 +1,6 @@
 """A small market with every kind of defect. All of it is made up for the tests."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 
 import numpy as np
 
@@ -27,7 +27,9 @@ def tables() -> dict[str, list[dict]]:
         ],
         "watchlists": _watchlists(),
         "corporate_actions": _actions(),
-        "market_calendar": [{"date": day(n), "is_open": day(n) in OPEN_DAYS} for n in range(3, 600)],
+        "market_calendar": [
+            {"date": when, "is_open": when in OPEN_DAYS} for when in map(day, range(3, 600))
+        ],
     }
 
 
@@ -37,7 +39,8 @@ def _histories() -> dict[str, list[dict]]:
     market = random.normal(0, 0.02, len(OPEN_DAYS))
     histories = {}
     for number, ticker in enumerate(_ORDINARY):
-        closes = 50 * np.exp(np.cumsum(market + random.normal(0, 0.005 * (number + 1), len(market))))
+        own_moves = random.normal(0, 0.005 * (number + 1), len(market))
+        closes = 50 * np.exp(np.cumsum(market + own_moves))
         opens = closes * random.normal(1, 0.03, len(market))
         widths = random.lognormal(-4, 0.8, len(market))
         histories[ticker] = [
@@ -92,12 +95,13 @@ def _deliveries(histories: dict[str, list[dict]]) -> list[dict]:
             downloads.append((night, bars[end - 3 : end] if downloads and end % 12 else bars[:end]))
     polled = [bar("alder ", OPEN_DAYS[-1], 60 + minute // 4 % 3) for minute in range(40)]
     downloads += [(FETCHED_AT + timedelta(minutes=7 * n), [row]) for n, row in enumerate(polled)]
+    incomplete = [bar(None, 1, 1), bar("FIR", None, 1), bar("NEW", 1, None)]
     downloads += [
         # A correction of an old bar, a bar before the first, and two closes of one instant.
         (FETCHED_AT, [bar("ALDER", OPEN_DAYS[30], 77), bar("BIRCH", -20, 3)]),
         (FETCHED_AT, [bar("NEW", OPEN_DAYS[-1], 0), bar("NEW", OPEN_DAYS[-1], -1, open=2)]),
         (FETCHED_AT, [bar("ZERO", 0, 0), bar("NIL", 0, 2), bar("ZERO", OPEN_DAYS[-1], 8)]),
-        (FETCHED_AT + timedelta(days=9), [bar(None, 1, 1), bar("FIR", None, 1), bar("NEW", 1, None)]),
+        (FETCHED_AT + timedelta(days=9), incomplete),
         # An hour that New York's clocks skip, then silences of exactly 80 hours and a little more.
         *((RUNS[0] + timedelta(hours=h), [bar("RARE", 400, 1)]) for h in (0, 160, 240.01, 80)),
     ]
@@ -167,13 +171,15 @@ def landing_files() -> list[dict]:
         "2025-06-26,1.2.3,,,,,FIR",
         " ",
     ]
+    from_a_spreadsheet = "\ufeff Ticker ,Adj Close,DATE,Close\r\n00731,2,2025-07-01,3\r\n"
+    late_header = '\n\n"date",close,close,ticker,note\n2025-07-01,1,2,ÄSPE,ü\n'
     return [
         landed(1, RUNS[2], "ALDER.csv", f"{usual}2025-06-27,61,62,60,,7,ALDER\n"),
         landed(2, RUNS[1], "ALDER.csv", f"{usual}2025-06-27,51,,,5,,ALDER\n2024-01-02,9,,,,,ALDER"),
         landed(3, RUNS[2], "ALDER (1).csv", f"{usual}2025-06-27,71,,,,,ALDER\n"),
         landed(4, RUNS[0], "FIR.csv", usual + "\n".join(corrupted)),
-        landed(5, RUNS[0], "b.csv", "\ufeff Ticker ,Adj Close,DATE,Close\r\n00731,2,2025-07-01,3\r\n"),
-        landed(6, RUNS[1], "_ä+%.csv", '\n\n"date",close,close,ticker,note\n2025-07-01,1,2,ÄSPE,ü\n'),
+        landed(5, RUNS[0], "b.csv", from_a_spreadsheet),
+        landed(6, RUNS[1], "_ä+%.csv", late_header),
         landed(7, RUNS[1], "FLAT.csv", f"{usual}2024-01-02,5,5,5,,0,FLAT\n"),
         landed(8, RUNS[2], "FIR.csv.tmp", f"{usual}2025-06-27,1,,,,,FIR\n"),
         landed(9, RUNS[2], "EMPTY.csv", ""),
@@ -220,8 +226,11 @@ def _actions() -> list[dict]:
         ("NOWHERE", 1, None),
     ]
     rows = [
-        *({"ticker": t, "ex_date": day(n), "kind": k, "amount": price(a)} for t, n, k, a in events),
-        *({"ticker": t, "ex_date": day(n), "kind": "rename", "new_ticker": to} for t, n, to in renames),
+        {"ticker": ticker, "ex_date": day(number), "kind": kind, "amount": price(amount)}
+        for ticker, number, kind, amount in events
+    ] + [
+        {"ticker": ticker, "ex_date": day(number), "kind": "rename", "new_ticker": new_ticker}
+        for ticker, number, new_ticker in renames
     ]
     rows = [row | {"action_id": number} for number, row in enumerate(rows)]
     return rows + rows[::3]

@@ -41,9 +41,9 @@ def price(value: object) -> Decimal | None:
 
 def bar(ticker: str | None, when: date | int | None, close: object, **others: object) -> dict:
     """A bar on a date or `day` number. Columns that are not given are null."""
-    values = {"close": close, **others}
-    prices = {name: price(values.get(name)) for name in PRICE_COLUMNS}
-    return {"ticker": ticker, "date": day(when) if isinstance(when, int) else when} | values | prices
+    when = day(when) if isinstance(when, int) else when
+    row = {"ticker": ticker, "date": when, "close": close, **others}
+    return row | {name: price(row.get(name)) for name in PRICE_COLUMNS}
 
 
 def series(ticker: str, closes: Iterable[object], start: int = 0) -> list[dict]:

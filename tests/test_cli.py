@@ -1,11 +1,14 @@
 """The command line, from the vendor's replies to a report."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill.catalog import QUERIES
 from candlemill.cli import main
 from tests.support import arrow_table, bar, column, day, frame, series, stored, write_folder
 
@@ -54,3 +57,8 @@ def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
     assert main(["stream", "watchlist-alerts", f"--inbox={inbox}", f"--root={root}"]) == 1
     assert main(["stream", "archive", f"--inbox={inbox}", f"--root={root}"]) == 0
     assert len(list(root.glob("archive/data/*/part=2024-01-02/*.parquet"))) == 1
+
+
+def test_every_named_query_is_documented():
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", documented, re.MULTILINE)) == set(QUERIES)

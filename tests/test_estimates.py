@@ -37,7 +37,8 @@ def test_return_quantiles(spark, folder):
     rows = QUERIES["approx_return_quantiles"](spark, folder).collect()
     assert len(rows) == 7 * len(months)
     for row in rows:
-        values, estimate, share = months[row.month_start], float(row.return_pct), row.percentile / 100
+        values = months[row.month_start]
+        estimate, share = float(row.return_pct), row.percentile / 100
         assert row.return_count == len(values)
         assert (values < estimate - 1e-6).sum() <= (share + 0.001) * len(values) + 1
         assert (values <= estimate + 1e-6).sum() >= (share - 0.001) * len(values) - 1

@@ -115,7 +115,8 @@ def test_risk_clusters_are_settled_and_beat_bands_of_volatility(spark, folder):
 
 def test_copies_of_two_profiles_make_two_clusters(spark, tmp_path):
     bars = [row for n in range(7) for row in series(f"T{n}", [10, 11 + (n > 4)] * 35)]
-    result = queries.cluster_risk_profiles(spark, write_folder(tmp_path, {"raw_prices": stored(bars)}))
+    folder = write_folder(tmp_path, {"raw_prices": stored(bars)})
+    result = queries.cluster_risk_profiles(spark, folder)
     assert [row.cluster_id for row in result.orderBy("ticker").collect()] == [1] * 5 + [2] * 2
 
 
