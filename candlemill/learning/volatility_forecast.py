@@ -76,7 +76,9 @@ def volatility_features(bars: DataFrame) -> DataFrame:
 def train(features: DataFrame, cutoff: Column, model_path: str) -> None:
     """Fit and store the model, from outcomes that were known by the cutoff."""
     label = _log_ratio(F.col("actual_pct"), F.col("level_pct"))
-    examples = features.where(F.col("known_on") <= cutoff).withColumn("label", label)
+    examples = features.withColumn("label", label).where(
+        (F.col("known_on") <= cutoff) & (F.abs("label") < _MAX_LOG_RATIO)
+    )
     regression = LinearRegression(solver="normal", regParam=1e-3)
     fit_and_store(regression, examples, list(_FEATURES), (-0.1, 0.1), model_path)
 
