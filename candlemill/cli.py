@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.catalog import QUERIES
+from candlemill.data_folder import DataFolder
 from candlemill.errors import CandlemillError, DataTestError
 from candlemill.functions.periods import HISTORY_YEARS
 from candlemill.plans import build, refresh
+from candlemill.plans.incremental import PerformanceMart, RollingMarts
 from candlemill.plans.ingest import Tickers, ingest, ticker_table
 from candlemill.plans.load import load, utc_now
 from candlemill.plans.warehouse import Warehouse
@@ -53,7 +55,7 @@ _OPTIONS = {
     "--source": {"help": "Parquet table of prices (default: the warehouse's)"},
     "--run-id": {"help": "give the same id again to resume a run (default: %(default)s)"},
     "--inbox": {"required": True, "help": "folder in which CSV files or deliveries arrive"},
-    "--root": {"required": True, "help": "folder of this job's tables and checkpoint"},
+    "--root": {"required": True, "help": "folder of this job's own tables and state"},
     "--watchlists": {"help": "Parquet table of watchlists, for watchlist-alerts"},
     "--every": {"help": "interval such as '5 minutes' (default: stop once caught up)"},
     "--output": {"help": "new folder to write the result to (default: print its first rows)"},
@@ -107,6 +109,16 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     _require_success(refresh.backfill(frames, warehouse, tracked, args.run_id, years=args.years))
 
 
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Merge the deliveries into incrementally kept marts, building those first if need be."""
+    data = DataFolder(spark, args.data)
+    for name, kind in {"rolling": RollingMarts, "ranked": PerformanceMart}.items():
+        marts = kind(spark, f"{args.root}/{name}")
+        if not marts.is_built():
+            marts.rebuild(data.single_bars)
+        marts.update(data.table("bar_deliveries"))
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job."""
     kind = STREAM_JOBS[args.job]
@@ -184,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add("test", _test, "--data --warehouse --source --tracked")
     add("refresh", _refresh, f"{whole_run} --tickers", years=refresh.REFRESH_YEARS, run_id=today)
     add("backfill", _backfill, whole_run, years=HISTORY_YEARS, run_id="backfill")
+    add("update", _update, "--data --root")
     add("stream", _stream, "job --inbox --root --watchlists --every")
     add("query", _query, "name --data --output")
     add("sql", _sql, "statement --warehouse --source --output")

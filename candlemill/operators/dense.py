@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.session import task_count
 from candlemill.settings import MATRIX_TICKERS
 
 ArrowRows = pa.Table | pa.RecordBatch
@@ -69,9 +70,8 @@ def sum_over_rows(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray])
         total = sum(term(chunk) for chunk in in_chunks(batches, chunk_rows))
         yield pa.record_batch({"total": [np.asarray(total, dtype=np.float64).tobytes()]})
 
-    tasks = spark.sparkContext.defaultParallelism
-    totals = rows.coalesce(tasks).mapInArrow(add_chunks, "total binary").rdd
-    levels = max(1, math.ceil(math.log(tasks, _TREE_WIDTH)))
+    totals = rows.coalesce(task_count(spark)).mapInArrow(add_chunks, "total binary").rdd
+    levels = max(1, math.ceil(math.log(totals.getNumPartitions(), _TREE_WIDTH)))
     return totals.map(lambda row: np.frombuffer(row.total)).treeReduce(operator.add, levels)
 
 

@@ -101,6 +101,10 @@ class RollingMarts:
             for name, mart in self._marts.items()
         }
 
+    def is_built(self) -> bool:
+        """Whether a `rebuild` has ever run to its end."""
+        return all(table.exists() for table in self.tables.values())
+
     def rebuild(self, bars: DataFrame) -> None:
         """Store the bars' closes and every mart in full."""
         self.closes.replace(bars)
@@ -142,6 +146,10 @@ class PerformanceMart:
         self.table = bar_table(spark, f"{root}/performance", PERFORMANCE_SCHEMA)
         self.anchors = KeyedTable(spark, f"{root}/anchors", ANCHOR_SCHEMA, ["ticker"])
 
+    def is_built(self) -> bool:
+        """Whether a `rebuild` has ever run to its end."""
+        return self.table.exists()
+
     def rebuild(self, bars: DataFrame) -> None:
         """Store the bars' closes, their anchors and the mart in full."""
         self.closes.replace(bars)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,9 @@ def ticker_table(spark: SparkSession, tickers: Tickers) -> DataFrame:
     """A table's ``ticker`` column as it stands, or a typed list of symbols in upper case."""
     if isinstance(tickers, DataFrame):
         return tickers.select("ticker")
-    return spark.createDataFrame([(ticker.upper(),) for ticker in tickers], "ticker string")
+    # From Arrow, unlike from a list of rows, the planner learns how small the table is.
+    symbols = pa.array([ticker.upper() for ticker in tickers], pa.string())
+    return spark.createDataFrame(pa.table({"ticker": symbols}))
 
 
 def ingest(

@@ -10,8 +10,11 @@ import pytest
 
 from candlemill.catalog import QUERIES
 from candlemill.cli import main
+from candlemill.plans.incremental import PerformanceMart
 from tests.support import arrow_table, bar, column, day, frame, series, stored, write_folder
 
+DELIVERY = bar("FIR", 0, 4, delivery_id=1, fetch_id=1, fetched_at=datetime(2024, 1, 2))
+
 
 @pytest.fixture
 def data(tmp_path):
@@ -19,6 +22,7 @@ def data(tmp_path):
     tables = {
         "raw_prices": stored(series("FIR", [1, 2])),
         "vendor_frames": [frame(1, "fir", datetime(2024, 2, 1), [day(1), day(2)], cells)],
+        "bar_deliveries": [DELIVERY],
         "tracked_tickers": [{"ticker": "FIR"}],
     }
     return f"--data={write_folder(tmp_path / 'data', tables)}"
@@ -49,11 +53,16 @@ def test_a_refresh_with_failed_data_tests_exits_with_a_failure(data, warehouse):
     assert main(command) == 0
 
 
+def test_an_update_builds_the_marts_that_it_needs(spark, data, tmp_path):
+    assert main(["update", data, f"--root={tmp_path}"]) == 0
+    mart = PerformanceMart(spark, str(tmp_path / "ranked"))
+    assert column(mart.table.read(), "indexed_performance", "date") == [100, 50]
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
     inbox, root = tmp_path / "inbox", tmp_path / "job"
     inbox.mkdir()
-    delivery = bar("FIR", 0, 1, delivery_id=1, fetch_id=1, fetched_at=datetime(2024, 1, 2))
-    pq.write_table(arrow_table("bar_deliveries", [delivery]), inbox / "first.parquet")
+    pq.write_table(arrow_table("bar_deliveries", [DELIVERY]), inbox / "first.parquet")
     assert main(["stream", "watchlist-alerts", f"--inbox={inbox}", f"--root={root}"]) == 1
     assert main(["stream", "archive", f"--inbox={inbox}", f"--root={root}"]) == 0
     assert len(list(root.glob("archive/data/*/part=2024-01-02/*.parquet"))) == 1
