@@ -88,7 +88,8 @@ class Folder:
         self._fs.mkdirs(self._path)
 
 
-def _open_folder(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_folder(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which a task reaches what `Folder.qualified` has named."""
     scheme, _, rest = qualified.partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), rest
@@ -105,7 +106,7 @@ def write_text_files(files: DataFrame, folder: str) -> int:
     qualified = Folder(files.sparkSession, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(qualified)
+        file_system, root = open_folder(qualified)
         parents = set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
