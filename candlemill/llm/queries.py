@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import bpe, quality_rules, token_counts, token_files
+from candlemill.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    token_files,
+)
 from candlemill.llm.corpus import read_table, tokenizer_file
 from candlemill.sources.scratch import scratch_path
 
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 4096
 
+# The scale on which the two labels of a document rate it.
+TOXIC, POOR, GOOD = GRADES = range(3)
+
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Simple-8b token files, and describe each as it reads back."""
@@ -20,6 +32,15 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one, and what it has lost."""
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = line_dedup.remove_duplicate_lines(docs.select("doc_id", "text", F.length("text")))
+    return cleaned.toDF("doc_id", "text", "chars_before").select(
+        "doc_id", "text", (F.col("chars_before") - F.length("text")).alias("removed_chars")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the limits of its language and source."""
     verdicts = quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
@@ -27,6 +48,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the grades of the labelled documents, and keep those that are likely to be good."""
+    docs = read_table(spark, data_dir, "documents")
+    toxic, quality = F.col("toxic"), F.col("quality")
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, POOR).when(quality + toxic == 1, GOOD)
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    model = quality_classifier.fit_classifier(docs, ratings, len(GRADES))
+    return quality_classifier.grade_documents(docs, model, min_grade=GOOD)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark questions that it holds, verbatim or with other values."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the first document of its class of near duplicates."""
+    classes = near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "is_duplicate")
+
+
 def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, whether they overflow a context, and how many characters fit it."""
     docs = read_table(spark, data_dir, "documents")
