@@ -32,7 +32,7 @@ THRESHOLD = 0.8
 RARITY_BITS = 20
 JOIN_PASSES = 2
 
-_WHITESPACE = " \t\n\v\f\r"
+_OTHER_WHITESPACE = "\t\v\f\r"
 # Lines in one bucket from which trying their leader first is worth its cost.
 _CROWD = 16
 
@@ -140,15 +140,15 @@ def _signatures(lines: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFr
     """What the join needs of each line: its size, its bitmaps and the prefix of its words."""
 
     def ranked(word_hash: Column) -> Column:
-        level = F.col("rarities")[word_hash.bitwiseAND(2**rarity_bits - 1)]
+        level = F.coalesce(F.col("rarities")[word_hash.bitwiseAND(2**rarity_bits - 1)], F.lit(0))
         return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    hashes = F.array_distinct(F.transform(_words("text"), lambda word: F.xxhash64(word)))
+    hashes = F.transform(_words("text"), lambda word: F.xxhash64(word))
     ordered = lines.withColumn("rarities", _word_rarities(lines, rarity_bits)).select(
         "doc_id",
         "line_no",
         F.crc32("text").alias("line_crc"),
-        F.sort_array(F.transform(hashes, ranked)).alias("words"),
+        F.sort_array(F.array_distinct(F.transform(hashes, ranked))).alias("words"),
     )
 
     size = F.size("words").cast("bigint")
@@ -282,7 +282,11 @@ def _verified(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFram
 
 
 def _words(name: str) -> Column:
-    return F.split(F.lower(F.btrim(name, F.lit(_WHITESPACE))), r"\s+")
+    # Splitting at one character is four times as fast as splitting at a pattern.
+    line = F.lower(name)
+    for character in _OTHER_WHITESPACE:
+        line = F.replace(line, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _line(owner: str | None = None) -> Column:
