@@ -18,6 +18,7 @@ from candlemill.operators.dense import day_numbers, to_matrix
 from candlemill.operators.fan_out import FanOut
 from candlemill.operators.graphs import component_roots, local_roots
 from candlemill.operators.groups import GROUP_SIZE, oversized_groups
+from candlemill.operators.salting import salted_join
 from candlemill.settings import MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
@@ -78,15 +79,15 @@ def correlated_groups(
     linked = _map_tiles(bars, watchlists, min_days, links, "ticker string, root string")
     roots = component_roots(linked).toDF("ticker", "root")
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("others"))
-    return (
+    grouped = (
         bars.select("ticker")
         .distinct()
         .join(watchlist_members(watchlists).select("ticker").distinct(), "ticker")
         .join(roots, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("root", "ticker"))
-        .join(sizes, "group_ticker", "left")
-        .select("ticker", "group_ticker", (F.zeroifnull("others") + 1).alias("group_size"))
     )
+    sized = salted_join(grouped, sizes, "group_ticker", "ticker", "left", roots.count())
+    return sized.select("ticker", "group_ticker", (F.zeroifnull("others") + 1).alias("group_size"))
 
 
 def _map_tiles(

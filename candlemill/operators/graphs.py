@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.sources.scratch import materialize
+from candlemill.operators.salting import salted_join
+from candlemill.sources.scratch import materialize, short_lived_tables
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,29 +18,37 @@ def component_roots(links: DataFrame) -> DataFrame:
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+    if _is_star_forest(edges):
+        return edges
+    # No step adds an edge.
+    count = edges.count()
+    with short_lived_tables(links.sparkSession) as keep:
+        while True:
+            edges = keep(_small_star(_large_star(edges, count), count))
+            if _is_star_forest(edges):
+                return materialize(edges)
+
+
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Move every edge from its root on to the least node that the root itself points to."""
     onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
     new_root = F.coalesce("least", "root").alias("root")
-    return edges.join(onward, "root", "left").select("node", new_root)
+    return salted_join(edges, onward, "root", "node", "left", count).select("node", new_root)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Point every node, and all the nodes that it points to, at the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+    with_least = salted_join(edges, least, "node", "root", "inner", count)
+    return with_least.select(moved, "least").toDF("node", "root").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether no node has two roots, or is a root itself."""
-    mentions = edges.select("node").union(edges.select("root").distinct())
-    return mentions.groupBy("node").count().where(F.col("count") > 1).isEmpty()
+    mentions = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "node"))
+    is_open = F.sum("has_root") + F.max(1 - F.col("has_root")) > 1
+    return mentions.groupBy("node").agg(is_open.alias("is_open")).where("is_open").isEmpty()
 
 
 def local_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -59,23 +68,21 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     Each step gets its chain's ``last_step`` and the ``length`` from itself to there. Every pass
     lets a step take over what its successor has found, which doubles the distance covered.
     """
-    paths = materialize(
-        steps.select("step", "next_step").withColumns(
-            {"last_step": F.col("step"), "length": F.lit(1).cast("bigint")}
-        )
-    )
     is_open = F.col("next_step").isNotNull()
-    while not paths.where(is_open).isEmpty():
-        extended = (
-            paths.where(is_open)
-            .alias("near")
-            .join(paths.alias("far"), F.col("near.next_step") == F.col("far.step"))
-            .select(
-                "near.step",
-                "far.next_step",
-                "far.last_step",
-                F.col("near.length") + F.col("far.length"),
+    own_ends = {"last_step": F.col("step"), "length": F.lit(1).cast("bigint")}
+    with short_lived_tables(steps.sparkSession) as keep:
+        paths = keep(steps.select("step", "next_step").withColumns(own_ends))
+        while not paths.where(is_open).isEmpty():
+            extended = (
+                paths.where(is_open)
+                .alias("near")
+                .join(paths.alias("far"), F.col("near.next_step") == F.col("far.step"))
+                .select(
+                    "near.step",
+                    "far.next_step",
+                    "far.last_step",
+                    F.col("near.length") + F.col("far.length"),
+                )
             )
-        )
-        paths = materialize(paths.where(~is_open).union(extended))
-    return paths.drop("next_step")
+            paths = keep(paths.where(~is_open).union(extended))
+        return materialize(paths.drop("next_step"))

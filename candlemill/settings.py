@@ -36,6 +36,9 @@ RANKING_ROWS = Limit("spark.candlemill.maxRankingRows", 50_000)
 # Rows with one key that are joined in one task, such as the watchlists holding a ticker.
 JOIN_FAN_OUT = Limit("spark.candlemill.maxJoinFanOut", 500)
 
+# Rows of a join that one task may take, should they all have the same key.
+JOINED_ROWS = Limit("spark.candlemill.maxJoinedRows", 1_000_000)
+
 # Tickers whose return series one task holds as a dense matrix.
 MATRIX_TICKERS = Limit("spark.candlemill.maxMatrixTickers", 1_000)
 
@@ -45,8 +48,14 @@ MATRIX_DAYS = Limit("spark.candlemill.maxMatrixDays", 2_000)
 # Members of one watchlist whose weights one task solves for, from a year of returns each.
 PORTFOLIO_TICKERS = Limit("spark.candlemill.maxPortfolioTickers", 50_000)
 
-# Bytes of a landing file that one task reads in one piece.
+# Bytes of a landing file that are read in one piece; a larger file is read by several tasks.
 WHOLE_FILE_BYTES = Limit("spark.candlemill.maxWholeFileBytes", 4 * 2**20)
 
-# Writes that a partition of a stored table collects before they are merged into one.
+# Bytes of arriving files that one batch of a stream takes; a backlog becomes several batches.
+BATCH_BYTES = Limit("spark.candlemill.maxBatchBytes", 16 * 2**30)
+
+# Tickers up to which a scan is given their names, so that it skips the pages of all others.
+LISTED_TICKERS = Limit("spark.candlemill.maxListedTickers", 200)
+
+# Writes that a partition of a stored table collects before the newest are merged.
 PARTITION_WRITES = Limit("spark.candlemill.maxPartitionWrites", 8)
