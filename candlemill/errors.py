@@ -22,7 +22,20 @@ class ConcurrentWriteError(CandlemillError):
 
 
 class ModelBuildError(CandlemillError):
-    """At least one model could not be built."""
+    """At least one model could not be built. ``statuses`` says what became of each."""
+
+    def __init__(self, statuses: dict[str, str]):
+        failed = [name for name, status in statuses.items() if status == "failed"]
+        super().__init__(f"these models failed: {', '.join(failed)}")
+        self.statuses = statuses
+
+
+class MissingModelError(CandlemillError):
+    """A report needs a model that has not been built."""
+
+
+class PrimaryKeyError(CandlemillError):
+    """The price table holds a null or repeated date and ticker."""
 
 
 class DataTestError(CandlemillError):

@@ -14,7 +14,8 @@ from candlemill.models.rolling import MovingAverages, Volatility
 from candlemill.models.staging import publish_staging, stage
 from candlemill.quality.constraints import evaluate_tests
 from candlemill.session import side_by_side
-from candlemill.sources.tables import replace_table
+from candlemill.sources.files import Folder
+from candlemill.sources.tables import read_model, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -27,32 +28,52 @@ MARTS: dict[str, Model] = {
 }
 
 
-def build(prices: DataFrame, target: str) -> dict[str, DataFrame]:
+def build(
+    prices: DataFrame,
+    target: str,
+    report_path: str | None = None,
+    overrides: Mapping[str, Model] | None = None,
+) -> dict[str, DataFrame]:
     """Rebuild all models from a price table into a folder, and return them as stored.
 
     Staging is a view. The fact table is written from it, and then the marts from the fact table,
-    side by side. If the fact table fails, no mart is tried; a failed mart does not stop the
-    others. Either ends in a `ModelBuildError`.
+    side by side. A model that fails keeps its last good table. If that is the fact table, no mart
+    is tried; a failed mart does not stop the others. Either ends in a `ModelBuildError`.
+
+    Each run adds its outcome and every model's status to ``report_path``. ``overrides`` are built
+    in place of the models of their names.
     """
+    spark = prices.sparkSession
+    models = {"fact": fact_table, **MARTS, **(overrides or {})}
+    tables, errors = {"staging": publish_staging(prices)}, {}
 
-    def write(name: str, model: Model, source: DataFrame) -> DataFrame:
+    def write(name: str, source: str) -> None:
         try:
-            return replace_table(model(source), f"{target}/{name}")
+            rows = models[name](tables[source])
+            tables[name] = replace_table(rows, f"{target}/{name}", name == "performance")
         except Exception as error:
             log.error("model %s failed; models that depend on it are skipped", name)
-            raise ModelBuildError(f"model {name} failed") from error
+            errors[name] = error
+
+    write("fact", "staging")
+    if not errors:
+        side_by_side(spark, *(functools.partial(write, name, "fact") for name in MARTS))
 
-    staging = publish_staging(prices)
-    fact = write("fact", fact_table, staging)
-    steps = (functools.partial(write, name, mart, fact) for name, mart in MARTS.items())
-    marts = side_by_side(prices.sparkSession, *steps)
-    return {"staging": staging, "fact": fact, **dict(zip(MARTS, marts, strict=True))}
+    statuses = {
+        name: "built" if name in tables else "failed" if name in errors else "skipped"
+        for name in ("staging", *models)
+    }
+    if report_path:
+        runs, outcome = Folder(spark, report_path), {"succeeded": not errors, "models": statuses}
+        runs.create_json(f"{runs.last_number() + 1}.json", outcome)
+    if errors:
+        raise ModelBuildError(statuses) from next(iter(errors.values()))
+    return {name: tables[name] for name in statuses}
 
 
 def built_models(prices: DataFrame, target: str) -> dict[str, DataFrame]:
     """The models as an earlier `build` left them."""
-    read = prices.sparkSession.read.parquet
-    tables = {name: read(f"{target}/{name}") for name in ("fact", *MARTS)}
+    tables = {name: read_model(prices.sparkSession, target, name) for name in ("fact", *MARTS)}
     return {"staging": stage(prices), **tables}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import quote_csv
 from candlemill.schemas import BAR_COLUMNS, PRICE, VALUE_COLUMNS
-from candlemill.sources.files import write_text_files
+from candlemill.sources.files import Folder, write_text_files
 
 DASHBOARD_SCHEMA = f"ticker string, dates array<string>, close array<{PRICE}>, volume array<bigint>"
 
@@ -55,7 +55,8 @@ def write_dashboard(downloads: DataFrame, path: str) -> None:
         F.col("bars.close").cast("array<double>").alias("close"),
         F.transform("bars.volume", F.zeroifnull).alias("volume"),
     )
-    series.write.mode("overwrite").json(path)
+    with Folder(downloads.sparkSession, path).replacement() as draft:
+        series.write.json(draft)
 
 
 def read_dashboard(spark: SparkSession, path: str) -> DataFrame:

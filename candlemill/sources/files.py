@@ -1,6 +1,7 @@
 """Plain files on any file system that the cluster can reach."""
 
 import bisect
+import itertools
 import json
 import posixpath
 import uuid
@@ -9,17 +10,27 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from candlemill.session import task_count
+
+SUPERSEDED = "_superseded"
+
+# A file by its path below some folder, and what tells that it has been written again.
+FILE_STAMP = ("path", "size", "modified_ns")
+FILE_STAMP_SCHEMA = "path string, size bigint, modified_ns bigint"
 
 
 class Folder:
     """A folder for small control files, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -62,6 +73,33 @@ class Folder:
         finally:
             self._fs.delete(self._path, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A new path to write to, which takes this folder's place once the block has succeeded.
+
+        Until then the folder stays as it is. Its earlier content is not deleted but moves to
+        `SUPERSEDED` beside it, from where a retention job may expire it.
+        """
+        parent, name = self._path.getParent(), f"{self._path.getName()}-{uuid.uuid4().hex}"
+        drafts = Folder(self._spark, self._new_path(parent, f"_draft-{name}").toString())
+        draft = self._new_path(drafts._path, "content")
+        retired = self._new_path(parent, f"{SUPERSEDED}/{name}")
+        with drafts.create_for_block():
+            yield draft.toString()
+            if replaces := self._fs.exists(self._path):
+                self._fs.mkdirs(retired.getParent())
+                self._rename(self._path, retired)
+            try:
+                self._rename(draft, self._path)
+            except Exception:
+                if replaces:
+                    self._rename(retired, self._path)
+                raise
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._new_path(self._path, name))
@@ -82,6 +120,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _rename(self, source: Any, target: Any) -> None:
+        if not self._fs.rename(source, target):
+            raise OSError(f"{source.toString()} could not be renamed to {target.toString()}")
+
     def _create_new(self) -> None:
         if self._fs.exists(self._path):
             raise FileExistsError(self.qualified())
@@ -96,6 +138,34 @@ def open_folder(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified)
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The `FILE_STAMP` of every file below a folder whose name ends in ``suffix``.
+
+    Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and list in
+    one process. Here each subfolder is listed by some task, and no name is special.
+    """
+    qualified, tasks = Folder(spark, folder).qualified(), task_count(spark)
+
+    def list_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(qualified)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                below = pyarrow.fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=bool(path))
+                wanted = (
+                    (entry.path[len(root) + 1 :], entry.size, entry.mtime_ns, not entry.is_file)
+                    for entry in file_system.get_file_info(below)
+                    if (entry.path.endswith(suffix) if entry.is_file else not path)
+                )
+                for some in itertools.batched(wanted, 10_000):
+                    yield pa.record_batch(list(map(list, zip(*some))), batch.schema)
+
+    schema = f"{FILE_STAMP_SCHEMA}, is_folder boolean"
+    top = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    entries = top.to(StructType.fromDDL(schema)).mapInArrow(list_share, schema)
+    return entries.repartition(tasks, "path").mapInArrow(list_share, schema).drop("is_folder")
+
+
 def write_text_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``path`` below the folder, and count the files.
 

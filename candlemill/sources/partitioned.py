@@ -7,7 +7,7 @@ writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +23,9 @@ from candlemill.sources.tables import empty_table, parquet_writer
 _PARTITION = "part"
 _WRITTEN_IN = "_written_in"
 
+# A write is large beside later ones if it has more than this many times their bytes.
+_LIKE_SIZE = 2
+
 
 def quarter_of_date() -> Column:
     """The partition of a bar. Daily work then stays within the newest ones."""
@@ -39,15 +42,26 @@ class Version:
 
 
 class PartitionedTable:
-    """A table with a fixed schema. ``partition`` is a calendar period, or None for no split."""
+    """A table with a fixed schema. ``partition`` is a calendar period, or None for no split.
+
+    Files are sorted by the ``clustering`` columns, so that a filter on them skips most pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None,
+        clustering: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = StructType.fromDDL(f"{schema}, {_WRITTEN_IN} int")
+        self._clustering = clustering
         self._is_split = partition is not None
-        self._partition = partition.cast("string") if self._is_split else F.lit("all")
+        self.partition = partition.cast("string") if self._is_split else F.lit("all")
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version(self) -> Version:
@@ -70,32 +84,38 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows fall into. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self._partition).dropna().distinct().collect())
+        return sorted(row[0] for row in rows.select(self.partition).dropna().distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later commits do not change it."""
         folders = self.version().folders
         wanted = [folders.get(part, []) for part in (folders if partitions is None else partitions)]
         rows = self._scan([names[0] for names in wanted if len(names) == 1])
-        if layered := [name for names in wanted if len(names) > 1 for name in names]:
-            rows = rows.union(self._reconcile(self._scan(layered)))
+        if layered := [names for names in wanted if len(names) > 1]:
+            rows = rows.union(self._reconcile(layered))
         return rows.drop(_WRITTEN_IN)
 
     def replace(self, rows: DataFrame) -> None:
         """Put the rows in place of the whole table."""
         base = self.version()
-        self._commit(base, rows, replaced=base.folders)
+        self._commit(base, rows, {name for names in base.folders.values() for name in names})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows, at a cost that does not depend on what is stored already."""
+        """Add the rows, at a cost that does not depend on what is stored already.
+
+        Once a partition has collected too many writes, its newest ones are merged. A write takes
+        part only if it is not much larger than all later ones together, so that a large old one is
+        not rewritten for the sake of a few rows.
+        """
         self._commit(self.version(), rows, batch_id=batch_id)
-        self.compact(PARTITION_WRITES.of(self.spark))
+        base, limit = self.version(), PARTITION_WRITES.of(self.spark)
+        crowded = [names for names in base.folders.values() if len(names) > limit]
+        self._merge(base, [self._newest_of_like_size(names) for names in crowded])
 
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite in one piece each partition that is spread over more than so many writes."""
+    def compact(self) -> None:
+        """Rewrite in one piece each partition that is spread over several writes."""
         base = self.version()
-        if scattered := [part for part, names in base.folders.items() if len(names) > max_writes]:
-            self._commit(base, self.read(scattered), scattered, base.batch_id)
+        self._merge(base, [names for names in base.folders.values() if len(names) > 1])
 
     def superseded_folders(self) -> list[str]:
         """Folders outside the current state, for a retention job to expire between writes."""
@@ -104,9 +124,23 @@ class PartitionedTable:
         written = (name for write in writes for name in self._written(f"data/{write}").values())
         return [f"{self.path}/{name}" for name in written if name not in live]
 
-    def _reconcile(self, rows: DataFrame) -> DataFrame:
-        """The rows that count among those of several writes."""
-        return rows
+    def _reconcile(self, layered: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows that count among several writes, given oldest first for each partition."""
+        return self._scan([name for names in layered for name in names])
+
+    def _merge(self, base: Version, layered: Sequence[Sequence[str]]) -> None:
+        if layered:
+            merged = {name for names in layered for name in names}
+            self._commit(base, self._reconcile(layered), merged, base.batch_id)
+
+    def _newest_of_like_size(self, names: Sequence[str]) -> Sequence[str]:
+        sizes, first = [self._size([name]) for name in names], len(names) - 2
+        while first > 0 and sizes[first - 1] <= _LIKE_SIZE * sum(sizes[first:]):
+            first -= 1
+        return names[first:]
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(Folder(self.spark, f"{self.path}/{name}").size() for name in folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -123,19 +157,24 @@ class PartitionedTable:
         self,
         base: Version,
         rows: DataFrame,
-        replaced: Iterable[str] = (),
+        replaced: Container[str] = (),
         batch_id: int | None = None,
     ) -> None:
         number, write = base.number + 1, f"data/{uuid.uuid4().hex}"
         rows = rows.to(self.schema).withColumns(
-            {_WRITTEN_IN: F.lit(number), _PARTITION: self._partition}
+            {_WRITTEN_IN: F.lit(number), _PARTITION: self.partition}
         )
         if self._is_split:
             # Unlike a repartition, this spreads a large partition over many tasks.
             rows = rows.hint("rebalance", _PARTITION)
+        rows = rows.sortWithinPartitions(_PARTITION, *self._clustering)
         parquet_writer(rows).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 
-        folders = {part: base.folders[part] for part in sorted(base.folders.keys() - replaced)}
+        folders = {
+            part: kept
+            for part, names in sorted(base.folders.items())
+            if (kept := [name for name in names if name not in replaced])
+        }
         for part, name in self._written(write).items():
             folders[part] = [*folders.get(part, []), name]
         self._publish(Version(number, folders, batch_id))
@@ -151,8 +190,8 @@ class KeyedTable(PartitionedTable):
     """A table in which a later write of a key overrides the earlier ones.
 
     An upsert stores only the incoming rows, so a few corrections do not rewrite years of history.
-    Readers leave out the overridden rows until `compact` drops them for good, which happens by
-    itself every few writes. The key must decide the partition.
+    Readers leave out the overridden rows until their write is merged with the later ones. The key
+    must decide the partition.
 
     With a ``precedence``, the row that is greatest in it wins, whenever it was written.
     """
@@ -166,7 +205,7 @@ class KeyedTable(PartitionedTable):
         partition: Column | None = None,
         precedence: Column | None = None,
     ):
-        super().__init__(spark, path, schema, partition)
+        super().__init__(spark, path, schema, partition, clustering=key)
         self.key = list(key)
         written_in = F.col(_WRITTEN_IN)
         self._standing = written_in if precedence is None else F.struct(precedence, written_in)
@@ -175,7 +214,19 @@ class KeyedTable(PartitionedTable):
         """Put the rows in place of all stored ones with the same keys, and add the others."""
         self.append(rows, batch_id)
 
-    def _reconcile(self, rows: DataFrame) -> DataFrame:
+    def _reconcile(self, layered: Sequence[Sequence[str]]) -> DataFrame:
+        oldest = [names[0] for names in layered]
+        later = [name for names in layered for name in names[1:]]
+        if self._size(oldest) <= _LIKE_SIZE * self._size(later):
+            return self._winners(self._scan(oldest + later))
+        # Beside a large write, only the keys that were written again have to be compared.
+        old, new = self._scan(oldest), self._scan(later)
+        keys = new.select(F.struct(*self.key).alias("_key"))
+        is_rewritten = F.struct(*self.key) == F.col("_key")
+        contested = old.join(keys, is_rewritten, "left_semi").union(new)
+        return old.join(keys, is_rewritten, "left_anti").union(self._winners(contested))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         # A key has its rows once per write, and `PARTITION_WRITES` bounds the writes.
         best = F.max(self._standing).over(Window.partitionBy(*self.key))
         return rows.withColumn("_counts", self._standing == best).where("_counts").drop("_counts")

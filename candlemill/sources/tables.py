@@ -1,10 +1,16 @@
 """Plain Parquet tables: the inputs in a data folder, and results that are rebuilt in full."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructType
 
+from candlemill.errors import MissingModelError
 from candlemill.schemas import INPUT_SCHEMAS
+from candlemill.sources.files import Folder
+
+_DATES = "_dates.json"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,10 +29,31 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in fractions})
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of its earlier build, and return it as stored."""
-    parquet_writer(rows).mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(rows: DataFrame, path: str, index_dates: bool = False) -> DataFrame:
+    """Write a table aside, put it in place of its earlier build, and return it as stored.
+
+    If the write fails, the earlier build stays. With ``index_dates``, `stored_dates` can then tell
+    the table's dates without reading it.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, path).replacement() as draft:
+        parquet_writer(rows).parquet(draft)
+        if index_dates:
+            dates = spark.read.schema("date date").parquet(draft).distinct().dropna().collect()
+            Folder(spark, draft).create_json(_DATES, sorted(row.date.isoformat() for row in dates))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_model(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that a model run has left in a folder."""
+    if not Folder(spark, f"{folder}/{name}").exists():
+        raise MissingModelError(f"the model {name} has not been built in {folder}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+def stored_dates(spark: SparkSession, path: str) -> list[date]:
+    """The sorted dates of a table that was written with ``index_dates``."""
+    return [date.fromisoformat(text) for text in Folder(spark, path).read_json(_DATES)]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -69,6 +69,19 @@ def test_a_partition_is_compacted_after_a_few_writes(table, rows, configure):
     assert values(table.read()) == [3, 4]
 
 
+def test_small_writes_never_rewrite_a_large_one(spark, table, rows, configure):
+    configure(settings.PARTITION_WRITES, 3)
+    others = spark.range(20_000).select(F.md5(F.col("id").cast("string")), F.lit(day(0)), "id")
+    table.replace(rows({0: -1, 1: -1}).union(others))
+    (large,) = table.version().folders["2024-01-01"]
+    for number in range(20):
+        table.upsert(rows({0: number}))
+    folders = table.version().folders["2024-01-01"]
+    assert folders[0] == large and len(folders) <= 3
+    assert values(table.read().where("ticker = 'FIR'")) == [19, -1]
+    assert table.read().count() == 20_002
+
+
 def test_precedence_outranks_the_order_of_writes(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["date"], precedence=F.col("value"))
     table.upsert(rows({0: 5, 1: 5}))
