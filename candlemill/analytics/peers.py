@@ -5,6 +5,7 @@ to it. How many that must be depends on the data, so it is measured: a fixed num
 tickers is searched exactly, and the search is made wide enough to find most of their true peers.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,16 +21,29 @@ from candlemill.operators.dense import ArrowRows, day_axis, in_chunks, sum_over_
 from candlemill.settings import MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
-# The centres of the most cells take 12 MB. Cells that are then too large are split into tiles.
-_MIN_CELLS, _MAX_CELLS = 8, 4_096
-_TRAINING_PASSES = 3
-_TRIAL_TICKERS = 500
-# A tile holds this many times a cell's intended size, both of members and of visitors.
-_TILE_CELLS = 4
+log = logging.getLogger(__name__)
+
+# A tile holds this many matrices of members, and as many of visitors.
+_TILE_MATRICES = 4
 
 _MATCH_SCHEMA = "ticker string, peer string, similarity double, cell int"
 
 
+@dataclass(frozen=True)
+class PeerSearch:
+    """All that decides which peers are found. Memory settings only cut the work into tasks.
+
+    A market of n tickers gets ``cells_per_root * sqrt(n)`` cells, so that finding a ticker's cells
+    and searching one of them both cost about ``sqrt(n)``. Their centres take 3 KB each. They are
+    trained in ``training_passes``, and ``trial_tickers`` measure the width that gives ``recall``.
+    """
+
+    recall: float = 0.88
+    cells_per_root: float = 1.0
+    training_passes: int = 3
+    trial_tickers: int = 500
+
+
 def _unit_vectors(series: ArrowRows, days: np.ndarray) -> np.ndarray:
     centred = to_matrix(series, "log_return", days) - np.asarray(series["mean"])[:, None]
     centred = np.nan_to_num(centred, copy=False)
@@ -57,9 +71,9 @@ class _Cells:
         return totals.ravel()
 
 
-def _train_cells(series: DataFrame, cells: _Cells, min_size: int) -> _Cells:
+def _train_cells(series: DataFrame, cells: _Cells, min_size: int, passes: int) -> _Cells:
     """A few passes of spherical k-means. Cells too small to supply peers are given up."""
-    for passes_left in reversed(range(_TRAINING_PASSES)):
+    for passes_left in reversed(range(passes)):
         totals = sum_over_rows(series, cells.totals).reshape(len(cells.centres), -1)
         sizes = totals[:, -1]
         centres = cells.centres + totals[:, :-1] if passes_left else cells.centres
@@ -127,13 +141,13 @@ def _routed(series: DataFrame, cells: _Cells, width: int) -> DataFrame:
 
 def _search_cells(visitors: DataFrame, days: np.ndarray, count: int) -> DataFrame:
     """Compare each cell's members with its visitors, a crowded cell in many tiles."""
-    tile_rows = _TILE_CELLS * MATRIX_TICKERS.of(visitors.sparkSession)
+    tile_rows = _TILE_MATRICES * MATRIX_TICKERS.of(visitors.sparkSession)
     is_member = F.col("stop") == 0
     shards = visitors.groupBy("cell").agg(
         F.ceil(F.count_if(is_member) / tile_rows).alias("member_shards"),
         F.ceil(F.count("*") / tile_rows).alias("visitor_shards"),
     )
-    # There are at most _MAX_CELLS cells.
+    # One row per cell, and every task holds the centres of all cells already.
     visitors = visitors.join(F.broadcast(shards.where(F.col("member_shards") > 0)), "cell")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -157,30 +171,35 @@ def _search_cells(visitors: DataFrame, days: np.ndarray, count: int) -> DataFram
     )
 
 
-def _search(series: DataFrame, tickers: int, count: int, recall: float) -> DataFrame:
+def _search(series: DataFrame, tickers: int, count: int, search: PeerSearch) -> DataFrame:
     def drawn(size: int, seed: int) -> pa.Table:
         return series.orderBy(F.xxhash64("ticker", F.lit(seed))).limit(size).toArrow()
 
     days = day_axis(series)
-    wanted = tickers // MATRIX_TICKERS.of(series.sparkSession)
-    seeds = drawn(min(max(wanted, _MIN_CELLS), _MAX_CELLS), seed=1)
-    cells = _train_cells(series, _Cells(days, _unit_vectors(seeds, days)), 2 * (count + 1))
-    width = _search_width(series, drawn(_TRIAL_TICKERS, seed=2), cells, count, recall)
+    seeds = drawn(math.ceil(search.cells_per_root * math.sqrt(tickers)), seed=1)
+    untrained = _Cells(days, _unit_vectors(seeds, days))
+    cells = _train_cells(series, untrained, 2 * (count + 1), search.training_passes)
+    width = _search_width(series, drawn(search.trial_tickers, seed=2), cells, count, search.recall)
+    log.info("each of %d tickers searches %d of %d cells", tickers, width, len(cells.centres))
     return _search_cells(_routed(series, cells, width), days, count)
 
 
 def similar_tickers(
-    bars: DataFrame, as_of: Column, count: int = 5, min_returns: int = 120, recall: float = 0.93
+    bars: DataFrame,
+    as_of: Column,
+    count: int = 5,
+    min_returns: int = 120,
+    search: PeerSearch = PeerSearch(),
 ) -> DataFrame:
     """Each ticker's ``count`` nearest peers by the cosine of a year of centred returns.
 
-    Similarities are exact. About ``recall`` of the peers are the true nearest ones.
+    Similarities are exact. About ``search.recall`` of the peers are the true nearest ones.
     """
     returns = log_returns(bars).where(in_year_up_to(F.col("date"), as_of))
     series = return_series(returns, min_returns).where(F.col("deviation") >= MIN_DEVIATION)
     series = materialize(series.drop("deviation"))
     if tickers := series.count():
-        matches = _search(series, tickers, count, recall)
+        matches = _search(series, tickers, count, search)
     else:
         matches = bars.sparkSession.createDataFrame([], _MATCH_SCHEMA)
     return _top_matches(matches, count).select("ticker", "peer_rank", "peer", "similarity")

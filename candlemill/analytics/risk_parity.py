@@ -7,8 +7,8 @@ of its own. So Newton's method solves for ``z``, which has one entry per day. It
 over the members, and never a matrix of members by members.
 """
 
-import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from candlemill.analytics.returns import MIN_DEVIATION, log_returns, return_series
 from candlemill.analytics.watchlists import watchlist_members
 from candlemill.functions.periods import in_year_up_to
-from candlemill.operators.dense import ArrowRows, day_numbers, sum_over_rows, to_matrix
+from candlemill.operators.dense import ArrowRows, day_numbers, to_matrix
 from candlemill.operators.fan_out import FanOut
-from candlemill.operators.groups import oversized_groups
+from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.settings import PORTFOLIO_TICKERS
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import materialize, short_lived_tables
 
 SHRINKAGE = 0.1
 
 _WEIGHT_SCHEMA = "watchlist_id bigint, ticker string, common_days bigint, weight double"
+_STATE_SCHEMA = (
+    "watchlist_id bigint, shards bigint, days array<int>, z array<double>, step array<double>, "
+    "least_error double, steps_taken int, is_done boolean"
+)
+_SUMS_SCHEMA = "watchlist_id bigint, least_deviation double, sums array<double>"
 _MAX_NEWTON_STEPS = 200
 
 
@@ -48,20 +53,38 @@ def _newton_sums(rows: np.ndarray, z: np.ndarray) -> np.ndarray:
     return np.vstack([y @ rows, (rows.T * (y**2 / (1 + SHRINKAGE * y**2))) @ rows]).ravel()
 
 
-def _solve(sums_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The ``z`` that implies itself. A step that does not lessen the error is halved."""
-    z, step, least_error = np.zeros(size), np.zeros(size), np.inf
-    for _ in range(_MAX_NEWTON_STEPS):
-        sums = sums_at(z + step).reshape(size + 1, size)
-        residual = sums[0] - (z + step)
-        if np.linalg.norm(residual) < least_error:
-            z, least_error = z + step, np.linalg.norm(residual)
-            step = np.linalg.solve(np.eye(size) + sums[1:], residual)
-        else:
-            step = step / 2
-        if np.linalg.norm(step) <= 1e-10 * (1 + np.linalg.norm(z)):
-            return z + step
-    raise ArithmeticError("the risk parity weights did not converge")
+@dataclass(frozen=True)
+class _Newton:
+    """The search for the ``z`` that implies itself. A step that lessens no error is halved."""
+
+    z: np.ndarray
+    step: np.ndarray
+    least_error: float = np.inf
+    steps_taken: int = 0
+
+    @classmethod
+    def start(cls, size: int) -> "_Newton":
+        return cls(np.zeros(size), np.zeros(size))
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.z + self.step
+
+    @property
+    def is_done(self) -> bool:
+        is_short = np.linalg.norm(self.step) <= 1e-10 * (1 + np.linalg.norm(self.z))
+        return bool(self.steps_taken and is_short)
+
+    def advanced(self, sums: np.ndarray) -> "_Newton":
+        """The next state, given all members' `_newton_sums` at the `trial`."""
+        if self.steps_taken == _MAX_NEWTON_STEPS:
+            raise ArithmeticError("the risk parity weights did not converge")
+        implied, *jacobian = sums.reshape(-1, len(self.z))
+        residual = implied - self.trial
+        if not (error := np.linalg.norm(residual)) < self.least_error:
+            return _Newton(self.z, self.step / 2, self.least_error, self.steps_taken + 1)
+        step = np.linalg.solve(np.eye(len(self.z)) + jacobian, residual)
+        return _Newton(self.trial, step, error, self.steps_taken + 1)
 
 
 def _weight_rows(members: ArrowRows, common_days: int, weights: np.ndarray) -> ArrowRows:
@@ -79,39 +102,85 @@ def _weigh_in_task(members: pa.Table, min_days: int) -> pa.Table:
         return _weight_rows(members.slice(0, 0), 0, np.empty(0))
     # Rotating the days leaves a short list with no more unknowns than members.
     rows = np.linalg.qr(_factor_rows(returns).T, mode="r").T
-    z = _solve(functools.partial(_newton_sums, rows), rows.shape[1])
-    weights = _exposures(rows, z) / returns.std(axis=1)
+    search = _Newton.start(rows.shape[1])
+    while not search.is_done:
+        search = search.advanced(_newton_sums(rows, search.trial))
+    weights = _exposures(rows, search.trial) / returns.std(axis=1)
     return _weight_rows(members, returns.shape[1], weights / weights.sum())
 
 
-def _weigh_across_tasks(members: DataFrame, min_days: int) -> DataFrame | None:
-    """The same for one long list, with a Spark job for each sum over its members."""
-    traded = members.select(F.explode("date").alias("date")).groupBy(F.unix_date("date")).count()
-    days, counts = np.array(sorted(traded.collect())).T
-    is_common = counts == members.count()
-    common_days = int(is_common.sum())
-
-    def returns(chunk: pa.RecordBatch) -> np.ndarray:
-        return to_matrix(chunk, "log_return", days)[:, is_common]
-
-    def count_constant(chunk: pa.RecordBatch) -> np.ndarray:
-        return (returns(chunk).std(axis=1, ddof=1) < MIN_DEVIATION).sum(keepdims=True)
-
-    def sums_at(z: np.ndarray) -> np.ndarray:
-        return sum_over_rows(members, lambda chunk: _newton_sums(_factor_rows(returns(chunk)), z))
-
-    if common_days < min_days or sum_over_rows(members, count_constant).any():
-        return None
-    solution = _solve(sums_at, common_days)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = returns(batch)
-            weights = _exposures(_factor_rows(matrix), solution) / matrix.std(axis=1)
-            yield _weight_rows(batch, common_days, weights)
-
-    unscaled = materialize(members.mapInArrow(weigh, _WEIGHT_SCHEMA))
-    return unscaled.withColumn("weight", F.col("weight") / unscaled.agg(F.sum("weight")).scalar())
+def _shard_returns(members: pa.Table, state: pa.Table) -> tuple[np.ndarray, _Newton]:
+    """Some members' returns on their list's common days, and the state of the list's search."""
+    traded = np.unique(day_numbers(members))
+    is_common = np.isin(traded, state["days"][0].values)
+    return to_matrix(members, "log_return", traded)[:, is_common], _search_of(state)
+
+
+def _search_of(state: pa.Table) -> _Newton:
+    (row,) = state.to_pylist()
+    z, step = np.array(row["z"]), np.array(row["step"])
+    return _Newton(z, step, row["least_error"], row["steps_taken"])
+
+
+def _shard_sums(members: pa.Table, state: pa.Table) -> pa.Table:
+    returns, search = _shard_returns(members, state)
+    deviations = returns.std(axis=1, ddof=1)
+    sums = _newton_sums(_factor_rows(returns[deviations >= MIN_DEVIATION]), search.trial)
+    results = {"least_deviation": [deviations.min()], "sums": [sums]}
+    return pa.table({"watchlist_id": state["watchlist_id"], **results})
+
+
+def _advance(shards: pa.Table, state: pa.Table) -> pa.Table:
+    """A list's state after one more step; none if one of its members never moves."""
+    if not shards.num_rows:
+        return state
+    if np.min(shards["least_deviation"]) < MIN_DEVIATION:
+        return state.slice(0, 0)
+    search = _search_of(state).advanced(sum(sums.values.to_numpy() for sums in shards["sums"]))
+    row = state.to_pylist()[0] | asdict(search) | {"is_done": search.is_done}
+    return pa.Table.from_pylist([row], state.schema)
+
+
+def _shard_weights(members: pa.Table, state: pa.Table) -> pa.Table:
+    returns, search = _shard_returns(members, state)
+    weights = _exposures(_factor_rows(returns), search.trial) / returns.std(axis=1)
+    return _weight_rows(members, returns.shape[1], weights)
+
+
+def _weigh_across_tasks(members: DataFrame, min_days: int) -> DataFrame:
+    """The same for long lists, each cut into shards. One Spark job advances all of them a step."""
+    spark, shard = members.sparkSession, ["watchlist_id", "shard"]
+    shards = F.ceil(F.col(GROUP_SIZE) / PORTFOLIO_TICKERS.of(spark)).alias("shards")
+    members = materialize(members.withColumn("shard", F.pmod(F.xxhash64("ticker"), shards)))
+
+    def per_shard(states: DataFrame, work: Callable, schema: str) -> DataFrame:
+        copies = states.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        copies = copies.join(members.select(*shard), shard, "left_semi").groupBy(*shard)
+        own = members.join(states.select("watchlist_id"), "watchlist_id", "left_semi")
+        return own.groupBy(*shard).cogroup(copies).applyInArrow(work, schema)
+
+    zeros = F.array_repeat(F.lit(0.0), F.size("days"))
+    starts = (
+        members.select("watchlist_id", GROUP_SIZE, F.explode("date").alias("date"))
+        .groupBy("watchlist_id", GROUP_SIZE, "date")
+        .count()
+        .where(F.col("count") == F.col(GROUP_SIZE))
+        .groupBy("watchlist_id", shards)
+        .agg(F.collect_list(F.unix_date("date")).alias("days"))
+        .where(F.size("days") >= min_days)
+        .withColumns({"z": zeros, "step": zeros, "least_error": F.lit(np.inf)})
+        .withColumns({"steps_taken": F.lit(0), "is_done": F.lit(False)})
+    )
+    with short_lived_tables(spark) as keep:
+        states = keep(starts)
+        while not (unsolved := states.where(~F.col("is_done"))).isEmpty():
+            sums = keep(per_shard(unsolved, _shard_sums, _SUMS_SCHEMA)).groupBy("watchlist_id")
+            both = sums.cogroup(states.groupBy("watchlist_id"))
+            states = keep(both.applyInArrow(_advance, _STATE_SCHEMA))
+        unscaled = materialize(per_shard(states, _shard_weights, _WEIGHT_SCHEMA))
+    totals = unscaled.groupBy("watchlist_id").agg(F.sum("weight").alias("total"))
+    scaled = unscaled.join(totals, "watchlist_id")
+    return scaled.withColumn("weight", F.col("weight") / F.col("total")).drop("total")
 
 
 def equal_risk_weights(
@@ -137,9 +206,7 @@ def equal_risk_weights(
         .groupBy("watchlist_id")
         .applyInArrow(lambda table: _weigh_in_task(table, min_days), _WEIGHT_SCHEMA)
     )
-    for long_list in long_lists.toLocalIterator():
-        own = members.where(F.col("watchlist_id") == long_list.watchlist_id)
-        own_weights = _weigh_across_tasks(materialize(own.join(series, "ticker")), min_days)
-        if own_weights is not None:
-            weights = weights.union(own_weights)
-    return weights
+    if long_lists.isEmpty():
+        return weights
+    of_long_lists = FanOut(members.join(long_lists, "watchlist_id"), "ticker").join(series)
+    return weights.union(_weigh_across_tasks(of_long_lists, min_days))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import by_ticker, trailing_sum
+from candlemill.sources.files import Folder
 from candlemill.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -57,16 +58,19 @@ def fit_and_store(
     features: Sequence[str],
     neutral_labels: Sequence[float],
     path: str,
+    weight: Column | float = 1.0,
 ) -> None:
-    """Fit a model to the ``label`` of the examples and save it.
+    """Fit a model to the ``label`` of the examples, each with its ``weight``, and save it.
 
     Featureless examples with the ``neutral_labels`` act as a weak prior: a history too short to
     learn from gives a neutral model instead of an error.
     """
     label = F.explode(F.lit(list(neutral_labels))).alias("label")
-    prior = examples.sparkSession.range(1).select(label, *(F.lit(0.0) for _ in features))
-    training = with_feature_vector(examples.select("label", *features).union(prior), features)
-    estimator.fit(training).write().overwrite().save(path)
+    prior = examples.sparkSession.range(1).select(label, F.lit(1.0), *[F.lit(0.0)] * len(features))
+    weighted = examples.select("label", F.lit(weight).alias("weight"), *features)
+    training = with_feature_vector(weighted.union(prior), features)
+    with Folder(examples.sparkSession, path).replacement() as draft:
+        estimator.fit(training).save(draft)
 
 
 def scored(predictions: DataFrame, metric: str, scores: DataFrame, path: str) -> Backtest:

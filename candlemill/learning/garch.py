@@ -16,7 +16,6 @@ from candlemill.operators.dense import decayed_sums
 
 _LOWER, _UPPER = np.array([1e-6, 0.0, 0.0]), np.array([np.inf, 0.9999, 1.0])
 _START_ALPHAS, _START_BETAS = (0, 0.05, 0.1, 0.2), (0, 0.6, 0.75, 0.85, 0.92)
-_MAX_STEPS = 50
 _MIN_GAIN = 1e-4
 
 _FIT_COLUMNS = ("omega", "alpha", "beta", "log_likelihood", "next_volatility_pct")
@@ -62,7 +61,8 @@ def fit_garch(returns_pct: np.ndarray) -> tuple[float, ...]:
     ]
     best = max(starts, key=lambda start: _log_likelihood(squares, start))
     likelihood = _log_likelihood(squares, best)
-    for _ in range(_MAX_STEPS):
+    # Every step gains at least _MIN_GAIN, and the least omega bounds the likelihood, so this ends.
+    while True:
         step = _scoring_step(squares, best)
         trials = (np.clip(best + step / 2**halvings, _LOWER, _UPPER) for halvings in range(10))
         better = (t for t in trials if _log_likelihood(squares, t) > likelihood + _MIN_GAIN)

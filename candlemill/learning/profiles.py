@@ -1,6 +1,5 @@
 """Tickers clustered by yearly return and volatility."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,6 @@ from candlemill.functions.periods import TRADING_DAYS_PER_YEAR, annualised
 from candlemill.operators.ranking import POSITION, with_position
 from candlemill.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 Point = tuple[float, float]
 
 _AXES = {"x": "annual_return", "y": "annual_volatility"}
@@ -73,8 +70,7 @@ def _settled_centres(points: DataFrame, centres: list[Point], max_moves: float)
         spare = max(cluster.farthest for cluster in clusters)[1:]
         means = {cluster.cluster: tuple(cluster.mean) for cluster in clusters}
         centres = [means.get(index, spare) for index in range(len(centres))]
-    log.warning("the risk clusters had not settled after %d passes", _MAX_PASSES)
-    return complete or centres
+    raise ArithmeticError(f"the risk clusters did not settle in {_MAX_PASSES} passes")
 
 
 def risk_profiles(

@@ -23,14 +23,21 @@ from candlemill.settings import MATRIX_TICKERS
 from candlemill.sources.scratch import materialize
 
 _OBSERVED = ("move", "range")
-# Left free, the states would flip daily between small and large moves. A regime lasts for weeks.
-_MAX_SWITCH = 0.02
-_MIN_SWITCH = 1e-4
 _MIN_VARIANCE = 1e-3
-_MAX_PASSES = 20
 _TOLERANCE = 2e-3
 
 
+@dataclass(frozen=True)
+class SwitchPrior:
+    """The belief that a regime lasts for weeks, without which states would flip with each move.
+
+    It counts as ``weight`` further days per observed one, on which a regime ends with ``chance``.
+    """
+
+    chance: float = 0.02
+    weight: float = 3.0
+
+
 def _observations(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Values by ticker, day and feature, NaN where there is none, and which days exist."""
     lengths = np.asarray(chunk["date"].value_lengths())
@@ -86,7 +93,7 @@ class RegimeModel:
             ]
         )
 
-    def refitted(self, statistics: np.ndarray) -> "RegimeModel":
+    def refitted(self, statistics: np.ndarray, prior: SwitchPrior) -> "RegimeModel":
         """The model that explains the summed `statistics` best. It counts itself as one day."""
         by_state = statistics.reshape(2, -1)
         days, ends = by_state[:, 0], by_state[:, 1]
@@ -94,7 +101,8 @@ class RegimeModel:
         means = (sums + self.means) / (weights + 1)
         scatter = (squares - 2 * means * sums + means**2 * weights).sum(axis=0)
         variances = (scatter + self.variances) / (weights.sum(axis=0) + 1)
-        switch = ((ends + self.switch) / (days + 1)).clip(_MIN_SWITCH, _MAX_SWITCH)
+        observed = (ends + self.switch) / (days + 1)
+        switch = (observed + prior.weight * prior.chance) / (1 + prior.weight)
         return RegimeModel(means, variances.clip(_MIN_VARIANCE), switch)
 
 
@@ -111,18 +119,22 @@ def regime_features(bars: DataFrame) -> DataFrame:
     return pack_series(rows, *_OBSERVED)
 
 
-def fit_regimes(features: DataFrame) -> RegimeModel:
-    """Expectation-maximisation, with one Spark job per pass."""
+def fit_regimes(
+    features: DataFrame, prior: SwitchPrior = SwitchPrior(), max_passes: int = 500
+) -> RegimeModel:
+    """Expectation-maximisation, with one Spark job per pass. It converges or raises."""
     model = RegimeModel(
         means=np.array([[-0.1, 0.0], [0.4, 0.5]]),
         variances=np.full(2, 0.2),
-        switch=np.full(2, _MAX_SWITCH),
+        switch=np.full(2, prior.chance),
     )
-    for _ in range(0 if features.isEmpty() else _MAX_PASSES):
-        previous, model = model, model.refitted(sum_over_rows(features, model.statistics))
+    if features.isEmpty():
+        return model
+    for _ in range(max_passes):
+        previous, model = model, model.refitted(sum_over_rows(features, model.statistics), prior)
         if np.abs(model.means - previous.means).max() < _TOLERANCE:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"the regimes did not converge in {max_passes} passes")
 
 
 def label_regimes(features: DataFrame, model: RegimeModel) -> DataFrame:
@@ -153,7 +165,7 @@ def label_regimes(features: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
-def daily_regimes(bars: DataFrame) -> DataFrame:
+def daily_regimes(bars: DataFrame, prior: SwitchPrior = SwitchPrior()) -> DataFrame:
     """Learn the regimes from all bars and label every one of them."""
     features = materialize(regime_features(bars))
-    return label_regimes(features, fit_regimes(features))
+    return label_regimes(features, fit_regimes(features, prior))

@@ -26,12 +26,14 @@ from candlemill.learning.backtest import (
 from candlemill.sources.scratch import materialize
 
 HORIZON = 30
+# As the logarithm of an outcome over its ticker's long-run level.
+TYPICAL_MISS = 0.4
 
 _LONG_RUN = 250
 _FEATURES = {f"{name}_{n}": (name, n) for name in ("move", "range") for n in (5, 15, 30, 90)}
 # Keeps the logarithms of a ticker that never moves finite.
 _FLOOR = 1e-6
-# A factor of two either way. Beyond it lie splits and frozen quotes, which teach nothing.
+# Features are held within a factor of two either way, so that no forecast runs off.
 _MAX_LOG_RATIO = math.log(2)
 
 
@@ -73,14 +75,19 @@ def volatility_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def train(features: DataFrame, cutoff: Column, model_path: str) -> None:
-    """Fit and store the model, from outcomes that were known by the cutoff."""
-    label = _log_ratio(F.col("actual_pct"), F.col("level_pct"))
-    examples = features.withColumn("label", label).where(
-        (F.col("known_on") <= cutoff) & (F.abs("label") < _MAX_LOG_RATIO)
-    )
-    regression = LinearRegression(solver="normal", regParam=1e-3)
-    fit_and_store(regression, examples, list(_FEATURES), (-0.1, 0.1), model_path)
+def train(
+    features: DataFrame, cutoff: Column, model_path: str, typical_miss: float = TYPICAL_MISS
+) -> None:
+    """Fit and store the model, from all outcomes that were known by the cutoff.
+
+    Splits and frozen quotes give outcomes that are wildly off their ticker's level. Each outcome
+    therefore weighs as in a Cauchy loss: half at ``typical_miss``, and ever less beyond it.
+    """
+    label = F.log((F.col("actual_pct") + _FLOOR) / (F.col("level_pct") + _FLOOR))
+    weight = 1 / (1 + (label / typical_miss) ** 2)
+    examples = features.where(F.col("known_on") <= cutoff).withColumn("label", label)
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    fit_and_store(regression, examples, list(_FEATURES), (-0.1, 0.1), model_path, weight)
 
 
 def predict(features: DataFrame, model_path: str) -> DataFrame:

@@ -149,6 +149,16 @@ def test_peers(spark, folder):
     assert peer_recall(spark, folder) >= 0.8
 
 
+def test_a_memory_setting_does_not_change_the_peers(spark, sample, configure):
+    def peers():
+        found = QUERIES["approx_correlated_peers"](spark, sample)
+        return sorted(found.drop("similarity").collect())
+
+    usual = peers()
+    configure(settings.MATRIX_TICKERS, 2)
+    assert peers() == usual
+
+
 def test_peers_in_sectors_with_a_crowd_of_copies(spark, tmp_path, configure):
     configure(settings.MATRIX_TICKERS, 10)
     random = np.random.default_rng(2)

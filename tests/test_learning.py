@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.data_folder import DataFolder
-from candlemill.learning import outperformance, queries, volatility_forecast
+from candlemill.learning import outperformance, profiles, queries, regimes, volatility_forecast
 from tests.support import assert_same_rows, bar, day, local_bars, series, stored, write_folder
 
 
@@ -59,6 +59,24 @@ def test_volatility_forecasts_beat_the_trailing_value(spark, folder):
     assert errors.predicted_pct <= 0.95 * errors.trailing_pct
 
 
+def test_the_forecast_learns_from_every_outcome(spark, odd, monkeypatch):
+    fits = []
+    monkeypatch.setattr(volatility_forecast, "fit_and_store", lambda *given: fits.append(given))
+    features = volatility_forecast.volatility_features(DataFolder(spark, odd).bars)
+    volatility_forecast.train(features, F.lit(day(9_999)), "unused")
+    ((_, examples, *_, weight),) = fits
+    assert examples.where(weight > 0).count() == features.dropna(subset="known_on").count()
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, odd, monkeypatch):
+    bars = DataFolder(spark, odd).bars
+    with pytest.raises(ArithmeticError, match="regimes"):
+        regimes.fit_regimes(regimes.regime_features(bars), max_passes=1)
+    monkeypatch.setattr(profiles, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="clusters"):
+        profiles.risk_profiles(bars)
+
+
 def test_outperformance_labels(spark, folder):
     bars = local_bars(folder)
     growths = bars.groupby("date").growth
@@ -69,6 +87,9 @@ def test_outperformance_labels(spark, folder):
     fixed = ["ticker", "date", "outperformed"]
     assert_same_rows(result[fixed].to_numpy(), expected[fixed].to_numpy())
     assert result.probability.between(0, 1).all()
+    if len(scored := result.merge(bars[["ticker", "date", "growth"]])) >= 2_000:
+        baseline = area_under_roc(-scored.growth, scored.outperformed)
+        assert area_under_roc(scored.probability, scored.outperformed) >= baseline - 0.01
 
 
 def test_a_rebound_is_learned(spark, tmp_path):
@@ -96,10 +117,10 @@ def test_predictions_do_not_depend_on_later_bars(spark, odd, tmp_path, model, ou
 
 def test_risk_clusters_are_settled_and_beat_bands_of_volatility(spark, folder):
     returns = local_bars(folder).groupby("ticker").log_return
-    profiles = pd.DataFrame({"mean": 252 * returns.mean(), "deviation": 252**0.5 * returns.std()})
+    moments = pd.DataFrame({"mean": 252 * returns.mean(), "deviation": 252**0.5 * returns.std()})
     result = queries.cluster_risk_profiles(spark, folder).toPandas()
     result = result.sort_values(["annual_volatility", "ticker"])
-    assert_same_rows(result.iloc[:, :3].to_numpy(), profiles[returns.count() >= 60].itertuples())
+    assert_same_rows(result.iloc[:, :3].to_numpy(), moments[returns.count() >= 60].itertuples())
 
     points = result[["annual_return", "annual_volatility"]]
     points = (points - points.mean()) / points.std(ddof=0)
