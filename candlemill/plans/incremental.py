@@ -1,11 +1,12 @@
 """Keep the marts current after new, late and corrected bars, without rebuilding them.
 
+Each stored close names its delivery, so the latest wins in whatever order updates bring them.
 An update commits the marts first and the inputs that it compares against last. If it dies in
 between, the next attempt finds the same changes again, and writing them twice does no harm.
 """
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,20 +19,58 @@ from candlemill.models.performance import (
     performance_against,
 )
 from candlemill.models.rolling import MovingAverages, RollingMart, Volatility, with_measures
-from candlemill.schemas import BAR_KEY, PRICE
+from candlemill.schemas import BAR_KEY, INPUT_SCHEMAS, PRICE
 from candlemill.session import side_by_side, task_count
-from candlemill.sources.deliveries import latest_deliveries
+from candlemill.settings import LISTED_TICKERS
+from candlemill.sources.deliveries import DELIVERY_ORDER, latest_deliveries
 from candlemill.sources.partitioned import KeyedTable, bar_table
 from candlemill.sources.scratch import Materialize, materialize
 
-CLOSES_SCHEMA = f"date date, ticker string, close {PRICE}"
+CLOSES_SCHEMA = (
+    f"date date, ticker string, close {PRICE}, fetched_at timestamp_ntz, delivery_id bigint"
+)
 
+_CLOSES = ("date", "ticker", "close")
 # Two full quarters and the running one hold more trading days than the longest window.
 _RECENT_QUARTERS = 3
 
 
+class FirstDates:
+    """Each ticker's first stored date, which tells in which partitions it cannot have rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema, earliness = "ticker string, date date", -F.unix_date("date")
+        self._table = KeyedTable(spark, path, schema, ["ticker"], precedence=earliness)
+
+    def note(self, bars: DataFrame) -> None:
+        """Take note of bars before they are stored. A date that is too early only costs a scan."""
+        firsts = bars.groupBy("ticker").agg(F.min("date").alias("date"))
+        known = self._table.read().toDF("known_ticker", "known_date")
+        is_known = [F.col("ticker") == F.col("known_ticker"), F.col("date") >= F.col("known_date")]
+        self._table.upsert(firsts.join(known, is_known, "left_anti"))
+
+    def read(self) -> DataFrame:
+        """The ``ticker`` and its first ``date``."""
+        return self._table.read()
+
+
+def histories(table: KeyedTable, starts: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """The rows of some tickers in these partitions, given each ``ticker`` with its first ``date``.
+
+    Partitions before the earliest of those dates are not opened. Of a few tickers, only the pages
+    that hold them are read.
+    """
+    limit = LISTED_TICKERS.of(table.spark)
+    few = starts.select("ticker", table.partition).orderBy("date").limit(limit + 1).collect()
+    rows = table.read(part for part in partitions if few and part >= few[0][1])
+    if len(few) <= limit:
+        return rows.where(F.col("ticker").isin([start.ticker for start in few]))
+    return rows.join(starts, "ticker", "left_semi")
+
+
 def history_around(
     table: KeyedTable,
+    first_dates: DataFrame,
     changes: DataFrame,
     reach: int,
     precedence: Sequence[str] = (),
@@ -40,24 +79,26 @@ def history_around(
     """The changes, merged into enough stored rows of their tickers to recompute what they affect.
 
     Most tickers change only in their newest days and need only recent partitions. Older ones are
-    consulted for the tickers with fewer than ``reach`` recent rows before their first change.
+    consulted for tickers with fewer than ``reach`` recent rows before their first change, if their
+    `FirstDates` say that they have any older row.
 
     A change replaces the stored row of its date, unless that is greater in ``precedence``.
     ``is_affected`` marks each change that took effect and the ``reach`` rows after it.
     """
 
-    def stored(partitions: Sequence[str], tickers: DataFrame) -> DataFrame:
-        rows = table.read(partitions).join(tickers, "ticker", "left_semi")
+    def unchanged(rows: DataFrame) -> DataFrame:
         return rows.select(*changes.columns, F.lit(False).alias("is_change"))
 
     in_order = Window.partitionBy("ticker").orderBy("date", *precedence, "is_change")
     partitions = table.partitions()
-    rows = stored(partitions[-_RECENT_QUARTERS:], changes).union(changes.select("*", F.lit(True)))
+    recent = table.read(partitions[-_RECENT_QUARTERS:]).join(changes, "ticker", "left_semi")
+    rows = unchanged(recent).union(changes.select("*", F.lit(True)))
     if older := partitions[:-_RECENT_QUARTERS]:
         # The row before a change may be the one that it replaces, hence one more than the reach.
         is_cold = F.col("is_change") & (F.row_number().over(in_order) <= reach + 1)
-        cold = rows.withColumn("is_cold", is_cold).where("is_cold").select("ticker").distinct()
-        rows = rows.union(stored(older, keep(cold)))
+        cold = rows.withColumn("is_cold", is_cold).where("is_cold")
+        starts = first_dates.where(table.partition <= older[-1]).join(cold, "ticker", "left_semi")
+        rows = rows.union(unchanged(histories(table, keep(starts), older)))
 
     last_change = F.max(F.when(F.col("is_change"), F.col("row"))).over(so_far(by_ticker()))
     return (
@@ -81,10 +122,38 @@ def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _changed_closes(closes: KeyedTable, deliveries: DataFrame) -> DataFrame:
-    stored = closes.read(closes.partitions_of(deliveries))
-    winners = latest_deliveries(deliveries, "close").select(stored.columns)
-    return materialize(differences(winners, stored).drop("change_type"))
+def _newer_deliveries(closes: KeyedTable, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each bar's latest delivery unless a later one is stored, and those that change its close."""
+    winners = materialize(latest_deliveries(deliveries, "close"))
+    delivery = F.struct(*DELIVERY_ORDER)
+    stored = closes.read(closes.partitions_of(winners)).select(
+        *BAR_KEY, delivery.alias("stored_delivery"), F.col("close").alias("stored_close")
+    )
+    # A bar that came from no delivery has nulls there, which are less than any delivery.
+    is_newer = F.coalesce(delivery > F.col("stored_delivery"), F.lit(True))
+    newer = materialize(winners.join(stored, list(BAR_KEY), "left").where(is_newer))
+    changes = newer.where(~F.col("close").eqNullSafe(F.col("stored_close")))
+    return newer, changes.select(*_CLOSES)
+
+
+def apply_new_files(
+    spark: SparkSession, log_path: str, ledger_path: str, apply: Callable[[DataFrame], object]
+) -> int:
+    """Hand ``apply`` the deliveries in those files of a log that it has not had, and count them.
+
+    The log is one Parquet file or a folder of them. A file that was written again counts as new.
+    """
+    ledger = KeyedTable(spark, ledger_path, "file_path string, stamp string", ["file_path"])
+    # Only the listing is read here, not the contents.
+    files = spark.read.load(log_path, "binaryFile", recursiveFileLookup=True).select(
+        F.col("path").alias("file_path"),
+        F.concat_ws(" ", "length", F.unix_micros("modificationTime")).alias("stamp"),
+    )
+    new = materialize(files.subtract(ledger.read()))
+    if paths := [file.file_path for file in new.collect()]:
+        apply(spark.read.schema(INPUT_SCHEMAS["bar_deliveries"]).parquet(*paths))
+        ledger.upsert(new)
+    return len(paths)
 
 
 class RollingMarts:
@@ -96,6 +165,7 @@ class RollingMarts:
         self._spark = spark
         self._marts = marts or {"moving_averages": MovingAverages(), "volatility": Volatility()}
         self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA)
+        self.first_dates = FirstDates(spark, f"{root}/first_dates")
         self.tables = {
             name: bar_table(spark, f"{root}/{name}", mart.schema)
             for name, mart in self._marts.items()
@@ -108,19 +178,20 @@ class RollingMarts:
     def rebuild(self, bars: DataFrame) -> None:
         """Store the bars' closes and every mart in full."""
         self.closes.replace(bars)
-        closes = self.closes.read().repartition(task_count(self._spark), "ticker")
+        closes = self.closes.read().select(*_CLOSES).repartition(task_count(self._spark), "ticker")
 
         def write(name: str) -> None:
             mart = self._marts[name]
             self.tables[name].replace(mart.finish(mart.add_measures(closes, by_ticker())))
 
+        self.first_dates.note(self.closes.read())
         side_by_side(self._spark, *(functools.partial(write, name) for name in self._marts))
 
     def update(self, deliveries: DataFrame) -> dict[str, DataFrame]:
         """Apply the latest delivery of each bar, and return the `differences` of each mart."""
-        changes = _changed_closes(self.closes, deliveries)
+        newer, changes = _newer_deliveries(self.closes, deliveries)
         reach = max(mart.reach for mart in self._marts.values())
-        history = history_around(self.closes, changes, reach)
+        history = history_around(self.closes, self.first_dates.read(), changes, reach)
         measured = with_measures(history, by_ticker(), self._marts.values())
         affected = materialize(measured.where("is_affected"))
         partitions = self.closes.partitions_of(affected)
@@ -132,9 +203,9 @@ class RollingMarts:
             return differences(fresh, before)
 
         merges = (functools.partial(merge, name) for name in self._marts)
-        updates = dict(zip(self._marts, side_by_side(self._spark, *merges), strict=True))
-        self.closes.upsert(changes)
-        return updates
+        _, *updates = side_by_side(self._spark, lambda: self.first_dates.note(changes), *merges)
+        self.closes.upsert(newer)
+        return dict(zip(self._marts, updates, strict=True))
 
 
 class PerformanceMart:
@@ -162,7 +233,7 @@ class PerformanceMart:
         A changed close can move every rank of its date, and a changed anchor every rank on all
         dates of its ticker. Those dates are ranked again; the others are left alone.
         """
-        changes = _changed_closes(self.closes, deliveries)
+        newer, changes = _newer_deliveries(self.closes, deliveries)
         old_anchors = self.anchors.read()
         began_earlier = [
             F.col("old.ticker") == F.col("new.ticker"),
@@ -171,12 +242,14 @@ class PerformanceMart:
         moved = materialize(
             anchors(changes).alias("new").join(old_anchors.alias("old"), began_earlier, "left_anti")
         )
-        rebased = self.closes.read().join(moved, "ticker", "left_semi")
+        starts = old_anchors.join(moved, "ticker", "left_semi").toDF("ticker", "date", "close")
+        rebased = histories(self.closes, starts, self.closes.partitions())
         dates = materialize(changes.select("date").union(rebased.select("date")).distinct())
 
         partitions = self.closes.partitions_of(dates)
         closes = (
             self.closes.read(partitions)
+            .select(*_CLOSES)
             .join(dates, "date", "left_semi")
             .join(changes, list(BAR_KEY), "left_anti")
             .unionByName(changes)
@@ -188,5 +261,5 @@ class PerformanceMart:
         side_by_side(
             self._spark, lambda: self.table.upsert(updates), lambda: self.anchors.upsert(moved)
         )
-        self.closes.upsert(changes)
+        self.closes.upsert(newer)
         return updates

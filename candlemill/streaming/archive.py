@@ -1,8 +1,13 @@
 """The permanent record of the delivery stream."""
 
+import functools
+import operator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.periods import hour_start
 from candlemill.functions.text import canonical_ticker
 from candlemill.schemas import INPUT_SCHEMAS
 from candlemill.session import side_by_side
@@ -11,14 +16,37 @@ from candlemill.sources.partitioned import PartitionedTable
 from candlemill.sources.scratch import cached
 from candlemill.streaming.job import StreamJob
 
+BY_FETCH_TIME = ("fetched_at",)
+
+_MAX_SPANS = 16
+
+
+def stored_alongside(deliveries: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The rows of a table by fetch time that lie within the hours of these deliveries.
+
+    For each day, the span of its hours is pushed into the scan, which skips all other pages.
+    """
+    fetched_at, hour = F.col("fetched_at"), hour_start(F.col("fetched_at"))
+    ends = F.min(hour), F.max(hour) + F.lit(timedelta(hours=1))
+    days = deliveries.groupBy(table.partition, fetch_day())
+    spans = sorted(days.agg(*(end.cast("string") for end in ends)).collect())
+    if not spans:
+        return table.read([])
+    # A long backlog is read as one span, since a filter of many would cost more than it saves.
+    whole = [(spans[0][2], spans[-1][3])]
+    bounds = whole if len(spans) > _MAX_SPANS else [span[2:] for span in spans]
+    times = ([F.lit(text).cast("timestamp_ntz") for text in span] for span in bounds)
+    within = ((fetched_at >= start) & (fetched_at < stop) for start, stop in times)
+    return table.read({span[0] for span in spans}).where(functools.reduce(operator.or_, within))
+
 
 def unseen(deliveries: DataFrame, seen: PartitionedTable) -> DataFrame:
     """The deliveries that a table partitioned by fetch time does not hold yet, once each.
 
-    A resent row repeats its fetch time. However late it comes, only the ids in that one partition
-    have to be read to recognise it, and no state has to hold every id ever seen.
+    A resent row repeats its fetch time. However late it comes, only the ids of that hour have to
+    be read to recognise it, and no state has to hold every id ever seen.
     """
-    candidates = seen.read(seen.partitions_of(deliveries))
+    candidates = stored_alongside(deliveries, seen)
     return deliveries.distinct().join(candidates, "delivery_id", "left_anti")
 
 
@@ -28,9 +56,11 @@ class DeliveryArchive(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = INPUT_SCHEMAS["bar_deliveries"]
-        self.archive = PartitionedTable(spark, f"{root}/archive", schema, fetch_day())
+        self.archive = PartitionedTable(
+            spark, f"{root}/archive", schema, fetch_day(), BY_FETCH_TIME
+        )
         self.quarantine = PartitionedTable(
-            spark, f"{root}/quarantine", f"{schema}, reason string", fetch_week()
+            spark, f"{root}/quarantine", f"{schema}, reason string", fetch_week(), BY_FETCH_TIME
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_SCHEMAS
+from candlemill.settings import BATCH_BYTES
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import parquet_writer, read_table, table_path
 
@@ -14,11 +15,14 @@ _FILES_PER_BATCH = 4
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of Parquet files as they arrive in a folder, with the schema of an input table."""
+    """The rows of Parquet files as they arrive in a folder, with the schema of an input table.
+
+    A batch takes so many files, or else `BATCH_BYTES` of them; the others wait for the next.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from candlemill.models.performance import ANCHOR_SCHEMA, by_growth, indexed_perf
 from candlemill.models.rolling import MovingAverages
 from candlemill.operators.ranking import RANK, with_rank
 from candlemill.operators.rows import last_per_key
-from candlemill.plans.incremental import history_around
+from candlemill.plans.incremental import FirstDates, history_around
 from candlemill.schemas import BAR_KEY, PRICE
 from candlemill.sources.deliveries import DELIVERY_ORDER, outermost_bars, valid_deliveries
 from candlemill.sources.partitioned import KeyedTable, bar_table
@@ -67,6 +67,7 @@ class LiveMovingAverages(StreamJob):
         self.mart = mart
         schema = f"{mart.schema}, fetched_at timestamp_ntz, delivery_id bigint"
         self.table = bar_table(spark, f"{root}/moving_averages", schema)
+        self.first_dates = FirstDates(spark, f"{root}/first_dates")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_deliveries(stream).select(*BAR_KEY, *DELIVERY_ORDER, "close")
@@ -74,7 +75,9 @@ class LiveMovingAverages(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables(self.spark) as keep:
             latest = keep(last_per_key(batch, BAR_KEY, DELIVERY_ORDER))
-            history = history_around(self.table, latest, self.mart.reach, DELIVERY_ORDER, keep)
+            starts, reach = self.first_dates.read(), self.mart.reach
+            history = history_around(self.table, starts, latest, reach, DELIVERY_ORDER, keep)
+            self.first_dates.note(latest)
             self.table.upsert(self.mart.add_measures(history, by_ticker()).where("is_affected"))
 
     def result(self) -> DataFrame:

@@ -12,7 +12,7 @@ from candlemill.functions.windows import earlier, so_far
 from candlemill.sources.deliveries import fetch_week, valid_deliveries
 from candlemill.sources.partitioned import KeyedTable, PartitionedTable
 from candlemill.sources.scratch import cached
-from candlemill.streaming.archive import unseen
+from candlemill.streaming.archive import BY_FETCH_TIME, stored_alongside, unseen
 from candlemill.streaming.job import StreamJob
 
 # Longer than the pause from Friday's download to Monday's.
@@ -35,7 +35,7 @@ class FeedQuality(StreamJob):
             "hour_start timestamp_ntz, deliveries bigint, invalid_rows bigint, "
             "null_volumes bigint, ticker_count bigint, newest_date date"
         )
-        self.seen = PartitionedTable(spark, f"{root}/seen", seen, fetch_week())
+        self.seen = PartitionedTable(spark, f"{root}/seen", seen, fetch_week(), BY_FETCH_TIME)
         self.hours = KeyedTable(spark, f"{root}/hours", hours, ["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ class FeedQuality(StreamJob):
         # One row per clock hour, however many deliveries there are.
         touched = F.broadcast(batch.select(hour).distinct())
         return (
-            self.seen.read(self.seen.partitions_of(batch))
+            stored_alongside(batch, self.seen)
             .select("*", hour)
             .join(touched, "hour_start", "left_semi")
             .groupBy("hour_start")
@@ -105,7 +105,9 @@ class FeedSessions(StreamJob):
             "ticker string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "deliveries bigint, newest_date date"
         )
-        self.seen = PartitionedTable(spark, f"{root}/seen", _SEEN_SCHEMA, fetch_week())
+        self.seen = PartitionedTable(
+            spark, f"{root}/seen", _SEEN_SCHEMA, fetch_week(), BY_FETCH_TIME
+        )
         self.sessions = KeyedTable(spark, f"{root}/sessions", sessions, ["ticker"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

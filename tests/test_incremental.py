@@ -1,19 +1,32 @@
 """After an update, the stored marts equal a full rebuild."""
 
+import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from candlemill.models.performance import performance_mart
 from candlemill.models.rolling import MovingAverages, Volatility
 from candlemill.plans.incremental import (
     CLOSES_SCHEMA,
+    FirstDates,
     PerformanceMart,
     RollingMarts,
+    apply_new_files,
     history_around,
 )
 from candlemill.sources.partitioned import bar_table
-from tests.support import assert_same_rows, bar, column, day, input_table, series, stored
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bar,
+    column,
+    day,
+    input_table,
+    series,
+    stored,
+)
 
 BARS = [
     *series("DAILY", (10 + n % 7 for n in range(450))),
@@ -66,7 +79,7 @@ def test_rolling_marts(spark, tmp_path, deliveries, merged, monkeypatch):
     assert all(changes.isEmpty() for changes in marts.update(deliveries).values())
     for name, mart in {"moving_averages": MovingAverages(), "volatility": Volatility()}.items():
         assert_same_rows(marts.tables[name].read().collect(), mart.build(merged).collect())
-    assert_same_rows(marts.closes.read().collect(), merged.collect())
+    assert_same_rows(marts.closes.read().select(merged.columns).collect(), merged.collect())
 
 
 def test_performance_mart(spark, tmp_path, deliveries, merged, monkeypatch):
@@ -77,9 +90,49 @@ def test_performance_mart(spark, tmp_path, deliveries, merged, monkeypatch):
     assert_same_rows(mart.table.read().collect(), performance_mart(merged).collect())
 
 
-def test_a_new_bar_needs_only_recent_history_and_affects_only_itself(spark, tmp_path):
-    table = bar_table(spark, str(tmp_path), CLOSES_SCHEMA)
+def test_a_log_applied_in_shuffled_parts_gives_the_marts_of_its_latest_deliveries(spark, tmp_path):
+    draw = random.Random(7)
+    versions = [bar(draw.choice("AB"), draw.randrange(6), draw.randint(1, 3)) for _ in range(30)]
+    # The second delivery of C repeats the stored close, and must still outrank the third to arrive.
+    versions += [bar("C", 0, 50), bar("C", 0, 20), bar("C", 0, 50)]
+    log = [
+        row | {"delivery_id": n, "fetch_id": 1, "fetched_at": datetime(2025, 4, 1 + n // 2)}
+        for n, row in enumerate(versions)
+    ]
+    shuffled = draw.sample(log[:30], 30) + [log[30], log[32], log[31]]
+    rolling, ranked = RollingMarts(spark, f"{tmp_path}/a"), PerformanceMart(spark, f"{tmp_path}/b")
+    start = series("A", [9, 9], start=2)
+    for marts in (rolling, ranked):
+        marts.rebuild(closes(spark, start))
+        for part in range(3):
+            marts.update(input_table(spark, "bar_deliveries", shuffled[part::3]))
+
+    merged = closes(spark, {(row["ticker"], row["date"]): row for row in start + versions}.values())
+    for name, mart in {"moving_averages": MovingAverages(), "volatility": Volatility()}.items():
+        assert_same_rows(rolling.tables[name].read().collect(), mart.build(merged).collect())
+    assert_same_rows(ranked.table.read().collect(), performance_mart(merged).collect())
+
+
+def test_each_file_of_a_log_is_applied_once(spark, tmp_path):
+    (log := tmp_path / "log").mkdir()
+    applied = []
+    for name, number in [("a", 1), ("b", 2), (None, None), ("a", 3)]:
+        if name:
+            rows = arrow_table("bar_deliveries", [{"delivery_id": number}] * number)
+            pq.write_table(rows, log / f"{name} 100%.parquet")
+        apply_new_files(spark, str(log), f"{log}-seen", lambda new: applied.append(new.count()))
+    assert applied == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("ticker", "first_day", "quarters"), [("DAILY", 182, 3), ("NEW", 450, 3), ("LATE", 100, 4)]
+)
+def test_a_new_bar_opens_only_the_quarters_it_needs(spark, tmp_path, ticker, first_day, quarters):
+    table = bar_table(spark, f"{tmp_path}/closes", CLOSES_SCHEMA)
+    starts = FirstDates(spark, f"{tmp_path}/first_dates")
     table.replace(closes(spark, BARS))
-    history = history_around(table, closes(spark, [bar("DAILY", 450, 99)]), reach=89)
-    assert column(history, "date")[0] == day(182)
+    starts.note(table.read())
+    history = history_around(table, starts.read(), closes(spark, [bar(ticker, 450, 99)]), reach=89)
+    assert column(history, "date")[0] == day(first_day)
     assert column(history.where("is_affected"), "date") == [day(450)]
+    assert len({path.split("/")[-2] for path in history.inputFiles()}) == quarters
