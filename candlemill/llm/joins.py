@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.bloom import BloomFilter
 from candlemill.llm.corpus import stored, text_of
-from candlemill.session import task_count
+from candlemill.operators.salting import salted_join
 
 GROUP_ROWS = "group_rows"
 MAX_HOT_GROUPS = 10_000
@@ -27,20 +27,8 @@ def join_to_groups(
     return rows.join(hot, key).unionByName(others)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
-    """The inner join of rows, of which any number may share a key, with a table of wide rows.
-
-    The rows of a key are dealt into lanes by their ``salt`` column, and the table's row is copied
-    to just those lanes that ask for it.
-    """
-    lane = F.pmod(F.xxhash64(salt), task_count(rows.sparkSession))
-    salted = rows.withColumn("lane", lane)
-    copies = salted.select(key, "lane").distinct().join(table, key)
-    return salted.join(copies, [key, "lane"]).drop("lane")
-
-
 def crowded(entries: DataFrame, min_entries: int) -> DataFrame:
-    """The entries whose ``bucket`` has at least so many, and a few others. Only keys are shuffled."""
+    """The entries of each ``bucket`` with at least so many, and a few others, unshuffled."""
     sizes = entries.groupBy("bucket").count()
     buckets = stored(sizes.where(F.col("count") >= min_entries).select("bucket"))
     key = F.xxhash64("bucket")
@@ -54,17 +42,17 @@ def with_leader(entries: DataFrame) -> DataFrame:
     return led.where(F.col("leader") != F.col("member"))
 
 
-def with_both_texts(pairs: DataFrame, table: DataFrame) -> DataFrame:
+def with_both_texts(pairs: DataFrame, table: DataFrame, key: Column, text: Column) -> DataFrame:
     """Add ``earlier_text`` and ``later_text`` to stored pairs of keys ``earlier`` and ``later``.
 
-    The table has a ``key`` and a ``text``. It is scanned once, and only the texts that a Bloom
-    filter of the pairs lets through are shuffled. The earlier key may be hot.
+    The table is scanned once. Only for keys that a Bloom filter of the pairs lets through is the
+    text, or what stands for it, computed and shuffled. The earlier key may be hot.
     """
-    key = F.xxhash64("key")
     ends = pairs.select(F.explode(F.array("earlier", "later")).alias("key"))
-    wanted = stored(BloomFilter(ends, key).possible(table, key).select("key", "text"))
-    half = salted_join(pairs, wanted.toDF("earlier", "earlier_text").distinct(), "earlier", "later")
-    return half.join(wanted.toDF("later", "later_text").distinct(), "later")
+    possible = BloomFilter(ends, F.xxhash64("key")).possible(table, F.xxhash64(key))
+    wanted = stored(possible.select(key.alias("key"), text.alias("text")).distinct())
+    half = salted_join(pairs, wanted.toDF("earlier", "earlier_text"), "earlier", "later")
+    return half.join(wanted.toDF("later", "later_text"), "later")
 
 
 def text_hash() -> Column:

@@ -9,38 +9,45 @@ Detection" (2008), and uses built-in functions only:
 2. Lines with one set of words are reduced to their first, so copies never meet in the join.
 3. Two similar lines must share a word near the start of that order, so only those prefixes are
    joined. Length, position and bitmap filters then rule out nearly all chance meetings.
-4. The pairs that remain are verified on their words.
+4. The pairs that remain are verified on all their words.
 
 A line needs only one earlier match. So where many lines share a prefix word, each is first tried
 against the earliest of them alone, and two lines that this has settled are never paired.
 """
 
-import functools
-import operator
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.arithmetic import whole_quotient
 from candlemill.llm import joins
 from candlemill.llm.bloom import BloomFilter
-from candlemill.llm.corpus import stored, text_of, texts
+from candlemill.llm.corpus import stored
 from candlemill.operators.rows import stacked
 
 THRESHOLD = 0.8
 RARITY_BITS = 20
-JOIN_PASSES = 2
 
 _OTHER_WHITESPACE = "\t\v\f\r"
 # Lines in one bucket from which trying their leader first is worth its cost.
-_CROWD = 16
+_CROWD = 256
+# A word's rarity level goes up by this much whenever its count doubles.
+_LEVELS_PER_DOUBLING = 2
+
+# A line's size class is the logarithm of its words. Short and long lines are joined in turn, which
+# halves the shuffle files that exist at one time.
+_ALL_CLASSES = range(64)
+_TIERS = (_ALL_CLASSES[:6], _ALL_CLASSES[6:])
 
 # A line's parity bitmaps of 64 bits. The first covers all its words, the others only words whose
 # hash has these further bits set. Lines use the others from the size class that is given here.
-_BITMAPS = {"bitmap_all": (0, 0), "bitmap_a": (64, 6), "bitmap_b": (128, 7), "bitmap_ab": (192, 7)}
-_LINE = ("doc_id", "line_no", "line_crc")
-_ENTRY = ("doc_id", "line_no", "size", "position", *_BITMAPS)
+_BITMAPS = {"bitmap_all": (0, 0), "bitmap_a": (64, 6), "bitmap_b": (128, 8), "bitmap_ab": (192, 8)}
+_LINE = ["doc_id", "line_no", "line_crc"]
+_ENTRY = ["doc_id", "line_no", "size", "reach", *_BITMAPS]
 
 
 @dataclass(frozen=True)
@@ -50,24 +57,23 @@ class _Jaccard:
     p: int
     q: int
 
-    def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap * (self.p + self.q) >= (size + other_size) * self.p
+    def allows(self, unshared: Column, both_sizes: Column) -> Column:
+        """Whether two lines match if so many words are in only one of them."""
+        return unshared.cast("bigint") * (self.q + self.p) <= both_sizes * (self.q - self.p)
 
-    def largest_partner(self, size: Column) -> Column:
-        return _div(size * self.q, self.p)
+    def reach(self, size: Column, position: Column | int = 0) -> Column:
+        """The largest line that a line can match if its first common word is at this position."""
+        return whole_quotient((size - position) * (self.p + self.q), self.p) - size
 
     def prefix_as_larger(self, size: Column) -> Column:
-        return _div(size * (self.q - self.p), self.q) + 1
+        return (whole_quotient(size * (self.q - self.p), self.q) + 1).cast("int")
 
     def prefix_as_smaller(self, size: Column) -> Column:
-        return _div(size * (self.q - self.p), self.q + self.p) + 1
+        return (whole_quotient(size * (self.q - self.p), self.q + self.p) + 1).cast("int")
 
 
 def duplicate_lines(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    rarity_bits: int = RARITY_BITS,
-    join_passes: int = JOIN_PASSES,
+    docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
     """Every line that has an earlier match: ``doc_id``, ``line_no``, ``line_crc`` and ``match``.
 
@@ -75,22 +81,17 @@ def duplicate_lines(
     A similarity on the threshold matches. Lines without a word and rows without an id take no
     part. Of rows that share an id, lines with the same number are not earlier than each other.
 
-    Words are counted in ``2 ** rarity_bits`` hash buckets. The join runs in ``join_passes`` over
-    disjoint words, each freeing its shuffle files. Both choose the cost, never the result.
+    Words are counted in ``2 ** rarity_bits`` hash buckets. That chooses the cost, never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    lines = texts(docs).dropna(subset="doc_id").select("doc_id", numbered)
-    lines = lines.where(F.col("text").rlike(r"\S"))
-
-    signatures = stored(_signatures(lines, jaccard, rarity_bits))
-    distinct = stored(_first_of_each_set(signatures))
-    settled = _verified(_pairs_with_leaders(distinct, jaccard), lines, jaccard)
-    others = _verified(_open_pairs(distinct, settled, jaccard, join_passes), lines, jaccard)
-    matches = stacked([_copies(signatures, distinct), settled, others])
-    return matches.groupBy(*_LINE).agg(F.min("match").alias("match"))
+    all_signatures = stored(_signatures(docs, jaccard, rarity_bits)).where(F.col("size") > 0)
+    copies = stored(_copies(all_signatures))
+    _, signatures = _partition(all_signatures, copies)
+    settled = _verified(_pairs_with_leaders(signatures, jaccard), docs, jaccard)
+    others = _verified(_open_pairs(signatures, settled, jaccard), docs, jaccard)
+    return stacked([copies, settled, others]).groupBy(_LINE).agg(F.min("match").alias("match"))
 
 
 def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **options) -> DataFrame:
@@ -99,22 +100,24 @@ def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **option
     Texts that lose nothing stay as they are, null included. With ``drop_emptied``, a document that
     loses its last word goes too. Only documents that may lose a line are shuffled.
     """
-    marks = F.collect_set(_mark(F.col("line_no"), F.col("line_crc")))
+    marks = F.collect_list(_mark(F.col("line_no"), F.col("line_crc")))
     cuts = duplicate_lines(docs, **options).groupBy("doc_id").agg(marks)
     cuts = stored(cuts.toDF("cut_doc_id", "cut_marks"))
     doc_id = F.col("doc_id").cast("bigint")
     affected = BloomFilter(cuts, F.xxhash64("cut_doc_id"))
 
-    lines = F.split(text_of("row.text"), "\n")
-    marked = F.transform(lines, lambda line, number: _mark(number, F.crc32(line)))
-    joined = (
+    def remaining(lines: Column) -> Column:
+        marked = F.transform(lines, lambda line, number: _mark(number, F.crc32(line)))
+        kept = F.array_except(marked, "cut_marks")
+        return F.array_join(F.transform(kept, lambda mark: lines[F.shiftright(mark, 32)]), "\n")
+
+    rewritten = (
         affected.possible(docs, F.xxhash64(doc_id))
         .select(F.struct("*").alias("row"), doc_id.alias("cut_doc_id"))
         .join(cuts.hint("shuffle_hash"), "cut_doc_id", "left")
-        .select("row", lines.alias("lines"), F.array_except(marked, "cut_marks").alias("kept"))
+        # The array of one element has the text split and joined once, however often it is used.
+        .withColumn("rest", F.explode(F.transform(F.array(F.split("row.text", "\n")), remaining)))
     )
-    kept_lines = F.transform("kept", lambda mark: F.col("lines")[F.shiftright(mark, 32).cast("int")])
-    rewritten = joined.select("row", F.explode(F.array(F.array_join(kept_lines, "\n"))).alias("rest"))
     if drop_emptied:
         rewritten = rewritten.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
@@ -122,180 +125,196 @@ def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **option
     return untouched.union(rewritten.select(row.alias("row")).select("row.*"))
 
 
-def _word_rarities(lines: DataFrame, bits: int) -> Column:
+def _lines(docs: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    return docs.select(F.col("doc_id").cast("bigint"), numbered).dropna(subset="doc_id")
+
+
+def _word_hashes() -> Column:
+    """The distinct words of a line's text, as 64-bit hashes."""
+    # Splitting at one character is four times as fast as splitting at a pattern.
+    spaced = F.lower("text")
+    for character in _OTHER_WHITESPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
+def _word_rarities(docs: DataFrame, bits: int) -> Column:
     """An array with a small number for each hash bucket, which grows with the count of its words.
 
     Any fixed order of the words keeps the join exact. This one has a bounded size, so that every
     task can hold it and no line's words need to be shuffled to be ordered.
     """
-    words = lines.select(F.explode(_words("text")).alias("word"))
+    spaced = F.replace(F.lower("text"), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
     buckets = words.select(F.xxhash64("word").bitwiseAND(2**bits - 1).alias("id"))
-    counts = buckets.union(lines.sparkSession.range(2**bits)).groupBy("id").count()
-    entry = F.shiftleft("id", 7) + F.floor(2 * F.log2("count"))
+    counts = buckets.groupBy("id").count()
+    every_bucket = docs.sparkSession.range(2**bits).join(counts.hint("shuffle_hash"), "id", "left")
+    entry = F.shiftleft("id", 7) + F.zeroifnull(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")))
     levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))
-    return counts.agg(levels).scalar()
-
+    return every_bucket.agg(levels).scalar()
 
-def _signatures(lines: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
-    """What the join needs of each line: its size, its bitmaps and the prefix of its words."""
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.coalesce(F.col("rarities")[word_hash.bitwiseAND(2**rarity_bits - 1)], F.lit(0))
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+def _signatures(docs: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
+    """What the join needs of each line: its size, bitmaps, and prefix of words."""
+    top_bytes = _table(level << 56 for level in range(128))
 
-    hashes = F.transform(_words("text"), lambda word: F.xxhash64(word))
-    ordered = lines.withColumn("rarities", _word_rarities(lines, rarity_bits)).select(
-        "doc_id",
-        "line_no",
-        F.crc32("text").alias("line_crc"),
-        F.sort_array(F.array_distinct(F.transform(hashes, ranked))).alias("words"),
-    )
+    def ranked(word: Column) -> Column:
+        level = top_bytes[F.col("rarities")[word.bitwiseAND(2**rarity_bits - 1)]]
+        return F.coalesce(level, F.lit(0)).bitwiseOR(word.bitwiseAND(2**56 - 1))
 
     size = F.size("words").cast("bigint")
-    widest_class = _size_class(jaccard.largest_partner(size))
+    widest = _size_class(jaccard.reach(size))
     bitmaps = (
-        F.when(widest_class >= from_class, _parities(mask)).otherwise(0).alias(name)
+        F.when(widest >= from_class, _parities(mask)).otherwise(0).alias(name)
         for name, (mask, from_class) in _BITMAPS.items()
     )
-    prefix = F.slice("words", 1, jaccard.prefix_as_larger(size).cast("int"))
-    return ordered.select(
-        "doc_id",
-        "line_no",
-        "line_crc",
-        F.xxhash64("words").alias("set_hash"),
-        size.alias("size"),
-        *bitmaps,
-        F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
+    prefix = F.slice("words", 1, jaccard.prefix_as_larger(size))
+    low_halves = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1))
+    least_frequent = int(_LEVELS_PER_DOUBLING * math.log2(_CROWD)) << 56
+    ordered = F.sort_array(F.transform(_word_hashes(), ranked))
+    return (
+        _lines(docs)
+        # A lambda may not hold a subquery. Catalyst moves this one there, as its only use.
+        .withColumn("rarities", _word_rarities(docs, rarity_bits))
+        .select("doc_id", "line_no", F.crc32("text").alias("line_crc"), ordered.alias("words"))
+        .select(
+            *_LINE,
+            *bitmaps,
+            size.alias("size"),
+            F.xxhash64("words").alias("set_hash"),
+            F.size(F.filter(prefix, lambda word: word < least_frequent)).alias("n_rare"),
+            low_halves.cast("array<int>").alias("prefix"),
+        )
     )
 
 
 def _parities(mask: int) -> Column:
-    def flip(bitmap: Column, word: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(63).cast("int"))
-        return bitmap.bitwiseXOR(bit)
-
-    words = F.filter("words", lambda word: word.bitwiseAND(mask) == mask) if mask else "words"
-    return F.aggregate(words, F.lit(0).cast("bigint"), flip)
+    """A bitmap in which each word that has the bits of the mask flips the bit of its lowest six."""
+    flips = _table((byte & mask == mask) << byte % 64 for byte in range(256))
+    empty = F.lit(0).cast("bigint")
+    return F.aggregate("words", empty, lambda bits, w: bits.bitwiseXOR(flips[w.bitwiseAND(255)]))
 
 
-def _word_set() -> Column:
-    """Equal for equal sets of words, and otherwise only by a collision of two 64-bit values."""
-    return F.struct("set_hash", "bitmap_all", "size").alias("word_set")
+def _table(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit values. Inside a lambda, looking up is cheaper than computing."""
+    signed = (value - (value >> 63 << 64) for value in values)
+    return F.expr(f"array({', '.join(f'{value}L' for value in signed)})")
 
 
-def _first_of_each_set(signatures: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*_LINE, "size", *_BITMAPS, "prefix")).alias("first")
-    sets = signatures.groupBy(_word_set()).agg(first, F.count("*").alias(joins.GROUP_ROWS))
-    return sets.select("first.*", "word_set.set_hash", joins.GROUP_ROWS)
+def _copies(signatures: DataFrame) -> DataFrame:
+    """The lines with just the words of an earlier one, by 128 bits of their hashes."""
+    word_set = F.struct("set_hash", "bitmap_all").alias("word_set")
+    sets = signatures.select(F.col("set_hash").alias("bucket"), word_set, *_LINE)
+    repeated = joins.crowded(sets, 2)
+    firsts = repeated.groupBy("word_set").agg(
+        F.min(_line()).alias("match"), F.count("*").alias(joins.GROUP_ROWS)
+    )
+    matched = joins.join_to_groups(repeated, stored(firsts), "word_set")
+    return matched.where(F.col("match") < _line()).select(*_LINE, "match")
 
 
-def _copies(signatures: DataFrame, distinct: DataFrame) -> DataFrame:
-    repeated = distinct.where(F.col(joins.GROUP_ROWS) > 1)
-    firsts = repeated.select(_word_set(), _line().alias("match"), joins.GROUP_ROWS)
-    lines = signatures.select(_word_set(), *_LINE)
-    matched = joins.join_to_groups(lines, firsts, "word_set").where(F.col("match") < _line())
-    return matched.select(*_LINE, "match")
+def _partition(signatures: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are among the matches, and all others. Few but the first are shuffled."""
+    line = F.xxhash64(*_LINE)
+    bloom = BloomFilter(matches, line)
+    flagged = stored(bloom.possible(signatures, line).join(matches, _LINE, "left"))
+    cleared = flagged.where(F.col("match").isNull()).drop("match")
+    return flagged.dropna(subset="match"), stacked([bloom.absent(signatures, line), cleared])
 
 
-def _entries(lines: DataFrame, jaccard: _Jaccard, as_smaller: bool) -> DataFrame:
+def _entries(
+    lines: DataFrame, jaccard: _Jaccard, as_smaller: bool, classes: range = _ALL_CLASSES
+) -> DataFrame:
     """A row for each word of a prefix. Its ``bucket`` is that word and the larger line's class."""
-    size = F.col("size")
-    largest = jaccard.largest_partner(size) if as_smaller else size
+    size, size_class, position = F.col("size"), F.col("size_class"), F.col("position")
+    largest = jaccard.reach(size) if as_smaller else size
     length = jaccard.prefix_as_smaller(size) if as_smaller else jaccard.prefix_as_larger(size)
-    size_class = F.col("size_class")
+    own_classes = F.sequence(_size_class(size), _size_class(largest))
     bitmaps = {
         name: F.when(size_class >= from_class, F.col(name)).otherwise(0)
         for name, (_, from_class) in _BITMAPS.items()
     }
-    words = F.posexplode(F.slice("prefix", 1, length.cast("int"))).alias("position", "word")
     return (
-        lines.withColumn("size_class", F.explode(F.sequence(_size_class(size), _size_class(largest))))
+        lines.withColumn("size_class", F.explode(own_classes))
+        .where(size_class.between(classes[0], classes[-1]))
         .withColumns(bitmaps)
-        .select("*", words)
-        .select((F.col("word").cast("bigint") * 32 + size_class).alias("bucket"), *_ENTRY)
+        .select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "word"))
+        .withColumn("reach", jaccard.reach(size, position))
+        # Far into its prefix, a line can no longer reach the next class.
+        .where(F.col("reach") >= (_bit(size_class) if as_smaller else 0))
+        .select(
+            (F.shiftleft(F.col("word").cast("bigint"), 6) + size_class).alias("bucket"),
+            (position >= F.col("n_rare")).alias("is_frequent"),
+            *_ENTRY,
+        )
     )
 
 
 def _may_match(one: dict[str, Column], other: dict[str, Column], jaccard: _Jaccard) -> Column:
-    """The length, positional and bitmap filters. Each is an upper bound on the common words."""
-    sizes = one["size"], other["size"]
+    """The length and positional filter, which are one bound on the sizes, and the bitmap filter."""
+    in_reach = (other["size"] <= one["reach"]) & (one["size"] <= other["reach"])
     # Each word that only one line has flips one bit in one of four disjoint parts of the bitmaps.
     whole, a, b, ab = (one[name].bitwiseXOR(other[name]) for name in _BITMAPS)
-    parts = ab, a.bitwiseXOR(ab), b.bitwiseXOR(ab), whole.bitwiseXOR(a).bitwiseXOR(b.bitwiseXOR(ab))
-    unshared = functools.reduce(operator.add, map(F.bit_count, parts))
-    bounds = (
-        F.least(*sizes),
-        F.least(one["size"] - one["position"], other["size"] - other["position"]),
-        F.shiftright(one["size"] + other["size"] - unshared, 1),
-    )
-    return functools.reduce(operator.and_, (jaccard.reached(bound, *sizes) for bound in bounds))
+    rest = whole.bitwiseXOR(a).bitwiseXOR(b).bitwiseXOR(ab)
+    unshared = sum(map(F.bit_count, (a.bitwiseXOR(ab), b.bitwiseXOR(ab), ab)), F.bit_count(rest))
+    sizes = one["size"] + other["size"]
+    return in_reach & jaccard.allows(F.bit_count(whole), sizes) & jaccard.allows(unshared, sizes)
 
 
-def _pairs_with_leaders(distinct: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    crowds = joins.crowded(_entries(distinct, jaccard, as_smaller=True), _CROWD)
-    led = joins.with_leader(crowds.select("bucket", F.struct(*_ENTRY).alias("member")))
-    likely = led.where(_may_match(_fields("leader"), _fields("member"), jaccard))
+def _pairs_with_leaders(signatures: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    frequent = _entries(signatures, jaccard, as_smaller=True).where("is_frequent")
+    crowds = joins.crowded(frequent, _CROWD).select("bucket", F.struct(*_ENTRY).alias("member"))
+    is_likely = _may_match(_fields("leader"), _fields("member"), jaccard)
+    likely = joins.with_leader(crowds).where(is_likely)
     return likely.select(_line("leader").alias("earlier"), _line("member").alias("later"))
 
 
-def _open_pairs(
-    distinct: DataFrame, settled: DataFrame, jaccard: _Jaccard, passes: int
-) -> DataFrame:
+def _open_pairs(signatures: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """All pairs that pass the filters, but for those of two settled lines."""
-    settled = settled.select(*_LINE, F.lit(True).alias("settled"))
-    flagged = stored(distinct.drop("set_hash").join(settled, list(_LINE), "left"))
-    done, pending = flagged.where("settled"), flagged.where(F.col("settled").isNull())
+    done, pending = _partition(signatures, settled)
 
-    def join(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    def join(smaller: DataFrame, larger_lines: DataFrame, classes: range) -> DataFrame:
+        larger = _entries(larger_lines, jaccard, False, classes)
+        one, other = (_fields(side, classes) for side in ("smaller", "larger"))
         ends = _line("smaller"), _line("larger")
-        one, other = _fields("smaller"), _fields("larger")
-        in_order = (one["size"] < other["size"]) | (one["size"] == other["size"]) & (ends[0] < ends[1])
-        meets = F.col("smaller.bucket") == F.col("larger.bucket")
-        condition = meets & _may_match(one, other, jaccard) & in_order
-        pairs = smaller.alias("smaller").join(larger.alias("larger"), condition)
-        return stored(pairs.select(F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later")))
-
-    everyone, probes = _entries(flagged, jaccard, True), _entries(pending, jaccard, False)
-    shares = (F.shiftright("bucket", 5) % passes == number for number in range(passes))
-    found = [join(everyone.where(share), probes.where(share)) for share in shares]
+        meets = (F.col("smaller.bucket") == F.col("larger.bucket")) & (one["size"] <= other["size"])
+        once = (one["size"] < other["size"]) | (ends[0] < ends[1])
+        condition = meets & _may_match(one, other, jaccard) & once
+        pairs = larger.alias("larger").join(smaller.alias("smaller"), condition)
+        return stored(pairs.select(F.least(*ends), F.greatest(*ends)).toDF("earlier", "later"))
 
-    done_probes, bucket = _entries(done, jaccard, False), F.xxhash64("bucket")
-    beside_done = BloomFilter(done_probes, bucket).possible(_entries(pending, jaccard, True), bucket)
-    found.append(join(beside_done, done_probes))
-    return stacked(found)
+    found = [join(_entries(signatures, jaccard, True, tier), pending, tier) for tier in _TIERS]
+    bucket = F.xxhash64("bucket")
+    of_done = BloomFilter(_entries(done, jaccard, as_smaller=False), bucket)
+    beside_done = of_done.possible(_entries(pending, jaccard, as_smaller=True), bucket)
+    return stacked([*found, join(beside_done, done, _ALL_CLASSES)])
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The later lines whose words really reach the threshold, each with its first such match."""
-    both = joins.with_both_texts(stored(pairs.distinct()), lines.select(_line().alias("key"), "text"))
-    word_sets = (F.array_distinct(_words(f"{end}_text")).alias(end) for end in ("earlier", "later"))
-
-    def similar(sets: Column) -> Column:
-        one, other = sets["earlier"], sets["later"]
-        counts = F.array_intersect(one, other), one, other
-        return jaccard.reached(*(F.size(words).cast("bigint") for words in counts))
-
-    # The array of one element has the texts split once, however often their words are mentioned.
-    matches = both.where(F.exists(F.array(F.struct(*word_sets)), similar))
-    line = ("later.doc_id", "later.line_no", F.crc32("later_text").alias("line_crc"))
+    pairs, doc_id = stored(pairs.distinct()), F.xxhash64(F.col("doc_id").cast("bigint"))
+    involved = BloomFilter(pairs.select(F.inline(F.array("earlier", "later"))), doc_id)
+    words = F.struct(F.crc32("text").alias("line_crc"), _word_hashes().alias("words"))
+    both = joins.with_both_texts(pairs, _lines(involved.possible(docs, doc_id)), _line(), words)
+
+    one, other = F.col("earlier_text.words"), F.col("later_text.words")
+    sizes = F.size(one).cast("bigint") + F.size(other)
+    matches = both.where(jaccard.allows(sizes - 2 * F.size(F.array_intersect(one, other)), sizes))
+    line = ("later.doc_id", "later.line_no", "later_text.line_crc")
     return stored(matches.groupBy(*line).agg(F.min("earlier").alias("match")))
 
 
-def _words(name: str) -> Column:
-    # Splitting at one character is four times as fast as splitting at a pattern.
-    line = F.lower(name)
-    for character in _OTHER_WHITESPACE:
-        line = F.replace(line, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
-
-
 def _line(owner: str | None = None) -> Column:
     names = ("doc_id", "line_no")
     return F.struct(*(F.col(f"{owner}.{name}" if owner else name).alias(name) for name in names))
 
 
-def _fields(owner: str) -> dict[str, Column]:
-    return {name: F.col(f"{owner}.{name}") for name in _ENTRY}
+def _fields(owner: str, classes: range = _ALL_CLASSES) -> dict[str, Column]:
+    """The columns of an entry. Bitmaps that these classes do not use are not even shuffled."""
+    unused = (name for name, (_, from_class) in _BITMAPS.items() if from_class > classes[-1])
+    return {name: F.col(f"{owner}.{name}") for name in _ENTRY} | dict.fromkeys(unused, F.lit(0))
 
 
 def _mark(line_no: Column, crc: Column) -> Column:
@@ -304,8 +323,8 @@ def _mark(line_no: Column, crc: Column) -> Column:
 
 
 def _size_class(size: Column) -> Column:
-    return F.floor(F.log2(size))
+    return F.floor(F.log2(size)).cast("int")
 
 
-def _div(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)

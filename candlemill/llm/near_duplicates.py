@@ -222,7 +222,7 @@ def _links(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFra
     pairs = stored(pairs.distinct())
     if pairs.isEmpty():
         return pairs
-    both = joins.with_both_texts(pairs, docs.withColumnRenamed("doc_id", "key"))
+    both = joins.with_both_texts(pairs, docs, F.col("doc_id"), F.col("text"))
     return stored(both.mapInArrow(verify, "earlier bigint, later bigint"))
 
 
