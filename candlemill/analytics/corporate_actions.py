@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import ratio
+from candlemill.functions.bars import is_complete
 from candlemill.functions.text import canonical_ticker
 from candlemill.functions.windows import by_ticker, so_far
 from candlemill.operators.graphs import chain_ends
+from candlemill.operators.rows import last_per_key
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
 
 
-def adjusted_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
+def adjusted_closes(bars: DataFrame, actions: DataFrame, *carried: str) -> DataFrame:
     """Each close scaled by the splits and dividends between it and its ticker's last bar.
 
     A dividend is measured against the last close before it, and ignored unless it is smaller.
+    The ``carried`` columns of the bars are handed on.
     """
     events = (
         actions.where(F.col("kind").isin("split", "dividend") & (F.col("amount") > 0))
@@ -21,7 +25,7 @@ def adjusted_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
         .select("action_id", "ticker", "ex_date", "kind", "amount")
         .distinct()
     )
-    closes = bars.select("ticker", "date", "close")
+    closes = bars.select("ticker", "date", *carried, "close")
     # Only distinct days meet the bars, so the calendar bounds both sides of this range join.
     eves = (
         closes.withColumn("next_date", F.lead("date").over(by_ticker()))
@@ -50,7 +54,39 @@ def adjusted_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def final_symbols(actions: DataFrame) -> DataFrame:
-    """For each renamed ticker, the symbol that its chain of renames ends at.
+    """For each renamed ticker, the symbol that the chain from its earliest rename ends at."""
+    end = F.min_by(F.struct("final_ticker", "hops", "last_renamed_on"), "ex_date").alias("end")
+    return rename_chains(actions).groupBy("ticker").agg(end).select("ticker", "end.*")
+
+
+def continuous_histories(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each company's closes under its final symbol, adjusted and on a base of 100.
+
+    Bars, splits and dividends follow the renames that come strictly after their own date. Where
+    two bars then meet, the one stored last stays. ``traded_as`` is the symbol that it had.
+    """
+    ahead = F.sort_array(F.collect_list(F.struct("ex_date", "final_ticker"))).alias("renames")
+    # A symbol has at most one rename a day, so the calendar bounds its array.
+    renames = materialize(rename_chains(actions).groupBy("ticker").agg(ahead))
+
+    def moved(rows: DataFrame, date: str) -> DataFrame:
+        upcoming = F.filter("renames", lambda rename: rename["ex_date"] > F.col(date))
+        final = F.coalesce(F.get(upcoming, 0)["final_ticker"], "ticker")
+        joined = rows.join(renames, "ticker", "left")
+        return joined.withColumns({"ticker": final, "traded_as": F.col("ticker")}).drop("renames")
+
+    symbol = canonical_ticker("ticker").alias("ticker")
+    closes = prices.where(is_complete()).select(symbol, "date", "id", "close")
+    bars = last_per_key(moved(last_per_key(closes, BAR_KEY, ["id"]), "date"), BAR_KEY, ["id"])
+    events = moved(actions.withColumn("ticker", symbol), "ex_date")
+    adjusted = F.col("adjusted_close")
+    index = 100 * F.try_divide(adjusted, F.first(adjusted).over(so_far(by_ticker())))
+    history = adjusted_closes(materialize(bars), events, "traded_as").drop("price_factor")
+    return history.withColumn("total_return_index", index)
+
+
+def rename_chains(actions: DataFrame) -> DataFrame:
+    """For each rename of a ``ticker`` on an ``ex_date``, where the chain that it begins ends.
 
     A chain goes on with the new symbol's earliest rename strictly after the last one. Time only
     moves forward, so a rename that is taken back does not make it circle.
@@ -74,13 +110,11 @@ def final_symbols(actions: DataFrame) -> DataFrame:
         .select(F.col("ticker").alias("new_ticker"), "ex_date", next_step.alias("next_step"))
     )
     chains = chain_ends(renames.join(onward, ["new_ticker", "ex_date"]))
-
-    starts = renames.groupBy("ticker").agg(F.min_by("step", "ex_date").alias("step"))
     ends = renames.select("step", "new_ticker", "ex_date").toDF(
         "last_step", "final_ticker", "last_renamed_on"
     )
     return (
-        starts.join(chains, "step")
+        renames.join(chains.withColumnRenamed("length", "hops"), "step")
         .join(ends, "last_step")
-        .select("ticker", "final_ticker", F.col("length").alias("hops"), "last_renamed_on")
+        .select("ticker", "ex_date", "final_ticker", "hops", "last_renamed_on")
     )

@@ -18,6 +18,8 @@ from candlemill.analytics import (
     watchlists,
 )
 from candlemill.data_folder import DataFolder
+from candlemill.sources.scratch import scratch_path
+from candlemill.sources.tables import replace_table
 
 
 def close_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,31 +156,31 @@ def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_sma_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close and 30-row average of every ticker on a watchlist."""
     data = DataFolder(spark, data_dir)
-    return watchlists.average_overlay(data.bars, data.table("watchlists"))
+    return watchlists.average_overlay(data.watched_bars, data.table("watchlists"))
 
 
 def watchlist_portfolio_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watchlist as an equally weighted portfolio on a base of 100."""
     data = DataFolder(spark, data_dir)
-    return watchlists.portfolio_indexes(data.bars, data.table("watchlists"))
+    return watchlists.portfolio_indexes(data.watched_bars, data.table("watchlists"))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two tickers that share a watchlist."""
     data = DataFolder(spark, data_dir)
-    return correlation.pair_correlations(data.bars, data.table("watchlists"))
+    return correlation.pair_correlations(data.watched_bars, data.table("watchlists"))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched tickers grouped by moving together, directly or through others."""
     data = DataFolder(spark, data_dir)
-    return correlation.correlated_groups(data.bars, data.table("watchlists"))
+    return correlation.correlated_groups(data.watched_bars, data.table("watchlists"))
 
 
 def watchlist_risk_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights at which a watchlist's tickers add equally to its volatility."""
     data = DataFolder(spark, data_dir)
-    return risk_parity.equal_risk_weights(data.bars, data.table("watchlists"), data.as_of)
+    return risk_parity.equal_risk_weights(data.watched_bars, data.table("watchlists"), data.as_of)
 
 
 def adjust_for_splits_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +194,13 @@ def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate_actions.final_symbols(DataFolder(spark, data_dir).table("corporate_actions"))
 
 
+def total_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of each company's history across renames, adjusted and on a base of 100."""
+    data = DataFolder(spark, data_dir)
+    history = corporate_actions.continuous_histories(data.prices, data.table("corporate_actions"))
+    return replace_table(history, scratch_path(spark, "total_return"))
+
+
 def latest_bar_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download log reduced to the current bar of each ticker and date."""
     return revisions.current_bars(DataFolder(spark, data_dir).table("bar_deliveries"))

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +11,22 @@ from candlemill.catalog import QUERIES
 from candlemill.data_folder import DataFolder
 from candlemill.errors import CandlemillError, DataTestError
 from candlemill.functions.periods import HISTORY_YEARS
+from candlemill.models.standings import monthly_standings
 from candlemill.plans import build, refresh
-from candlemill.plans.incremental import PerformanceMart, RollingMarts
+from candlemill.plans.incremental import PerformanceMart, RollingMarts, apply_new_files
 from candlemill.plans.ingest import Tickers, ingest, ticker_table
-from candlemill.plans.load import load, utc_now
+from candlemill.plans.load import load
+from candlemill.plans.migration import import_history
+from candlemill.plans.refresh import REFRESH_YEARS
+from candlemill.plans.repair import repair_restated
 from candlemill.plans.warehouse import Warehouse
+from candlemill.quality.constraints import require_primary_key
 from candlemill.session import build_session
 from candlemill.sources.exports import dashboard_document, read_dashboard
-from candlemill.sources.tables import read_table
+from candlemill.sources.tables import read_table, table_path
 from candlemill.streaming.alerts import CorrectionAlerts, WatchlistAlerts
 from candlemill.streaming.archive import DeliveryArchive
-from candlemill.streaming.landing import LandingUpsert
+from candlemill.streaming.landing import FolderLoad, LandingUpsert
 from candlemill.streaming.marts import LiveLeaderboard, LiveMovingAverages
 from candlemill.streaming.monitoring import FeedQuality, FeedSessions
 
@@ -30,7 +36,8 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
 STREAM_JOBS = {
-    "landing": LandingUpsert,
+    "landing": FolderLoad,
+    "archived-landing": LandingUpsert,
     "archive": DeliveryArchive,
     "leaderboard": LiveLeaderboard,
     "moving-averages": LiveMovingAverages,
@@ -53,7 +60,10 @@ _OPTIONS = {
     "--landing": {"help": "folder of CSV files (default: the one that ingest writes)"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable date"},
     "--source": {"help": "Parquet table of prices (default: the warehouse's)"},
-    "--run-id": {"help": "give the same id again to resume a run (default: %(default)s)"},
+    "--run-id": {"help": "name under which runs are recorded and resumed (default: %(default)s)"},
+    "--deliveries": {"action": "store_true", "help": "import bar_deliveries as well"},
+    "--first": {"type": date.fromisoformat, "default": date.min, "help": "first date to show"},
+    "--last": {"type": date.fromisoformat, "default": date.max, "help": "last date to show"},
     "--inbox": {"required": True, "help": "folder in which CSV files or deliveries arrive"},
     "--root": {"required": True, "help": "folder of this job's own tables and state"},
     "--watchlists": {"help": "Parquet table of watchlists, for watchlist-alerts"},
@@ -63,11 +73,10 @@ _OPTIONS = {
 
 
 def _import(spark: SparkSession, args: Arguments) -> None:
-    """Start the price table from an existing raw_prices table."""
-    table = Warehouse(spark, args.warehouse).price_table
-    if table.exists():
-        raise CandlemillError(f"{table.path} exists already")
-    table.import_prices(read_table(spark, args.data, "raw_prices"))
+    """Take raw_prices into the price table, quarantining rows that would break its key."""
+    deliveries = read_table(spark, args.data, "bar_deliveries") if args.deliveries else None
+    prices = read_table(spark, args.data, "raw_prices")
+    import_history(Warehouse(spark, args.warehouse), prices, deliveries)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -79,19 +88,31 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Upsert CSV files into the price table."""
     warehouse = Warehouse(spark, args.warehouse)
-    load(args.landing or warehouse.landing, warehouse, strict=args.strict)
+    load(args.landing or warehouse.landing, warehouse, strict=args.strict, full_report=True)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite in one piece each quarter of the price table that loads have added to."""
+    Warehouse(spark, args.warehouse).price_table.compact()
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the fact table and the marts."""
-    build.build(_prices(spark, args), Warehouse(spark, args.warehouse).models)
+    warehouse = Warehouse(spark, args.warehouse)
+    build.build(_prices(spark, args), warehouse.models, warehouse.report("build"))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Before a refresh: move the history of rescaled tickers to their new scale, and rebuild."""
+    repair_restated(read_table(spark, args.data, "vendor_frames"), Warehouse(spark, args.warehouse))
 
 
 def _test(spark: SparkSession, args: Arguments) -> None:
-    """Run the data tests on the built models, and fail if any does."""
+    """Run the data tests on the built models and verify the key of the prices, or fail."""
     warehouse = Warehouse(spark, args.warehouse)
     prices, accepted = _prices(spark, args), ticker_table(spark, _tracked(spark, args))
     build.check_warehouse(prices, warehouse.models, accepted, warehouse.report("test"))
+    require_primary_key(prices, warehouse.report("keys"))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -110,13 +131,14 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
-    """Merge the deliveries into incrementally kept marts, building those first if need be."""
+    """Merge new deliveries into incrementally kept marts, building those first if need be."""
     data = DataFolder(spark, args.data)
     for name, kind in {"rolling": RollingMarts, "ranked": PerformanceMart}.items():
         marts = kind(spark, f"{args.root}/{name}")
         if not marts.is_built():
             marts.rebuild(data.single_bars)
-        marts.update(data.table("bar_deliveries"))
+        log_path = table_path(args.data, "bar_deliveries")
+        apply_new_files(spark, log_path, f"{args.root}/{name}/applied", marts.update)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -145,6 +167,13 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _standings(spark: SparkSession, args: Arguments) -> None:
+    """Show the standings at each month's end, from the stored marts."""
+    calendar = read_table(spark, args.data, "market_calendar")
+    models = Warehouse(spark, args.warehouse).models
+    _deliver(monthly_standings(spark, models, calendar, args.first, args.last), args.output)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Print the exported series of some tickers as one JSON object."""
     export = read_dashboard(spark, Warehouse(spark, args.warehouse).dashboard)
@@ -187,19 +216,21 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
 
-    today = utc_now().date().isoformat()
     whole_run = "--data --warehouse --tracked --years --run-id"
-    add("import", _import, "--data --warehouse")
+    add("import", _import, "--data --warehouse --deliveries")
     add("ingest", _ingest, "--data --warehouse --tickers --years", years=HISTORY_YEARS)
     add("load", _load, "--warehouse --landing --strict")
     add("build", _build, "--warehouse --source")
     add("test", _test, "--data --warehouse --source --tracked")
-    add("refresh", _refresh, f"{whole_run} --tickers", years=refresh.REFRESH_YEARS, run_id=today)
+    add("refresh", _refresh, f"{whole_run} --tickers", years=REFRESH_YEARS, run_id="refresh")
     add("backfill", _backfill, whole_run, years=HISTORY_YEARS, run_id="backfill")
+    add("repair", _repair, "--data --warehouse")
+    add("compact", _compact, "--warehouse")
     add("update", _update, "--data --root")
     add("stream", _stream, "job --inbox --root --watchlists --every")
     add("query", _query, "name --data --output")
     add("sql", _sql, "statement --warehouse --source --output")
+    add("standings", _standings, "--data --warehouse --first --last --output")
     add("dashboard", _dashboard, "ticker --warehouse")
     return parser
 

@@ -4,9 +4,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlemill.functions.text import canonical_ticker
 from candlemill.models.staging import daily_bars, latest_date, stage
+from candlemill.operators.rows import last_per_key
 from candlemill.plans.warehouse import Warehouse
+from candlemill.schemas import BAR_KEY
+from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import read_table
 
 
@@ -27,6 +32,11 @@ class DataFolder:
         loaded = Warehouse(self.spark, self.path).price_table
         return loaded.prices_with_id() if loaded.exists() else self.table("raw_prices")
 
+    @cached_property
+    def keyed_prices(self) -> DataFrame:
+        """The prices as a table with a key would hold them: the last row of a date and ticker."""
+        return last_per_key(self.prices, BAR_KEY, ["id"])
+
     @cached_property
     def staged(self) -> DataFrame:
         """The prices as `stage` cleans them."""
@@ -37,6 +47,15 @@ class DataFolder:
         """The prices reduced to one bar per ticker and date, ready for work per ticker."""
         return daily_bars(self.prices)
 
+    @cached_property
+    def watched_bars(self) -> DataFrame:
+        """The same bars of the tickers on any watchlist; no other ticker's rows are shuffled."""
+        watched = self.table("watchlists").select(canonical_ticker("ticker").alias("watched"))
+        is_watched = canonical_ticker("ticker") == F.col("watched")
+        # Once stored, the distinct tickers have a known size, and are broadcast if that is small.
+        tickers = materialize(watched.distinct())
+        return daily_bars(self.prices.join(tickers, is_watched, "left_semi"))
+
     @cached_property
     def single_bars(self) -> DataFrame:
         """The same bars, for work that does not follow a ticker through time."""

@@ -37,6 +37,12 @@ def rounded_quotient(dividend: Column, divisor: Column | int) -> Column:
     return whole_quotient(2 * dividend + half, 2 * divisor)
 
 
+def wide_rounded_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """`rounded_quotient` for whole decimals of up to 37 digits, whose result may pass 64 bits."""
+    shifted = dividend + dividend + F.when(dividend < 0, -divisor).otherwise(divisor)
+    return ((shifted - shifted % (divisor + divisor)) / (divisor + divisor)).cast("decimal(32,0)")
+
+
 def percent(part: Column, whole: Column, places: int) -> Column:
     """``part / whole * 100`` for two prices, rounded exactly; null where ``whole`` is 0."""
     # The cast makes Spark keep 23 digits of the quotient: too many for its own rounding to

@@ -23,12 +23,6 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def in_utc(instant: Column) -> Column:
-    """An instant as a zoneless timestamp in UTC, whatever the session's time zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def annualised(daily_deviation: Column) -> Column:
     """A standard deviation of daily returns scaled to a trading year."""
     return daily_deviation * TRADING_DAYS_PER_YEAR**0.5

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import percent, ratio_order
-from candlemill.models.staging import together_by_ticker
+from candlemill.models.staging import last_date, together_by_ticker
 from candlemill.operators.ranking import RANK, Order, with_rank
 from candlemill.schemas import PRICE
+from candlemill.sources.scratch import materialize
 
 ANCHOR_SCHEMA = f"ticker string, anchor_date date, anchor_close {PRICE}"
 PERFORMANCE_SCHEMA = (
@@ -15,10 +16,11 @@ PERFORMANCE_SCHEMA = (
 )
 
 
-def anchors(fact: DataFrame) -> DataFrame:
+def anchors(fact: DataFrame, *aggregates: Column) -> DataFrame:
     """Each ticker's first date and its close there, the lowest if there are several."""
     anchor = F.struct(F.col("date").alias("anchor_date"), F.col("close").alias("anchor_close"))
-    return fact.groupBy("ticker").agg(F.min(anchor).alias("first")).select("ticker", "first.*")
+    tickers = fact.groupBy("ticker").agg(F.min(anchor).alias("first"), *aggregates)
+    return tickers.select("ticker", "first.*", *tickers.columns[2:])
 
 
 def indexed_performance(close: str = "close") -> Column:
@@ -53,9 +55,13 @@ def performance_mart(fact: DataFrame) -> DataFrame:
     return performance_against(fact, anchors(fact))
 
 
-def performance_on(fact: DataFrame, date: Column) -> DataFrame:
-    """One date of the performance mart, without ranking all the others."""
-    return performance_against(fact.where(F.col("date") == date), anchors(fact))
+def latest_leaderboard(fact: DataFrame) -> DataFrame:
+    """The `leaderboard` of the last date, from one full scan and one of that date alone."""
+    last = F.max("date").alias("last_date")
+    extents = materialize(anchors(fact, last))
+    as_of = last_date(extents.select(F.col("last_date").alias("date")))
+    closes = materialize(fact.where(F.col("date") == as_of).select("date", "ticker", "close"))
+    return leaderboard(performance_against(closes, extents), as_of)
 
 
 def leaderboard(performance: DataFrame, as_of: Column) -> DataFrame:

@@ -7,8 +7,10 @@ them to a place of your choice.
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.data_folder import DataFolder
-from candlemill.models import performance, rolling, staging
+from candlemill.models import performance, rolling, staging, standings
 from candlemill.models.fact import fact_table
+from candlemill.plans.warehouse import Warehouse
+from candlemill.sources.files import Folder
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import replace_table
 
@@ -56,9 +58,14 @@ def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers of the latest date, by growth since their first close."""
-    data = DataFolder(spark, data_dir)
-    return performance.leaderboard(performance.performance_on(data.staged, data.as_of), data.as_of)
+    """The tickers of the latest date, by growth since their first close.
+
+    In a warehouse whose models are built, they come from the stored performance mart.
+    """
+    models = Warehouse(spark, data_dir).models
+    if Folder(spark, models).has("performance"):
+        return standings.stored_leaderboard(spark, models)
+    return performance.latest_leaderboard(DataFolder(spark, data_dir).staged)
 
 
 def first_prices(spark: SparkSession, data_dir: str) -> DataFrame:

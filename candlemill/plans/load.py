@@ -1,30 +1,45 @@
-"""The load job: from landed CSV files into the price table."""
+"""The load job: from landed CSV files into the price table.
+
+The warehouse remembers the last version of every file. A load takes only new and changed ones, so
+it costs what has changed, and a load of an untouched folder changes nothing.
+"""
 
 import itertools
 import logging
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.errors import LoadStoppedError, UnreadableDateError
+from candlemill.errors import EmptyInputError, LoadStoppedError, UnreadableDateError
 from candlemill.plans.warehouse import Warehouse
 from candlemill.quality.landing_audit import file_outcomes
-from candlemill.schemas import BAR_COLUMNS
-from candlemill.session import default_settings, side_by_side
-from candlemill.sources.csv_bars import parse_lines, rejected_lines
-from candlemill.sources.landing import LINE_COLUMNS, SMALL_FILE_SETTINGS, folder_lines
-from candlemill.sources.scratch import materialize
-from candlemill.sources.tables import replace_table
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY
+from candlemill.session import side_by_side
+from candlemill.sources.csv_bars import is_accepted, parse_lines, rejected_lines, winning_lines
+from candlemill.sources.landing import FILE_COLUMNS, LINE_COLUMNS
+from candlemill.sources.landing_folder import (
+    UNCHANGED,
+    Splits,
+    file_versions,
+    find_files,
+    run_time_column,
+)
+from candlemill.sources.prices import PriceTable
+from candlemill.sources.scratch import short_lived_tables
 
 log = logging.getLogger(__name__)
 
+_ROW_COUNTS = ("accepted_rows", "rejected_rows")
+_KEY_COUNTS = ("inserted_rows", "updated_rows")
+
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The per-file report of a load, and its totals."""
+    """The stored per-file report of a load, and its totals over the new and changed files."""
 
     report: DataFrame
     files: int
@@ -52,37 +67,48 @@ def load(
     run_time: datetime | None = None,
     *,
     strict: bool = False,
+    full_report: bool = False,
     runs_per_commit: int | None = None,
+    bytes_per_commit: int | None = None,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> LoadResult:
-    """Upsert the CSV files below ``landing`` into the price table and quarantine rejected lines.
+    """Upsert the new and changed CSV files below ``landing``, and quarantine rejected lines.
 
     ``run_time`` stamps the files that are not in a run's own subfolder; it defaults to now.
-    With ``strict``, an unreadable date fails the load before anything is written.
+    With ``strict``, an unreadable date fails the load before anything is written. A
+    ``full_report`` also lists unchanged files, and tells inserted from updated rows, for which it
+    reads the stored keys of the quarters concerned.
 
-    A load is one commit, unless ``runs_per_commit`` cuts a backlog into several, oldest runs
-    first. No file is ever split across commits. ``should_stop`` is asked after each of them.
-    After a stop or a crash, just load again: what was committed stays, and is not doubled.
+    A load is one commit, unless ``runs_per_commit`` or ``bytes_per_commit`` cut a backlog into
+    several, oldest runs first. No file is ever split across commits. ``should_stop`` is asked after
+    each. After a stop or a crash, just load again: what was committed stays, and is not doubled.
     """
-    lines = folder_lines(warehouse.spark, landing, run_time or utc_now())
-    with default_settings(warehouse.spark, SMALL_FILE_SETTINGS):
-        parsed = materialize(lines_to_load(lines))
-    if strict:
-        _require_readable_dates(parsed)
-
-    table = warehouse.price_table
-    table.create()
-    for instalment in _instalments(parsed, runs_per_commit):
-        table.upsert_lines(instalment)
-        if should_stop():
-            raise LoadStoppedError(f"stopped at version {table.version().number} of {table.path}")
-    result, *_ = side_by_side(
-        warehouse.spark,
-        lambda: _report(parsed, warehouse.report("load")),
-        lambda: warehouse.quarantine.upsert(rejected_lines(parsed)),
-        table.compact,
-    )
-    return result
+    spark, run_time = warehouse.spark, run_time or utc_now()
+    with short_lived_tables(spark) as keep:
+        found = find_files(spark, landing, run_time)
+        files, splits = file_versions(found, warehouse.loaded_files.read(), landing, keep)
+        files = files.withColumn("loaded_at", run_time_column(run_time))
+        pending = files.where(~F.col("is_loaded"))
+        run = F.when(~F.col("is_loaded"), F.col("batch_ts").cast("string"))
+        runs = files.groupBy(run).agg(F.sum("size"), F.max("is_read")).collect()
+        if not runs:
+            raise EmptyInputError(f"no CSV file in {landing}")
+        if strict:
+            _require_readable_dates(parse_lines(splits.lines(pending), ["close"]))
+
+        warehouse.price_table.create()
+        if any(is_read for *_, is_read in runs):
+            # Noting the versions first fixes their batch_ts for any later attempt.
+            warehouse.loaded_files.upsert(files.where("is_read"))
+        backlog = {run: size for run, size, _ in runs if run is not None}
+        for instalment in _instalments(pending, backlog, runs_per_commit, bytes_per_commit):
+            _commit(instalment, splits, warehouse, full_report)
+            if should_stop():
+                raise LoadStoppedError(f"stopped after a commit to {warehouse.price_table.path}")
+        if full_report and len(runs) > len(backlog):
+            nothing = dict.fromkeys(_ROW_COUNTS + _KEY_COUNTS, F.lit(0)) | {"warned": F.lit(False)}
+            warehouse.load_reports.upsert(files.where("is_loaded").withColumns(nothing))
+    return _result(warehouse, run_time)
 
 
 def _require_readable_dates(parsed: DataFrame) -> None:
@@ -91,26 +117,56 @@ def _require_readable_dates(parsed: DataFrame) -> None:
         raise UnreadableDateError(f"{bad.file_name}, line {bad.line_no}: {bad.line_text}")
 
 
-def _instalments(parsed: DataFrame, runs_per_commit: int | None) -> Iterator[DataFrame]:
-    if runs_per_commit is None:
-        yield parsed
-        return
-    run = F.col("batch_ts").cast("string")
-    runs = sorted(row[0] for row in parsed.select(run).distinct().collect())
-    for group in itertools.batched(runs, runs_per_commit):
-        yield parsed.where(run.isin(*group))
-
-
-def _report(parsed: DataFrame, path: str) -> LoadResult:
-    report = replace_table(file_outcomes(parsed), path)
+def _instalments(
+    files: DataFrame, backlog: Mapping[str, int], max_runs: int | None, max_bytes: int | None
+) -> Iterator[DataFrame]:
+    """The files of a few runs at a time, dealt into lots that average at most ``max_bytes``."""
+    for runs in itertools.batched(sorted(backlog), max_runs or len(backlog) or 1):
+        own = files.where(F.col("batch_ts").cast("string").isin(*runs))
+        lots = max(1, math.ceil(sum(map(backlog.get, runs)) / (max_bytes or math.inf)))
+        yield from (own.where(F.pmod("file_id", lots) == lot) for lot in range(lots))
+
+
+def _commit(files: DataFrame, splits: Splits, warehouse: Warehouse, count_keys: bool) -> None:
+    """Store all that these files yield. They count as loaded last, so a crash repeats the rest."""
+    with short_lived_tables(warehouse.spark) as keep:
+        parsed = keep(lines_to_load(splits.lines(files)))
+        outcomes = file_outcomes(parsed).select("file_id", *_ROW_COUNTS, "missing_columns")
+        if count_keys:
+            outcomes = outcomes.join(_key_counts(parsed, warehouse.price_table), "file_id", "left")
+        described = files.select("loaded_at", *FILE_COLUMNS, "status")
+        report = described.join(outcomes, "file_id", "left")
+        report = report.fillna(0).withColumn("warned", F.col("accepted_rows") == 0)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.price_table.upsert_lines(parsed),
+            lambda: warehouse.quarantine.upsert(rejected_lines(parsed)),
+            lambda: warehouse.load_reports.upsert(report),
+        )
+    warehouse.loaded_files.upsert(files.withColumn("is_loaded", F.lit(True)))
+
+
+def _key_counts(parsed: DataFrame, table: PriceTable) -> DataFrame:
+    """Per file, how many of its winning lines meet a key that the table holds now, or none."""
+    stored = table.read(table.partitions_of(parsed.where(is_accepted())))
+    keys = stored.select(*BAR_KEY, F.lit(True).alias("is_stored")).distinct()
+    met = winning_lines(parsed, values=()).join(keys, list(BAR_KEY), "left")
+    counts = F.count_if(F.col("is_stored").isNull()), F.count("is_stored")
+    return met.groupBy("file_id").agg(*counts).toDF("file_id", *_KEY_COUNTS)
+
+
+def _result(warehouse: Warehouse, run_time: datetime) -> LoadResult:
+    reports = warehouse.load_reports
+    of_the_day = reports.read([run_time.date().isoformat()])
+    report = of_the_day.where(F.col("loaded_at") == run_time_column(run_time))
     totals = report.agg(
-        F.count("*").alias("files"),
-        F.count_if(F.col("status") == "skipped").alias("skipped_files"),
+        F.count_if(F.col("status") != UNCHANGED).alias("files"),
+        F.count_if("warned").alias("skipped_files"),
         F.count_if(F.col("missing_columns") != "").alias("incomplete_files"),
         F.zeroifnull(F.sum("accepted_rows")).alias("upserted_rows"),
         F.zeroifnull(F.sum("rejected_rows")).alias("rejected_rows"),
     ).first()
-    result = LoadResult(report, **totals.asDict())
+    result, path = LoadResult(report, **totals.asDict()), reports.path
     if result.incomplete_files:
         log.warning("%d files lack columns, loaded as null; see %s", result.incomplete_files, path)
     if result.skipped_files:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.data_folder import DataFolder
 from candlemill.errors import LoadStoppedError
-from candlemill.plans import build, incremental, refresh, summaries
+from candlemill.models.standings import monthly_standings
+from candlemill.plans import build, drills, incremental, migration, refresh, repair, summaries
 from candlemill.plans.ingest import ingest
 from candlemill.plans.load import load
 from candlemill.plans.warehouse import Warehouse
 from candlemill.quality.constraints import null_extents
 from candlemill.session import side_by_side
-from candlemill.sources.landing import restore_folder
+from candlemill.sources.landing_folder import restore_folder
 from candlemill.sources.scratch import scratch_path
 
 _RETRY_AT_ONCE = refresh.Retries(delay_seconds=0)
@@ -22,7 +23,7 @@ def _ready_to_load(data: DataFolder) -> Warehouse:
     warehouse = Warehouse.temporary(data.spark)
     side_by_side(
         data.spark,
-        lambda: warehouse.price_table.import_prices(data.prices),
+        lambda: warehouse.price_table.import_prices(data.keyed_prices),
         lambda: restore_folder(data.table("landing_files"), warehouse.landing),
     )
     return warehouse
@@ -54,12 +55,45 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.load_totals(warehouse.price_table)
 
 
+def reload_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the landing files run by run in one flat folder; returns each run's file report."""
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.keyed_prices)
+    return drills.replay_loads(data.table("landing_files"), warehouse)
+
+
+def import_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the prices and the download log; returns every row as stored or refused."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    migration.import_history(warehouse, data.table("raw_prices"), data.table("bar_deliveries"))
+    return migration.imported_rows(warehouse)
+
+
+def repair_restated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring rescaled tickers onto their new scale and rebuild; returns their bars as stored."""
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.single_bars)
+    return repair.repair_restated(data.table("vendor_frames"), warehouse)
+
+
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all five models; returns control totals of each as stored."""
     models = build.build(DataFolder(spark, data_dir).prices, Warehouse.temporary(spark).models)
     return summaries.describe_models(models)
 
 
+def build_recover_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill of four model runs, two of which fail; returns what each leaves behind."""
+    return drills.failing_builds(_ready_to_load(DataFolder(spark, data_dir)))
+
+
+def standings_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models; returns the standings of every month's end, from the marts alone."""
+    data, target = DataFolder(spark, data_dir), Warehouse.temporary(spark).models
+    build.build(data.prices, target)
+    return monthly_standings(spark, target, data.table("market_calendar"))
+
+
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and test them; returns the stored report, failures included."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
@@ -93,6 +127,13 @@ def first_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.stored_extent(warehouse.price_table.prices(), tracked)
 
 
+def rerun_with_new_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run on the tracked tickers' first replies, then on all; returns each bar's change."""
+    data = DataFolder(spark, data_dir)
+    frames, tracked = data.table("vendor_frames"), data.table("tracked_tickers")
+    return drills.widened_rerun(frames, tracked, Warehouse.temporary(spark), _RETRY_AT_ONCE)
+
+
 def incremental_rolling_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update both window marts with the deliveries; returns the changed moving averages."""
     data = DataFolder(spark, data_dir)

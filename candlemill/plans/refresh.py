@@ -1,7 +1,8 @@
 """The whole chain in one run: ingest, load, build, test.
 
 When to run is left to the scheduler that submits it. The run itself retries a step that crashes,
-and records each finished step, so that submitting it again carries on where it stopped.
+and records each finished step. Submitted again with the same replies, tickers and years, a run that
+had stopped carries on there. In every other case a new run begins, and does all its steps.
 """
 
 import logging
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.errors import DataTestError
 from candlemill.functions.periods import HISTORY_YEARS
@@ -24,6 +26,8 @@ log = logging.getLogger(__name__)
 
 REFRESH_YEARS = 1
 
+_LAST_STEP = "test"
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -59,16 +63,28 @@ class RunOutcome:
 
 
 class RunLog:
-    """The stored progress of one run: its time, its finished steps, each attempt's outcome."""
+    """The stored progress of the latest run of an id: its time, steps and attempts' outcomes."""
 
     def __init__(self, warehouse: Warehouse, run_id: str):
-        self._folder = Folder(warehouse.spark, warehouse.run_log(run_id))
+        self._spark, self._path = warehouse.spark, warehouse.run_log(run_id)
+        self._starts = Folder(self._spark, self._path)
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self._spark, f"{self._path}/{self._starts.last_number()}")
+
+    def begin(self, arguments: dict) -> None:
+        """Start the next run, unless the latest had these arguments and stopped before its end."""
+        number = self._starts.last_number()
+        is_same = number and self._starts.read_json(f"{number}.json")["arguments"] == arguments
+        if not is_same or self.is_finished(_LAST_STEP):
+            start = {"at": utc_now().isoformat(), "arguments": arguments}
+            self._starts.create_json(f"{number + 1}.json", start)
 
     def run_time(self) -> datetime:
         """When the first attempt began. Every attempt stamps its rows with this time."""
-        if "started.json" not in self._folder.names():
-            self._folder.create_json("started.json", {"at": utc_now().isoformat()})
-        return datetime.fromisoformat(self._folder.read_json("started.json")["at"])
+        start = self._starts.read_json(f"{self._starts.last_number()}.json")
+        return datetime.fromisoformat(start["at"])
 
     def is_finished(self, step: str) -> bool:
         """Whether some attempt completed this step."""
@@ -93,7 +109,7 @@ def refresh(
     frames: DataFrame,
     warehouse: Warehouse,
     accepted: Tickers,
-    run_id: str,
+    run_id: str = "refresh",
     *,
     tickers: Tickers | None = None,
     years: int = REFRESH_YEARS,
@@ -105,14 +121,17 @@ def refresh(
     outcome and leave the tables in place. Any other failure is recorded and raised.
     """
     run = RunLog(warehouse, run_id)
+    wanted = None if tickers is None else _digest(ticker_table(warehouse.spark, tickers))
+    replies = _digest(frames.select("frame_id", "ticker", "fetched_at"))
+    run.begin({"replies": replies, "tickers": wanted, "years": years})
     run_time = run.run_time()
     prices = warehouse.price_table.prices
     known, report = ticker_table(warehouse.spark, accepted), warehouse.report("test")
     steps = {
         "ingest": lambda: ingest(frames, warehouse, tickers, years),
         "load": lambda: load(warehouse.landing, warehouse, run_time),
-        "build": lambda: build(prices(), warehouse.models),
-        "test": lambda: check_warehouse(prices(), warehouse.models, known, report),
+        "build": lambda: build(prices(), warehouse.models, warehouse.report("build")),
+        _LAST_STEP: lambda: check_warehouse(prices(), warehouse.models, known, report),
     }
     for name, step in steps.items():
         if run.is_finished(name):
@@ -121,6 +140,7 @@ def refresh(
             retries.run(name, step)
         except DataTestError as error:
             log.error("run %s failed: %s", run_id, error)
+            run.finish(name)
             return run.end(RunOutcome(name, str(error)))
         except Exception as error:
             run.end(RunOutcome(name, str(error)))
@@ -129,6 +149,11 @@ def refresh(
     return run.end(RunOutcome())
 
 
+def _digest(rows: DataFrame) -> str:
+    """Tells tables apart, whatever the order of their rows."""
+    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()[0])
+
+
 def backfill(
     frames: DataFrame,
     warehouse: Warehouse,
@@ -138,7 +163,7 @@ def backfill(
     years: int = HISTORY_YEARS,
     retries: Retries = Retries(),
 ) -> RunOutcome:
-    """The first run: the full history of the tracked tickers, and of no others."""
+    """A first run, or one for added tickers: the full history of the tracked tickers only."""
     return refresh(
         frames, warehouse, tracked, run_id, tickers=tracked, years=years, retries=retries
     )

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.schemas import BAR_SCHEMA
+from candlemill.sources.files import FILE_STAMP_SCHEMA
 from candlemill.sources.partitioned import KeyedTable
 from candlemill.sources.prices import PriceTable
 from candlemill.sources.scratch import scratch_path
@@ -13,6 +15,18 @@ _QUARANTINE_SCHEMA = (
     "batch_ts timestamp_ntz, file_id bigint, line_no bigint, "
     "file_name string, reason string, line_text string"
 )
+_REFUSED_SCHEMA = (
+    f"source string, source_id bigint, {BAR_SCHEMA}, ingested_at timestamp_ntz, reason string"
+)
+_FILES_SCHEMA = (
+    f"file_id bigint, {FILE_STAMP_SCHEMA}, digest bigint, batch_ts timestamp_ntz, "
+    "status string, is_loaded boolean"
+)
+_LOAD_REPORT_SCHEMA = (
+    "loaded_at timestamp_ntz, file_id bigint, batch_ts timestamp_ntz, file_name string, "
+    "status string, accepted_rows bigint, rejected_rows bigint, inserted_rows bigint, "
+    "updated_rows bigint, missing_columns string, warned boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -61,10 +75,32 @@ class Warehouse:
             partition=F.col("batch_ts").cast("date"),
         )
 
+    @property
+    def import_quarantine(self) -> KeyedTable:
+        """The rows that imports have refused, each under its source table and its id there."""
+        path = f"{self.root}/import_quarantine"
+        return KeyedTable(self.spark, path, _REFUSED_SCHEMA, key=("source", "source_id"))
+
+    @property
+    def loaded_files(self) -> KeyedTable:
+        """The last version of each landing file, the run that found it, and whether it is in."""
+        return KeyedTable(self.spark, f"{self.root}/loaded_files", _FILES_SCHEMA, ["file_id"])
+
+    @property
+    def load_reports(self) -> KeyedTable:
+        """What each load has made of each file, by the day of the load."""
+        return KeyedTable(
+            self.spark,
+            f"{self.root}/load_reports",
+            _LOAD_REPORT_SCHEMA,
+            key=("loaded_at", "file_id"),
+            partition=F.col("loaded_at").cast("date"),
+        )
+
     def report(self, job: str) -> str:
         """The table in which a job leaves the report of its latest run."""
         return f"{self.root}/reports/{job}"
 
     def run_log(self, run_id: str) -> str:
-        """The folder in which a refresh records its progress."""
+        """The folder in which the runs of this id record their progress."""
         return f"{self.root}/runs/{run_id}"

@@ -1,6 +1,7 @@
 """Data tests: columns that must be filled, values that must be known, keys that must be unique."""
 
 import functools
+import logging
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,10 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.errors import PrimaryKeyError
 from candlemill.functions.text import canonical_ticker
 from candlemill.operators.rows import stacked
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.scratch import materialize
+from candlemill.sources.tables import replace_table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -116,6 +121,26 @@ def key_violations(rows: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     return counts.where(has_null | (F.col("row_count") > 1))
 
 
+def store_key_violations(rows: DataFrame, path: str) -> int:
+    """Store the `key_violations` of a price table as a report, and count them."""
+    if broken := replace_table(key_violations(rows), path).count():
+        log.warning("%d keys of the price table are null or repeated; see %s", broken, path)
+    return broken
+
+
+def require_primary_key(prices: DataFrame, report_path: str) -> None:
+    """Fail unless every row has a date and an exact ticker that no other row has."""
+    if broken := store_key_violations(prices, report_path):
+        raise PrimaryKeyError(f"{broken} keys are null or repeated; see {report_path}")
+
+
+def repeated_fact_keys(prices: DataFrame, report_path: str) -> DataFrame:
+    """The `colliding_spellings` of a price table, whose own key is verified on the way."""
+    suspects = doubtful_keys(prices)
+    store_key_violations(suspects, report_path)
+    return colliding_spellings(suspects)
+
+
 def colliding_spellings(prices: DataFrame) -> DataFrame:
     """Dates and tickers that the fact table repeats, with the stored spellings behind them."""
     # Counting each spelling first keeps a much-repeated row from being shuffled to one task.

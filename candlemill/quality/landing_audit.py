@@ -13,6 +13,7 @@ from candlemill.sources.csv_bars import (
     winning_lines,
 )
 from candlemill.sources.landing import FILE_COLUMNS, archive_headers, is_csv_file
+from candlemill.sources.scratch import materialize
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
@@ -78,6 +79,8 @@ def file_outcomes(parsed: DataFrame) -> DataFrame:
 
 def archive_outcomes(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """`file_outcomes` for every archived file, with how many of its rows outlast later files."""
+    needed = (*FILE_COLUMNS, "places", "line_no", "is_header", *BAR_KEY, "reason")
+    parsed = materialize(parsed.select(*needed))
     winners = winning_lines(parsed, values=())
     survivors = winners.groupBy("file_id").agg(F.count("*").alias("surviving_rows"))
     unread_status = F.when(is_csv_file(), "skipped").otherwise("ignored")

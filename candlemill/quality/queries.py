@@ -1,7 +1,5 @@
 """The audits, run on a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.data_folder import DataFolder
@@ -19,8 +17,6 @@ from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import read_table, replace_table
 from candlemill.sources.vendor import latest_downloads
 
-log = logging.getLogger(__name__)
-
 
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest date and the size of the price table."""
@@ -47,11 +43,9 @@ def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dates and tickers that the fact table repeats. Warns if the price table's key is broken."""
-    suspects = constraints.doubtful_keys(DataFolder(spark, data_dir).prices)
-    if broken := constraints.key_violations(suspects).count():
-        log.warning("%d keys of the price table are null or repeated", broken)
-    return constraints.colliding_spellings(suspects)
+    """Dates and tickers that the fact table repeats. Broken keys of the prices are reported."""
+    report = scratch_path(spark, "key_violations")
+    return constraints.repeated_fact_keys(DataFolder(spark, data_dir).prices, report)
 
 
 def unaccepted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from candlemill.functions.arithmetic import ratio
 from candlemill.operators.dense import pack_series
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.deliveries import latest_deliveries
-from candlemill.sources.vendor import downloaded_bars
+from candlemill.sources.vendor import downloaded_days
 
 
 def disagreements(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -39,12 +39,7 @@ def restated_histories(
     jump at ``seam_date``, so the ``stale_bars`` before it need downloading again. The factor is a
     median, which single corrected closes do not move.
     """
-    fresh = (
-        downloaded_bars(downloads)
-        .where(F.col("close").isNotNull())
-        .groupBy(*BAR_KEY)
-        .agg(F.max_by("close", "position").alias("close"))
-    )
+    fresh = downloaded_days(downloads).select(*BAR_KEY, "close")
     # Both sides are partitioned by ticker already. Joining on the date too would shuffle them.
     stored = pack_series(bars, "close").toDF("ticker", "stored_dates", "stored_closes")
     place = F.nullifzero(F.array_position("stored_dates", F.col("date")))

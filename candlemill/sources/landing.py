@@ -1,37 +1,22 @@
 """The lines of landed CSV files, each with its file's header and its own number.
 
-Files come from a folder, or from an archive table that holds one file per row. Both readers give
-`LINE_COLUMNS` for the non-empty lines of files named ``*.csv``, header lines included.
+Files come from an archive table that holds one file per row, or from a folder, which
+`candlemill.sources.landing_folder` reads. Both give `LINE_COLUMNS` for the non-empty lines of files
+named ``*.csv``, header lines included.
 """
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.errors import EmptyInputError
-from candlemill.functions.periods import in_utc
-from candlemill.functions.windows import so_far
-from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.operators.rows import with_columns_once
 from candlemill.session import task_count
-from candlemill.settings import WHOLE_FILE_BYTES
 from candlemill.sources.csv_bars import field_places
-from candlemill.sources.files import Folder, write_text_files
-from candlemill.sources.scratch import materialize
 
 FILE_COLUMNS = ("file_id", "batch_ts", "file_name")
 LINE_COLUMNS = (*FILE_COLUMNS, "places", "line_no", "is_header", "line_text")
+BYTE_ORDER_MARK = "\ufeff"
 
-# Left alone, Spark starts a task for every few dozen files, however small they are.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
-
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_CHUNK = 2_000
-# Files below a folder such as batch_ts=2025-06-27T02.30.00 belong to the run of that time.
-_RUN_FOLDER = r"^.*/batch_ts=([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9.]+)/.*"
 
 
 def is_csv_file() -> Column:
@@ -42,7 +27,7 @@ def is_csv_file() -> Column:
 def archive_headers(files: DataFrame) -> DataFrame:
     """The archive's CSV files that have a non-empty line, with the first such as ``header``."""
     lead_in = r"\A(?:\r?\n)*+"
-    unmarked = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
+    unmarked = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
     return with_columns_once(
         files.where(is_csv_file()).withColumn("content", unmarked),
         {
@@ -60,145 +45,24 @@ def archive_lines(files: DataFrame) -> DataFrame:
         return F.struct(skipped.alias("lines_before"), lines.alias("lines"))
 
     offsets = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_LINES_PER_CHUNK))
-    chunks = _as_one_chunk(files).select(
+    whole = archive_headers(files).withColumns(
+        {"places": field_places(F.col("header")), "lines": F.split("content", "\n")}
+    )
+    chunks = whole.select(
         *FILE_COLUMNS, "header_no", "places", F.inline(F.transform(offsets, chunk_after))
     )
     tasks = task_count(files.sparkSession)
-    return _chunk_lines(chunks.repartition(tasks, "file_id", "lines_before"))
-
-
-def folder_lines(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
-    """The lines of all files below a folder.
+    return chunk_lines(chunks.repartition(tasks, "file_id", "lines_before"))
 
-    Ordinary files are read whole and need no shuffle; a large one is read by many tasks. Files
-    outside a run's own subfolder get ``run_time`` as their ``batch_ts``. Like every Spark reader,
-    this one skips names that start with ``.`` or ``_``.
-    """
-    if not Folder(spark, folder).exists():
-        raise EmptyInputError(f"the landing folder {folder} does not exist")
-    files = spark.read.load(folder, "binaryFile", **_CSV_FILES)
-    if files.isEmpty() and not files.inputFiles():
-        raise EmptyInputError(f"no CSV file in {folder}")
 
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
-    identity = _file_identity(F.lit(run_time.isoformat()).cast("timestamp_ntz"))
-    ordinary = files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string"))
-    lines = _chunk_lines(_as_one_chunk(ordinary.withColumns(identity)))
-    if files.where(is_large).isEmpty():
-        return lines
-    large = spark.read.text(folder, lineSep="\n", **_CSV_FILES).where(is_large)
-    return lines.union(_lines_across_splits(large, identity))
-
-
-def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that appear below a folder, as rows of an archive.
-
-    Each path is picked up once, so a later run needs new names or its own subfolder. Outside such
-    a subfolder, a file's ``batch_ts`` is the time at which it was written.
-    """
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_CSV_FILES)
+def chunk_lines(chunks: DataFrame) -> DataFrame:
+    """The `LINE_COLUMNS` of runs of ``lines`` that follow ``lines_before`` others of their file."""
+    value, line_no = F.col("value"), F.col("line_no")
+    line_text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return (
-        files.select("_metadata.file_path", "modificationTime", F.col("content").cast("string"))
-        .withColumns(_file_identity(in_utc(F.col("modificationTime"))))
-        .select(*FILE_COLUMNS, "content")
-    )
-
-
-def restore_folder(files: DataFrame, folder: str) -> int:
-    """Unpack an archive into a landing folder, a subfolder per run, to repair or reload it.
-
-    Files that share a name within a run each get a further subfolder.
-    """
-    run = F.concat(F.lit("batch_ts="), F.translate(F.col("batch_ts").cast("string"), " :", "T."))
-    # Percent-encoding keeps every name inside the folder and visible to Spark's readers.
-    name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit(" "))
-    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
-    files, own_folder = files.where(F.col("file_name") != ""), F.lit(None)
-    namesakes = oversized_groups(files, ["batch_ts", "file_name"], 1)
-    if not namesakes.isEmpty():
-        files = files.join(materialize(namesakes), ["batch_ts", "file_name"], "left")
-        own_folder = F.when(F.col(GROUP_SIZE).isNotNull(), F.col("file_id"))
-    path = F.concat_ws("/", run, own_folder.cast("string"), name)
-    return write_text_files(files.select(path.alias("path"), "content"), folder)
-
-
-def _as_one_chunk(files: DataFrame) -> DataFrame:
-    return archive_headers(files).select(
-        *FILE_COLUMNS,
-        "header_no",
-        field_places(F.col("header")).alias("places"),
-        F.lit(0).alias("lines_before"),
-        F.split("content", "\n").alias("lines"),
-    )
-
-
-def _chunk_lines(chunks: DataFrame) -> DataFrame:
-    lines = chunks.select("*", F.posexplode("lines").alias("offset", "value"))
-    line_no = F.col("lines_before").cast("bigint") + F.col("offset") + 1
-    return _non_empty(lines.withColumn("line_no", line_no))
-
-
-def _lines_across_splits(text: DataFrame, identity: dict[str, Column]) -> DataFrame:
-    split = ["file_path", "file_block_start"]
-    rows = text.select(
-        *(f"_metadata.{name}" for name in split),
-        F.monotonically_increasing_id().alias("row"),
-        "value",
-    ).repartition(*split)
-    place_in_split = F.row_number().over(Window.partitionBy(*split).orderBy("row"))
-    described = rows.join(_describe_splits(rows).withColumns(identity), split)
-    return _non_empty(described.withColumn("line_no", F.col("lines_before") + place_in_split))
-
-
-def _describe_splits(rows: DataFrame) -> DataFrame:
-    """For each split of a file: the lines before it, and the file's header and its number."""
-    first_text = F.min(F.when(_has_text(), F.struct("row", _line_text().alias("text"))))
-    splits = rows.groupBy("file_path", "file_block_start").agg(
-        F.count("*").alias("lines"), F.min("row").alias("first_row"), first_text.alias("first")
-    )
-    earlier = so_far(Window.partitionBy("file_path").orderBy("file_block_start"))
-    first_no = F.col("lines_before") + F.col("first.row") - F.col("first_row") + 1
-    return (
-        splits.withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
-        .withColumns(
-            {
-                "header": F.first("first.text", ignorenulls=True).over(earlier),
-                "header_no": F.min(first_no).over(earlier),
-            }
-        )
-        .withColumn("places", field_places(F.col("header")))
-    )
-
-
-def _line_text() -> Column:
-    value = F.col("value")
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-
-
-def _has_text() -> Column:
-    return ~F.col("value").isin("", "\r")
-
-
-def _non_empty(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where(_has_text() & (F.col("line_no") >= F.col("header_no")))
-        .withColumns(
-            {"is_header": F.col("line_no") == F.col("header_no"), "line_text": _line_text()}
-        )
+        chunks.select("*", F.posexplode("lines").alias("offset", "value"))
+        .withColumn("line_no", F.col("lines_before").cast("bigint") + F.col("offset") + 1)
+        .where(~value.isin("", "\r") & (line_no >= F.col("header_no")))
+        .withColumns({"is_header": line_no == F.col("header_no"), "line_text": line_text})
         .select(*LINE_COLUMNS)
     )
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _file_identity(run_time: Column) -> dict[str, Column]:
-    uri = F.col("file_path")
-    own_run = F.regexp_replace(uri, _RUN_FOLDER, "$1 $2:$3:$4").try_cast("timestamp_ntz")
-    name_on_disk = _percent_decoded(F.substring_index(uri, "/", -1))
-    return {
-        "file_id": F.xxhash64(uri),
-        "batch_ts": F.coalesce(own_run, run_time),
-        "file_name": _percent_decoded(name_on_disk),
-    }

@@ -31,7 +31,10 @@ class PriceTable(KeyedTable):
         return self.read().select(load_order.alias("id"), *BAR_COLUMNS, "ingested_at")
 
     def import_prices(self, prices: DataFrame) -> None:
-        """Start from a copy of ``raw_prices``. Having no origin, its rows yield to any line."""
+        """Start a trial from an unchecked copy of ``raw_prices``, whose rows yield to any line.
+
+        `candlemill.plans.migration` fills a table for good, and enforces its key.
+        """
         self.replace(prices.withColumnRenamed("id", "imported_id"))
 
     def upsert_lines(self, parsed: DataFrame) -> None:

@@ -55,6 +55,13 @@ def downloaded_bars(downloads: DataFrame) -> DataFrame:
     return downloads.select("ticker", F.inline("bars")).select(*BAR_COLUMNS, "position")
 
 
+def downloaded_days(downloads: DataFrame) -> DataFrame:
+    """One bar per ticker and date, as a load would store it: the last of those with a close."""
+    bars = downloaded_bars(downloads).where(F.col("close").isNotNull())
+    values = (F.max_by(name, "position").alias(name) for name in VALUE_COLUMNS)
+    return bars.groupBy("ticker", "date").agg(*values)
+
+
 def ingest_report(downloads: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Frames, failures, kept and dropped rows and date range, per ticker and in total.
 

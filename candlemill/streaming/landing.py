@@ -1,18 +1,57 @@
-"""The continuous form of the load."""
+"""The continuous forms of the load: of a folder of CSV files, and of a stream of archived ones."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.plans.load import lines_to_load
+from candlemill.errors import EmptyInputError
+from candlemill.plans.load import lines_to_load, load
 from candlemill.plans.warehouse import Warehouse
 from candlemill.session import side_by_side
 from candlemill.sources.csv_bars import rejected_lines
-from candlemill.sources.landing import archive_lines, arriving_files
+from candlemill.sources.landing import archive_lines
 from candlemill.sources.scratch import cached
 from candlemill.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
+BYTES_PER_COMMIT = 64 * 2**30
+
+
+class FolderLoad(StreamJob):
+    """Keeps the warehouse at ``root`` current with a folder in which CSV files are written.
+
+    Spark's file source takes each path only once, but the ingest replaces its files in place. So
+    the stream is only a clock, and each tick runs the batch `load`. Both share the warehouse's
+    record of file versions, and may take turns. A backlog is committed in bounded instalments.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bytes_per_commit: int = BYTES_PER_COMMIT):
+        super().__init__(spark, root)
+        self.warehouse = Warehouse(spark, root)
+        self.bytes_per_commit = bytes_per_commit
+
+    def follow(self, folder: str) -> DataFrame:
+        """One row for each look into the folder."""
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return ticks.select(F.lit(folder).alias("folder"))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            load(batch.first().folder, self.warehouse, bytes_per_commit=self.bytes_per_commit)
+        except EmptyInputError as error:
+            log.info("waiting for files: %s", error)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.price_table.prices()
+
 
 class LandingUpsert(StreamJob):
-    """Upserts a stream of landing files into the warehouse at ``root``.
+    """Upserts a stream of ``landing_files`` rows into the warehouse at ``root``.
 
     Each stored bar remembers its file, so a file that arrives late does not override a newer one.
     """
@@ -23,10 +62,6 @@ class LandingUpsert(StreamJob):
         super().__init__(spark, root)
         self.warehouse = Warehouse(spark, root)
 
-    def follow(self, folder: str) -> DataFrame:
-        """The CSV files themselves as they arrive in a landing folder."""
-        return arriving_files(self.spark, folder)
-
     def transform(self, stream: DataFrame) -> DataFrame:
         return lines_to_load(archive_lines(stream))
 

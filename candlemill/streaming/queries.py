@@ -16,7 +16,7 @@ from candlemill.streaming.monitoring import FeedQuality, FeedSessions
 
 def stream_landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the price table after the landing files have arrived as a stream."""
-    warehouse = Warehouse.temporary(spark, DataFolder(spark, data_dir).prices)
+    warehouse = Warehouse.temporary(spark, DataFolder(spark, data_dir).keyed_prices)
     return LandingUpsert(spark, warehouse.root).catch_up(replay(spark, data_dir, "landing_files"))
 
 

@@ -31,8 +31,8 @@ def data(tmp_path):
 def test_the_steps_one_by_one(spark, data, warehouse, tmp_path, capsys):
     into = f"--warehouse={warehouse.root}"
     assert main(["build", into]) == main(["load", into]) == 1
-    assert main(["import", data, into]) == 0
-    assert main(["import", data, into]) == 1
+    assert main(["import", data, into]) == main(["import", data, into]) == 0
+    assert warehouse.price_table.prices().count() == 2
     assert main(["ingest", data, into, "--years=1", "--tickers", "fir"]) == 0
     assert main(["load", into, "--strict"]) == main(["build", into]) == 0
     assert main(["test", data, into]) == 0
@@ -42,6 +42,9 @@ def test_the_steps_one_by_one(spark, data, warehouse, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["FIR"]["close"] == [3, 4]
     main(["sql", "SELECT max(indexed_performance) FROM performance", into])
     assert "400.0000" in capsys.readouterr().out
+    main(["compact", into])
+    main(["standings", data, into, "--first=2024-01-01"])
+    assert "2024-01-03" in capsys.readouterr().out
     output = str(tmp_path / "output")
     main(["query", "exponential_averages", f"--data={warehouse.root}", f"--output={output}"])
     assert column(spark.read.parquet(output), "close", "date") == [1, 3, 4]

@@ -17,6 +17,8 @@ NEED_INPUT = {
     "load_resume_after_stop",
     "daily_refresh",
     "first_backfill",
+    "build_recover_after_failure",
+    "rerun_with_new_tickers",
 }
 
 CASES = [

@@ -7,9 +7,21 @@ import pytest
 from candlemill import settings
 from candlemill.errors import EmptyInputError, LoadStoppedError, UnreadableDateError
 from candlemill.plans.load import load
-from candlemill.sources.landing import archive_lines, folder_lines, restore_folder
+from candlemill.sources.landing import archive_lines
+from candlemill.sources.landing_folder import folder_lines, restore_folder
+from candlemill.sources.prices import PriceTable
+from candlemill.sources.tables import read_table
 from tests import odd_market
-from tests.support import STORED_AT, assert_same_rows, bar, column, day, input_table, stored
+from tests.support import (
+    STORED_AT,
+    assert_same_rows,
+    bar,
+    column,
+    day,
+    input_table,
+    landed,
+    stored,
+)
 
 MONDAY, TUESDAY = datetime(2024, 2, 5, 2), datetime(2024, 2, 6, 2)
 HEADER = "date,ticker,close\n"
@@ -35,7 +47,10 @@ def stored_rows(warehouse, *columns):
 
 @pytest.mark.parametrize("in_splits", [False, True])
 def test_a_folder_gives_the_same_lines_as_its_archive(spark, tmp_path, configure, in_splits):
-    files = input_table(spark, "landing_files", odd_market.landing_files())
+    marked = f"\ufeff\ufeff{'\r\n' * 40}{HEADER}{day(0)},A,1{' ' * 9000}\n\ufeff{day(1)},A,2"
+    names = ["marked.csv", ".hidden.csv", "a%20b.csv", "../outside.csv"]
+    odd_files = [landed(90 + n, MONDAY, name, marked) for n, name in enumerate(names)]
+    files = input_table(spark, "landing_files", odd_market.landing_files() + odd_files)
     restore_folder(files, str(tmp_path))
     if in_splits:
         configure(settings.WHOLE_FILE_BYTES, 50)
@@ -90,6 +105,7 @@ def test_a_stopped_load_keeps_whole_files_and_a_restart_finishes_it(land, wareho
     with pytest.raises(LoadStoppedError):
         load(folder, warehouse, runs_per_commit=1, should_stop=lambda: True)
     assert stored_rows(warehouse, "close", "ingested_at") == [(1, MONDAY), (1, MONDAY)]
+    assert column(warehouse.quarantine.read(), "line_text") == ["bad"]
     for _ in range(2):
         load(folder, warehouse)
         finished = [(1, MONDAY), (2, TUESDAY), (2, TUESDAY)]
@@ -111,6 +127,56 @@ def test_a_load_without_a_csv_file_is_an_error(land, warehouse, files):
     assert not warehouse.price_table.exists()
 
 
-def test_an_empty_file_is_no_error(land, warehouse):
-    assert load(land({"A.csv": ""}), warehouse).upserted_rows == 0
-    assert warehouse.price_table.exists()
+def test_an_empty_file_is_no_error_but_is_reported(land, warehouse, caplog):
+    result = load(land({"A.csv": ""}), warehouse)
+    assert (result.upserted_rows, result.skipped_files) == (0, 1)
+    assert warehouse.price_table.exists() and "1 files hold no bar" in caplog.text
+
+
+def test_a_reload_takes_only_files_whose_content_has_changed(land, warehouse):
+    def content(ticker, *closes):
+        return HEADER + "".join(f"{day(n)},{ticker},{close}\n" for n, close in enumerate(closes))
+
+    def state():
+        return stored_rows(warehouse, "*"), sorted(warehouse.quarantine.read().collect())
+
+    folder = land({"_A.csv": content("A", 1, "bad"), ".B.csv": content("B", 1), "C.csv": ""})
+    assert load(folder, warehouse, MONDAY).upserted_rows == 2
+    before, version = state(), warehouse.price_table.version()
+    land({"_A.csv": content("A", 1, "bad")})
+    assert load(folder, warehouse).files == 0
+    assert state() == before and warehouse.price_table.version() == version
+
+    report = load(land({".B.csv": content("B", 2, 3)}), warehouse, TUESDAY, full_report=True).report
+    counts = report.select("file_name", "status", "inserted_rows", "updated_rows", "warned")
+    assert sorted(counts.collect()) == [
+        (".B.csv", "changed", 1, 1, False),
+        ("C.csv", "unchanged", 0, 0, False),
+        ("_A.csv", "unchanged", 0, 0, False),
+    ]
+    expected = [(1, MONDAY), (2, TUESDAY), (3, TUESDAY)]
+    assert stored_rows(warehouse, "close", "ingested_at") == expected
+    assert warehouse.quarantine.read().count() == 1
+
+
+def test_a_load_after_a_crash_keeps_the_time_of_the_first_attempt(land, warehouse, monkeypatch):
+    def crash(*_):
+        raise OSError("storage is down")
+
+    folder = land({"A.csv": f"{HEADER}{day(0)},A,1\nbad\n"})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PriceTable, "upsert_lines", crash)
+        load(folder, warehouse, MONDAY)
+    assert column(load(folder, warehouse, TUESDAY).report, "status") == ["new"]
+    assert stored_rows(warehouse, "ingested_at") == [(MONDAY,)]
+    assert column(warehouse.quarantine.read(), "batch_ts") == [MONDAY]
+
+
+def test_a_load_of_one_line_writes_one_row(spark, sample, land, warehouse):
+    table = warehouse.price_table
+    table.import_prices(read_table(spark, sample, "raw_prices"))
+    before = table.version().folders
+    load(land({"A.csv": f"{HEADER}{day(0)},A,1\n"}), warehouse)
+    after = table.version().folders
+    added = after["2024-01-01"].pop()
+    assert after == before and spark.read.parquet(f"{table.path}/{added}").count() == 1

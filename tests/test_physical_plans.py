@@ -8,9 +8,13 @@ from candlemill import settings
 from candlemill.catalog import QUERIES
 from candlemill.data_folder import DataFolder
 from candlemill.models.fact import fact_table
+from candlemill.models.performance import latest_leaderboard
 from candlemill.models.rolling import MovingAverages, Volatility
 from candlemill.plans.load import lines_to_load, utc_now
-from candlemill.sources.landing import folder_lines
+from candlemill.quality.landing_audit import archive_outcomes
+from candlemill.sources.csv_bars import parse_lines
+from candlemill.sources.landing import archive_lines
+from candlemill.sources.landing_folder import folder_lines
 
 
 @pytest.fixture
@@ -68,6 +72,40 @@ def test_a_comparison_shuffles_each_side_once(spark, sample, plan_of, configure,
     assert count("Exchange", plan_of(QUERIES[name](spark, sample))) == 2
 
 
+def test_only_watched_tickers_reach_the_shuffle_by_ticker(spark, sample, plan_of):
+    tree = plan_of(DataFolder(spark, sample).watched_bars).partition("\n\n")[0]
+    assert tree.index("- Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+    assert tree.count("- Exchange") == 1
+
+
+@pytest.fixture
+def counted(spark):
+    """Wraps a table so that all jobs together tell how often they have read it."""
+
+    def wrap(rows):
+        seen, size = spark.sparkContext.accumulator(0), rows.count()
+
+        def count_rows(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count_rows, rows.schema), lambda: seen.value / size
+
+    return wrap
+
+
+def test_the_leaderboard_reads_the_prices_twice(spark, odd, counted):
+    staged, scans = counted(DataFolder(spark, odd).staged)
+    assert latest_leaderboard(staged).collect() and scans() == 2
+
+
+def test_the_load_summary_parses_once(spark, odd, counted):
+    files = DataFolder(spark, odd).table("landing_files")
+    lines, scans = counted(archive_lines(files))
+    assert archive_outcomes(files, parse_lines(lines, ["close"])).collect() and scans() == 1
+
+
 def test_ordinary_landing_files_are_parsed_without_a_shuffle_or_python(spark, tmp_path, plan_of):
     (tmp_path / "A.csv").write_text("date,ticker,close\n2024-01-01,A,1\n")
     plan = plan_of(lines_to_load(folder_lines(spark, str(tmp_path), utc_now())))

@@ -1,15 +1,27 @@
 """The model run, the test gate, and the run that chains all steps."""
 
+import functools
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from candlemill.errors import DataTestError, ModelBuildError
+from candlemill.catalog import QUERIES
+from candlemill.errors import DataTestError, MissingModelError, ModelBuildError, PrimaryKeyError
+from candlemill.models.standings import monthly_standings
 from candlemill.plans import build, refresh
 from candlemill.plans.ingest import ticker_table
-from candlemill.quality.constraints import doubtful_keys, evaluate_tests, key_violations
-from tests.support import bar, column, day, frame, input_table, series, stored
+from candlemill.plans.migration import import_history
+from candlemill.plans.repair import repair_restated
+from candlemill.quality.constraints import (
+    doubtful_keys,
+    evaluate_tests,
+    key_violations,
+    repeated_fact_keys,
+)
+from candlemill.sources.files import Folder
+from tests.support import bar, column, day, frame, input_table, price, series, stored
 
 AT_ONCE = refresh.Retries(delay_seconds=0)
 
@@ -51,6 +63,60 @@ def test_a_failed_mart_does_not_stop_the_others(prices, tmp_path, monkeypatch):
     assert {path.name for path in tmp_path.iterdir()} == {"fact", "moving_averages", "performance"}
 
 
+def test_a_write_that_fails_leaves_the_last_good_table(spark, prices, warehouse):
+    build.build(prices(*series("OLD", [1, 2])), warehouse.models)
+    current = prices(*series("NEW", [1, 2]))
+    broken = {"volatility": lambda fact: fact.select(F.raise_error("disk full").cast("int"))}
+    with pytest.raises(ModelBuildError, match="volatility") as failure:
+        build.build(current, warehouse.models, warehouse.report("build"), broken)
+    models = build.built_models(current, warehouse.models)
+    assert [name for name, rows in models.items() if rows.first().ticker == "OLD"] == ["volatility"]
+    outcome = Folder(spark, warehouse.report("build")).read_json("1.json")
+    assert outcome == {"succeeded": False, "models": failure.value.statuses}
+
+
+def test_standings_come_from_the_marts_alone(spark, prices, warehouse):
+    calendar = input_table(spark, "market_calendar", [{"date": day(59), "is_open": False}])
+    with pytest.raises(MissingModelError, match="performance"):
+        monthly_standings(spark, warehouse.models, calendar)
+    closes = {"A": {0: 10, 30: 12, 58: 11, 59: 99}, "B": {0: 10, 30: 11, 58: 15}, "C": {58: 1}}
+    bars = (bar(ticker, n, close) for ticker, own in closes.items() for n, close in own.items())
+    build.build(prices(*bars), warehouse.models)
+    february = monthly_standings(spark, warehouse.models, calendar, first=day(31))
+    assert sorted(february.select("ticker", "date", "rank_on_date", "places_gained").collect()) == [
+        ("A", day(58), 2, -1),
+        ("B", day(58), 1, 1),
+        ("C", day(58), 3, None),
+    ]
+    assert QUERIES["top_performers"](spark, warehouse.root).collect() == [("A", 990, 890, 1)]
+
+
+def test_an_import_quarantines_what_would_break_the_key(spark, prices, warehouse):
+    rows = prices(*(bar(ticker, 0, 1) for ticker in ("A", "A", "a", "", None, "ELEVENCHARS")))
+    outcomes = {"stored": 3, "repeated_key": 1, "missing_ticker": 1, "long_ticker": 1}
+    assert import_history(warehouse, rows) == import_history(warehouse, rows) == outcomes
+    warehouse.price_table.upsert(prices(bar("B", 0, 1), bar("B", 0, 2)))
+    with pytest.raises(PrimaryKeyError, match="1 keys"):
+        import_history(warehouse, rows)
+
+
+def test_the_uniqueness_test_stores_the_broken_keys(spark, prices, tmp_path):
+    rows = prices(bar("A", 0, 1), bar("a", 0, 2), bar("B", 0, None), bar("B", 0, None))
+    assert column(repeated_fact_keys(rows, f"{tmp_path}/keys"), "ticker") == ["A"]
+    assert spark.read.parquet(f"{tmp_path}/keys").collect() == [("B", day(0), 2)]
+
+
+def test_a_repair_rescales_each_bar_once(spark, prices, warehouse):
+    warehouse.price_table.import_prices(prices(*series("A", [0.0003] + [9] * 6), bar("B", 0, 9)))
+    reply = frame(1, "a", datetime(2024, 2, 1), [day(n) for n in range(2, 8)], {"Close": [4.5] * 6})
+    frames = input_table(spark, "vendor_frames", [reply])
+    repaired = repair_restated(frames, warehouse)
+    assert column(repaired, "action", "date") == ["rescaled"] * 2 + ["downloaded"] * 6
+    assert repair_restated(frames, warehouse).isEmpty()
+    fact = spark.read.parquet(f"{warehouse.models}/fact")
+    assert column(fact, "close", "ticker", "date") == [price(0.0002), *[4.5] * 7, 9]
+
+
 def test_every_data_test_can_fail(spark, prices):
     broken = prices(bar(None, None, None), bar("ODD", 0, None), bar("ODD", 1, 1))
     broken = broken.withColumn("indexed_performance", broken.close)
@@ -80,9 +146,12 @@ class TestStepControl:
     """The order of steps, with stand-ins that note each call and fail as told."""
 
     @pytest.fixture(autouse=True)
-    def stand_ins(self, monkeypatch, warehouse):
+    def stand_ins(self, spark, monkeypatch, warehouse):
         self.calls, self.failures = [], {}
-        self.run = lambda: refresh.refresh(None, warehouse, ["A"], "today", retries=AT_ONCE)
+        frames = input_table(spark, "vendor_frames", [])
+        self.run = functools.partial(
+            refresh.refresh, frames, warehouse, ["A"], "today", retries=AT_ONCE
+        )
         self.log = refresh.RunLog(warehouse, "today")
         for step in ("ingest", "load", "build", "check_warehouse"):
             monkeypatch.setattr(refresh, step, lambda *_, step=step: self.call(step))
@@ -106,6 +175,18 @@ class TestStepControl:
         assert self.calls[5:] == ["build", "check_warehouse"]
         assert [outcome.failed_step for outcome in self.log.outcomes()] == ["build", None]
 
+    def test_a_run_after_a_finished_one_does_every_step_again(self):
+        self.failures = {"check_warehouse": [DataTestError("1 data test failed")]}
+        assert [self.run().succeeded for _ in range(3)] == [False, True, True]
+        assert self.calls == ["ingest", "load", "build", "check_warehouse"] * 3
+
+    def test_a_stopped_run_is_not_resumed_with_other_arguments(self):
+        self.failures = {"load": [OSError()] * 3}
+        with pytest.raises(OSError):
+            self.run(tickers=["A"])
+        assert self.run(tickers=["A", "B"]).succeeded
+        assert self.calls[4:] == ["ingest", "load", "build", "check_warehouse"]
+
     def test_failed_data_tests_fail_the_run_without_a_retry(self):
         self.failures = {"check_warehouse": [DataTestError("1 data test failed")]}
         assert self.run() == refresh.RunOutcome("test", "1 data test failed")

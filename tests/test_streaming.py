@@ -1,7 +1,6 @@
 """Arrival order, batch boundaries, crashes and restarts do not change what a stream stores."""
 
-import os
-from datetime import UTC, datetime
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -10,20 +9,33 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill import settings
+from candlemill.data_folder import DataFolder
+from candlemill.plans.ingest import ingest
+from candlemill.plans.load import load
+from candlemill.plans.warehouse import Warehouse
 from candlemill.sources.tables import read_table
 from candlemill.streaming.alerts import CorrectionAlerts, WatchlistAlerts
 from candlemill.streaming.archive import DeliveryArchive
 from candlemill.streaming.feeds import follow, replay
-from candlemill.streaming.landing import LandingUpsert
+from candlemill.streaming.landing import FolderLoad, LandingUpsert
 from candlemill.streaming.marts import LiveLeaderboard, LiveMovingAverages
 from candlemill.streaming.monitoring import FeedQuality, FeedSessions
-from tests.support import arrow_table, assert_matches_sql, bar, column, input_table
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    bar,
+    column,
+    day,
+    frame,
+    input_table,
+)
 
 
 def landing_upsert(spark, root, folder):
     job = LandingUpsert(spark, root)
     if not job.warehouse.price_table.exists():
-        job.warehouse.price_table.import_prices(read_table(spark, folder, "raw_prices"))
+        job.warehouse.price_table.import_prices(DataFolder(spark, folder).keyed_prices)
     return job
 
 
@@ -121,14 +133,31 @@ def test_alerts_without_any_watchlist(spark, odd, empty, tmp_path):
     assert len(query.recentProgress) == 3 and job.result().isEmpty()
 
 
-def test_each_csv_file_is_picked_up_once_and_the_newer_one_wins(spark, tmp_path):
-    inbox = tmp_path / "landing"
-    inbox.mkdir()
-    job = LandingUpsert(spark, str(tmp_path / "warehouse"))
-    for name, hour in {"A_fix.csv": 9, "A (1).csv": 8}.items():
-        (inbox / name).write_text(f"date,ticker,close\n2024-01-01,A,{hour}\nmade-up junk\n")
-        written_at = datetime(2025, 4, 1, hour, tzinfo=UTC).timestamp()
-        os.utime(inbox / name, (written_at, written_at))
-        prices = job.catch_up(job.follow(str(inbox)))
-        assert prices.select("close", "ingested_at").collect() == [(9, datetime(2025, 4, 1, 9))]
-    assert column(job.warehouse.quarantine.read(), "file_name") == ["A (1).csv", "A_fix.csv"]
+def test_streaming_after_each_ingest_equals_loading_after_each(spark, tmp_path):
+    job = FolderLoad(spark, str(tmp_path / "streamed"), bytes_per_commit=200)
+    loaded = Warehouse(spark, str(tmp_path / "loaded"))
+    assert job.catch_up(job.follow(loaded.landing)).isEmpty()
+    for closes in ([1.0, 1.0], [1.0, 5.0, 6.0]):
+        days = [day(n) for n in range(len(closes))]
+        reply = frame(len(closes), "A", datetime(2024, 2, 1), days, {"Close": closes})
+        ingest(input_table(spark, "vendor_frames", [reply]), loaded)
+        # Written last, but first by name, so it loses in both loads.
+        copy = f"date,ticker,close\n{day(0)},A,{len(closes)}\nmade-up junk\n"
+        Path(loaded.landing, "A (1).csv").write_text(copy)
+        assert column(job.catch_up(job.follow(loaded.landing)), "close", "date") == closes
+        load(loaded.landing, loaded)
+    prices = (own.price_table.prices().drop("ingested_at") for own in (job.warehouse, loaded))
+    assert_same_rows(*(rows.collect() for rows in prices))
+    assert column(job.warehouse.quarantine.read(), "file_name") == ["A (1).csv"] * 2
+
+
+def test_a_backlog_is_deferred_into_bounded_batches(spark, tmp_path, configure):
+    configure(settings.BATCH_BYTES, 1)
+    (inbox := tmp_path / "inbox").mkdir()
+    for number in (1, 2):
+        rows = arrow_table("bar_deliveries", [delivery(number, number)])
+        pq.write_table(rows, inbox / f"{number}.parquet")
+    job = DeliveryArchive(spark, str(tmp_path / "job"))
+    query = job.start(job.follow(str(inbox)))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2 and column(job.result(), "delivery_id") == [1, 2]
