@@ -6,13 +6,13 @@ The language is a closed subset of the one that chat models commonly ship:
   tag removes the white space beside it;
 - ``{% if %}``, ``{% elif %}``, ``{% else %}`` and ``{% endif %}`` choose;
 - ``{% generation %} ... {% endgeneration %}`` marks the text that a model is trained to write;
-- one ``{% for message in messages %} ... {% endfor %}`` at the top level walks the turns. Inside
-  it are ``message.role``, ``message.content``, and ``loop.index0``, ``first``, ``last``, ``length``.
+- one ``{% for message in messages %} ... {% endfor %}`` at the top level walks the turns, with
+  ``message.role`` and ``content``, and ``loop.index0``, ``first``, ``last`` and ``length``.
 
 Expressions have literals, the compiler's constants, ``+ - %``, comparisons, ``in``, ``and``,
-``or``, ``not``, ``a if c else b`` and the filters ``| trim``, ``| lower`` and ``| upper``. There are
-no calls, no attributes of Python objects and no other loops. A template can therefore reach nothing
-but its turn, and each turn can be rendered apart from the rest of its conversation.
+``or``, ``not``, ``a if c else b`` and the filters ``| trim``, ``| lower`` and ``| upper``. There
+are no calls, no attributes of Python objects and no other loops. A template can therefore reach
+nothing but its turn, and each turn can be rendered apart from the rest of its conversation.
 """
 
 import ast

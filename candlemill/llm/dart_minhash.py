@@ -22,7 +22,7 @@ COORDINATES = 256
 _FIRST_HITS = COORDINATES * (math.log(COORDINATES) + 3)
 
 # The distribution function of the darts in a cell, Poisson with mean one, scaled to 32 bits.
-_POISSON = (np.cumsum([1 / math.factorial(n) for n in range(12)]) / math.e * 2**32).astype(np.uint64)
+_POISSON = np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)]).astype(np.uint64)
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -52,13 +52,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     Rows of either table are told apart by id and text, so ids may be null or shared, and repeated
     rows count once. Empty texts, and questions of under ``min_literals`` words, match nothing.
     """
-    questions = _owned(benchmark, "item_id").distinct()
-    questions = stored(questions.mapInArrow(lambda rows: _question_windows(rows, overlap), _WINDOWS))
+    items = _owned(benchmark, "item_id").distinct()
+    questions = stored(items.mapInArrow(lambda rows: _question_windows(rows, overlap), _WINDOWS))
     widths = [row.width for row in questions.select("width").distinct().collect()]
     bits = shared(docs.sparkSession, BloomFilter(questions, F.col("template")).bits())
     hits = _owned(docs, "doc_id").mapInArrow(lambda rows: _hits(rows, widths, bits.value), _WINDOWS)
 
-    matches = hits.distinct().alias("doc").join(questions.hint("shuffle_hash").alias("item"), "template")
+    hashed = questions.hint("shuffle_hash").alias("item")
+    matches = hits.distinct().alias("doc").join(hashed, "template")
     slots = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("doc.slots").alias("found"))
     first_word = F.col("item.position")
     aligned = matches.select(
@@ -98,7 +99,8 @@ def contamination_report(
     """For every row: ``doc_id``, ``contaminated``, its ``item_ids`` and their best ``coverage``."""
     doc = F.struct(F.col("doc_id").alias("id"), "text_hash").alias("owner")
     leaks = find_leaks(docs, benchmark, overlap).groupBy(doc).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("coverage").alias("coverage")
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("coverage").alias("coverage"),
     )
     return _owned(docs, "doc_id").drop("text").join(leaks, "owner", "left").select(
         F.col("owner.id").alias("doc_id"),
@@ -129,7 +131,7 @@ def _consistent(slots: DataFrame) -> DataFrame:
         return F.min(value).over(same) != F.max(value).over(same)
 
     is_name = F.col("asked").bitwiseAND(3) == int(Slot.NAME)
-    conflict = F.coalesce(varies("found", "asked") | is_name & varies("asked", "found"), F.lit(False))
+    conflict = (varies("found", "asked") | is_name & varies("asked", "found")).eqNullSafe(True)
     spoilt = F.max("conflict").over(Window.partitionBy(*alignment, "template", "covered"))
     return slots.withColumn("conflict", conflict).withColumn("spoilt", spoilt).where("NOT spoilt")
 

@@ -107,7 +107,8 @@ def text_features(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeated = (np.bincount(rows[starts], minlength=n_texts) - np.diff(distinct)) / sizes
     capitals = words.total(pc.utf8_is_upper(words.vocabulary)) / sizes
     steps = np.arange(1, _SHARE_STEPS) / _SHARE_STEPS
-    share_rows, exceeded = np.nonzero(np.hstack([repeated[:, None] > steps, capitals[:, None] > steps]))
+    exceeds = np.hstack([share[:, None] > steps for share in (repeated, capitals)])
+    share_rows, exceeded = np.nonzero(exceeds)
 
     all_hashes = np.append(hashes, arrays.mix(exceeded.astype(np.uint64)))
     return _distinct_per_row(np.append(rows, share_rows), all_hashes, n_texts)

@@ -73,7 +73,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     group = (F.col(name).cast("string") for name in ("lang", "source"))
     rows = texts(docs, text_hash().alias("text_hash"), *group)
     counts = ", ".join(f"{name} bigint" for name in (*_COUNTS, *_MORE_COUNTS))
-    measured = rows.mapInArrow(_measure, f"{rows.drop('text').schema.toNullable().toDDL()}, {counts}")
+    carried = rows.drop("text").schema.toNullable().toDDL()
+    measured = rows.mapInArrow(_measure, f"{carried}, {counts}")
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
     return measured.withColumn("base_failed", base_failed)
@@ -86,7 +87,8 @@ def sketch_measures(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     """
 
     def entry(rule: Rule) -> Column:
-        bucket = F.ceil(F.log(F.greatest(rule.measure(), F.lit(_SMALLEST))) / math.log(_BUCKET_RATIO))
+        value = F.greatest(rule.measure(), F.lit(_SMALLEST))
+        bucket = F.ceil(F.log(value) / math.log(_BUCKET_RATIO))
         passed = F.when(~F.col("base_failed"), bucket)
         return F.struct(F.lit(rule.name).alias("rule"), passed.alias("bucket"))
 
@@ -126,7 +128,8 @@ def adaptive_limits(
     )
     resolutions = F.create_map(*(F.lit(x) for r in rules for x in (r.name, float(r.resolution))))
     reach = spreads * F.greatest(chosen["upper"] - chosen["lower"], resolutions[F.col("rule")])
-    limit = F.struct((chosen["lower"] - reach).alias("low"), (chosen["upper"] + reach).alias("high"))
+    low, high = chosen["lower"] - reach, chosen["upper"] + reach
+    limit = F.struct(low.alias("low"), high.alias("high"))
     return levels.groupBy("group").agg(
         F.max("own.rows").alias(GROUP_ROWS),
         F.map_from_entries(F.collect_list(F.struct("rule", limit))).alias("limits"),
@@ -157,9 +160,10 @@ def judge_documents(
         too_low = F.lit(rule.has_lower_limit) & (value < limit["low"])
         return F.when(too_low | (value > limit["high"]), F.lit(rule.name))
 
+    failed_rules = F.array_compact(F.array(*map(failure, rules))).alias("failed_rules")
     return (
         join_to_groups(measures.withColumn("group", F.struct("lang", "source")), limits, "group")
-        .select(*measures.columns, F.array_compact(F.array(*map(failure, rules))).alias("failed_rules"))
+        .select(*measures.columns, failed_rules)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
 

@@ -52,7 +52,7 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(_host(url), _HOST_NOISE, "")
     path = F.regexp_replace(F.regexp_replace(_path(url), "/+", "/"), r"/\z", "")
     parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
-    telling = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
+    telling = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(telling), "&"), F.lit(""))
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", path, query))
 
