@@ -80,6 +80,14 @@ def from_contents(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def rows_in(table: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """Where each of some distinct values stands in a larger array, or -1. Only they are hashed."""
+    matches = pc.index_in(table, wanted)
+    rows = np.full(len(wanted), -1)
+    rows[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return rows
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, with the steps and constants of SplitMix64."""
     values = values + 0x9E3779B97F4A7C15
@@ -125,6 +133,23 @@ class Words:
         data, offsets = contents(strings)
         return cls.from_runs(data, offsets, ~WHITESPACE.take(data))
 
+    @classmethod
+    def before_spaces(cls, strings: pa.Array) -> "Words":
+        """The texts cut before each space that follows a visible ASCII character."""
+        data, offsets = contents(strings)
+        cuts = data == ord(" ")
+        cuts[1:] &= (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        return cls.from_cuts(data, offsets, cuts)
+
+    @classmethod
+    def from_cuts(cls, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> "Words":
+        """The texts cut before the flagged bytes, so that every byte belongs to a word."""
+        cuts = np.append(cuts, True)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        coded = from_contents(data, bounds, pa.string()).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
+
     @classmethod
     def from_runs(cls, data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> "Words":
         """The runs of bytes of one kind; bytes of kind zero belong to no word."""
@@ -155,21 +180,13 @@ class PieceCache:
         self._pieces = pa.array([], pa.string())
         self._values = pa.array([], pa.binary())
 
-    def translate(
-        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Cut texts before the flagged bytes, and join the values of each text's pieces."""
-        cuts = np.append(cuts, True)
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-        coded = from_contents(data, bounds, pa.string()).dictionary_encode()
-        values, value_offsets = contents(self._look_up(coded.dictionary).take(coded.indices))
-        return values, value_offsets[np.searchsorted(bounds, offsets)]
+    def translate(self, pieces: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the bytes of all its pieces in a row, as a ragged array."""
+        values, offsets = contents(self._look_up(pieces.vocabulary).take(pieces.codes))
+        return values, offsets[pieces.offsets]
 
     def _look_up(self, wanted: pa.StringArray) -> pa.BinaryArray:
-        places_wanted = pc.index_in(self._pieces, wanted)
-        rows = np.full(len(wanted), -1)
-        rows[places_wanted.drop_null().to_numpy()] = np.flatnonzero(places_wanted.is_valid())
+        rows = rows_in(self._pieces, wanted)
         missing = np.flatnonzero(rows < 0)
         rows[missing] = len(self._pieces) + np.arange(len(missing))
         pieces = wanted.take(missing)

@@ -2,43 +2,57 @@
 
 A corpus repeats its words thousands of times, so Spark splits and counts them, and the tokenizer
 sees each once. The ids then return to their positions by two joins. The most frequent words, as
-many as fit a fixed number of bytes, are joined inside the tasks from a broadcast, which keeps all
-hot keys out of the shuffle. The other words, a few percent of the positions, take a shuffle join.
-To meet them, a document is shuffled as compressed word numbers, a third of the size of its text.
+many as fit a fixed number of bytes, are broadcast and joined inside the tasks, which keeps all hot
+keys out of the shuffle. The other words, a few percent of the positions, take a shuffle join. To
+meet them, a document is shuffled as compressed word numbers, a third of the size of its text.
+
+Ids are little-endian unsigned 32-bit integers in a binary column; `id_array` unpacks them.
 """
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from candlemill.llm import arrays
-from candlemill.llm.arrays import Batches
+from candlemill.llm.arrays import Batches, Words
 from candlemill.llm.corpus import shared, stored, texts
 from candlemill.llm.vocabulary import Vocabulary
 
 BROADCAST_BYTES = 32 * 2**20
 
-# Where words end: at white space if the tokenizer drops it, else before the space that leads one.
-_WORD_BOUNDARIES = (r"[ \t\n\x0B\f\r]+", r"(?<=[!-~])(?= )")
+# What a word takes in the broadcast besides its letters and ids.
+_ENTRY_BYTES = 8
+_LOOKUP_BYTES = 4 * 2**20
+_WORDS_AT_ONCE = 2**19
 _PROBE = " It's 20.5  °C,\n\nsaid O'Neil \t(twice). "
-
-# What a word takes in a broadcast hash table besides its letters and ids.
-_ENTRY_BYTES = 48
-_WORDS_AT_ONCE = 2**20
-_TOKENS_AT_ONCE = 2**18
 _DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
 
 
+@dataclass(frozen=True)
+class _Splitter:
+    """One way to cut texts into words, as a pattern for Spark and as a function for a task."""
+
+    boundary: str
+    split: Callable[[pa.Array], Words]
+
+
+# A tokenizer either drops white space, or takes a space as the start of the next word.
+_SPLITTERS = (
+    _Splitter(r"[ \t\n\x0B\f\r]+", Words.between_whitespace),
+    _Splitter(r"(?<=[!-~])(?= )", Words.before_spaces),
+)
+
+
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct ``word`` of the texts, its ``count``, and its ``ids`` as 32-bit integers.
+    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``.
 
     A tokenizer that does not encode words independently of each other raises `ValueError`.
     """
@@ -49,92 +63,88 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ids = vocabulary.value.encode_each(batch["word"].to_pylist())
             yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
-    words = texts(docs).select(F.explode(_words(tokenizer_path)).alias("word"))
-    counts = words.groupBy("word").count()
+    words = F.explode(F.split("text", _splitter(tokenizer_path).boundary))
+    counts = texts(docs).select(words.alias("word")).groupBy("word").count()
     return counts.mapInArrow(encode_words, "word string, count bigint, ids binary")
 
 
 def encode(
     docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """For every row its ``doc_id`` and the ``ids`` of its text, without added special tokens.
+    """For every row its ``doc_id``, ``n_tokens`` and ``ids``, without added special tokens.
 
     Rows are encoded independently, whether their id is unique, repeated or null. An empty or null
     text has no ids. ``broadcast_bytes`` chooses the plan, never the result.
     """
     table = stored(word_table(docs, tokenizer_path))
     is_common = F.col("count") >= _least_common_count(table, broadcast_bytes)
-    in_order = table.where(is_common).toArrow().sort_by([("count", "descending")])
-    common = docs.sparkSession.sparkContext.broadcast(in_order.drop("count").combine_chunks())
+    by_count = table.where(is_common).toArrow().sort_by([("count", "descending")])
+    columns = (by_count[name].combine_chunks() for name in ("word", "ids"))
+    common = shared(docs.sparkSession, _CommonWords(_splitter(tokenizer_path).split, *columns))
 
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
-    split = texts(docs).select(doc, _words(tokenizer_path).alias("words"))
+    keyed = texts(docs).select(doc, "text")
+    positioned = f"{_DOC}, position int, word string"
     rare = (
-        split.select("doc", F.posexplode("words").alias("position", "word"))
-        .join(F.broadcast(table.where(is_common).select("word")), "word", "left_anti")
+        keyed.mapInArrow(lambda rows: common.value.others(rows), positioned)
         .join(table.where(~is_common), "word")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
-    )
-    numbered = split.mapInArrow(
-        lambda batches: _number_words(batches, common), f"{_DOC}, n_words bigint, numbers binary"
+        .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
     )
+    numbered = f"{_DOC}, n_words bigint, numbers binary"
+    encoded = "doc_id bigint, n_tokens bigint, ids binary"
     return (
-        numbered.join(stored(rare), "doc", "left")
+        keyed.mapInArrow(lambda rows: common.value.number(rows), numbered)
+        .join(stored(rare), "doc", "left")
         .select("doc.doc_id", "n_words", "numbers", "rare")
-        .mapInArrow(lambda batches: _place_ids(batches, common), "doc_id bigint, ids array<int>")
+        .mapInArrow(lambda rows: common.value.place_ids(rows), encoded)
     )
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """For every row of ``doc_id`` and ``ids``, these and the ``text`` that they decode to.
 
-    Special tokens are written out. Null ids and ids outside the vocabulary add no text, and a null
-    array comes back as an empty one. The vocabulary is the broadcast side of the join, so the
-    tokens of a document stay together and in order, and nothing is shuffled.
+    The table of pieces is as small as the vocabulary, so it is broadcast and hash-joined with the
+    ids inside the tasks; no token is shuffled. Special tokens are written out. Ids outside the
+    vocabulary add nothing, and null ids come back as none, with an empty text.
     """
-    spark = encoded.sparkSession
-    vocabulary = shared(spark, Vocabulary(tokenizer_path))
-    by_piece = Vocabulary(tokenizer_path).tokenizer.get_vocab(with_added_tokens=True)
-    pieces = pa.table({"id": pa.array(by_piece.values(), pa.int32()), "piece": list(by_piece)})
+    vocabulary = shared(encoded.sparkSession, Vocabulary(tokenizer_path))
 
     def join_pieces(batches: Batches) -> Batches:
-        decoder = vocabulary.value.tokenizer.decoder
-        for tokens in _whole_documents(batches):
-            positions = tokens["position"].fill_null(0).to_numpy()
-            bounds = np.append(np.flatnonzero(positions == 0), len(positions))
-            if not np.array_equal(positions, arrays.places(bounds)):
-                raise RuntimeError("the join with the pieces has reordered a document's tokens")
-            known = _lists(tokens["piece"], tokens["piece"].is_valid(), bounds)
+        pieces, decoder = vocabulary.value.pieces, vocabulary.value.tokenizer.decoder
+        for batch in arrays.bounded(batches, "ids"):
+            data, offsets = arrays.contents(batch["ids"])
+            matches = pc.index_in(data.view("<u4"), pieces["id"])
+            bounds = arrays.offsets_of(np.asarray(matches.is_valid()))[offsets // 4]
+            joined = pa.ListArray.from_arrays(bounds, pieces["piece"].take(matches.drop_null()))
             if decoder is None:
-                decoded = pc.binary_join(known, " ")
+                decoded = pc.binary_join(joined, " ")
             else:
-                decoded = pa.array(map(decoder.decode, known.to_pylist()), pa.string())
-            ids = _lists(tokens["id"], tokens["position"].is_valid(), bounds)
-            doc_ids = tokens["doc_id"].take(bounds[:-1])
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "text": decoded})
+                decoded = pa.array(map(decoder.decode, joined.to_pylist()), pa.string())
+            yield batch.append_column("text", decoded)
 
-    positioned = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    return (
-        encoded.select(F.col("doc_id").cast("bigint"), positioned)
-        .join(F.broadcast(spark.createDataFrame(pieces)), "id", "left")
-        .mapInArrow(join_pieces, "doc_id bigint, ids array<int>, text string")
-    )
+    ids = F.coalesce("ids", F.lit(b"")).alias("ids")
+    rows = encoded.select(F.col("doc_id").cast("bigint"), ids)
+    return rows.mapInArrow(join_pieces, "doc_id bigint, ids binary, text string")
 
 
-@F.arrow_udf(BinaryType())
-def little_endian(ids: pa.Array) -> pa.Array:
-    """Arrays of ids as the bytes of little-endian unsigned 32-bit integers."""
-    offsets = arrays.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-    return arrays.from_contents(ids.flatten().to_numpy().astype("<u4"), offsets, pa.binary())
+def id_array(ids: Column | str) -> Column:
+    """Packed ids as an array of integers; null gives an empty one."""
+    return _unpacked(F.coalesce(ids, F.lit(b"")))
 
 
-def _words(tokenizer_path: str) -> Column:
+@F.arrow_udf(ArrayType(IntegerType()))
+def _unpacked(ids: pa.Array) -> pa.Array:
+    data, offsets = arrays.contents(ids)
+    return pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
+
+
+def _splitter(tokenizer_path: str) -> _Splitter:
     vocabulary = Vocabulary(tokenizer_path)
     whole = b"".join(vocabulary.encode_each([_PROBE]))
-    for boundary in _WORD_BOUNDARIES:
-        if b"".join(vocabulary.encode_each(re.split(boundary, _PROBE))) == whole:
-            return F.split("text", boundary)
+    for splitter in _SPLITTERS:
+        if b"".join(vocabulary.encode_each(re.split(splitter.boundary, _PROBE))) == whole:
+            return splitter
     raise ValueError("this tokenizer does not encode words independently of each other")
 
 
@@ -149,64 +159,67 @@ def _least_common_count(table: DataFrame, max_bytes: int) -> int:
     return 1
 
 
-def _number_words(batches: Batches, common: Broadcast) -> Batches:
-    """Replace words by their row in the common table; rare ones get a number that is not used."""
-    codec = pa.Codec("zstd")
-    for batch in _by_word_count(batches, lambda batch: pc.list_value_length(batch["words"])):
-        sizes = pc.list_value_length(batch["words"]).cast(pa.int64())
-        numbers = pc.index_in(batch["words"].flatten(), common.value["word"]).fill_null(0)
-        # Byte by byte, since the high bytes of a document's numbers are nearly all zero.
-        planes = numbers.to_numpy().view(np.uint8).reshape(-1, 4).T
-        packed = (
-            codec.compress(planes[:, start:stop].tobytes(), asbytes=True)
-            for start, stop in itertools.pairwise(arrays.offsets_of(sizes.to_numpy()))
-        )
-        columns = {"doc": batch["doc"], "n_words": sizes, "numbers": pa.array(packed, pa.binary())}
-        yield pa.record_batch(columns)
-
-
-def _place_ids(batches: Batches, common: Broadcast) -> Batches:
-    """Put the ids of the common and of the rare words at their positions."""
-    codec = pa.Codec("zstd")
-    common_ids = common.value["ids"].combine_chunks()
-    for batch in _by_word_count(batches, lambda batch: batch["n_words"]):
-        sizes = batch["n_words"].to_numpy()
+@dataclass(frozen=True)
+class _CommonWords:
+    """The broadcast part of the word table. Its words are numbered from 1; 0 is any other."""
+
+    split: Callable[[pa.Array], Words]
+    words: pa.StringArray
+    ids: pa.BinaryArray
+
+    def others(self, batches: Batches) -> Batches:
+        """A row for each position whose word is not common."""
+        for docs, words, numbers in self._look_up(batches):
+            rare = np.flatnonzero(numbers == 0)
+            rows = np.searchsorted(words.offsets, rare, "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc": docs.take(rows),
+                    "position": (rare - words.offsets[rows]).astype(np.int32),
+                    "word": words.vocabulary.take(words.codes[rare]),
+                }
+            )
+
+    def number(self, batches: Batches) -> Batches:
+        """Each document's numbers, compressed byte by byte since high bytes are mostly zero."""
+        codec = pa.Codec("zstd")
+        for docs, words, numbers in self._look_up(batches):
+            planes = numbers.view(np.uint8).reshape(-1, 4).T
+            packed = [
+                codec.compress(planes[:, start:stop].tobytes(), asbytes=True)
+                for start, stop in itertools.pairwise(words.offsets)
+            ]
+            sizes = np.diff(words.offsets)
+            yield pa.record_batch({"doc": docs, "n_words": sizes, "numbers": packed})
+
+    def place_ids(self, batches: Batches) -> Batches:
+        """Put the ids of the common words, and the ``rare`` ones of the others, in their places."""
+        for large in batches:
+            for batch in arrays.slices(large, large["n_words"].to_numpy(), _WORDS_AT_ONCE):
+                data, offsets = self._ids_in_order(batch)
+                ids = arrays.from_contents(data, offsets, pa.binary())
+                sizes = np.diff(offsets) // 4
+                yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": ids})
+
+    def _look_up(self, batches: Batches) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+        for batch in arrays.bounded(batches, "text", max_bytes=_LOOKUP_BYTES):
+            words = self.split(batch["text"])
+            numbers = arrays.rows_in(self.words, words.vocabulary).astype(np.int32) + 1
+            yield batch["doc"], words, numbers[words.codes]
+
+    def _ids_in_order(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        codec, sizes = pa.Codec("zstd"), batch["n_words"].to_numpy()
         planes = [
             np.frombuffer(codec.decompress(packed, 4 * size), np.uint8).reshape(4, size).T
             for packed, size in zip(batch["numbers"].to_pylist(), sizes)
         ]
-        numbers = np.concatenate(planes).ravel().view(np.int32)
+        rows = np.concatenate(planes).ravel().view(np.int32) - 1
         first_words = arrays.offsets_of(sizes)
 
         rare = batch["rare"].flatten()
         rare_counts = pc.list_value_length(batch["rare"]).fill_null(0).to_numpy()
         rare_words = np.repeat(first_words[:-1], rare_counts) + rare.field("position").to_numpy()
-        numbers[rare_words] = len(common_ids) + np.arange(len(rare))
-
-        ids, offsets = arrays.contents(pa.concat_arrays([common_ids, rare.field("ids")]).take(numbers))
-        lists = pa.ListArray.from_arrays(offsets[first_words] // 4, ids.view(np.int32))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
-
-
-def _by_word_count(batches: Batches, count) -> Batches:
-    for batch in batches:
-        yield from arrays.slices(batch, count(batch).to_numpy(), _WORDS_AT_ONCE)
-
-
-def _whole_documents(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Recut batches of tokens so that no document spans two."""
-    pending, size = [], 0
-    for batch in batches:
-        cut = pc.index(batch["position"].fill_null(0), 0).as_py() if size > _TOKENS_AT_ONCE else -1
-        if cut >= 0:
-            yield pa.concat_batches([*pending, batch.slice(0, cut)])
-            pending, size, batch = [], 0, batch.slice(cut)
-        pending.append(batch)
-        size += batch.num_rows
-    if size:
-        yield pa.concat_batches(pending)
-
-
-def _lists(values: pa.Array, wanted: pa.BooleanArray, bounds: np.ndarray) -> pa.ListArray:
-    offsets = arrays.offsets_of(wanted.to_numpy(zero_copy_only=False))[bounds]
-    return pa.ListArray.from_arrays(offsets, values.filter(wanted))
+        rows[rare_words] = len(self.ids) + np.arange(len(rare))
+        # A position that neither join has served is left at -1, on which this fails.
+        data, offsets = arrays.contents(pa.concat_arrays([self.ids, rare.field("ids")]).take(rows))
+        return data, offsets[first_words]

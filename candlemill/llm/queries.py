@@ -88,7 +88,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.little_endian("ids"), 256).alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from sentencepiece import SentencePieceProcessor
 
-from candlemill.llm.arrays import Batches, PieceCache, bounded, contents, from_contents, offsets_of
+from candlemill.llm.arrays import (
+    Batches,
+    PieceCache,
+    Words,
+    bounded,
+    contents,
+    from_contents,
+    offsets_of,
+)
 from candlemill.llm.corpus import shared, texts
 
 _SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint, steps binary"
@@ -122,7 +130,7 @@ class PrefixCounter:
         # Where no piece spans two bytes the programme starts afresh, so such words can be reused.
         cuts = np.ones(len(data), bool)
         cuts[1:] = self._separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        steps, offsets = self._cache.translate(data, offsets, cuts)
+        steps, offsets = self._cache.translate(Words.from_cuts(data, offsets, cuts))
         steps, offsets = steps.view(np.int16).copy(), offsets // 2
         # The leading space is not part of the text: it arrives with the first code point.
         leading = offsets[:-1][np.diff(offsets) > 1]

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from candlemill.llm.arrays import WHITESPACE, PieceCache, byte_table, contents
+from candlemill.llm.arrays import WHITESPACE, PieceCache, Words, byte_table, contents
 
 _LETTER = byte_table(string.ascii_letters.encode())
 _ENDS_WORD = byte_table(b",.;:!?\n")
@@ -45,6 +45,12 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @functools.cached_property
+    def pieces(self) -> pa.RecordBatch:
+        """Every ``id`` with its ``piece``, special tokens included."""
+        ids = self.tokenizer.get_vocab(with_added_tokens=True)
+        return pa.record_batch({"id": pa.array(ids.values(), pa.uint32()), "piece": list(ids)})
+
     def encode_each(self, pieces: list[str]) -> Iterator[bytes]:
         """The ids of each piece of text, as unsigned 32-bit integers."""
         for start in range(0, len(pieces), _ENCODINGS_AT_ONCE):
@@ -56,7 +62,7 @@ class Vocabulary:
         """The ids of whole texts as a ragged array, exactly as the library gives them."""
         data, offsets = contents(strings)
         cuts = _byte_level_cuts(data) if self._is_plain_byte_level else np.zeros(len(data), bool)
-        ids, id_offsets = self._cache.translate(data, offsets, cuts)
+        ids, id_offsets = self._cache.translate(Words.from_cuts(data, offsets, cuts))
         return ids.view(np.uint32), id_offsets // 4
 
     @functools.cached_property
@@ -65,7 +71,7 @@ class Vocabulary:
 
     @functools.cached_property
     def _is_plain_byte_level(self) -> bool:
-        """Whether the standard byte-level pattern alone splits texts, so that its cuts are known."""
+        """Whether the standard byte-level pattern alone splits texts, whose cuts are known."""
         definition = json.loads(self._definition)
         splitter = definition["pre_tokenizer"] or {}
         return (
