@@ -39,9 +39,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``."""
+    """Each document's ``doc_id``, ``n_tokens`` and array of token ``ids``."""
     encoded = bpe.encode(docs, tokenizer_file("word_bpe_49k.json"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return encoded.withColumn("ids", bpe.id_array("ids"))
 
 
 STAGES = [
