@@ -13,7 +13,8 @@ answered from it, without the text or the model.
 
 import array
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import ahocorasick
@@ -138,8 +139,16 @@ class PrefixCounter:
         return np.delete(steps, offsets[:-1]), offsets - np.arange(len(offsets))
 
     def _word_steps(self, word: str) -> bytes:
-        if word[0] not in self._automaton:
-            return array.array("h", [len(letter.encode()) for letter in word]).tobytes()
+        if self._alphabet.issuperset(word):
+            return self._merged_steps(word).tobytes()
+        # A character that is no piece falls back to its bytes, and merges with nothing.
+        steps = array.array("h")
+        for is_known, run in itertools.groupby(word, self._alphabet.__contains__):
+            text = "".join(run)
+            steps.extend(self._merged_steps(text) if is_known else [len(c.encode()) for c in text])
+        return steps.tobytes()
+
+    def _merged_steps(self, word: str) -> array.array:
         may_follow = self._may_follow
         last_pieces, counts, steps = [_NO_PIECE], [0], array.array("h")
         for end, (piece, length) in self._automaton.iter(word):
@@ -150,10 +159,14 @@ class PrefixCounter:
                 last_pieces.append(piece)
         if len(steps) != len(word):
             raise ValueError(f"the model does not encode {word[:40]!r} by merging pairs")
-        return steps.tobytes()
+        return steps
+
+    @functools.cached_property
+    def _alphabet(self) -> frozenset[str]:
+        return frozenset(text for text in self._pieces.values() if len(text) == 1)
 
     @functools.cached_property
-    def _may_follow(self):
+    def _may_follow(self) -> Callable[[int, int], bool]:
         model, pieces = self._model, self._pieces
         skipped = len(model.encode(_BARRIER))
 
