@@ -6,14 +6,16 @@ class is whatever links connect. Signatures only propose pairs; every link is ve
 
 No bucket is expanded into all its pairs. Exact copies are reduced to one document first. Then each
 member of a bucket is tried against its first member alone, which settles groups of near copies
-with one pair per document. Last, members that are still outside their bucket's largest class are
-compared with its other classes in tiles, so that no link between two classes is lost.
+with one pair per document. Last, so that no link between two classes is lost, buckets that still
+hold several are compared in tiles, by their sketches. Classes that this brings near each other are
+compared in tiles once more, by their texts. A tile emits links between classes, never its pairs.
 """
 
 import functools
 import itertools
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +29,24 @@ from candlemill.llm.arrays import Batches, Words
 from candlemill.llm.bloom import BloomFilter
 from candlemill.llm.corpus import stored, texts
 from candlemill.llm.dart_minhash import COORDINATES, signatures
-from candlemill.operators.graphs import component_roots
+from candlemill.operators.graphs import component_roots, local_roots
+from candlemill.operators.salting import salted_join
 
 _SIGNATURE = (
     "doc_id bigint, content binary, weight bigint, sketch array<bigint>, bands array<bigint>"
 )
+_LINK = "earlier bigint, later bigint"
 # A sketch keeps this many bits of each coordinate, as that many planes of 64-bit words.
 _SKETCH_BITS = 4
 _PLANE_WORDS = COORDINATES // 64
 # The darts of this much text fit a few dozen megabytes.
 _SIGNED_BYTES = 2**18
+# What a document counts for in a block besides its words, which bounds a block of tiny ones.
+_DOCUMENT_WORDS = 400
+_MATRIX_COLUMNS = 2048
+
+# Says for every two documents of a tile whether they match.
+_Comparison = Callable[[pa.Table, "Similarity"], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -44,14 +54,14 @@ class Similarity:
     """When two documents are linked, and how they are searched for.
 
     ``miss_rate`` bounds the chance that the bands, and again that the sketches, overlook a pair
-    right on the threshold; it falls fast above it. A task compares a document with about
-    ``tile_size`` others of a bucket, which chooses the plan and never the result.
+    right on the threshold; it falls fast above it. A task compares two blocks of documents with
+    about ``block_words`` each, which chooses the plan and never the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     miss_rate: float = 1e-5
-    tile_size: int = 1000
+    block_words: int = 400_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -75,8 +85,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """One row per ``doc_id``: ``class_id``, the least id of its class, and ``is_duplicate``.
 
     A text shorter than a shingle is one shingle. Texts without words, null included, form one
-    class. Rows that share an id are one document, which the one with the greatest fingerprint
-    stands for; ``n_rows`` counts them. Rows without an id take no part.
+    class. Rows that share an id are one document, which is searched for by the text with the
+    greatest fingerprint; ``n_rows`` counts them. Rows without an id take no part.
     """
     named = texts(docs).dropna(subset="doc_id")
     rows = named.mapInArrow(lambda batches: _sign(batches, similarity), _SIGNATURE)
@@ -85,9 +95,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     member = F.struct("doc_id", "weight", "sketch").alias("member")
     entries = joins.crowded(distinct.select(F.explode("bands").alias("bucket"), member), 2)
-    led = joins.with_leader(entries)
-    roots = component_roots(_links(_likely(led, "leader", "member", similarity), named, similarity))
-    bridges = _links(_pairs_across_classes(entries, roots, similarity), named, similarity)
+    roots = component_roots(_verified(_likely_with_leader(entries, similarity), named, similarity))
+    bridges = _bridges(entries, roots, named, similarity)
     if not bridges.isEmpty():
         roots = component_roots(roots.union(bridges))
 
@@ -161,69 +170,126 @@ def _one_per(rows: DataFrame, key: str, choose, count_name: str) -> DataFrame:
     return groups.select(key, "chosen.*", count_name)
 
 
-def _likely(meetings: DataFrame, one: str, other: str, similarity: Similarity) -> DataFrame:
-    """The ids of those meeting members whose weights and sketches allow a link."""
-    a, b = F.col(one), F.col(other)
+def _likely_with_leader(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of each bucket's leader and of those members whose sketch allows a link to it."""
+    leader, member = F.col("leader.sketch"), F.col("member.sketch")
 
     def differences(word: int) -> Column:
         planes = range(word, _SKETCH_BITS * _PLANE_WORDS, _PLANE_WORDS)
-        unequal = (a["sketch"][plane].bitwiseXOR(b["sketch"][plane]) for plane in planes)
-        return F.bit_count(functools.reduce(lambda x, y: x.bitwiseOR(y), unequal))
-
-    weights, ids = (a["weight"], b["weight"]), (a["doc_id"], b["doc_id"])
-    differing = functools.reduce(operator.add, map(differences, range(_PLANE_WORDS)))
-    return meetings.where(
-        (F.try_divide(F.least(*weights), F.greatest(*weights)) >= similarity.threshold)
-        & (differing <= similarity.max_differences)
-    ).select(F.least(*ids).alias("earlier"), F.greatest(*ids).alias("later"))
+        unequal = (leader[plane].bitwiseXOR(member[plane]) for plane in planes)
+        return F.bit_count(functools.reduce(lambda a, b: a.bitwiseOR(b), unequal))
 
+    is_close = sum(map(differences, range(_PLANE_WORDS))) <= similarity.max_differences
+    likely = joins.with_leader(entries).where(is_close)
+    return likely.select("leader.doc_id", "member.doc_id").toDF("earlier", "later").distinct()
 
-def _pairs_across_classes(entries: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The likely pairs of bucket mates in different classes, one of which is not the largest."""
-    classed = entries.join(roots, F.col("member.doc_id") == F.col("node"), "left").select(
-        "bucket", "member", F.coalesce("root", "member.doc_id").alias("class")
-    )
-    classed = stored(classed)
-    size = F.col(joins.GROUP_ROWS)
-    # Two members alone have been compared already, since one of them was the leader.
-    mixed = (
-        classed.groupBy("bucket", "class")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias(joins.GROUP_ROWS), F.max(F.struct("count", "class")).alias("main"))
-        .where((size > F.col("main.count")) & (size > 2))
-    )
-    members = joins.join_to_groups(classed, stored(mixed), "bucket")
-    members = members.withColumn("outside", F.col("class") != F.col("main.class"))
-
-    tiles = F.ceil(size / similarity.tile_size)
-    residents = members.withColumn("tile", F.pmod(F.xxhash64("member.doc_id"), tiles))
-    visitors = members.where("outside").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    visitor, resident = F.col("visitor.class"), F.col("resident.class")
-    meetings = (
-        visitors.alias("visitor")
-        .join(residents.alias("resident"), ["bucket", "tile"])
-        .where(~F.col("resident.outside") | (resident < visitor))
-    )
-    return _likely(meetings, "visitor.member", "resident.member", similarity)
 
-
-def _links(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose texts reach the threshold."""
 
     def verify(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, "earlier_text", "later_text"):
-            coded = pa.concat_arrays([batch["earlier_text"], batch["later_text"]]).dictionary_encode()
+            both = pa.concat_arrays([batch["earlier_text"], batch["later_text"]])
+            coded = both.dictionary_encode()
             sets = weighted_shingles(coded.dictionary, similarity.shingle_words)
             ends = zip(*coded.indices.to_numpy().reshape(2, -1))
             linked = [_jaccard(*sets[a], *sets[b]) >= similarity.threshold for a, b in ends]
             yield batch.select(["earlier", "later"]).filter(linked)
 
-    pairs = stored(pairs.distinct())
-    if pairs.isEmpty():
-        return pairs
-    both = joins.with_both_texts(pairs, docs, F.col("doc_id"), F.col("text"))
-    return stored(both.mapInArrow(verify, "earlier bigint, later bigint"))
+    with_texts = joins.with_both_texts(stored(pairs), docs, F.col("doc_id"), F.col("text"))
+    return with_texts.mapInArrow(verify, _LINK)
+
+
+def _bridges(
+    entries: DataFrame, roots: DataFrame, docs: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Enough links between the classes found so far to join all that belong together."""
+    classed = entries.join(roots, F.col("member.doc_id") == F.col("node"), "left")
+    own_class = F.coalesce("root", "member.doc_id").alias("class")
+    classed = stored(classed.select(F.col("bucket").alias("group"), own_class, "member.*"))
+    suspected = _class_links(classed, _have_close_sketches, similarity)
+    if suspected.isEmpty():
+        return suspected
+
+    neighbours = component_roots(suspected).toDF("class", "group")
+    neighbours = neighbours.union(neighbours.select("group", "group").distinct())
+    members = classed.select("class", "doc_id", "weight").distinct()
+    members = stored(salted_join(members, neighbours, "class", "doc_id"))
+    wanted = BloomFilter(members, F.xxhash64("doc_id")).possible(docs, F.xxhash64("doc_id"))
+    with_texts = stored(members.join(wanted.distinct(), "doc_id"))
+    return _class_links(with_texts, _have_similar_texts, similarity)
+
+
+def _class_links(members: DataFrame, compare: _Comparison, similarity: Similarity) -> DataFrame:
+    """Links between each ``class`` and the others of its ``group`` that ``compare`` ties it to.
+
+    A group's largest class and its other members are each cut into blocks of bounded weight. Every
+    block of the others meets every further block in a tile. A tile is compared as one matrix, and
+    gives at most one link per class, however many of its pairs match.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        classes, numbers = np.unique(tile["class"], return_inverse=True)
+        roots = local_roots(len(classes), *numbers[np.argwhere(compare(tile, similarity)).T])
+        joined = classes[roots] != classes
+        return pa.table({"earlier": classes[roots][joined], "later": classes[joined]})
+
+    def blocks(load: Column) -> Column:
+        return F.ceil(load / similarity.block_words)
+
+    groups = (
+        members.groupBy("group", "class")
+        .agg(F.count("*").alias("rows"), F.sum(F.col("weight") + _DOCUMENT_WORDS).alias("load"))
+        .groupBy("group")
+        .agg(
+            F.sum("rows").alias(joins.GROUP_ROWS),
+            F.max(F.struct("load", "class"))["class"].alias("largest"),
+            blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
+            blocks(F.max("load")).alias("inner_blocks"),
+        )
+        .where(F.col("outer_blocks") > 0)
+    )
+    outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
+    is_inner = F.col("class") == F.col("largest")
+    own_block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    last_partner = F.when(is_inner, outer).otherwise(outer + inner) - 1
+    tiles = (
+        joins.join_to_groups(members, stored(groups), "group")
+        .withColumn("own", own_block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        .where(F.col("own") != F.col("partner"))
+        .groupBy("group", F.least("own", "partner"), F.greatest("own", "partner"))
+    )
+    return stored(tiles.applyInArrow(link, _LINK))
+
+
+def _have_close_sketches(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    sketches = pc.list_flatten(tile["sketch"]).to_numpy().view(np.uint64)
+    differences = np.zeros((tile.num_rows, tile.num_rows), np.uint16)
+    for planes in sketches.reshape(-1, _SKETCH_BITS, _PLANE_WORDS).T:
+        unequal = functools.reduce(operator.or_, (plane[:, None] ^ plane for plane in planes))
+        differences += np.bitwise_count(unequal)
+    return differences <= similarity.max_differences
+
+
+def _have_similar_texts(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Each occurrence of a shingle is a column, so that a matrix product counts common weight."""
+    sets = weighted_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
+    shingles, weights = (np.concatenate(column) for column in zip(*sets))
+    occurrences = arrays.places(arrays.offsets_of(weights)).view(np.uint64)
+    sizes = np.array([own.sum() for _, own in sets])
+    cells = np.repeat(shingles, weights) + occurrences
+    _, columns, holders = np.unique(cells, return_inverse=True, return_counts=True)
+    is_shared = holders[columns] > 1
+    rows = arrays.owners(arrays.offsets_of(sizes))[is_shared]
+    chunks, columns = np.divmod(np.cumsum(holders > 1)[columns[is_shared]], _MATRIX_COLUMNS)
+
+    common = np.zeros((len(sets), len(sets)))
+    for chunk in np.unique(chunks):
+        matrix = np.zeros((len(sets), _MATRIX_COLUMNS), np.float32)
+        matrix[rows[chunks == chunk], columns[chunks == chunk]] = 1
+        common += matrix @ matrix.T
+    return common / np.maximum(sizes[:, None] + sizes - common, 1) >= similarity.threshold
 
 
 def _jaccard(
