@@ -39,6 +39,7 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, max_size: int) -> Batches:
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_size, prepend=-1))
     for start, stop in itertools.pairwise([*starts, batch.num_rows]):
         yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:

@@ -25,13 +25,14 @@ from candlemill.llm import arrays
 from candlemill.llm.arrays import Batches, Words
 from candlemill.llm.corpus import shared, stored, texts
 from candlemill.llm.vocabulary import Vocabulary
+from candlemill.sources.scratch import short_lived_tables
 
 BROADCAST_BYTES = 32 * 2**20
 
 # What a word takes in the broadcast besides its letters and ids.
 _ENTRY_BYTES = 8
 _LOOKUP_BYTES = 4 * 2**20
-_WORDS_AT_ONCE = 2**19
+_WORDS_AT_ONCE = 2**18
 _PROBE = " It's 20.5  °C,\n\nsaid O'Neil \t(twice). "
 _DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
 
@@ -76,26 +77,26 @@ def encode(
     Rows are encoded independently, whether their id is unique, repeated or null. An empty or null
     text has no ids. ``broadcast_bytes`` chooses the plan, never the result.
     """
-    table = stored(word_table(docs, tokenizer_path))
-    is_common = F.col("count") >= _least_common_count(table, broadcast_bytes)
-    by_count = table.where(is_common).toArrow().sort_by([("count", "descending")])
-    columns = (by_count[name].combine_chunks() for name in ("word", "ids"))
-    common = shared(docs.sparkSession, _CommonWords(_splitter(tokenizer_path).split, *columns))
-
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     keyed = texts(docs).select(doc, "text")
-    positioned = f"{_DOC}, position int, word string"
-    rare = (
-        keyed.mapInArrow(lambda rows: common.value.others(rows), positioned)
-        .join(table.where(~is_common), "word")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    )
+    with short_lived_tables(docs.sparkSession) as briefly:
+        table = stored(word_table(docs, tokenizer_path), briefly)
+        is_common = F.col("count") >= _least_common_count(table, broadcast_bytes)
+        by_count = table.where(is_common).toArrow().sort_by([("count", "descending")])
+        columns = (by_count[name].combine_chunks() for name in ("word", "ids"))
+        common = shared(docs.sparkSession, _CommonWords(_splitter(tokenizer_path).split, *columns))
+
+        positioned = f"{_DOC}, position int, word string"
+        others = keyed.mapInArrow(lambda rows: common.value.others(rows), positioned)
+        placed = stored(others.join(table.where(~is_common), "word").drop("word", "count"), briefly)
+        by_doc = placed.groupBy("doc").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
+        rare = stored(by_doc)
+
     numbered = f"{_DOC}, n_words bigint, numbers binary"
     encoded = "doc_id bigint, n_tokens bigint, ids binary"
     return (
         keyed.mapInArrow(lambda rows: common.value.number(rows), numbered)
-        .join(stored(rare), "doc", "left")
+        .join(rare, "doc", "left")
         .select("doc.doc_id", "n_words", "numbers", "rare")
         .mapInArrow(lambda rows: common.value.place_ids(rows), encoded)
     )

@@ -2,6 +2,8 @@
 
 import os
 import pickle
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.session import default_settings
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import Materialize, materialize
 from candlemill.sources.tables import table_path
 
 SCHEMAS = {
@@ -20,6 +22,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -38,25 +41,42 @@ def text_of(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(name, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless the user has set a size.
+
+    Batches of Spark's usual 10,000 documents cost each task over a hundred megabytes more.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
+
+
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """The ``doc_id`` as bigint and the ``text`` as `text_of` reads it, then the other columns."""
+    """The ``doc_id`` as bigint and the ``text`` as `text_of` reads it, then the other columns.
+
+    These rows are meant for Python tasks, so this also calls `limit_batches`.
+    """
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"), *others)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, keep: Materialize = materialize) -> DataFrame:
     """Write the rows to shared scratch storage, and free the shuffle files that led to them."""
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows)
+        return keep(rows)
 
 
 def shared(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this library with its code, so that executors need no copy of it."""
-    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+    packed = zlib.compress(cloudpickle.dumps(value), level=1)
+    return spark.sparkContext.broadcast(_Deferred(pickle.loads, _Deferred(zlib.decompress, packed)))
 
 
 @dataclass(frozen=True)
-class _Pickled:
-    content: bytes
+class _Deferred:
+    """Turns into the result of a call when it is unpickled."""
+
+    function: Callable
+    argument: object
 
     def __reduce__(self):
-        return pickle.loads, (self.content,)
+        return self.function, (self.argument,)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import arrays
 from candlemill.llm.arrays import Batches
 from candlemill.llm.bloom import BloomBits, BloomFilter
-from candlemill.llm.corpus import shared, stored, text_of
+from candlemill.llm.corpus import limit_batches, shared, stored, text_of
 from candlemill.llm.joins import text_hash, without
 from candlemill.llm.templates import VIEWS, Slot, Templates
 
@@ -52,6 +52,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     Rows of either table are told apart by id and text, so ids may be null or shared, and repeated
     rows count once. Empty texts, and questions of under ``min_literals`` words, match nothing.
     """
+    limit_batches(docs.sparkSession)
     items = _owned(benchmark, "item_id").distinct()
     questions = stored(items.mapInArrow(lambda rows: _question_windows(rows, overlap), _WINDOWS))
     widths = [row.width for row in questions.select("width").distinct().collect()]

@@ -30,7 +30,7 @@ from candlemill.llm.vocabulary import Vocabulary
 from candlemill.session import task_count
 from candlemill.sources.files import Folder, open_folder
 
-FRAME_TEXT_BYTES = 6 * 2**20
+FRAME_TEXT_BYTES = 8 * 2**20
 
 _MAGIC = b"S8B1"
 _HEADER = "<4s7I"

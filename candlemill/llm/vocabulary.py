@@ -24,7 +24,7 @@ _ENCODINGS_AT_ONCE = 1024
 
 
 class Vocabulary:
-    """Holds the file's content, so that only the driver needs the file.
+    """Holds the file's content, so that executors need no access to the file.
 
     Broadcast it: a Python worker then loads the tokenizer once, and remembers encoded words from
     one task to the next. Truncation, padding and added special tokens are off.
