@@ -3,7 +3,7 @@
 A line is the set of its lower-cased words, which lie between ASCII white space. It is removed if
 its Jaccard similarity with any earlier line, by ``doc_id`` and then by position, reaches the
 threshold. The join follows Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
-Detection" (2008), and uses built-in functions only:
+Detection" (2008), and by default uses built-in functions only:
 
 1. The words of the whole corpus are counted, and each line's words are ordered rarest first.
 2. Lines with one set of words are reduced to their first, so copies never meet in the join.
@@ -15,65 +15,45 @@ A line needs only one earlier match. So where many lines share a prefix word, ea
 against the earliest of them alone, and two lines that this has settled are never paired.
 """
 
-import math
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import whole_quotient
 from candlemill.llm import joins
 from candlemill.llm.bloom import BloomFilter
 from candlemill.llm.corpus import stored
+from candlemill.llm.line_signatures import (
+    BITMAPS,
+    FREQUENT_COUNT,
+    LINE,
+    Jaccard,
+    native_signatures,
+    numbered_lines,
+    size_class_of,
+    word_hashes,
+)
 from candlemill.operators.rows import stacked
 
 THRESHOLD = 0.8
 RARITY_BITS = 20
 
-_OTHER_WHITESPACE = "\t\v\f\r"
-# Lines in one bucket from which trying their leader first is worth its cost.
-_CROWD = 256
-# A word's rarity level goes up by this much whenever its count doubles.
-_LEVELS_PER_DOUBLING = 2
+# Lines in one bucket from which their leader is tried first. Only a frequent word gathers so many.
+_CROWD = FREQUENT_COUNT
 
-# A line's size class is the logarithm of its words. Short and long lines are joined in turn, which
-# halves the shuffle files that exist at one time.
+# Short and long lines are joined in turn, which halves the shuffle files that exist at one time.
 _ALL_CLASSES = range(64)
 _TIERS = (_ALL_CLASSES[:6], _ALL_CLASSES[6:])
 
-# A line's parity bitmaps of 64 bits. The first covers all its words, the others only words whose
-# hash has these further bits set. Lines use the others from the size class that is given here.
-_BITMAPS = {"bitmap_all": (0, 0), "bitmap_a": (64, 6), "bitmap_b": (128, 8), "bitmap_ab": (192, 8)}
-_LINE = ["doc_id", "line_no", "line_crc"]
-_ENTRY = ["doc_id", "line_no", "size", "reach", *_BITMAPS]
-
-
-@dataclass(frozen=True)
-class _Jaccard:
-    """What the threshold ``p / q`` demands, in whole numbers so that no rounding loses a pair."""
-
-    p: int
-    q: int
-
-    def allows(self, unshared: Column, both_sizes: Column) -> Column:
-        """Whether two lines match if so many words are in only one of them."""
-        return unshared.cast("bigint") * (self.q + self.p) <= both_sizes * (self.q - self.p)
-
-    def reach(self, size: Column, position: Column | int = 0) -> Column:
-        """The largest line that a line can match if its first common word is at this position."""
-        return whole_quotient((size - position) * (self.p + self.q), self.p) - size
-
-    def prefix_as_larger(self, size: Column) -> Column:
-        return (whole_quotient(size * (self.q - self.p), self.q) + 1).cast("int")
-
-    def prefix_as_smaller(self, size: Column) -> Column:
-        return (whole_quotient(size * (self.q - self.p), self.q + self.p) + 1).cast("int")
+_ENTRY = ["doc_id", "line_no", "size", "reach", *BITMAPS]
 
 
 def duplicate_lines(
-    docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    rarity_bits: int = RARITY_BITS,
+    sign: Callable[[DataFrame, Jaccard, int], DataFrame] = native_signatures,
 ) -> DataFrame:
     """Every line that has an earlier match: ``doc_id``, ``line_no``, ``line_crc`` and ``match``.
 
@@ -81,17 +61,18 @@ def duplicate_lines(
     A similarity on the threshold matches. Lines without a word and rows without an id take no
     part. Of rows that share an id, lines with the same number are not earlier than each other.
 
-    Words are counted in ``2 ** rarity_bits`` hash buckets. That chooses the cost, never the result.
+    Words are counted in ``2 ** rarity_bits`` hash buckets, and ordered by ``sign``. Where executors
+    may run Python, `arrow_signatures` is cheaper. Both choose the cost, never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    all_signatures = stored(_signatures(docs, jaccard, rarity_bits)).where(F.col("size") > 0)
+    jaccard = Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    all_signatures = stored(sign(docs, jaccard, rarity_bits)).where(F.col("size") > 0)
     copies = stored(_copies(all_signatures))
     _, signatures = _partition(all_signatures, copies)
     settled = _verified(_pairs_with_leaders(signatures, jaccard), docs, jaccard)
     others = _verified(_open_pairs(signatures, settled, jaccard), docs, jaccard)
-    return stacked([copies, settled, others]).groupBy(_LINE).agg(F.min("match").alias("match"))
+    return stacked([copies, settled, others]).groupBy(LINE).agg(F.min("match").alias("match"))
 
 
 def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **options) -> DataFrame:
@@ -125,116 +106,38 @@ def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **option
     return untouched.union(rewritten.select(row.alias("row")).select("row.*"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    return docs.select(F.col("doc_id").cast("bigint"), numbered).dropna(subset="doc_id")
-
-
-def _word_hashes() -> Column:
-    """The distinct words of a line's text, as 64-bit hashes."""
-    # Splitting at one character is four times as fast as splitting at a pattern.
-    spaced = F.lower("text")
-    for character in _OTHER_WHITESPACE:
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-
-
-def _word_rarities(docs: DataFrame, bits: int) -> Column:
-    """An array with a small number for each hash bucket, which grows with the count of its words.
-
-    Any fixed order of the words keeps the join exact. This one has a bounded size, so that every
-    task can hold it and no line's words need to be shuffled to be ordered.
-    """
-    spaced = F.replace(F.lower("text"), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
-    buckets = words.select(F.xxhash64("word").bitwiseAND(2**bits - 1).alias("id"))
-    counts = buckets.groupBy("id").count()
-    every_bucket = docs.sparkSession.range(2**bits).join(counts.hint("shuffle_hash"), "id", "left")
-    entry = F.shiftleft("id", 7) + F.zeroifnull(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")))
-    levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))
-    return every_bucket.agg(levels).scalar()
-
-
-def _signatures(docs: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
-    """What the join needs of each line: its size, bitmaps, and prefix of words."""
-    top_bytes = _table(level << 56 for level in range(128))
-
-    def ranked(word: Column) -> Column:
-        level = top_bytes[F.col("rarities")[word.bitwiseAND(2**rarity_bits - 1)]]
-        return F.coalesce(level, F.lit(0)).bitwiseOR(word.bitwiseAND(2**56 - 1))
-
-    size = F.size("words").cast("bigint")
-    widest = _size_class(jaccard.reach(size))
-    bitmaps = (
-        F.when(widest >= from_class, _parities(mask)).otherwise(0).alias(name)
-        for name, (mask, from_class) in _BITMAPS.items()
-    )
-    prefix = F.slice("words", 1, jaccard.prefix_as_larger(size))
-    low_halves = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1))
-    least_frequent = int(_LEVELS_PER_DOUBLING * math.log2(_CROWD)) << 56
-    ordered = F.sort_array(F.transform(_word_hashes(), ranked))
-    return (
-        _lines(docs)
-        # A lambda may not hold a subquery. Catalyst moves this one there, as its only use.
-        .withColumn("rarities", _word_rarities(docs, rarity_bits))
-        .select("doc_id", "line_no", F.crc32("text").alias("line_crc"), ordered.alias("words"))
-        .select(
-            *_LINE,
-            *bitmaps,
-            size.alias("size"),
-            F.xxhash64("words").alias("set_hash"),
-            F.size(F.filter(prefix, lambda word: word < least_frequent)).alias("n_rare"),
-            low_halves.cast("array<int>").alias("prefix"),
-        )
-    )
-
-
-def _parities(mask: int) -> Column:
-    """A bitmap in which each word that has the bits of the mask flips the bit of its lowest six."""
-    flips = _table((byte & mask == mask) << byte % 64 for byte in range(256))
-    empty = F.lit(0).cast("bigint")
-    return F.aggregate("words", empty, lambda bits, w: bits.bitwiseXOR(flips[w.bitwiseAND(255)]))
-
-
-def _table(values: Iterable[int]) -> Column:
-    """A constant array of 64-bit values. Inside a lambda, looking up is cheaper than computing."""
-    signed = (value - (value >> 63 << 64) for value in values)
-    return F.expr(f"array({', '.join(f'{value}L' for value in signed)})")
-
-
 def _copies(signatures: DataFrame) -> DataFrame:
-    """The lines with just the words of an earlier one, by 128 bits of their hashes."""
+    """The lines with just the words of an earlier one, told by a hash of them and their bitmap."""
     word_set = F.struct("set_hash", "bitmap_all").alias("word_set")
-    sets = signatures.select(F.col("set_hash").alias("bucket"), word_set, *_LINE)
+    sets = signatures.select(F.col("set_hash").alias("bucket"), word_set, *LINE)
     repeated = joins.crowded(sets, 2)
     firsts = repeated.groupBy("word_set").agg(
         F.min(_line()).alias("match"), F.count("*").alias(joins.GROUP_ROWS)
     )
     matched = joins.join_to_groups(repeated, stored(firsts), "word_set")
-    return matched.where(F.col("match") < _line()).select(*_LINE, "match")
+    return matched.where(F.col("match") < _line()).select(*LINE, "match")
 
 
 def _partition(signatures: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that are among the matches, and all others. Few but the first are shuffled."""
-    line = F.xxhash64(*_LINE)
+    line = F.xxhash64(*LINE)
     bloom = BloomFilter(matches, line)
-    flagged = stored(bloom.possible(signatures, line).join(matches, _LINE, "left"))
+    flagged = stored(bloom.possible(signatures, line).join(matches, LINE, "left"))
     cleared = flagged.where(F.col("match").isNull()).drop("match")
     return flagged.dropna(subset="match"), stacked([bloom.absent(signatures, line), cleared])
 
 
 def _entries(
-    lines: DataFrame, jaccard: _Jaccard, as_smaller: bool, classes: range = _ALL_CLASSES
+    lines: DataFrame, jaccard: Jaccard, as_smaller: bool, classes: range = _ALL_CLASSES
 ) -> DataFrame:
     """A row for each word of a prefix. Its ``bucket`` is that word and the larger line's class."""
     size, size_class, position = F.col("size"), F.col("size_class"), F.col("position")
     largest = jaccard.reach(size) if as_smaller else size
     length = jaccard.prefix_as_smaller(size) if as_smaller else jaccard.prefix_as_larger(size)
-    own_classes = F.sequence(_size_class(size), _size_class(largest))
+    own_classes = F.sequence(size_class_of(size), size_class_of(largest))
     bitmaps = {
         name: F.when(size_class >= from_class, F.col(name)).otherwise(0)
-        for name, (_, from_class) in _BITMAPS.items()
+        for name, (_, from_class) in BITMAPS.items()
     }
     return (
         lines.withColumn("size_class", F.explode(own_classes))
@@ -252,18 +155,18 @@ def _entries(
     )
 
 
-def _may_match(one: dict[str, Column], other: dict[str, Column], jaccard: _Jaccard) -> Column:
+def _may_match(one: dict[str, Column], other: dict[str, Column], jaccard: Jaccard) -> Column:
     """The length and positional filter, which are one bound on the sizes, and the bitmap filter."""
     in_reach = (other["size"] <= one["reach"]) & (one["size"] <= other["reach"])
     # Each word that only one line has flips one bit in one of four disjoint parts of the bitmaps.
-    whole, a, b, ab = (one[name].bitwiseXOR(other[name]) for name in _BITMAPS)
+    whole, a, b, ab = (one[name].bitwiseXOR(other[name]) for name in BITMAPS)
     rest = whole.bitwiseXOR(a).bitwiseXOR(b).bitwiseXOR(ab)
     unshared = sum(map(F.bit_count, (a.bitwiseXOR(ab), b.bitwiseXOR(ab), ab)), F.bit_count(rest))
     sizes = one["size"] + other["size"]
     return in_reach & jaccard.allows(F.bit_count(whole), sizes) & jaccard.allows(unshared, sizes)
 
 
-def _pairs_with_leaders(signatures: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _pairs_with_leaders(signatures: DataFrame, jaccard: Jaccard) -> DataFrame:
     frequent = _entries(signatures, jaccard, as_smaller=True).where("is_frequent")
     crowds = joins.crowded(frequent, _CROWD).select("bucket", F.struct(*_ENTRY).alias("member"))
     is_likely = _may_match(_fields("leader"), _fields("member"), jaccard)
@@ -271,7 +174,7 @@ def _pairs_with_leaders(signatures: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return likely.select(_line("leader").alias("earlier"), _line("member").alias("later"))
 
 
-def _open_pairs(signatures: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _open_pairs(signatures: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
     """All pairs that pass the filters, but for those of two settled lines."""
     done, pending = _partition(signatures, settled)
 
@@ -292,12 +195,12 @@ def _open_pairs(signatures: DataFrame, settled: DataFrame, jaccard: _Jaccard) ->
     return stacked([*found, join(beside_done, done, _ALL_CLASSES)])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The later lines whose words really reach the threshold, each with its first such match."""
     pairs, doc_id = stored(pairs.distinct()), F.xxhash64(F.col("doc_id").cast("bigint"))
     involved = BloomFilter(pairs.select(F.inline(F.array("earlier", "later"))), doc_id)
-    words = F.struct(F.crc32("text").alias("line_crc"), _word_hashes().alias("words"))
-    both = joins.with_both_texts(pairs, _lines(involved.possible(docs, doc_id)), _line(), words)
+    words = F.struct(F.crc32("text").alias("line_crc"), word_hashes().alias("words"))
+    both = joins.with_both_texts(pairs, numbered_lines(involved.possible(docs, doc_id)), _line(), words)
 
     one, other = F.col("earlier_text.words"), F.col("later_text.words")
     sizes = F.size(one).cast("bigint") + F.size(other)
@@ -313,7 +216,7 @@ def _line(owner: str | None = None) -> Column:
 
 def _fields(owner: str, classes: range = _ALL_CLASSES) -> dict[str, Column]:
     """The columns of an entry. Bitmaps that these classes do not use are not even shuffled."""
-    unused = (name for name, (_, from_class) in _BITMAPS.items() if from_class > classes[-1])
+    unused = (name for name, (_, from_class) in BITMAPS.items() if from_class > classes[-1])
     return {name: F.col(f"{owner}.{name}") for name in _ENTRY} | dict.fromkeys(unused, F.lit(0))
 
 
@@ -322,9 +225,5 @@ def _mark(line_no: Column, crc: Column) -> Column:
     return F.shiftleft(line_no.cast("bigint"), 32) + crc
 
 
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log2(size)).cast("int")
-
-
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
