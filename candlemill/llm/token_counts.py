@@ -34,6 +34,7 @@ from candlemill.llm.arrays import (
     contents,
     from_contents,
     offsets_of,
+    row_sums,
 )
 from candlemill.llm.corpus import shared, texts
 
@@ -44,6 +45,7 @@ _SPACE_MARK = "▁"
 # A non-character, part of no piece. Put first, it keeps the model's leading space from merging.
 _BARRIER = "\U0010ffff"
 _NO_PIECE = -1
+_BATCH_BYTES = 4 * 2**20
 _REMEMBERED_PAIRS = 2**18
 
 
@@ -57,13 +59,13 @@ def prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
     model = shared(docs.sparkSession, PrefixCounter(model_path))
 
     def count(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", max_bytes=6 * 2**20):
+        for batch in bounded(batches, "text", max_bytes=_BATCH_BYTES):
             steps, offsets = model.value.steps(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                    "n_tokens": np.diff(offsets_of(steps)[offsets]),
+                    "n_tokens": row_sums(steps, offsets),
                     "steps": from_contents(steps, offsets, pa.binary()),
                 }
             )
@@ -81,7 +83,10 @@ def longest_prefix_within(budget: Column | int) -> Column:
 
     ``left(text, ...)`` then truncates the text. A null or negative budget gives null.
     """
-    return _longest_prefix_within("steps", F.lit(budget))
+    # Only texts that do not fit as a whole need their steps searched.
+    fits = F.col("n_tokens") <= budget
+    searched = _longest_prefix_within(F.when(~fits, F.col("steps")), F.lit(budget))
+    return F.when(fits, F.shiftright(F.octet_length("steps"), 1)).otherwise(searched)
 
 
 @F.arrow_udf(LongType())
