@@ -82,9 +82,8 @@ def encode(
     with short_lived_tables(docs.sparkSession) as briefly:
         table = stored(word_table(docs, tokenizer_path), briefly)
         is_common = F.col("count") >= _least_common_count(table, broadcast_bytes)
-        by_count = table.where(is_common).toArrow().sort_by([("count", "descending")])
-        columns = (by_count[name].combine_chunks() for name in ("word", "ids"))
-        common = shared(docs.sparkSession, _CommonWords(_splitter(tokenizer_path).split, *columns))
+        common = shared(docs.sparkSession, _common_words(table.where(is_common), tokenizer_path))
+        pa.default_memory_pool().release_unused()
 
         positioned = f"{_DOC}, position int, word string"
         others = keyed.mapInArrow(lambda rows: common.value.others(rows), positioned)
@@ -224,3 +223,9 @@ class _CommonWords:
         # A position that neither join has served is left at -1, on which this fails.
         data, offsets = arrays.contents(pa.concat_arrays([self.ids, rare.field("ids")]).take(rows))
         return data, offsets[first_words]
+
+
+def _common_words(table: DataFrame, tokenizer_path: str) -> _CommonWords:
+    by_count = table.toArrow().sort_by([("count", "descending")])
+    columns = (by_count[name].combine_chunks() for name in ("word", "ids"))
+    return _CommonWords(_splitter(tokenizer_path).split, *columns)
