@@ -1,16 +1,17 @@
 """The signatures of `candlemill.llm.line_signatures`, computed on Arrow batches.
 
-Spark interprets a lambda afresh for every word. Whole-array operations take a third of that time.
+Spark interprets a lambda afresh for every word. Whole-array operations take about half of that time.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm import arrays
 from candlemill.llm.arrays import Batches, Words
-from candlemill.llm.corpus import text_of
+from candlemill.llm.corpus import texts
 from candlemill.llm.line_signatures import (
     BITMAPS,
     FREQUENT_LEVEL,
@@ -20,7 +21,9 @@ from candlemill.llm.line_signatures import (
     numbered_lines,
     size_class_of,
 )
-from candlemill.operators.dense import sum_over_rows
+
+# The counts of all tasks are added up in this many independent parts.
+_SLICES = 64
 
 _SCHEMA = ", ".join(
     ["doc_id bigint, line_no int, line_crc bigint, size bigint, n_rare bigint, prefix array<int>"]
@@ -46,18 +49,29 @@ def arrow_signatures(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> Dat
 
 def _rarity_levels(docs: DataFrame, n_buckets: int) -> np.ndarray:
     """The level of each hash bucket, from the count of its words in the whole corpus."""
+    n_slices = min(_SLICES, n_buckets)
 
-    def count(chunk: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(n_buckets)
-        for batch in arrays.bounded([chunk], "text"):
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(n_buckets, np.int64)
+        for batch in arrays.bounded(batches, "text"):
             words = Words.between_whitespace(batch["text"])
-            buckets = arrays.string_hashes(words.vocabulary) % n_buckets
-            counts += np.bincount(buckets.view(np.int64), np.bincount(words.codes), n_buckets)
-        return counts
-
-    lowered = docs.select(F.lower(text_of()).alias("text"))
-    counts = np.ones(n_buckets) + (0 if docs.isEmpty() else sum_over_rows(lowered, count))
-    return (LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.uint8)
+            hashes = arrays.string_hashes(pc.utf8_lower(words.vocabulary))
+            np.add.at(counts, hashes.view(np.int64) & n_buckets - 1, np.bincount(words.codes))
+        slices = [part.tobytes() for part in np.split(counts, n_slices)]
+        yield pa.record_batch({"slice": np.arange(n_slices), "counts": slices})
+
+    def add_up(batches: Batches) -> Batches:
+        totals = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            totals[row["slice"]] = totals.get(row["slice"], 1) + np.frombuffer(row["counts"], "<i8")
+        for number, counts in totals.items():
+            levels = (LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.uint8)
+            yield pa.record_batch({"slice": [number], "levels": [levels.tobytes()]})
+
+    per_task = texts(docs).mapInArrow(count, "slice bigint, counts binary")
+    slices = per_task.repartition("slice").mapInArrow(add_up, "slice bigint, levels binary")
+    joined = b"".join(levels for _, levels in sorted(slices.collect()))
+    return np.frombuffer(joined or bytes(n_buckets), np.uint8)
 
 
 def _sign(batch: pa.RecordBatch, levels: np.ndarray, jaccard: Jaccard) -> pa.RecordBatch:

@@ -121,7 +121,8 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_all_pairs(spark, monkeypatc
     assert sum(pair_counts) < 10 * 2000
 
 
-def test_no_documents_and_no_threshold(spark):
-    assert remove_duplicate_lines(documents(spark, []), rarity_bits=4).collect() == []
+@pytest.mark.parametrize("sign", [native_signatures, arrow_signatures])
+def test_no_documents_and_no_threshold(spark, sign):
+    assert remove_duplicate_lines(documents(spark, []), rarity_bits=4, sign=sign).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         duplicate_lines(documents(spark, []), threshold=0)
