@@ -70,12 +70,18 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def encode(
-    docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    tokenizer_path: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    as_array: bool = False,
 ) -> DataFrame:
     """For every row its ``doc_id``, ``n_tokens`` and ``ids``, without added special tokens.
 
     Rows are encoded independently, whether their id is unique, repeated or null. An empty or null
     text has no ids. ``broadcast_bytes`` chooses the plan, never the result.
+
+    With ``as_array`` the ids come as `id_array` gives them, but from the Python worker that has
+    placed them. Unpacking them afterwards takes a second worker, and its memory, for every task.
     """
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     keyed = texts(docs).select(doc, "text")
@@ -92,12 +98,12 @@ def encode(
         rare = stored(by_doc)
 
     numbered = f"{_DOC}, n_words bigint, numbers binary"
-    encoded = "doc_id bigint, n_tokens bigint, ids binary"
+    encoded = f"doc_id bigint, n_tokens bigint, ids {'array<int>' if as_array else 'binary'}"
     return (
         keyed.mapInArrow(lambda rows: common.value.number(rows), numbered)
         .join(rare, "doc", "left")
         .select("doc.doc_id", "n_words", "numbers", "rare")
-        .mapInArrow(lambda rows: common.value.place_ids(rows), encoded)
+        .mapInArrow(lambda rows: common.value.place_ids(rows, as_array), encoded)
     )
 
 
@@ -130,10 +136,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def id_array(ids: Column | str) -> Column:
     """Packed ids as an array of integers; null gives an empty one."""
-    return _unpacked(F.coalesce(ids, F.lit(b"")))
+    return F.arrow_udf(_unpacked, ArrayType(IntegerType()))(F.coalesce(ids, F.lit(b"")))
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
 def _unpacked(ids: pa.Array) -> pa.Array:
     data, offsets = arrays.contents(ids)
     return pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
@@ -192,16 +197,19 @@ class _CommonWords:
             sizes = np.diff(words.offsets)
             yield pa.record_batch({"doc": docs, "n_words": sizes, "numbers": packed})
 
-    def place_ids(self, batches: Batches) -> Batches:
+    def place_ids(self, batches: Batches, as_array: bool) -> Batches:
         """Put the ids of the common words, and the ``rare`` ones of the others, in their places."""
         for large in batches:
             for batch in arrays.slices(large, large["n_words"].to_numpy(), _WORDS_AT_ONCE):
                 data, offsets = self._ids_in_order(batch)
-                ids = arrays.from_contents(data, offsets, pa.binary())
+                packed = arrays.from_contents(data, offsets, pa.binary())
+                ids = _unpacked(packed) if as_array else packed
                 sizes = np.diff(offsets) // 4
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": ids})
 
     def _look_up(self, batches: Batches) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+        # A reused worker has dropped the tokenizer by now, but its allocator keeps those pages.
+        pa.system_memory_pool().release_unused()
         for batch in arrays.bounded(batches, "text", max_bytes=_LOOKUP_BYTES):
             words = self.split(batch["text"])
             numbers = arrays.rows_in(self.words, words.vocabulary).astype(np.int32) + 1

@@ -40,8 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens`` and array of token ``ids``."""
-    encoded = bpe.encode(docs, tokenizer_file("word_bpe_49k.json"))
-    return encoded.withColumn("ids", bpe.id_array("ids"))
+    return bpe.encode(docs, tokenizer_file("word_bpe_49k.json"), as_array=True)
 
 
 STAGES = [

@@ -78,3 +78,12 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.collect() == []
+
+
+def test_the_encoding_stage_takes_one_python_worker_per_task(spark, sample):
+    rows = [(1, "to be or not"), (2, None), (3, prose(1, 50))]
+    encoded = corpus_pipeline.bpe_encoding(spark, documents(spark, rows), sample)
+    assert "EvalPython" not in encoded._jdf.queryExecution().executedPlan().toString()
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    ids = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids) for n, text in rows]
+    assert sorted(encoded.collect()) == [(n, len(own), own) for n, own in ids]
