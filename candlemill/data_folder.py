@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import canonical_ticker
 from candlemill.models.staging import daily_bars, latest_date, stage
+from candlemill.operators.groups import oversized_groups
 from candlemill.operators.rows import last_per_key
 from candlemill.plans.warehouse import Warehouse
 from candlemill.schemas import BAR_KEY
@@ -34,8 +35,16 @@ class DataFolder:
 
     @cached_property
     def keyed_prices(self) -> DataFrame:
-        """The prices as a table with a key would hold them: the last row of a date and ticker."""
-        return last_per_key(self.prices, BAR_KEY, ["id"])
+        """The prices as a table with a key would hold them: the last row of a date and ticker.
+
+        The keys are counted first, so that only the rows of repeated ones have to be compared.
+        """
+        key = F.struct(*BAR_KEY)
+        repeated = materialize(oversized_groups(self.prices, BAR_KEY, 1).select(key.alias("key")))
+        single, contested = (
+            self.prices.join(repeated, key == F.col("key"), how) for how in ("anti", "semi")
+        )
+        return last_per_key(contested, BAR_KEY, ["id"]).unionByName(single)
 
     @cached_property
     def staged(self) -> DataFrame:

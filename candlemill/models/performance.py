@@ -52,7 +52,8 @@ def performance_against(closes: DataFrame, ticker_anchors: DataFrame) -> DataFra
 
 def performance_mart(fact: DataFrame) -> DataFrame:
     """Every close rebased to its ticker's first, and ranked among the closes of its date."""
-    return performance_against(fact, anchors(fact))
+    # Once stored, the anchors have a known size, and are broadcast if that is small.
+    return performance_against(fact, materialize(anchors(fact)))
 
 
 def latest_leaderboard(fact: DataFrame) -> DataFrame:

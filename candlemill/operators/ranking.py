@@ -2,8 +2,8 @@
 
 A window gives each group to one task. That is the cheapest plan while groups are small, but all
 tickers of a date are a group that grows with the market. So the groups are counted first. If one
-is too large, the rows are range-partitioned into slices; a row's place is then its place in its
-slice plus the sizes of the slices before it.
+is too large, the rows are divided into slices by ranges of their order; a row's place is then its
+place in its slice plus the sizes of the slices before it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.windows import earlier, so_far
+from candlemill.functions.windows import so_far
 from candlemill.operators.groups import GROUP_SIZE, oversized_groups
 from candlemill.session import task_count
 from candlemill.settings import RANKING_ROWS
@@ -22,6 +22,9 @@ POSITION = "_position"
 
 Order = Sequence[Column | str]
 
+# Cuts fall at random, so the average slice is kept to a fraction of what a task may take.
+_CUTS_PER_LIMIT = 4
+
 
 def with_rank(
     rows: DataFrame, keys: Sequence[str], order: Order, sized_like: DataFrame | None = None
@@ -32,7 +35,8 @@ def with_rank(
     ``sized_like`` is a table with the same groups that is cheaper to count than the rows.
     """
     if _groups_fit_one_task(rows if sized_like is None else sized_like, keys):
-        return number_in_window(rows, keys, order, RANK, F.rank())
+        # Left to itself, the window would compute its sort key first and shuffle that too.
+        return number_in_window(rows.repartition(*keys), keys, order, RANK, F.rank())
     return _rank_in_slices(rows, keys, order)
 
 
@@ -63,77 +67,76 @@ def number_in_window(
 def position_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `POSITION` and `GROUP_SIZE`, for groups known to be too large for one task."""
     sliced, keys = _slice(rows, keys, order)
-    offsets = _slice_summaries(sliced, keys).select(
-        *keys, "_slice", "_rows_before", "_first_row", GROUP_SIZE
-    )
+    offsets = _slice_offsets(sliced, keys, F.min("_row").alias("_first_row"))
     position = F.col("_rows_before") + F.col("_row") - F.col("_first_row") + 1
-    return sliced.join(materialize(offsets), [*keys, "_slice"]).select(
+    return sliced.join(offsets, [*keys, "_slice"]).select(
         *rows.columns, position.alias(POSITION), GROUP_SIZE
     )
 
 
 def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    sliced, keys = _slice(rows, keys, order)
-    # A slice may open with a tie that began in an earlier slice, and then takes over its rank.
-    in_order = Window.partitionBy(*keys).orderBy("_slice")
-    previous_end = F.col("_previous_end")
-    tie_begun_here = F.when(~F.col("_last_order").eqNullSafe(previous_end), F.col("_last_rank"))
-    opening_rank = F.when(
-        F.col("_first_order") == previous_end, F.max(tie_begun_here).over(earlier(in_order))
-    )
-    offsets = (
-        _slice_summaries(sliced, keys)
-        .withColumn("_previous_end", F.lag("_last_order").over(in_order))
-        .select(*keys, "_slice", "_rows_before", opening_rank.alias("_opening_rank"), GROUP_SIZE)
-    )
-    local_rank = F.rank().over(Window.partitionBy(*keys, "_slice").orderBy("_order"))
-    rank = F.coalesce(
-        F.when(F.col(RANK) == 1, F.col("_opening_rank")), F.col("_rows_before") + F.col(RANK)
-    )
-    # Each slice gets a task of its own. Hashing would give some tasks several.
+    keyed, keys = _with_order(materialize(rows), keys, order)
+    sliced = _cut_at_values(keyed, keys).drop("_order")
+    # All rows on a cut are tied, and have the first rank of their slice in whichever task.
+    lane = F.pmod(F.xxhash64(*rows.columns), task_count(rows.sparkSession))
+    part = [*keys, "_slice", "_lane"]
     return (
-        sliced.repartitionById(task_count(rows.sparkSession), "_slice")
-        .withColumn(RANK, local_rank)
-        .join(materialize(offsets), [*keys, "_slice"])
-        .select(*rows.columns, rank.alias(RANK), GROUP_SIZE)
+        sliced.withColumn("_lane", F.when(F.col("_slice") % 2 == 1, lane))
+        .repartition(*part)
+        .withColumn(RANK, F.rank().over(Window.partitionBy(*part).orderBy(*order)))
+        .join(F.broadcast(_slice_offsets(sliced, keys)), [*keys, "_slice"])
+        .select(*rows.columns, (F.col("_rows_before") + F.col(RANK)).alias(RANK), GROUP_SIZE)
     )
 
 
+def _cut_at_values(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_slice`` without moving a row. No tie spans two slices.
+
+    The values of a few rows per `RANKING_ROWS` are the cuts. Even slices lie between two cuts and
+    odd ones on a cut, which a value that many rows share is all but certain to be.
+    """
+    share = min(0.5, _CUTS_PER_LIMIT / RANKING_ROWS.of(keyed.sparkSession))
+    values = F.sort_array(F.collect_set("_order")).alias("_cuts")
+    cuts = materialize(keyed.sample(share, seed=0).groupBy(*keys).agg(values))
+    most = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+
+    below, own = F.col("_below"), F.col("_order")
+    rows = keyed.join(F.broadcast(cuts), keys, "left").withColumn("_below", F.lit(0))
+    # A binary search for the number of cuts below a row, one bit at a time.
+    for bit in reversed(range(most.bit_length())):
+        is_past = F.try_element_at("_cuts", below + 2**bit) < own
+        rows = rows.withColumn("_below", below + F.when(is_past, 2**bit).otherwise(0))
+    is_on_cut = F.get("_cuts", below).eqNullSafe(own)
+    return rows.withColumn("_slice", 2 * below + is_on_cut.cast("int")).drop("_cuts", "_below")
+
+
 def _groups_fit_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(keys) and oversized_groups(rows, keys, RANKING_ROWS.of(rows.sparkSession)).isEmpty()
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
-    """Sort the rows across tasks, and store them so that every reader sees the same slices."""
+def _with_order(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
+    """The rows with their whole order in one column, and at least one key."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     keyed = rows.withColumn("_order", F.struct(*(p.alias(f"_{i}") for i, p in enumerate(parts))))
-    if not keys:
-        keyed, keys = keyed.withColumn("_group", F.lit(0)), ["_group"]
+    return (keyed, list(keys)) if keys else (keyed.withColumn("_group", F.lit(0)), ["_group"])
+
+
+def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
+    """Sort the rows across tasks, and store them so that every reader sees the same slices."""
+    keyed, keys = _with_order(rows, keys, order)
     # The hash lets a slice end inside a long run of ties.
     sliced = (
         keyed.repartitionByRange(*keys, "_order", F.xxhash64(*rows.columns))
         .sortWithinPartitions(*keys, "_order")
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    return materialize(sliced), list(keys)
+    return materialize(sliced), keys
 
 
-def _slice_summaries(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and slice, which makes fewer rows than groups plus slices."""
-    slices = sliced.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"),
-        F.min("_row").alias("_first_row"),
-        F.min("_order").alias("_first_order"),
-        F.max(F.struct("_order", (-F.col("_row")).alias("_negated_row"))).alias("_last_tie"),
-    )
+def _slice_offsets(sliced: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One stored row per group and slice, with the ``_rows_before`` it and the `GROUP_SIZE`."""
+    slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), *aggregates)
     group = Window.partitionBy(*keys)
     rows_before = F.sum("_rows").over(so_far(group.orderBy("_slice"))) - F.col("_rows")
-    before_last_tie = -F.col("_last_tie._negated_row") - F.col("_first_row")
-    return slices.withColumns(
-        {
-            "_rows_before": rows_before,
-            "_last_order": F.col("_last_tie._order"),
-            "_last_rank": rows_before + before_last_tie + 1,
-            GROUP_SIZE: F.sum("_rows").over(group),
-        }
-    )
+    totals = {"_rows_before": rows_before, GROUP_SIZE: F.sum("_rows").over(group)}
+    return materialize(slices.withColumns(totals).drop("_rows"))

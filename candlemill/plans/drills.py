@@ -58,6 +58,8 @@ def failing_builds(warehouse: Warehouse) -> DataFrame:
 
     first = run(1)
     load(warehouse.landing, warehouse)
+    # Otherwise every later read would have to find the overridden rows again.
+    warehouse.price_table.compact()
     second = run(2, fact=_breaking_off(fact_table))
     third = run(3, volatility=_breaking_off(MARTS["volatility"]))
     return stacked([first, second, third, run(4)])

@@ -25,6 +25,8 @@ _WRITTEN_IN = "_written_in"
 
 # A write is large beside later ones if it has more than this many times their bytes.
 _LIKE_SIZE = 2
+# Bytes of later writes up to which their keys can be expected to be broadcast.
+_SMALL_WRITES = 8 * 2**20
 
 
 def quarter_of_date() -> Column:
@@ -45,6 +47,8 @@ class PartitionedTable:
     """A table with a fixed schema. ``partition`` is a calendar period, or None for no split.
 
     Files are sorted by the ``clustering`` columns, so that a filter on them skips most pages.
+    A write first gathers each partition's rows. Without ``gather`` it needs no shuffle, and makes a
+    file per task and partition, which suits rows that come in tasks of a fitting size.
     """
 
     def __init__(
@@ -54,14 +58,15 @@ class PartitionedTable:
         schema: str,
         partition: Column | None,
         clustering: Sequence[str] = (),
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = StructType.fromDDL(f"{schema}, {_WRITTEN_IN} int")
         self._clustering = clustering
-        self._is_split = partition is not None
-        self.partition = partition.cast("string") if self._is_split else F.lit("all")
+        self._gathers = gather and partition is not None
+        self.partition = F.lit("all") if partition is None else partition.cast("string")
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version(self) -> Version:
@@ -164,7 +169,7 @@ class PartitionedTable:
         rows = rows.to(self.schema).withColumns(
             {_WRITTEN_IN: F.lit(number), _PARTITION: self.partition}
         )
-        if self._is_split:
+        if self._gathers:
             # Unlike a repartition, this spreads a large partition over many tasks.
             rows = rows.hint("rebalance", _PARTITION)
         rows = rows.sortWithinPartitions(_PARTITION, *self._clustering)
@@ -204,8 +209,9 @@ class KeyedTable(PartitionedTable):
         key: Sequence[str],
         partition: Column | None = None,
         precedence: Column | None = None,
+        gather: bool = True,
     ):
-        super().__init__(spark, path, schema, partition, clustering=key)
+        super().__init__(spark, path, schema, partition, clustering=key, gather=gather)
         self.key = list(key)
         written_in = F.col(_WRITTEN_IN)
         self._standing = written_in if precedence is None else F.struct(precedence, written_in)
@@ -217,7 +223,8 @@ class KeyedTable(PartitionedTable):
     def _reconcile(self, layered: Sequence[Sequence[str]]) -> DataFrame:
         oldest = [names[0] for names in layered]
         later = [name for names in layered for name in names[1:]]
-        if self._size(oldest) <= _LIKE_SIZE * self._size(later):
+        later_bytes = self._size(later)
+        if later_bytes > _SMALL_WRITES or self._size(oldest) <= _LIKE_SIZE * later_bytes:
             return self._winners(self._scan(oldest + later))
         # Beside a large write, only the keys that were written again have to be compared.
         old, new = self._scan(oldest), self._scan(later)
@@ -228,8 +235,16 @@ class KeyedTable(PartitionedTable):
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         # A key has its rows once per write, and `PARTITION_WRITES` bounds the writes.
-        best = F.max(self._standing).over(Window.partitionBy(*self.key))
-        return rows.withColumn("_counts", self._standing == best).where("_counts").drop("_counts")
+        best = F.max(self._standing).over(Window.partitionBy(*self.key, _PARTITION))
+        # The days of a series compress much better if they travel together.
+        series = (name for name in self.key if name != "date")
+        return (
+            rows.withColumn(_PARTITION, self.partition)
+            .repartition(*series, _PARTITION)
+            .withColumn("_counts", self._standing == best)
+            .where("_counts")
+            .drop("_counts", _PARTITION)
+        )
 
 
 def bar_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:

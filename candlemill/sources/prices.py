@@ -19,7 +19,8 @@ class PriceTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, BAR_KEY, quarter_of_date(), F.col("origin"))
+        origin = F.col("origin")
+        super().__init__(spark, path, _SCHEMA, BAR_KEY, quarter_of_date(), origin, gather=False)
 
     def prices(self) -> DataFrame:
         """The bars, each with the time of the run that last wrote it."""

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StructType
+from pyspark.sql.types import DecimalType, FractionalType, StructType
 
 from candlemill.errors import MissingModelError
 from candlemill.schemas import INPUT_SCHEMAS
 from candlemill.sources.files import Folder
 
 _DATES = "_dates.json"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,9 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that builds no dictionaries of prices and ratios, which hardly ever repeat."""
-    fractions = (field.name for field in rows.schema if isinstance(field.dataType, FractionalType))
-    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in fractions})
+    """A writer that builds no dictionaries of prices and ratios, which hardly ever repeat.
+
+    Snappy only removes repeats, so prices get Zstandard unless the user has set a codec.
+    """
+    fractions = [field for field in rows.schema if isinstance(field.dataType, FractionalType)]
+    options = {f"parquet.enable.dictionary#{field.name}": False for field in fractions}
+    if any(isinstance(field.dataType, DecimalType) for field in fractions):
+        options["compression"] = rows.sparkSession.conf.get(_CODEC_SETTING, "zstd")
+    return rows.write.options(**options)
 
 
 def replace_table(rows: DataFrame, path: str, index_dates: bool = False) -> DataFrame:

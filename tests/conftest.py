@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from candlemill.plans.warehouse import Warehouse
 from candlemill.session import build_session
 from candlemill.settings import Limit
+from candlemill.sources import partitioned, scratch, tables
 from tests import odd_market
 from tests.support import data_dir, write_folder
 
@@ -46,6 +47,20 @@ def configure(spark) -> Iterator[Callable[[Limit | str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all partitioned and scratch tables that a test writes."""
+    plans = []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return tables.parquet_writer(rows)
+
+    for module in (partitioned, scratch):
+        monkeypatch.setattr(module, "parquet_writer", recording)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

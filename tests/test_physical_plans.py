@@ -8,13 +8,14 @@ from candlemill import settings
 from candlemill.catalog import QUERIES
 from candlemill.data_folder import DataFolder
 from candlemill.models.fact import fact_table
-from candlemill.models.performance import latest_leaderboard
+from candlemill.models.performance import latest_leaderboard, performance_mart
 from candlemill.models.rolling import MovingAverages, Volatility
 from candlemill.plans.load import lines_to_load, utc_now
 from candlemill.quality.landing_audit import archive_outcomes
 from candlemill.sources.csv_bars import parse_lines
 from candlemill.sources.landing import archive_lines
 from candlemill.sources.landing_folder import folder_lines
+from tests.support import bar, column, input_table, series, stored
 
 
 @pytest.fixture
@@ -110,3 +111,21 @@ def test_ordinary_landing_files_are_parsed_without_a_shuffle_or_python(spark, tm
     (tmp_path / "A.csv").write_text("date,ticker,close\n2024-01-01,A,1\n")
     plan = plan_of(lines_to_load(folder_lines(spark, str(tmp_path), utc_now())))
     assert count("Exchange", plan) == 0 and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("ranking_rows", [1, 100])
+def test_ranks_take_one_shuffle_without_their_sort_key(spark, plan_of, configure, ranking_rows):
+    configure(settings.RANKING_ROWS, ranking_rows)
+    bars = [*series("A", [1, 2]), *series("B", [2, 6]), *series("C", [3, 6])]
+    mart = performance_mart(input_table(spark, "raw_prices", stored(bars)))
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of(mart), re.MULTILINE)
+    assert not re.search(r"_order|_w\d", shuffled)
+    assert column(mart, "rank_on_date", "date", "ticker") == [1, 1, 1, 2, 1, 2]
+
+
+def test_prices_are_stored_compressed_and_without_a_shuffle(spark, warehouse, written_plans):
+    table, bars = warehouse.price_table, [bar("A", 0, 1), bar("A", 200, 2)]
+    table.import_prices(input_table(spark, "raw_prices", stored(bars)))
+    assert "Exchange" not in "".join(written_plans)
+    assert all(path.endswith(".zstd.parquet") for path in table.read().inputFiles())
+    assert column(table.prices(), "close") == [1, 2]
