@@ -14,7 +14,6 @@ from candlemill.llm import (
     token_files,
 )
 from candlemill.llm.corpus import read_table, tokenizer_file
-from candlemill.llm.line_signatures_arrow import arrow_signatures
 from candlemill.sources.scratch import scratch_path
 
 END_OF_DOCUMENT = 2
@@ -37,7 +36,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one, and what it has lost."""
     docs = read_table(spark, data_dir, "documents")
     measured = docs.select("doc_id", "text", F.length("text"))
-    cleaned = line_dedup.remove_duplicate_lines(measured, sign=arrow_signatures)
+    cleaned = line_dedup.remove_duplicate_lines(measured)
     return cleaned.toDF("doc_id", "text", "chars_before").select(
         "doc_id", "text", (F.col("chars_before") - F.length("text")).alias("removed_chars")
     )
