@@ -127,10 +127,16 @@ def refresh(
     run_time = run.run_time()
     prices = warehouse.price_table.prices
     known, report = ticker_table(warehouse.spark, accepted), warehouse.report("test")
+
+    def rebuild() -> None:
+        # Otherwise the build and each tested view would have to find the overridden rows again.
+        warehouse.price_table.compact()
+        build(prices(), warehouse.models, warehouse.report("build"))
+
     steps = {
         "ingest": lambda: ingest(frames, warehouse, tickers, years),
         "load": lambda: load(warehouse.landing, warehouse, run_time),
-        "build": lambda: build(prices(), warehouse.models, warehouse.report("build")),
+        "build": rebuild,
         _LAST_STEP: lambda: check_warehouse(prices(), warehouse.models, known, report),
     }
     for name, step in steps.items():

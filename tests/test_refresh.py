@@ -191,3 +191,17 @@ class TestStepControl:
         self.failures = {"check_warehouse": [DataTestError("1 data test failed")]}
         assert self.run() == refresh.RunOutcome("test", "1 data test failed")
         assert self.calls.count("check_warehouse") == 1
+
+
+def test_a_run_settles_overridden_prices_once_before_it_builds(
+    spark, prices, warehouse, monkeypatch
+):
+    table, built = warehouse.price_table, []
+    table.import_prices(prices(*series("A", [1, 2])))
+    table.upsert(prices(bar("A", 1, 3)))
+    for step in ("ingest", "load", "check_warehouse"):
+        monkeypatch.setattr(refresh, step, lambda *_: None)
+    monkeypatch.setattr(refresh, "build", lambda rows, *_: built.append(rows))
+    refresh.refresh(input_table(spark, "vendor_frames", []), warehouse, ["A"], retries=AT_ONCE)
+    writes = {Path(path).parent for path in built[0].inputFiles()}
+    assert len(writes) == 1 and column(built[0], "close") == [1, 3]
