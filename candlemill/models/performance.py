@@ -33,23 +33,32 @@ def by_growth(close: str = "close") -> Order:
     return [ratio_order(-F.col(close), F.col("anchor_close"))]
 
 
-def performance_against(closes: DataFrame, ticker_anchors: DataFrame) -> DataFrame:
-    """The rows of the performance mart for all closes of some dates."""
+def ranked_closes(closes: DataFrame, ticker_anchors: DataFrame) -> DataFrame:
+    """All closes of some dates, each with its ``anchor_close`` and ``rank_on_date``."""
     anchored = closes.select("date", "ticker", "close").join(
         ticker_anchors.select("ticker", "anchor_close"), "ticker"
     )
-    close, anchor = F.col("close"), F.col("anchor_close")
     return with_rank(anchored, ["date"], by_growth(), sized_like=closes).select(
-        "date",
-        "ticker",
-        "close",
-        "anchor_close",
+        "date", "ticker", "close", "anchor_close", F.col(RANK).alias("rank_on_date")
+    )
+
+
+def with_performance(ranked: DataFrame) -> DataFrame:
+    """Add to `ranked_closes` the columns of the mart that follow from close and anchor."""
+    close, anchor = F.col("close"), F.col("anchor_close")
+    return ranked.select(
+        *ranked.drop("rank_on_date").columns,
         indexed_performance(),
         percent(close - anchor, anchor, places=4).alias("cumulative_return_pct"),
-        F.col(RANK).alias("rank_on_date"),
+        "rank_on_date",
     )
 
 
+def performance_against(closes: DataFrame, ticker_anchors: DataFrame) -> DataFrame:
+    """The rows of the performance mart for all closes of some dates."""
+    return with_performance(ranked_closes(closes, ticker_anchors))
+
+
 def performance_mart(fact: DataFrame) -> DataFrame:
     """Every close rebased to its ticker's first, and ranked among the closes of its date."""
     # Once stored, the anchors have a known size, and are broadcast if that is small.

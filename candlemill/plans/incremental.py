@@ -17,12 +17,14 @@ from candlemill.models.performance import (
     PERFORMANCE_SCHEMA,
     anchors,
     performance_against,
+    ranked_closes,
+    with_performance,
 )
 from candlemill.models.rolling import MovingAverages, RollingMart, Volatility, with_measures
 from candlemill.schemas import BAR_KEY, INPUT_SCHEMAS, PRICE
 from candlemill.session import side_by_side, task_count
 from candlemill.settings import LISTED_TICKERS
-from candlemill.sources.deliveries import DELIVERY_ORDER, latest_deliveries
+from candlemill.sources.deliveries import DELIVERY_ORDER, latest_deliveries, valid_deliveries
 from candlemill.sources.partitioned import KeyedTable, bar_table
 from candlemill.sources.scratch import Materialize, materialize
 
@@ -124,9 +126,9 @@ def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _newer_deliveries(closes: KeyedTable, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each bar's latest delivery unless a later one is stored, and those that change its close."""
-    winners = materialize(latest_deliveries(deliveries, "close"))
+    winners = latest_deliveries(deliveries, "close")
     delivery = F.struct(*DELIVERY_ORDER)
-    stored = closes.read(closes.partitions_of(winners)).select(
+    stored = closes.read(closes.partitions_of(valid_deliveries(deliveries))).select(
         *BAR_KEY, delivery.alias("stored_delivery"), F.col("close").alias("stored_close")
     )
     # A bar that came from no delivery has nulls there, which are less than any delivery.
@@ -213,8 +215,8 @@ class PerformanceMart:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA)
-        self.table = bar_table(spark, f"{root}/performance", PERFORMANCE_SCHEMA)
+        self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA, gather=False)
+        self.table = bar_table(spark, f"{root}/performance", PERFORMANCE_SCHEMA, gather=False)
         self.anchors = KeyedTable(spark, f"{root}/anchors", ANCHOR_SCHEMA, ["ticker"])
 
     def is_built(self) -> bool:
@@ -247,7 +249,7 @@ class PerformanceMart:
         dates = materialize(changes.select("date").union(rebased.select("date")).distinct())
 
         partitions = self.closes.partitions_of(dates)
-        closes = (
+        closes = materialize(
             self.closes.read(partitions)
             .select(*_CLOSES)
             .join(dates, "date", "left_semi")
@@ -255,8 +257,8 @@ class PerformanceMart:
             .unionByName(changes)
         )
         new_anchors = old_anchors.join(moved, "ticker", "left_anti").unionByName(moved)
-        fresh = performance_against(closes, new_anchors)
-        updates = materialize(differences(fresh, self.table.read(partitions)))
+        fresh = ranked_closes(closes, new_anchors)
+        updates = with_performance(materialize(differences(fresh, self.table.read(partitions))))
 
         side_by_side(
             self._spark, lambda: self.table.upsert(updates), lambda: self.anchors.upsert(moved)

@@ -247,6 +247,6 @@ class KeyedTable(PartitionedTable):
         )
 
 
-def bar_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+def bar_table(spark: SparkSession, path: str, schema: str, gather: bool = True) -> KeyedTable:
     """A table with one row per ticker and date, partitioned by quarter."""
-    return KeyedTable(spark, path, schema, BAR_KEY, quarter_of_date())
+    return KeyedTable(spark, path, schema, BAR_KEY, quarter_of_date(), gather=gather)

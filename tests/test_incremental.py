@@ -136,3 +136,14 @@ def test_a_new_bar_opens_only_the_quarters_it_needs(spark, tmp_path, ticker, fir
     assert column(history, "date")[0] == day(first_day)
     assert column(history.where("is_affected"), "date") == [day(450)]
     assert len({path.split("/")[-2] for path in history.inputFiles()}) == quarters
+
+
+def test_performance_rows_are_compared_narrow_and_written_where_they_are(
+    spark, tmp_path, deliveries, written_plans
+):
+    mart = PerformanceMart(spark, str(tmp_path))
+    mart.rebuild(closes(spark, series("LATE", [4, 5], start=100)))
+    late = mart.update(deliveries).where("ticker = 'LATE'")
+    assert column(late, "indexed_performance", "date") == [100, 400, 500]
+    comparison = next(plan for plan in written_plans if "AS change_type" in plan)
+    assert "indexed_performance" not in comparison and "REBALANCE" not in "".join(written_plans)
