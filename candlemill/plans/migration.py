@@ -2,15 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.rows import last_per_key
+from candlemill.operators.groups import oversized_groups
+from candlemill.operators.rows import last_per_key, stacked
 from candlemill.plans.warehouse import Warehouse
 from candlemill.quality.constraints import require_primary_key
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, MAX_TICKER_LENGTH
 from candlemill.session import side_by_side
-from candlemill.sources.scratch import short_lived_tables
+from candlemill.settings import SERIES_ROWS
+from candlemill.sources.partitioned import quarter_of_date
+from candlemill.sources.scratch import Materialize, short_lived_tables
 from candlemill.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -35,11 +38,10 @@ def import_history(
         .when(F.length(ticker) > MAX_TICKER_LENGTH, "long_ticker")
     )
     with short_lived_tables(warehouse.spark) as keep:
-        admitted = keep(last_per_key(rows.where(fault.isNull()), BAR_KEY, _PREFERENCE))
-        # This shuffles by whole rows, so the many deliveries of one bar do not meet in one task.
-        refused = rows.exceptAll(admitted.select(rows.columns))
+        judged = keep(_with_admission(rows.where(fault.isNull()), keep))
+        refused = stacked([judged.where(~F.col("is_admitted")), rows.where(fault.isNotNull())])
         refused = refused.withColumn("reason", fault.otherwise("repeated_key"))
-        with_ids = admitted.withColumnRenamed("source_id", "imported_id")
+        with_ids = judged.where("is_admitted").withColumnRenamed("source_id", "imported_id")
         side_by_side(
             warehouse.spark,
             lambda: warehouse.price_table.upsert(with_ids),
@@ -61,6 +63,36 @@ def imported_rows(warehouse: Warehouse) -> DataFrame:
     return stored.select(*columns, F.lit("stored").alias("outcome")).union(refused)
 
 
+def _with_admission(rows: DataFrame, keep: Materialize) -> DataFrame:
+    """Add ``is_admitted``, which holds for exactly one row of each date and ticker.
+
+    Each row is shuffled once, together with its ticker's quarter. Only a quarter that is too large
+    for a task is first reduced to its admitted rows, and then shuffled again to find the others.
+    """
+    rows, run = rows.withColumn("quarter", quarter_of_date()), ["ticker", "quarter"]
+    others = (name for name in rows.columns if name not in (*run, "date", *_PREFERENCE))
+    best_first = Window.partitionBy(*run, "date").orderBy(*map(F.desc, (*_PREFERENCE, *others)))
+
+    def judged(ordinary: DataFrame) -> DataFrame:
+        is_best = F.row_number().over(best_first) == 1
+        return ordinary.repartition(*run).withColumn("is_admitted", is_best)
+
+    crowds = keep(oversized_groups(rows, run, SERIES_ROWS.of(rows.sparkSession)).select(*run))
+    if crowds.isEmpty():
+        return judged(rows)
+    crowded = rows.join(crowds, run, "left_semi")
+    admitted = keep(last_per_key(crowded, BAR_KEY, _PREFERENCE))
+    # This shuffles by whole rows, so the many deliveries of one bar do not meet in one task.
+    refused = crowded.exceptAll(admitted.select(crowded.columns))
+    return stacked(
+        [
+            judged(rows.join(crowds, run, "left_anti")),
+            admitted.withColumn("is_admitted", F.lit(True)),
+            refused.withColumn("is_admitted", F.lit(False)),
+        ]
+    )
+
+
 def _candidates(prices: DataFrame, deliveries: DataFrame | None) -> DataFrame:
     def of(rows: DataFrame, source: str, source_id: str, time: str) -> DataFrame:
         return rows.select(

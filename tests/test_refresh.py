@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill import settings
 from candlemill.catalog import QUERIES
 from candlemill.errors import DataTestError, MissingModelError, ModelBuildError, PrimaryKeyError
 from candlemill.models.standings import monthly_standings
@@ -100,6 +101,17 @@ def test_an_import_quarantines_what_would_break_the_key(spark, prices, warehouse
         import_history(warehouse, rows)
 
 
+@pytest.mark.parametrize(("series_rows", "is_crowded"), [(100, False), (3, True)])
+def test_an_import_subtracts_whole_rows_only_in_crowded_quarters(
+    prices, warehouse, configure, written_plans, series_rows, is_crowded
+):
+    configure(settings.SERIES_ROWS, series_rows)
+    rows = prices(*(bar("A", 0, close) for close in (1, 2, None)), bar("B", 0, 7))
+    assert import_history(warehouse, rows.union(rows)) == {"stored": 2, "repeated_key": 6}
+    assert column(warehouse.price_table.prices(), "close") == [2, 7]
+    assert ("replicaterows" in "".join(written_plans)) == is_crowded
+
+
 def test_the_uniqueness_test_stores_the_broken_keys(spark, prices, tmp_path):
     rows = prices(bar("A", 0, 1), bar("a", 0, 2), bar("B", 0, None), bar("B", 0, None))
     assert column(repeated_fact_keys(rows, f"{tmp_path}/keys"), "ticker") == ["A"]
