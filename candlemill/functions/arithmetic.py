@@ -44,11 +44,46 @@ def wide_rounded_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:
-    """``part / whole * 100`` for two prices, rounded exactly; null where ``whole`` is 0."""
+    """``part / whole * 100`` for two prices, rounded exactly; null where ``whole`` is 0.
+
+    Only a part too large for a division in 64 bits takes the far slower one in wide decimals.
+    """
+    kind, shift = f"decimal({20 + places},{places})", 10 ** (places + 2)
+    dividend, divisor = _quick_ticks(part), _quick_ticks(whole)
+    units = rounded_quotient(dividend * shift, divisor)
     # The cast makes Spark keep 23 digits of the quotient: too many for its own rounding to
     # carry any ratio of two prices across a tie.
     quotient = F.try_divide(part.cast("decimal(24,13)"), whole)
-    return (F.round(quotient, places + 2) * 100).cast(f"decimal({20 + places},{places})")
+    return F.when(
+        (divisor > 0) & (F.abs(dividend) < 10**18 // shift), _from_units(units, places).cast(kind)
+    ).otherwise((F.round(quotient, places + 2) * 100).cast(kind))
+
+
+def rounded_mean(total: Column, count: Column, places: int) -> Column:
+    """A decimal sum with so many places over its count, rounded exactly; null for a count of 0."""
+    kind = f"decimal({20 + places},{places})"
+    total, count = total.cast(kind), count.cast("int")
+    units = rounded_quotient((total * 10**places).cast("bigint"), count.cast("bigint"))
+    return F.when(
+        (count > 0) & (F.abs(total) < 10 ** (18 - places)), _from_units(units, places).cast(kind)
+    ).otherwise(F.try_divide(total, count).cast(kind))
+
+
+def rounded_double(value: Column, places: int) -> Column:
+    """Spark's ``round``, which prints every number first, called only where a tie is near."""
+    scaled = value * 10**places
+    nearest = F.rint(scaled)
+    is_clear = scaled.between(1, 1e12) & (F.abs(scaled - nearest) < 0.499)
+    return F.when(is_clear, nearest / 10**places).otherwise(F.round(value, places))
+
+
+def _quick_ticks(price: Column) -> Column:
+    """`ticks` without decimal arithmetic. A double is off by under a twentieth of a tick here."""
+    return F.rint(price.cast("double") * TICKS_PER_UNIT).cast("bigint")
+
+
+def _from_units(count: Column, places: int) -> Column:
+    return count.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places))
 
 
 def percent_change(new: Column, old: Column, places: int) -> Column:
@@ -67,7 +102,7 @@ def ratio_order(numerator: Column, denominator: Column) -> Column:
     Two such ratios can differ by as little as 1e-28. So the key holds three digits of a long
     division in base 2^16, the largest that 64 bits allow, and then what is left as a double.
     """
-    rest, divisor = ticks(numerator), F.nullifzero(ticks(denominator))
+    rest, divisor = _quick_ticks(numerator), F.nullifzero(_quick_ticks(denominator))
     digits = []
     for place in range(3):
         shifted = rest * 2**16

@@ -11,7 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import from_ticks, percent_change, ticks
+from candlemill.functions.arithmetic import (
+    from_ticks,
+    percent_change,
+    rounded_double,
+    rounded_mean,
+    ticks,
+)
 from candlemill.functions.periods import annualised
 from candlemill.functions.windows import (
     trailing,
@@ -143,11 +149,12 @@ class Volatility(DailyReturns):
             "_count": trailing_sum(daily.isNotNull().cast("int"), window, self.length),
             "_deviation": F.stddev_samp("_double").over(trailing(window, self.length)),
         }
-        mean = F.try_divide(F.col("_total").cast(RETURN), F.col("_count").cast("int"))
+        deviation = F.col("_deviation")
+        mean = rounded_mean(F.col("_total"), F.col("_count"), RETURN_PLACES)
         measures = {
-            f"volatility_{self.length}d_pct": F.round("_deviation", RETURN_PLACES),
-            "annualised_volatility_pct": F.round(annualised(F.col("_deviation")), RETURN_PLACES),
-            f"avg_return_{self.length}d_pct": mean.cast(RETURN),
+            f"volatility_{self.length}d_pct": rounded_double(deviation, RETURN_PLACES),
+            "annualised_volatility_pct": rounded_double(annualised(deviation), RETURN_PLACES),
+            f"avg_return_{self.length}d_pct": mean,
         }
         return (
             with_daily_return(rows, window)

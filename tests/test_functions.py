@@ -51,6 +51,24 @@ def test_percent_rounds_exactly_half_away_from_zero(price_pairs, places):
         assert result == round_half_away(100 * Fraction(a) / Fraction(b), places)
 
 
+@pytest.mark.parametrize("count", [0, 2, 29])
+def test_a_mean_rounds_exactly_within_and_beyond_64_bits(spark, count):
+    units = [0, 1, 3, 44, 10**18 - 1, 10**18, 10**25 + 1]
+    totals = [Decimal(sign * number).scaleb(-6) for number in units for sign in (1, -1)]
+    means = evaluate(
+        spark, lambda total: arithmetic.rounded_mean(total, F.lit(count), 6), totals, "dec(26,6)"
+    )
+    assert means == [round_half_away(Fraction(t) / count, 6) if count else None for t in totals]
+
+
+def test_a_double_rounds_just_as_in_spark(spark):
+    draw = random.Random(2)
+    values = [draw.random() * 10 ** draw.randint(-8, 14) for _ in range(2_000)]
+    values += [(n + 0.5) / 10**6 for n in range(500)] + [0.0, -1.5e-6, math.inf, None]
+    rounded = evaluate(spark, lambda value: arithmetic.rounded_double(value, 6), values, "double")
+    assert rounded == evaluate(spark, lambda value: F.round(value, 6), values, "double")
+
+
 def test_ratio_order_sorts_and_ties_as_fractions_do(price_pairs):
     key = arithmetic.ratio_order(F.col("a"), F.col("b")).alias("key")
     rows = price_pairs.select("a", "b", key).orderBy("key").collect()
