@@ -21,6 +21,7 @@ from candlemill.models.performance import (
     with_performance,
 )
 from candlemill.models.rolling import MovingAverages, RollingMart, Volatility, with_measures
+from candlemill.models.staging import together_by_ticker
 from candlemill.schemas import BAR_KEY, INPUT_SCHEMAS, PRICE
 from candlemill.session import side_by_side, task_count
 from candlemill.settings import LISTED_TICKERS
@@ -166,10 +167,10 @@ class RollingMarts:
     ):
         self._spark = spark
         self._marts = marts or {"moving_averages": MovingAverages(), "volatility": Volatility()}
-        self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA)
+        self.closes = bar_table(spark, f"{root}/closes", CLOSES_SCHEMA, gather=False)
         self.first_dates = FirstDates(spark, f"{root}/first_dates")
         self.tables = {
-            name: bar_table(spark, f"{root}/{name}", mart.schema)
+            name: bar_table(spark, f"{root}/{name}", mart.schema, gather=False)
             for name, mart in self._marts.items()
         }
 
@@ -180,7 +181,7 @@ class RollingMarts:
     def rebuild(self, bars: DataFrame) -> None:
         """Store the bars' closes and every mart in full."""
         self.closes.replace(bars)
-        closes = self.closes.read().select(*_CLOSES).repartition(task_count(self._spark), "ticker")
+        closes = together_by_ticker(self.closes.read().select(*_CLOSES))
 
         def write(name: str) -> None:
             mart = self._marts[name]

@@ -147,3 +147,11 @@ def test_performance_rows_are_compared_narrow_and_written_where_they_are(
     assert column(late, "indexed_performance", "date") == [100, 400, 500]
     comparison = next(plan for plan in written_plans if "AS change_type" in plan)
     assert "indexed_performance" not in comparison and "REBALANCE" not in "".join(written_plans)
+
+
+def test_rolling_rows_are_written_where_they_are(spark, tmp_path, deliveries, written_plans):
+    marts = RollingMarts(spark, str(tmp_path))
+    marts.rebuild(closes(spark, series("LATE", [3, 5], start=100)))
+    late = marts.update(deliveries)["moving_averages"].where("ticker = 'LATE'")
+    assert column(late, "sma_7d", "date") == [1, 2, 3]
+    assert "REBALANCE" not in "".join(written_plans)
