@@ -35,6 +35,8 @@ from candlemill.llm.line_signatures import (
     word_hashes,
 )
 from candlemill.operators.rows import stacked
+from candlemill.session import default_settings
+from candlemill.sources.scratch import Materialize, cached_tables
 
 THRESHOLD = 0.8
 RARITY_BITS = 20
@@ -43,17 +45,24 @@ RARITY_BITS = 20
 _CROWD = FREQUENT_COUNT
 
 # Short and long lines are joined in turn, which halves the shuffle files that exist at one time.
-_ALL_CLASSES = range(64)
+_ALL_CLASSES = range(32)
 _TIERS = (_ALL_CLASSES[:6], _ALL_CLASSES[6:])
 
-_ENTRY = ["doc_id", "line_no", "size", "reach", *BITMAPS]
+_ENTRY = ["doc_id", "line_no", "size", "position", *BITMAPS]
+_POSITION_BITS = 26
+
+# Hashes do not compress, and small batches limit the memory that long lines take.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
+}
 
 
 def duplicate_lines(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     rarity_bits: int = RARITY_BITS,
-    sign: Callable[[DataFrame, Jaccard, int], DataFrame] = native_signatures,
+    sign: Callable[[DataFrame, Jaccard, int, Materialize], DataFrame] = native_signatures,
 ) -> DataFrame:
     """Every line that has an earlier match: ``doc_id``, ``line_no``, ``line_crc`` and ``match``.
 
@@ -67,11 +76,12 @@ def duplicate_lines(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     jaccard = Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    all_signatures = stored(sign(docs, jaccard, rarity_bits)).where(F.col("size") > 0)
-    copies = stored(_copies(all_signatures))
-    _, signatures = _partition(all_signatures, copies)
-    settled = _verified(_pairs_with_leaders(signatures, jaccard), docs, jaccard)
-    others = _verified(_open_pairs(signatures, settled, jaccard), docs, jaccard)
+    with default_settings(docs.sparkSession, _CACHE_SETTINGS), cached_tables() as keep:
+        all_signatures = sign(docs, jaccard, rarity_bits, keep).where(F.col("size") > 0)
+        copies = stored(_copies(all_signatures))
+        signatures = _without(all_signatures, copies)
+        settled = _verified(_pairs_with_leaders(signatures, jaccard), docs, jaccard)
+        others = _verified(_open_pairs(signatures, settled, jaccard), docs, jaccard)
     return stacked([copies, settled, others]).groupBy(LINE).agg(F.min("match").alias("match"))
 
 
@@ -108,14 +118,21 @@ def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **option
 
 def _copies(signatures: DataFrame) -> DataFrame:
     """The lines with just the words of an earlier one, told by a hash of them and their bitmap."""
-    word_set = F.struct("set_hash", "bitmap_all").alias("word_set")
-    sets = signatures.select(F.col("set_hash").alias("bucket"), word_set, *LINE)
+    sets = signatures.select(F.col("set_hash").alias("bucket"), "bitmap_all", *LINE)
     repeated = joins.crowded(sets, 2)
-    firsts = repeated.groupBy("word_set").agg(
-        F.min(_line()).alias("match"), F.count("*").alias(joins.GROUP_ROWS)
-    )
-    matched = joins.join_to_groups(repeated, stored(firsts), "word_set")
-    return matched.where(F.col("match") < _line()).select(*LINE, "match")
+    first = F.min(F.struct("doc_id", "line_no", "bitmap_all")).alias("first")
+    firsts = repeated.groupBy("bucket").agg(first, F.count("*").alias(joins.GROUP_ROWS))
+    is_copy = (_line("first") < _line()) & (F.col("first.bitmap_all") == F.col("bitmap_all"))
+    matched = joins.join_to_groups(repeated, stored(firsts), "bucket")
+    return matched.where(is_copy).select(*LINE, _line("first").alias("match"))
+
+
+def _without(signatures: DataFrame, matches: DataFrame) -> DataFrame:
+    """The second part of `_partition` alone, for matches so many that they should not be stored."""
+    line = F.xxhash64(*LINE)
+    bloom = BloomFilter(matches, line)
+    cleared = stored(bloom.possible(signatures, line).join(matches, LINE, "left_anti"))
+    return stacked([bloom.absent(signatures, line), cleared])
 
 
 def _partition(signatures: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -140,13 +157,13 @@ def _entries(
         for name, (_, from_class) in BITMAPS.items()
     }
     return (
-        lines.withColumn("size_class", F.explode(own_classes))
+        lines.where((largest >= 2**classes.start) & (size < 2**classes.stop))
+        .withColumn("size_class", F.explode(own_classes))
         .where(size_class.between(classes[0], classes[-1]))
         .withColumns(bitmaps)
         .select("*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "word"))
-        .withColumn("reach", jaccard.reach(size, position))
         # Far into its prefix, a line can no longer reach the next class.
-        .where(F.col("reach") >= (_bit(size_class) if as_smaller else 0))
+        .where(jaccard.reach(size, position) >= _bit(size_class) if as_smaller else F.lit(True))
         .select(
             (F.shiftleft(F.col("word").cast("bigint"), 6) + size_class).alias("bucket"),
             (position >= F.col("n_rare")).alias("is_frequent"),
@@ -157,13 +174,15 @@ def _entries(
 
 def _may_match(one: dict[str, Column], other: dict[str, Column], jaccard: Jaccard) -> Column:
     """The length and positional filter, which are one bound on the sizes, and the bitmap filter."""
-    in_reach = (other["size"] <= one["reach"]) & (one["size"] <= other["reach"])
+    reach, other_reach = (jaccard.reach(line["size"], line["position"]) for line in (one, other))
+    in_reach = (other["size"] <= reach) & (one["size"] <= other_reach)
     # Each word that only one line has flips one bit in one of four disjoint parts of the bitmaps.
     whole, a, b, ab = (one[name].bitwiseXOR(other[name]) for name in BITMAPS)
     rest = whole.bitwiseXOR(a).bitwiseXOR(b).bitwiseXOR(ab)
     unshared = sum(map(F.bit_count, (a.bitwiseXOR(ab), b.bitwiseXOR(ab), ab)), F.bit_count(rest))
     sizes = one["size"] + other["size"]
-    return in_reach & jaccard.allows(F.bit_count(whole), sizes) & jaccard.allows(unshared, sizes)
+    # The first bitmap rules out the most, so it goes first.
+    return jaccard.allows(F.bit_count(whole), sizes) & in_reach & jaccard.allows(unshared, sizes)
 
 
 def _pairs_with_leaders(signatures: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -180,12 +199,12 @@ def _open_pairs(signatures: DataFrame, settled: DataFrame, jaccard: Jaccard) ->
 
     def join(smaller: DataFrame, larger_lines: DataFrame, classes: range) -> DataFrame:
         larger = _entries(larger_lines, jaccard, False, classes)
-        one, other = (_fields(side, classes) for side in ("smaller", "larger"))
-        ends = _line("smaller"), _line("larger")
-        meets = (F.col("smaller.bucket") == F.col("larger.bucket")) & (one["size"] <= other["size"])
-        once = (one["size"] < other["size"]) | (ends[0] < ends[1])
+        one, other = (_unpacked(side, classes) for side in ("smaller", "larger"))
+        ends = one["line"], other["line"]
+        meets = one["bucket"] == other["bucket"]
+        once = (one["size"] < other["size"]) | (one["size"] == other["size"]) & (ends[0] < ends[1])
         condition = meets & _may_match(one, other, jaccard) & once
-        pairs = larger.alias("larger").join(smaller.alias("smaller"), condition)
+        pairs = _packed(larger).alias("larger").join(_packed(smaller).alias("smaller"), condition)
         return stored(pairs.select(F.least(*ends), F.greatest(*ends)).toDF("earlier", "later"))
 
     found = [join(_entries(signatures, jaccard, True, tier), pending, tier) for tier in _TIERS]
@@ -204,7 +223,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, jaccard: Jaccard) -> DataFrame:
 
     one, other = F.col("earlier_text.words"), F.col("later_text.words")
     sizes = F.size(one).cast("bigint") + F.size(other)
-    matches = both.where(jaccard.allows(sizes - 2 * F.size(F.array_intersect(one, other)), sizes))
+    shared = F.size(one) - F.size(F.array_except(one, other))
+    matches = both.where(jaccard.allows(sizes - 2 * shared, sizes))
     line = ("later.doc_id", "later.line_no", "later_text.line_crc")
     return stored(matches.groupBy(*line).agg(F.min("earlier").alias("match")))
 
@@ -214,10 +234,37 @@ def _line(owner: str | None = None) -> Column:
     return F.struct(*(F.col(f"{owner}.{name}" if owner else name).alias(name) for name in names))
 
 
-def _fields(owner: str, classes: range = _ALL_CLASSES) -> dict[str, Column]:
-    """The columns of an entry. Bitmaps that these classes do not use are not even shuffled."""
-    unused = (name for name, (_, from_class) in BITMAPS.items() if from_class > classes[-1])
-    return {name: F.col(f"{owner}.{name}") for name in _ENTRY} | dict.fromkeys(unused, F.lit(0))
+def _fields(owner: str) -> dict[str, Column]:
+    return {name: F.col(f"{owner}.{name}") for name in _ENTRY}
+
+
+def _packed(entries: DataFrame) -> DataFrame:
+    """Entries in few columns, since each takes eight bytes of a shuffled row.
+
+    A position too large for its bits is understated, which only lets more pairs be verified.
+    """
+    position = F.least("position", F.lit(2**_POSITION_BITS - 1))
+    return entries.select(
+        F.shiftleft("bucket", _POSITION_BITS).bitwiseOR(position).alias("bucket_position"),
+        F.shiftleft("size", 32).bitwiseOR(F.col("line_no")).alias("size_line_no"),
+        "doc_id",
+        *BITMAPS,
+    )
+
+
+def _unpacked(owner: str, classes: range) -> dict[str, Column]:
+    """The fields of a `_packed` entry. Bitmaps that these classes do not use are not shuffled."""
+    place, sized = F.col(f"{owner}.bucket_position"), F.col(f"{owner}.size_line_no")
+    line_no = sized.bitwiseAND(2**32 - 1).cast("int")
+    return {
+        "bucket": F.shiftright(place, _POSITION_BITS),
+        "position": place.bitwiseAND(2**_POSITION_BITS - 1),
+        "size": F.shiftright(sized, 32),
+        "line": F.struct(F.col(f"{owner}.doc_id").alias("doc_id"), line_no.alias("line_no")),
+    } | {
+        name: F.col(f"{owner}.{name}") if from_class <= classes[-1] else F.lit(0)
+        for name, (_, from_class) in BITMAPS.items()
+    }
 
 
 def _mark(line_no: Column, crc: Column) -> Column:

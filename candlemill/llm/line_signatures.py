@@ -2,17 +2,21 @@
 
 A signature has the columns of `LINE`; the ``size`` of the line's set of words and its
 ``set_hash``; the `BITMAPS`; the ``prefix`` of its words, rarest first; and ``n_rare``, how many of
-those occur less often than `FREQUENT_COUNT`.
+those are in fewer lines than about `FREQUENT_COUNT`.
 """
 
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arithmetic import whole_quotient
+from candlemill.llm.corpus import stored
+from candlemill.session import default_settings
+from candlemill.sources.scratch import Materialize, cached
 
 # A word's rarity level goes up by this much whenever its count doubles.
 LEVELS_PER_DOUBLING = 2
@@ -26,6 +30,9 @@ LINE = ["doc_id", "line_no", "line_crc"]
 
 _OTHER_WHITESPACE = "\t\v\f\r"
 
+# Spark's quickest table of counts has room for 65,536 keys by default, far fewer than a vocabulary.
+_ROOM_FOR_WORDS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -72,24 +79,37 @@ def word_hashes() -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _word_rarities(docs: DataFrame, bits: int) -> Column:
+def _word_rarities(lines: DataFrame, bits: int) -> Column:
     """An array with a small number for each hash bucket, which grows with the count of its words.
 
     Any fixed order of the words keeps the join exact. This one has a bounded size, so that every
     task can hold it and no line's words need to be shuffled to be ordered.
     """
-    spaced = F.replace(F.lower("text"), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
-    buckets = words.select(F.xxhash64("word").bitwiseAND(2**bits - 1).alias("id"))
+    words = lines.select(F.explode("words").alias("word"))
+    buckets = words.select(F.col("word").bitwiseAND(2**bits - 1).alias("id"))
     counts = buckets.groupBy("id").count()
-    every_bucket = docs.sparkSession.range(2**bits).join(counts.hint("shuffle_hash"), "id", "left")
+    every_bucket = lines.sparkSession.range(2**bits).join(counts.hint("shuffle_hash"), "id", "left")
     entry = F.shiftleft("id", 7) + F.zeroifnull(F.floor(LEVELS_PER_DOUBLING * F.log2("count")))
     levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))
     return every_bucket.agg(levels).scalar()
 
 
-def native_signatures(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFrame:
-    """The signature of every line, also of one without words."""
+def native_signatures(
+    docs: DataFrame, jaccard: Jaccard, rarity_bits: int, keep: Materialize = stored
+) -> DataFrame:
+    """The signature of every line, also of one without words, computed once by ``keep``.
+
+    Texts are cut into words once. Their hashes wait on the executors' disks while they are counted.
+    """
+    lines = numbered_lines(docs).withColumns({"line_crc": F.crc32("text"), "words": word_hashes()})
+    with (
+        default_settings(docs.sparkSession, _ROOM_FOR_WORDS),
+        cached(lines.drop("text"), StorageLevel.DISK_ONLY) as hashed,
+    ):
+        return keep(_signatures(hashed, jaccard, rarity_bits))
+
+
+def _signatures(lines: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFrame:
     top_bytes = _table(level << 56 for level in range(128))
 
     def ranked(word: Column) -> Column:
@@ -102,21 +122,20 @@ def native_signatures(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> Da
         F.when(widest >= from_class, _parities(mask)).otherwise(0).alias(name)
         for name, (mask, from_class) in BITMAPS.items()
     )
-    prefix = F.slice("words", 1, jaccard.prefix_as_larger(size))
-    low_halves = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1))
+    low_halves = F.transform("prefix", lambda word: word.bitwiseAND(2**31 - 1))
     least_frequent = FREQUENT_LEVEL << 56
-    ordered = F.sort_array(F.transform(word_hashes(), ranked))
     return (
-        numbered_lines(docs)
         # A lambda may not hold a subquery. Catalyst moves this one there, as its only use.
-        .withColumn("rarities", _word_rarities(docs, rarity_bits))
-        .select("doc_id", "line_no", F.crc32("text").alias("line_crc"), ordered.alias("words"))
+        lines.withColumn("rarities", _word_rarities(lines, rarity_bits))
+        .select(*LINE, F.sort_array(F.transform("words", ranked)).alias("words"))
+        # As a column of its own, the slice is compiled rather than interpreted with the lambdas.
+        .withColumn("prefix", F.slice("words", 1, jaccard.prefix_as_larger(size)))
         .select(
             *LINE,
             *bitmaps,
             size.alias("size"),
             F.xxhash64("words").alias("set_hash"),
-            F.size(F.filter(prefix, lambda word: word < least_frequent)).alias("n_rare"),
+            F.size(F.filter("prefix", lambda word: word < least_frequent)).alias("n_rare"),
             low_halves.cast("array<int>").alias("prefix"),
         )
     )
@@ -124,9 +143,10 @@ def native_signatures(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> Da
 
 def _parities(mask: int) -> Column:
     """A bitmap in which each word that has the bits of the mask flips the bit of its lowest six."""
-    flips = _table((byte & mask == mask) << byte % 64 for byte in range(256))
+    used = mask | 63
+    flips = _table((byte & mask == mask) << byte % 64 for byte in range(used + 1))
     empty = F.lit(0).cast("bigint")
-    return F.aggregate("words", empty, lambda bits, w: bits.bitwiseXOR(flips[w.bitwiseAND(255)]))
+    return F.aggregate("words", empty, lambda bits, w: bits.bitwiseXOR(flips[w.bitwiseAND(used)]))
 
 
 def _table(values: Iterable[int]) -> Column:

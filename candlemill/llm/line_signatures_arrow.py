@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import arrays
 from candlemill.llm.arrays import Batches, Words
-from candlemill.llm.corpus import texts
+from candlemill.llm.corpus import stored, texts
 from candlemill.llm.line_signatures import (
     BITMAPS,
     FREQUENT_LEVEL,
@@ -21,6 +21,7 @@ from candlemill.llm.line_signatures import (
     numbered_lines,
     size_class_of,
 )
+from candlemill.sources.scratch import Materialize
 
 # The counts of all tasks are added up in this many independent parts.
 _SLICES = 64
@@ -31,8 +32,10 @@ _SCHEMA = ", ".join(
 )
 
 
-def arrow_signatures(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFrame:
-    """The signature of every line, also of one without words."""
+def arrow_signatures(
+    docs: DataFrame, jaccard: Jaccard, rarity_bits: int, keep: Materialize = stored
+) -> DataFrame:
+    """The signature of every line, also of one without words, computed once by ``keep``."""
     levels = docs.sparkSession.sparkContext.broadcast(_rarity_levels(docs, 2**rarity_bits))
 
     def sign(batches: Batches) -> Batches:
@@ -44,7 +47,7 @@ def arrow_signatures(docs: DataFrame, jaccard: Jaccard, rarity_bits: int) -> Dat
         name: F.when(widest >= from_class, F.col(name)).otherwise(0)
         for name, (_, from_class) in BITMAPS.items()
     }
-    return lines.mapInArrow(sign, _SCHEMA).withColumns(used)
+    return keep(lines.mapInArrow(sign, _SCHEMA).withColumns(used))
 
 
 def _rarity_levels(docs: DataFrame, n_buckets: int) -> np.ndarray:

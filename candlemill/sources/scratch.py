@@ -4,8 +4,9 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import CandlemillError
@@ -60,10 +61,24 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Materialize]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_tables() -> Iterator[Materialize]:
+    """A `materialize` whose tables are `cached` until the block ends. Arrays are read faster so."""
+    with ExitStack() as tables:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            tables.enter_context(cached(rows)).count()
+            return rows
+
+        yield keep

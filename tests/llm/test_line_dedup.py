@@ -8,7 +8,7 @@ import pytest
 
 from candlemill.llm import line_dedup
 from candlemill.llm.line_dedup import duplicate_lines, remove_duplicate_lines
-from candlemill.llm.line_signatures import native_signatures
+from candlemill.llm.line_signatures import BITMAPS, Jaccard, native_signatures
 from candlemill.llm.line_signatures_arrow import arrow_signatures
 from tests.llm.support import (
     assert_keeps_columns,
@@ -126,3 +126,38 @@ def test_no_documents_and_no_threshold(spark, sign):
     assert remove_duplicate_lines(documents(spark, []), rarity_bits=4, sign=sign).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         duplicate_lines(documents(spark, []), threshold=0)
+
+
+def test_texts_are_read_once_to_count_and_order_their_words(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    docs = documents(spark, [f"common Common own{n}" for n in range(50)])
+    signatures = native_signatures(docs.rdd.map(counted).toDF(docs.schema), Jaccard(4, 5), 16)
+    rows = signatures.collect()
+    assert [row.size for row in rows] == [2] * 50
+    assert len({tuple(row.prefix) for row in rows}) == 50
+    assert reads.value == 50
+
+
+def test_packed_entries_keep_their_extremes_and_never_overstate_a_position(spark):
+    most = 2**31 - 1
+    rows = [(0, 0, 1, -(2**63), 0), (most << 6 | 30, most - 1, most, 2**63 - 1, most)]
+    schema = "bucket long, position int, size long, doc_id long, line_no int"
+    entries = spark.createDataFrame(rows, schema).selectExpr("*", *(f"0L {n}" for n in BITMAPS))
+    fields = line_dedup._unpacked("entry", range(32))
+    wanted = [fields[name] for name in ("bucket", "position", "size", "line")]
+    assert sorted(line_dedup._packed(entries).alias("entry").select(wanted).collect()) == [
+        (0, 0, 1, (-(2**63), 0)),
+        (most << 6 | 30, 2**26 - 1, most, (2**63 - 1, most)),
+    ]
+
+
+def test_nothing_stays_cached_once_the_lines_are_found(spark):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = duplicate_lines(documents(spark, ["a b c d e", "a b c d\nE d c b a"]), rarity_bits=4)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert sorted((row.doc_id, row.line_no) for row in found.collect()) == [(1, 0), (1, 1)]
