@@ -5,8 +5,8 @@ its Jaccard similarity with any earlier line, by ``doc_id`` and then by position
 threshold. The join follows Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
 Detection" (2008), and by default uses built-in functions only:
 
-1. The words of the whole corpus are counted, and each line's words are ordered rarest first.
-2. Lines with one set of words are reduced to their first, so copies never meet in the join.
+1. Lines with one set of words are reduced to their first, so copies never meet in the join.
+2. The words of all those lines are counted, and each line's words are ordered rarest first.
 3. Two similar lines must share a word near the start of that order, so only those prefixes are
    joined. Length, position and bitmap filters then rule out nearly all chance meetings.
 4. The pairs that remain are verified on all their words.
@@ -28,6 +28,7 @@ from candlemill.llm.line_signatures import (
     BITMAPS,
     FREQUENT_COUNT,
     LINE,
+    Choose,
     Jaccard,
     native_signatures,
     numbered_lines,
@@ -62,7 +63,7 @@ def duplicate_lines(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     rarity_bits: int = RARITY_BITS,
-    sign: Callable[[DataFrame, Jaccard, int, Materialize], DataFrame] = native_signatures,
+    sign: Callable[[DataFrame, Jaccard, int, Materialize, Choose], DataFrame] = native_signatures,
 ) -> DataFrame:
     """Every line that has an earlier match: ``doc_id``, ``line_no``, ``line_crc`` and ``match``.
 
@@ -76,13 +77,18 @@ def duplicate_lines(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     jaccard = Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    copies = []
+
+    def originals(lines: DataFrame) -> DataFrame:
+        worded = lines.where(F.col("size") > 0)
+        copies.append(stored(_copies(worded)))
+        return _without(worded, copies[-1], keep)
+
     with default_settings(docs.sparkSession, _CACHE_SETTINGS), cached_tables() as keep:
-        all_signatures = sign(docs, jaccard, rarity_bits, keep).where(F.col("size") > 0)
-        copies = stored(_copies(all_signatures))
-        signatures = _without(all_signatures, copies)
+        signatures = sign(docs, jaccard, rarity_bits, keep, originals)
         settled = _verified(_pairs_with_leaders(signatures, jaccard), docs, jaccard)
         others = _verified(_open_pairs(signatures, settled, jaccard), docs, jaccard)
-    return stacked([copies, settled, others]).groupBy(LINE).agg(F.min("match").alias("match"))
+    return stacked([*copies, settled, others]).groupBy(LINE).agg(F.min("match").alias("match"))
 
 
 def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **options) -> DataFrame:
@@ -116,23 +122,24 @@ def remove_duplicate_lines(docs: DataFrame, drop_emptied: bool = False, **option
     return untouched.union(rewritten.select(row.alias("row")).select("row.*"))
 
 
-def _copies(signatures: DataFrame) -> DataFrame:
-    """The lines with just the words of an earlier one, told by a hash of them and their bitmap."""
-    sets = signatures.select(F.col("set_hash").alias("bucket"), "bitmap_all", *LINE)
+def _copies(lines: DataFrame) -> DataFrame:
+    """The lines with just the words of an earlier one, told by two hashes of them."""
+    sets = lines.select(F.col("set_hash").alias("bucket"), "check_hash", *LINE)
     repeated = joins.crowded(sets, 2)
-    first = F.min(F.struct("doc_id", "line_no", "bitmap_all")).alias("first")
+    first = F.min(F.struct("doc_id", "line_no", "check_hash")).alias("first")
     firsts = repeated.groupBy("bucket").agg(first, F.count("*").alias(joins.GROUP_ROWS))
-    is_copy = (_line("first") < _line()) & (F.col("first.bitmap_all") == F.col("bitmap_all"))
+    is_copy = (_line("first") < _line()) & (F.col("first.check_hash") == F.col("check_hash"))
     matched = joins.join_to_groups(repeated, stored(firsts), "bucket")
     return matched.where(is_copy).select(*LINE, _line("first").alias("match"))
 
 
-def _without(signatures: DataFrame, matches: DataFrame) -> DataFrame:
+def _without(lines: DataFrame, matches: DataFrame, keep: Materialize) -> DataFrame:
     """The second part of `_partition` alone, for matches so many that they should not be stored."""
     line = F.xxhash64(*LINE)
     bloom = BloomFilter(matches, line)
-    cleared = stored(bloom.possible(signatures, line).join(matches, LINE, "left_anti"))
-    return stacked([bloom.absent(signatures, line), cleared])
+    # Read back from Parquet, arrays could hold nulls, and every word would be checked for that.
+    cleared = keep(bloom.possible(lines, line).join(matches, LINE, "left_anti"))
+    return stacked([bloom.absent(lines, line), cleared])
 
 
 def _partition(signatures: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,12 @@
 """What the similarity join needs to know of each line, computed with built-in functions only.
 
-A signature has the columns of `LINE`; the ``size`` of the line's set of words and its
-``set_hash``; the `BITMAPS`; the ``prefix`` of its words, rarest first; and ``n_rare``, how many of
-those are in fewer lines than about `FREQUENT_COUNT`.
+A signature has the columns of `LINE`; the ``size`` of the line's set of words; the `BITMAPS`; the
+``prefix`` of its words, rarest first; and ``n_rare``, how many of those are in fewer lines than
+about `FREQUENT_COUNT`.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,6 +28,10 @@ FREQUENT_LEVEL = int(LEVELS_PER_DOUBLING * math.log2(FREQUENT_COUNT))
 BITMAPS = {"bitmap_all": (0, 0), "bitmap_a": (64, 6), "bitmap_b": (128, 8), "bitmap_ab": (192, 8)}
 LINE = ["doc_id", "line_no", "line_crc"]
 
+# Picks the lines that need a signature. It sees `LINE`, ``size``, and two independent hashes of the
+# set of words, ``set_hash`` and ``check_hash``.
+Choose = Callable[[DataFrame], DataFrame]
+
 _OTHER_WHITESPACE = "\t\v\f\r"
 
 # Spark's quickest table of counts has room for 65,536 keys by default, far fewer than a vocabulary.
@@ -72,11 +76,20 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def word_hashes() -> Column:
     """The distinct words of a line's text, as 64-bit hashes."""
     # Splitting at one character is four times as fast as splitting at a pattern.
-    spaced = F.lower("text")
+    text = spaced = F.col("text")
+    has_others = F.lit(False)
     for character in _OTHER_WHITESPACE:
         spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+        has_others |= text.contains(character)
+    # Looking for a character is much cheaper than replacing it where it does not occur.
+    lowered = F.lower(F.when(has_others, spaced).otherwise(text))
+    hashes = F.transform(F.split(lowered, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
+def every_line(lines: DataFrame) -> DataFrame:
+    """The `Choose` that leaves no line out, not even one without words."""
+    return lines
 
 
 def _word_rarities(lines: DataFrame, bits: int) -> Column:
@@ -85,7 +98,9 @@ def _word_rarities(lines: DataFrame, bits: int) -> Column:
     Any fixed order of the words keeps the join exact. This one has a bounded size, so that every
     task can hold it and no line's words need to be shuffled to be ordered.
     """
-    words = lines.select(F.explode("words").alias("word"))
+    # Each task shuffles its own count of most buckets, so there is only one for each core.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    words = lines.select("words").coalesce(cores).select(F.explode("words").alias("word"))
     buckets = words.select(F.col("word").bitwiseAND(2**bits - 1).alias("id"))
     counts = buckets.groupBy("id").count()
     every_bucket = lines.sparkSession.range(2**bits).join(counts.hint("shuffle_hash"), "id", "left")
@@ -95,18 +110,26 @@ def _word_rarities(lines: DataFrame, bits: int) -> Column:
 
 
 def native_signatures(
-    docs: DataFrame, jaccard: Jaccard, rarity_bits: int, keep: Materialize = stored
+    docs: DataFrame,
+    jaccard: Jaccard,
+    rarity_bits: int,
+    keep: Materialize = stored,
+    choose: Choose = every_line,
 ) -> DataFrame:
-    """The signature of every line, also of one without words, computed once by ``keep``.
+    """The signatures of the chosen lines, computed once by ``keep``.
 
-    Texts are cut into words once. Their hashes wait on the executors' disks while they are counted.
+    Texts are cut into words once. Their hashes wait on the executors' disks while lines are chosen,
+    and only the words of those lines are counted and ordered.
     """
-    lines = numbered_lines(docs).withColumns({"line_crc": F.crc32("text"), "words": word_hashes()})
-    with (
-        default_settings(docs.sparkSession, _ROOM_FOR_WORDS),
-        cached(lines.drop("text"), StorageLevel.DISK_ONLY) as hashed,
-    ):
-        return keep(_signatures(hashed, jaccard, rarity_bits))
+    words = F.sort_array(word_hashes())
+    lines = numbered_lines(docs).withColumns({"line_crc": F.crc32("text"), "words": words})
+    sets = lines.drop("text").withColumns(
+        {"size": F.size("words"), "set_hash": F.xxhash64("words"), "check_hash": F.hash("words")}
+    )
+    with cached(sets, StorageLevel.DISK_ONLY):
+        chosen = choose(sets)
+        with default_settings(docs.sparkSession, _ROOM_FOR_WORDS):
+            return keep(_signatures(chosen, jaccard, rarity_bits))
 
 
 def _signatures(lines: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFrame:
@@ -134,7 +157,6 @@ def _signatures(lines: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFra
             *LINE,
             *bitmaps,
             size.alias("size"),
-            F.xxhash64("words").alias("set_hash"),
             F.size(F.filter("prefix", lambda word: word < least_frequent)).alias("n_rare"),
             low_halves.cast("array<int>").alias("prefix"),
         )

@@ -17,7 +17,9 @@ from candlemill.llm.line_signatures import (
     FREQUENT_LEVEL,
     LEVELS_PER_DOUBLING,
     LINE,
+    Choose,
     Jaccard,
+    every_line,
     numbered_lines,
     size_class_of,
 )
@@ -33,9 +35,13 @@ _SCHEMA = ", ".join(
 
 
 def arrow_signatures(
-    docs: DataFrame, jaccard: Jaccard, rarity_bits: int, keep: Materialize = stored
+    docs: DataFrame,
+    jaccard: Jaccard,
+    rarity_bits: int,
+    keep: Materialize = stored,
+    choose: Choose = every_line,
 ) -> DataFrame:
-    """The signature of every line, also of one without words, computed once by ``keep``."""
+    """The signatures of the chosen lines. Those of all lines are computed, once, by ``keep``."""
     levels = docs.sparkSession.sparkContext.broadcast(_rarity_levels(docs, 2**rarity_bits))
 
     def sign(batches: Batches) -> Batches:
@@ -47,7 +53,9 @@ def arrow_signatures(
         name: F.when(widest >= from_class, F.col(name)).otherwise(0)
         for name, (_, from_class) in BITMAPS.items()
     }
-    return keep(lines.mapInArrow(sign, _SCHEMA).withColumns(used))
+    signatures = keep(lines.mapInArrow(sign, _SCHEMA).withColumns(used))
+    chosen = choose(signatures.withColumn("check_hash", F.col("bitmap_all")))
+    return chosen.drop("set_hash", "check_hash")
 
 
 def _rarity_levels(docs: DataFrame, n_buckets: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from candlemill.llm import line_dedup
+from candlemill.llm import line_dedup, line_signatures
 from candlemill.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 from candlemill.llm.line_signatures import BITMAPS, Jaccard, native_signatures
 from candlemill.llm.line_signatures_arrow import arrow_signatures
@@ -161,3 +161,18 @@ def test_nothing_stays_cached_once_the_lines_are_found(spark):
     found = duplicate_lines(documents(spark, ["a b c d e", "a b c d\nE d c b a"]), rarity_bits=4)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
     assert sorted((row.doc_id, row.line_no) for row in found.collect()) == [(1, 0), (1, 1)]
+
+
+def test_copies_are_left_out_before_words_are_counted_and_ordered(spark, monkeypatch):
+    ordered = []
+    signatures = line_signatures._signatures
+
+    def recording(lines, *others):
+        ordered.extend(lines.select("doc_id", "line_no").collect())
+        return signatures(lines, *others)
+
+    monkeypatch.setattr(line_signatures, "_signatures", recording)
+    docs = documents(spark, ["a b c\n\nown", *(f"C{space}b a a" for space in " \t\v\f\r")])
+    found = duplicate_lines(docs, rarity_bits=4).select("doc_id", "line_no", "match").collect()
+    assert sorted(found) == [(doc_id, 0, (0, 0)) for doc_id in range(1, 6)]
+    assert sorted(ordered) == [(0, 0), (0, 2)]
