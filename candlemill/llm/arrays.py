@@ -3,7 +3,9 @@
 A ragged array is flat values plus ``offsets``: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -42,6 +44,14 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, max_size: int) -> Batches:
     pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Return to the system what this process has freed, but its allocators still hold."""
+    pa.default_memory_pool().release_unused()
+    # Arrow trims only its default pool, whichever pool is asked, so glibc is asked directly.
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """The offsets of rows of these sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

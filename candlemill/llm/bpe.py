@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -88,8 +89,8 @@ def encode(
     with short_lived_tables(docs.sparkSession) as briefly:
         table = stored(word_table(docs, tokenizer_path), briefly)
         is_common = F.col("count") >= _least_common_count(table, broadcast_bytes)
-        common = shared(docs.sparkSession, _common_words(table.where(is_common), tokenizer_path))
-        pa.default_memory_pool().release_unused()
+        common, common_ids = _share_common(table.where(is_common), tokenizer_path)
+        arrays.release_memory()
 
         positioned = f"{_DOC}, position int, word string"
         others = keyed.mapInArrow(lambda rows: common.value.others(rows), positioned)
@@ -99,11 +100,13 @@ def encode(
 
     numbered = f"{_DOC}, n_words bigint, numbers binary"
     encoded = f"doc_id bigint, n_tokens bigint, ids {'array<int>' if as_array else 'binary'}"
+    # However few the rare words are, they are not broadcast: without the shuffle, numbering and
+    # placing would fall into one task, which would hold a Python worker for each.
     return (
         keyed.mapInArrow(lambda rows: common.value.number(rows), numbered)
-        .join(rare, "doc", "left")
+        .join(rare.hint("merge"), "doc", "left")
         .select("doc.doc_id", "n_words", "numbers", "rare")
-        .mapInArrow(lambda rows: common.value.place_ids(rows, as_array), encoded)
+        .mapInArrow(lambda rows: common_ids.value.place_ids(rows, as_array), encoded)
     )
 
 
@@ -114,10 +117,15 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     ids inside the tasks; no token is shuffled. Special tokens are written out. Ids outside the
     vocabulary add nothing, and null ids come back as none, with an empty text.
     """
-    vocabulary = shared(encoded.sparkSession, Vocabulary(tokenizer_path))
+    vocabulary = Vocabulary(tokenizer_path)
+    # A loaded tokenizer is far larger than its pieces, so tasks get it only for its decoder.
+    has_decoder = vocabulary.tokenizer.decoder is not None
+    table = shared(encoded.sparkSession, (vocabulary.pieces, vocabulary if has_decoder else None))
 
     def join_pieces(batches: Batches) -> Batches:
-        pieces, decoder = vocabulary.value.pieces, vocabulary.value.tokenizer.decoder
+        pieces, with_decoder = table.value
+        decoder = with_decoder.tokenizer.decoder if has_decoder else None
+        arrays.release_memory()
         for batch in arrays.bounded(batches, "ids"):
             data, offsets = arrays.contents(batch["ids"])
             matches = pc.index_in(data.view("<u4"), pieces["id"])
@@ -166,11 +174,10 @@ def _least_common_count(table: DataFrame, max_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """The broadcast part of the word table. Its words are numbered from 1; 0 is any other."""
+    """The broadcast words of the word table. They are numbered from 1; 0 is any other."""
 
     split: Callable[[pa.Array], Words]
     words: pa.StringArray
-    ids: pa.BinaryArray
 
     def others(self, batches: Batches) -> Batches:
         """A row for each position whose word is not common."""
@@ -197,8 +204,25 @@ class _CommonWords:
             sizes = np.diff(words.offsets)
             yield pa.record_batch({"doc": docs, "n_words": sizes, "numbers": packed})
 
+    def _look_up(self, batches: Batches) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
+        # A reused worker has dropped the tokenizer by now, but its allocator keeps those pages.
+        arrays.release_memory()
+        for batch in arrays.bounded(batches, "text", max_bytes=_LOOKUP_BYTES):
+            words = self.split(batch["text"])
+            numbers = arrays.rows_in(self.words, words.vocabulary).astype(np.int32) + 1
+            yield batch["doc"], words, numbers[words.codes]
+        arrays.release_memory()
+
+
+@dataclass(frozen=True)
+class _CommonIds:
+    """The ids of the `_CommonWords`, in their order. No task needs both, so they travel apart."""
+
+    ids: pa.BinaryArray
+
     def place_ids(self, batches: Batches, as_array: bool) -> Batches:
         """Put the ids of the common words, and the ``rare`` ones of the others, in their places."""
+        arrays.release_memory()
         for large in batches:
             for batch in arrays.slices(large, large["n_words"].to_numpy(), _WORDS_AT_ONCE):
                 data, offsets = self._ids_in_order(batch)
@@ -207,14 +231,6 @@ class _CommonWords:
                 sizes = np.diff(offsets) // 4
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": ids})
 
-    def _look_up(self, batches: Batches) -> Iterator[tuple[pa.Array, Words, np.ndarray]]:
-        # A reused worker has dropped the tokenizer by now, but its allocator keeps those pages.
-        pa.system_memory_pool().release_unused()
-        for batch in arrays.bounded(batches, "text", max_bytes=_LOOKUP_BYTES):
-            words = self.split(batch["text"])
-            numbers = arrays.rows_in(self.words, words.vocabulary).astype(np.int32) + 1
-            yield batch["doc"], words, numbers[words.codes]
-
     def _ids_in_order(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         codec, sizes = pa.Codec("zstd"), batch["n_words"].to_numpy()
         planes = [
@@ -224,16 +240,23 @@ class _CommonWords:
         rows = np.concatenate(planes).ravel().view(np.int32) - 1
         first_words = arrays.offsets_of(sizes)
 
+        is_common = rows >= 0
+        common = self.ids.take(rows[is_common])
+        rows[is_common] = np.arange(len(common))
+
         rare = batch["rare"].flatten()
         rare_counts = pc.list_value_length(batch["rare"]).fill_null(0).to_numpy()
         rare_words = np.repeat(first_words[:-1], rare_counts) + rare.field("position").to_numpy()
-        rows[rare_words] = len(self.ids) + np.arange(len(rare))
+        rows[rare_words] = len(common) + np.arange(len(rare))
         # A position that neither join has served is left at -1, on which this fails.
-        data, offsets = arrays.contents(pa.concat_arrays([self.ids, rare.field("ids")]).take(rows))
+        data, offsets = arrays.contents(pa.concat_arrays([common, rare.field("ids")]).take(rows))
         return data, offsets[first_words]
 
 
-def _common_words(table: DataFrame, tokenizer_path: str) -> _CommonWords:
+def _share_common(table: DataFrame, tokenizer_path: str) -> list[Broadcast]:
+    """Broadcast these rows of the word table as `_CommonWords` and `_CommonIds`."""
     by_count = table.toArrow().sort_by([("count", "descending")])
-    columns = (by_count[name].combine_chunks() for name in ("word", "ids"))
-    return _CommonWords(_splitter(tokenizer_path).split, *columns)
+    words, ids = (by_count[name].combine_chunks() for name in ("word", "ids"))
+    del by_count
+    parts = _CommonWords(_splitter(tokenizer_path).split, words), _CommonIds(ids)
+    return [shared(table.sparkSession, part) for part in parts]

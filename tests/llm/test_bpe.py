@@ -1,11 +1,15 @@
 """The word table and its joins against the tokenizer on whole texts."""
 
+import mmap
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from candlemill.llm import bpe
+from candlemill.llm import arrays, bpe
 from candlemill.llm.corpus import tokenizer_file
+from candlemill.llm.vocabulary import Vocabulary
 from tests.llm.support import documents, in_any_order, odd_rows, with_clashing_columns
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
@@ -45,3 +49,30 @@ def test_unknown_and_null_ids_decode_to_nothing(spark):
 
 def test_no_documents(spark):
     assert bpe.decode(bpe.encode(documents(spark, []), WORD_BPE), WORD_BPE).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [30, bpe.BROADCAST_BYTES])
+def test_few_or_no_rare_words_add_no_python_worker_to_a_task(spark, broadcast_bytes):
+    encoded = bpe.encode(documents(spark, ["to be or not to be"]), WORD_BPE, broadcast_bytes)
+    decoded = bpe.decode(encoded, WORD_BPE).select("text")
+    assert decoded.collect() == [("to</w> be</w> or</w> not</w> to</w> be</w>",)]
+    last_stage, *_ = decoded._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert last_stage.count("MapInArrow") == 2
+
+
+def test_a_tokenizer_without_a_decoder_is_not_sent_to_decoding_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Vocabulary, "__getstate__", lambda _: pytest.fail("it was sent"))
+    rows = [(1, np.array([320, 49_407], "<u4").tobytes())]
+    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id int, ids binary"), WORD_BPE)
+    assert [row.text for row in decoded.collect()] == ["a</w> <|endoftext|>"]
+
+
+def test_memory_freed_between_live_blocks_returns_to_the_system():
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    blocks = [b"x" * size for size in [2**16] * 1024]
+    blocks = blocks[::-64]
+    before = resident_bytes()
+    arrays.release_memory()
+    assert before - resident_bytes() > 2**25
